@@ -44,6 +44,11 @@ class ForecastConfig:
         if min(*self.lags, *self.windows, self.horizon, 1) < 1:
             raise ValueError("lags, windows and the horizon must be at least 1")
 
+    @property
+    def row_keys(self) -> tuple[str, ...]:
+        """The columns that identify a panel or feature row."""
+        return (*self.keys, "period")
+
     @property
     def lag_features(self) -> dict[str, int]:
         """Column name and offset of each revenue lag."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, WindowSpec
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
@@ -18,23 +18,23 @@ def finite(value: Column) -> Column:
     return F.when(is_finite(value), value)
 
 
-def exact_sum(value: Column, over: WindowSpec | None = None) -> Column:
-    """Sum doubles as the decimal numbers they stand for; null if all are null.
+def exact_sum(column: str, over: str = "") -> Column:
+    """Sum a column's finite values as the decimal numbers they stand for; 0 if there are none.
 
     Each value is split into whole cents and whole billionths. Whole numbers add without rounding,
     so amounts that cancel give exactly 0 and the result does not depend on row order or
     partitioning. That holds for totals up to 9e13, beyond which this is an ordinary floating-point
     sum. A ``decimal`` sum gives the same figures at several times the cost per row.
-    """
-    cents = F.rint(value * 100)
-    sums = [F.sum(cents), F.sum(F.rint((value - cents / 100) * 1e9))]
-    whole_cents, billionths = sums if over is None else [part.over(over) for part in sums]
-    return (whole_cents + billionths / 1e7) / 100
-
 
-def total(value: Column) -> Column:
-    """The exact sum of the non-null values, 0 if there are none."""
-    return F.coalesce(exact_sum(value), F.lit(0.0))
+    Args:
+        column: The column's name.
+        over: A window in SQL, to sum over its frame instead of over a group.
+    """
+    value = f"IF(abs(`{column}`) < DOUBLE('inf'), DOUBLE(`{column}`), NULL)"
+    cents = f"rint({value} * 100)"
+    billionths = f"rint((`{column}` - {cents} / 100) * 1e9)"
+    frame = f" OVER ({over})" if over else ""
+    return F.expr(f"coalesce((sum({cents}){frame} + sum({billionths}){frame} / 1e7) / 100, 0)")
 
 
 def round_cents(value: Column) -> Column:

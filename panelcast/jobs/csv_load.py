@@ -11,7 +11,7 @@ from itertools import islice
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.amounts import total
+from panelcast.functions.amounts import exact_sum
 from panelcast.functions.periods import make_period
 from panelcast.sources.order_csv import (
     HEADER_LINE,
@@ -65,7 +65,7 @@ def file_accounts(store: Store, source: Column | str = "file") -> DataFrame:
             F.count_if(F.col("outcome") == outcome).alias(f"n_{outcome}")
             for outcome in (MALFORMED, UNUSABLE, LOADED)
         ),
-        total(F.col("net_revenue")).alias("loaded_revenue"),
+        exact_sum("net_revenue").alias("loaded_revenue"),
     )
 
 
@@ -75,7 +75,7 @@ def monthly_intake(loaded: DataFrame) -> DataFrame:
         F.count("*").alias("n_records"),
         F.count_distinct("file").alias("n_files"),
         F.count_distinct("category").alias("n_categories"),
-        total(F.col("net_revenue")).alias("revenue"),
+        exact_sum("net_revenue").alias("revenue"),
     )
 
 

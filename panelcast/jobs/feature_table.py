@@ -6,23 +6,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET, ForecastConfig
-from panelcast.operators.corrections import apply_corrections, deciding_corrections
+from panelcast.operators.corrections import change_in_totals
 from panelcast.operators.features import build_features
-from panelcast.operators.panel import monthly_panel
+from panelcast.operators.panel import added_totals, monthly_totals, panel_of_totals
 from panelcast.storage import KeyedTable, Store, materialize
 
+_TOTALS = "uncorrected_totals"
+
 
 class FeatureTable:
-    """Feature rows by series and period; ``is_new`` marks those that a refresh inserted."""
+    """Feature rows by series and period; ``is_new`` marks those that a refresh inserted.
+
+    The monthly totals of the uncorrected orders are stored beside them. A refresh adjusts those by
+    the corrected records alone instead of rolling all orders up again.
+    """
 
     def __init__(self, store: Store, config: ForecastConfig = DEFAULT) -> None:
+        self.store = store
         self.config = config
-        self._rows = KeyedTable(store, "features", [*config.keys, "period"])
+        self._rows = KeyedTable(store, "features", config.row_keys)
 
     def create(self, orders: DataFrame) -> None:
         """Store the features of the uncorrected orders, unless the table exists already."""
+        if _TOTALS not in self.store.tables:
+            self.store.commit(replace={_TOTALS: monthly_totals(orders, self.config.keys)})
         if not self._rows.exists:
-            features = build_features(monthly_panel(orders, self.config.keys), self.config)
+            features = self._features_of(self.store.read(_TOTALS))
             self._rows.merge(features.withColumn("is_new", F.lit(False)))
 
     def refresh(self, orders: DataFrame, corrections: DataFrame) -> None:
@@ -32,13 +41,27 @@ class FeatureTable:
         or joins is derived again. Of its rows, only those that differ are written.
         """
         keys = list(self.config.keys)
-        deciding = deciding_corrections(corrections)
-        left = orders.join(corrections, "order_id", "left_semi").select(keys)
-        touched = materialize(left.unionByName(corrections.select(keys)).distinct(), "touched")
-        panel = monthly_panel(apply_corrections(orders, deciding), keys)
-        fresh = build_features(panel.join(touched, keys, "left_semi"), self.config)
-        stored = self.read().join(touched, keys, "left_semi")
+        change = materialize(change_in_totals(orders, corrections, keys), "changed-totals")
+        # An earlier refresh may have applied a correction that has been outranked since.
+        touched = change.select(keys).unionByName(corrections.select(keys)).distinct()
+        totals = (
+            self.store.read(_TOTALS)
+            .join(touched, keys, "left_semi")
+            .unionByName(change)
+            .groupBy(self._rows.keys)
+            .agg(*added_totals())
+            .where(F.col("n_records") > 0)
+        )
+        self._write_differences(self._features_of(totals), self.read().join(touched, keys, "left_semi"))
+
+    def read(self) -> DataFrame:
+        """The current feature rows."""
+        return self._rows.read()
+
+    def _features_of(self, totals: DataFrame) -> DataFrame:
+        return build_features(panel_of_totals(totals, self.config.keys), self.config)
 
+    def _write_differences(self, fresh: DataFrame, stored: DataFrame) -> None:
         cell, values = self._rows.keys, F.struct(TARGET, *self.config.features)
         pairs = fresh.select(*cell, values.alias("new")).join(
             stored.select(*cell, values.alias("old"), "is_new"), cell, "full"
@@ -49,7 +72,3 @@ class FeatureTable:
             is_gone = F.col("new").isNull()
             upserts = changes.where(~is_gone).select(*cell, "new.*", "is_new")
             self._rows.merge(upserts, remove=changes.where(is_gone))
-
-    def read(self) -> DataFrame:
-        """The current feature rows."""
-        return self._rows.read()

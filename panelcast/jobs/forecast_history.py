@@ -23,7 +23,8 @@ class ForecastHistory:
     def __init__(self, store: Store, config: ForecastConfig = DEFAULT) -> None:
         self.store = store
         self.config = config
-        self._rows = KeyedTable(store, "forecast_history", [*config.keys, "period_label"])
+        keys = [*config.keys, "period_label"]
+        self._rows = KeyedTable(store, "forecast_history", keys, month_key="period_label")
 
     def run(self, orders: DataFrame, run_dates: Sequence[date], learner: Learner) -> None:
         """Fit, forecast and upsert for each run date that is not in the table yet, in date order.

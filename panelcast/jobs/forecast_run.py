@@ -19,7 +19,7 @@ from panelcast.operators.evaluation import compare, stack_predictions
 from panelcast.operators.features import build_features
 from panelcast.operators.folds import folds_by_position, folds_by_time
 from panelcast.operators.forecasting import for_delivery, forecast
-from panelcast.operators.panel import booking_totals, panel_of_totals, usable
+from panelcast.operators.panel import panel_of_totals, totals_with_skipped
 from panelcast.operators.profiles import panel_profile, split_summary
 from panelcast.operators.splits import held_out_rows, training_rows
 from panelcast.session import map_concurrently
@@ -41,7 +41,8 @@ class Contenders:
     @classmethod
     def standard(cls, config: ForecastConfig = DEFAULT) -> Contenders:
         """The default learners on the configuration's features."""
-        return cls(Ridge(config.features), RandomForest(config.features), Boosting(config.features))
+        inputs = config.features, config.row_keys
+        return cls(Ridge(config.features), RandomForest(*inputs), Boosting(*inputs))
 
     def by_name(self) -> dict[str, Ridge | RandomForest | Boosting]:
         """The learners in the order that breaks ties between them."""
@@ -62,8 +63,8 @@ def run_forecast(
         ValueError: If there are no test rows, or too few training rows for the validation folds.
     """
     spark, contenders = store.spark, contenders or Contenders.standard(config)
-    booked = materialize(booking_totals(orders, config.keys), "booked")
-    panel = panel_of_totals(usable(booked, config.keys), config.keys)
+    totals = materialize(totals_with_skipped(orders, config.keys), "totals")
+    panel = panel_of_totals(totals.where(F.col("period").isNotNull()), config.keys)
     features = materialize(build_features(panel, config), "features")
     if held_out_rows(features, config.cutoff).isEmpty():
         raise ValueError(f"no feature rows from {config.cutoff} on to compare the models on")
@@ -84,7 +85,7 @@ def run_forecast(
 
     store.commit(
         replace={
-            "panel_profile": panel_profile(booked, config),
+            "panel_profile": panel_profile(totals, config),
             "split_summary": split_summary(features, config),
             "metrics": comparison.metrics,
             "scorecard": reports.scorecard(comparison.metrics),

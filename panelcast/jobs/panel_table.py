@@ -18,7 +18,7 @@ class PanelTable:
 
     def __init__(self, store: Store, keys: Sequence[str] = DEFAULT.keys) -> None:
         self.keys = keys
-        self._totals = KeyedTable(store, "panel", [*keys, "period"])
+        self._totals = KeyedTable(store, "panel", [*keys, "period"], month_key="period")
 
     def inputs(self, orders: DataFrame) -> DataFrame:
         """The columns that :meth:`upsert` reads. A stream cannot prune the others by itself."""

@@ -27,4 +27,4 @@ def write_training_tables(orders: DataFrame, store: Store, config: ForecastConfi
 def read_training_tables(store: Store, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Both tables as one, each row tagged with the ``split`` it is stored in."""
     train, test = (store.read(name).withColumn("split", F.lit(name)) for name in (TRAIN, TEST))
-    return train.unionByName(test).select(*config.keys, "period", "split", TARGET, *config.features)
+    return train.unionByName(test).select(*config.row_keys, "split", TARGET, *config.features)

@@ -12,7 +12,8 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.amounts import exact_sum, finite
@@ -59,7 +60,7 @@ def distributions(rows: DataFrame, columns: Sequence[str]) -> list[Distribution]
     value = F.col("value")
     cell = F.floor(F.signum(value) * F.log1p(F.abs(finite(value))) * _CELLS_PER_LOG_UNIT)
     cells = (
-        rows.select(F.posexplode(F.array(*columns).cast("array<double>")).alias("column", "value"))
+        rows.select(F.posexplode(value_array(columns)).alias("column", "value"))
         .groupBy("column", cell.alias("cell"))
         .agg(
             F.count("*").alias("counts"),
@@ -75,3 +76,18 @@ def distributions(rows: DataFrame, columns: Sequence[str]) -> list[Distribution]
     owner = cells["column"].to_numpy()
     measures = [cells[name].to_numpy() for name in ("counts", "lows", "highs", "sums")]
     return [Distribution(*(values[owner == at] for values in measures)) for at in np.unique(owner)]
+
+
+def value_array(columns: Sequence[str]) -> Column:
+    """The columns as one array of doubles, which :func:`as_matrix` reads without a copy."""
+    return F.array(*columns).cast("array<double>")
+
+
+def as_matrix(values: pa.Array, n_columns: int) -> np.ndarray:
+    """An Arrow batch of :func:`value_array` as a matrix with one line per row."""
+    return values.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_columns)
+
+
+def to_bins(values: np.ndarray, thresholds: Sequence[np.ndarray]) -> np.ndarray:
+    """For each value of a matrix, how many of its column's thresholds lie below it."""
+    return np.column_stack([np.searchsorted(*pair) for pair in zip(thresholds, values.T)])

@@ -8,11 +8,12 @@ from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import TARGET
 from panelcast.models.base import PREDICTION
+from panelcast.models.binning import as_matrix, value_array
 from panelcast.models.trees import BoostingSettings, route
 from panelcast.session import small_table
 from panelcast.storage import Store
@@ -110,19 +111,11 @@ def staged_errors(
                     }
                 )
 
+    actual = F.col(target).cast("double").alias("actual")
+    rmse = F.sqrt(F.sum("error") / F.sum("n_rows"))
     return (
-        rows.select(value_array(features), F.col(target).cast("double").alias("actual"))
+        rows.select(value_array(features).alias("values"), actual)
         .mapInArrow(squared_errors, "model int, n_trees int, n_rows bigint, error double")
         .groupBy("model", "n_trees")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sqrt(F.sum("error") / F.sum("n_rows")).alias("rmse"))
+        .agg(F.sum("n_rows").alias("n_rows"), rmse.alias("rmse"))
     )
-
-
-def value_array(features: Sequence[str]) -> Column:
-    """The features as the array column ``values``, which :func:`as_matrix` reads without a copy."""
-    return F.array(*features).cast("array<double>").alias("values")
-
-
-def as_matrix(values: pa.Array, n_features: int) -> np.ndarray:
-    """An Arrow batch of :func:`value_array` as a matrix with one line per row."""
-    return values.flatten().to_numpy(zero_copy_only=False).reshape(-1, n_features)

@@ -28,8 +28,8 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET
 from panelcast.models.base import NoModel
-from panelcast.models.binning import distributions
-from panelcast.models.boosted_model import BoostedModel, as_matrix, value_array
+from panelcast.models.binning import as_matrix, distributions, to_bins, value_array
+from panelcast.models.boosted_model import BoostedModel
 from panelcast.models.trees import MAX_BINS, BoostingSettings, Descent, Tree
 from panelcast.storage import Scratch
 
@@ -49,12 +49,14 @@ class Boosting:
     """A learner of boosted trees.
 
     Attributes:
+        row_keys: Columns that identify a row. Their hash decides which trees sample it.
         max_bins: The most bins per feature, up to 256.
         task_rows: The most training rows for which a model is grown within one task; a million
             rows of 17 features pack into 33 MB. With 0, histograms are always summed across tasks.
     """
 
     features: tuple[str, ...] = DEFAULT.features
+    row_keys: tuple[str, ...] = DEFAULT.row_keys
     settings: BoostingSettings = BoostingSettings()
     max_bins: int = 64
     task_rows: int = 1_000_000
@@ -80,10 +82,9 @@ class Boosting:
         # Residuals are counted in this unit: as fine as lets their total stay a whole double.
         unit = 2.0 ** (math.frexp(math.fsum(np.abs(target.sums)))[1] - 49)
 
-        columns = [*self.features, self.target]
         rows = train.select(
-            value_array(self.features),
-            F.xxhash64(*columns).alias("seed"),
+            value_array(self.features).alias("values"),
+            F.xxhash64(*self.row_keys).alias("seed"),
             ((F.col(self.target) - target.mean) / unit).alias("residual"),
         )
         if target.n_rows <= self.task_rows:
@@ -143,8 +144,7 @@ def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
 def _pack(rows: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = as_matrix(batch["values"], len(thresholds))
-            bins = np.column_stack([np.searchsorted(*pair) for pair in zip(thresholds, values.T)])
+            bins = to_bins(as_matrix(batch["values"], len(thresholds)), thresholds)
             seeds, residuals = batch["seed"].to_numpy(), batch["residual"].to_numpy()
             yield _Block(bins.astype(np.uint8), seeds, residuals).encode()
 

@@ -3,47 +3,55 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.feature import Bucketizer
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET
 from panelcast.models.base import PREDICTION, NoModel
-from panelcast.models.binning import Distribution, distributions
+from panelcast.models.binning import as_matrix, distributions, to_bins, value_array
 
 _VECTOR = "_binned"
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 100_000
+_ROWS_WORTH_A_TASK = 1000
 # MLlib looks for split points in a sample of maxBins squared rows. A high value makes it see even
 # the rarest of the bins made here; its histograms are only as wide as the bins it finds.
 _MLLIB_MAX_BINS = 30_000
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class ForestModel:
     """The fitted trees, the bins they split on and the range of the target they were trained on."""
 
-    bucketizer: Bucketizer
+    bins: Column
     trees: RandomForestRegressionModel
     low: float
     high: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.trees.transform(_add_bins(rows, self.bucketizer))
+        scored = self.trees.transform(rows.withColumn(_VECTOR, self.bins))
         # On a handful of rows a bootstrap sample can be empty, and that tree predicts 0.
         in_range = F.least(F.greatest(PREDICTION, F.lit(self.low)), F.lit(self.high))
-        return scored.select(*rows.columns, in_range.alias(PREDICTION))
+        return scored.withColumn(PREDICTION, in_range).drop(_VECTOR)
 
 
 @dataclass(frozen=True)
 class RandomForest:
-    """Bootstrapped trees that each try the square root of the feature count at every split."""
+    """Bootstrapped trees that each try the square root of the feature count at every split.
+
+    Attributes:
+        row_keys: Columns that identify a row. They fix its place in the bootstrap draws.
+    """
 
     features: tuple[str, ...] = DEFAULT.features
+    row_keys: tuple[str, ...] = DEFAULT.row_keys
     n_trees: int = 300
     max_depth: int = 8
     min_leaf_rows: int = 2
@@ -52,18 +60,15 @@ class RandomForest:
     target: str = TARGET
 
     def fit(self, train: DataFrame) -> ForestModel | NoModel:
-        columns = [*self.features, self.target]
-        measured = distributions(train, columns)
+        measured = distributions(train, [*self.features, self.target])
         if not measured:
             return NoModel()
         *inputs, target = measured
-        bucketizer = self._bucketizer(inputs)
-        # Bootstrap draws follow partition and row order, so both are made to depend on the rows'
-        # values alone, not on the cluster or on how the input happened to be laid out.
-        n_partitions = max(_MIN_PARTITIONS, math.ceil(target.n_rows / _ROWS_PER_PARTITION))
-        laid_out = (
-            train.select(columns).repartition(n_partitions, *columns).sortWithinPartitions(columns)
-        )
+        bins = _bin_vector(self.features, [feature.thresholds(self.max_bins) for feature in inputs])
+        # Bootstrap draws follow partition and row order, so both are made to depend on the rows
+        # alone, not on the cluster or on how the input happened to be laid out.
+        spread = train.repartition(_partition_count(target.n_rows), *self.row_keys)
+        laid_out = spread.sortWithinPartitions(*self.row_keys)
         trees = RandomForestRegressor(
             featuresCol=_VECTOR,
             labelCol=self.target,
@@ -74,20 +79,19 @@ class RandomForest:
             maxBins=_MLLIB_MAX_BINS,
             cacheNodeIds=True,
             seed=self.seed,
-        ).fit(_add_bins(laid_out, bucketizer))
-        return ForestModel(bucketizer, trees, float(target.lows[0]), float(target.highs[-1]))
-
-    def _bucketizer(self, inputs: list[Distribution]) -> Bucketizer:
-        # Bucketizer wants at least two bins, even for a constant feature.
-        inner = [feature.thresholds(self.max_bins).tolist() or [0.0] for feature in inputs]
-        return Bucketizer(
-            splitsArray=[[-math.inf, *thresholds, math.inf] for thresholds in inner],
-            inputCols=list(self.features),
-            outputCols=[f"_{name}_bin" for name in self.features],
-        )
-
-
-def _add_bins(rows: DataFrame, bucketizer: Bucketizer) -> DataFrame:
-    # VectorAssembler would pass on that bins are nominal, and the trees would ignore their order.
-    vector = array_to_vector(F.array(*bucketizer.getOutputCols()))
-    return bucketizer.transform(rows).withColumn(_VECTOR, vector)
+        ).fit(laid_out.withColumn(_VECTOR, bins))
+        return ForestModel(bins, trees, float(target.lows[0]), float(target.highs[-1]))
+
+
+def _partition_count(n_rows: int) -> int:
+    """Every partition sends a histogram per tree node, so few rows are better kept together."""
+    at_least = min(_MIN_PARTITIONS, math.ceil(n_rows / _ROWS_WORTH_A_TASK))
+    return max(at_least, math.ceil(n_rows / _ROWS_PER_PARTITION))
+
+
+def _bin_vector(features: Sequence[str], thresholds: Sequence[np.ndarray]) -> Column:
+    def bin_numbers(values: pa.Array) -> pa.Array:
+        bins = to_bins(as_matrix(values, len(features)), thresholds).astype(float).ravel()
+        return pa.ListArray.from_arrays(np.arange(0, len(bins) + 1, len(features)), bins)
+
+    return array_to_vector(F.arrow_udf(bin_numbers, "array<double>")(value_array(features)))

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -37,13 +37,17 @@ class Scaling:
     def of(cls, moments: Moments) -> Scaling:
         return cls(moments.columns, moments.mean, np.where(_varies(moments), moments.std, 1.0))
 
-    def columns(self) -> dict[str, Column]:
-        """The standardised value of each feature."""
+    def expressions(self) -> dict[str, str]:
+        """The standardised value of each feature, in SQL."""
         return {
-            name: (F.col(name) - mean) / scale
+            name: f"(`{name}` - {mean!r}D) / {scale!r}D"
             for name, mean, scale in zip(self.features, self.mean.tolist(), self.scale.tolist())
         }
 
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """The rows with each feature replaced by its standardised value."""
+        return rows.withColumns({name: F.expr(text) for name, text in self.expressions().items()})
+
 
 @dataclass(frozen=True, eq=False)
 class RidgeModel:
@@ -54,9 +58,9 @@ class RidgeModel:
     intercept: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        scaled = self.scaling.columns().values()
-        terms = (value * weight for value, weight in zip(scaled, self.weights.tolist()))
-        return rows.withColumn(PREDICTION, sum(terms, F.lit(self.intercept)))
+        scaled = self.scaling.expressions().values()
+        terms = [f"{value} * {weight!r}D" for value, weight in zip(scaled, self.weights.tolist())]
+        return rows.withColumn(PREDICTION, F.expr(" + ".join([f"{self.intercept!r}D", *terms])))
 
     @property
     def slopes(self) -> np.ndarray:
@@ -134,7 +138,7 @@ def score_per_series(
     Returns the keys, period, target and ``carry`` columns with ``n_train`` and ``prediction``.
     A group is one series' months, so its size is bounded by the calendar.
     """
-    kept = [*config.keys, "period", ridge.target, *carry]
+    kept = [*config.row_keys, ridge.target, *carry]
     schema = StructType(list(rows.select(kept).schema)).add("n_train", "long")
 
     def fit_and_score(series: pa.Table) -> pa.Table:

@@ -12,7 +12,8 @@ from panelcast.models.base import PREDICTION, Model
 from panelcast.models.moments import measure_by
 from panelcast.models.ridge import Ridge
 from panelcast.operators.evaluation import errors_by
-from panelcast.operators.forecasting import future_features
+from panelcast.operators.features import drop_incomplete
+from panelcast.operators.forecasting import future_features, recursive_forecast, with_history
 from panelcast.operators.splits import held_out_rows
 from panelcast.session import small_table
 
@@ -46,12 +47,27 @@ def rolling_origin(ridge: Ridge, features: DataFrame, config: ForecastConfig = D
     return errors_by(scored, "period", "n_train")
 
 
-def by_horizon(
-    model: Model, features: DataFrame, panel: DataFrame, config: ForecastConfig = DEFAULT
+def direct_by_horizon(
+    model: Model, featured: DataFrame, config: ForecastConfig = DEFAULT
 ) -> DataFrame:
-    """The error at each horizon, forecasting from every month whose next month is held out."""
-    origins = features.where(F.col("period") >= F.add_months(F.lit(config.cutoff), -1))
-    cell = [*config.keys, "period"]
-    predicted = model.transform(future_features(origins, config))
+    """The standard forecast's error per horizon, from every month whose next one is held out."""
+    origins = _origins(drop_incomplete(featured, config), config)
+    return _errors_by_horizon(model.transform(future_features(origins, config)), featured, config)
+
+
+def recursive_by_horizon(
+    model: Model, featured: DataFrame, config: ForecastConfig = DEFAULT
+) -> DataFrame:
+    """The recursive forecast's error per horizon, on the same pairs."""
+    forecasts = recursive_forecast(model, _origins(with_history(featured, config), config), config)
+    return _errors_by_horizon(forecasts.withColumnRenamed("forecast", PREDICTION), featured, config)
+
+
+def _origins(rows: DataFrame, config: ForecastConfig) -> DataFrame:
+    return rows.where(F.col("period") >= F.add_months(F.lit(config.cutoff), -1))
+
+
+def _errors_by_horizon(predicted: DataFrame, panel: DataFrame, config: ForecastConfig) -> DataFrame:
+    cell = list(config.row_keys)
     actual = held_out_rows(panel, config.cutoff).select(*cell, TARGET)
     return errors_by(predicted.select(*cell, "horizon", PREDICTION).join(actual, cell), "horizon")

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.config import DEFAULT
 from panelcast.operators.latest import latest_per_key
+from panelcast.operators.panel import monthly_totals, negated_totals
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -47,8 +51,11 @@ def newer_than(deciding: DataFrame, applied: DataFrame) -> DataFrame:
     return deciding.join(before, is_outranked, "left_anti")
 
 
-def apply_corrections(orders: DataFrame, deciding: DataFrame) -> DataFrame:
-    """The order records after the deciding corrections. Records without an order id all stay."""
-    columns = ["order_id", *ORDER_VALUES]
-    untouched = orders.select(columns).join(deciding, "order_id", "left_anti")
-    return untouched.unionByName(deciding.where(~F.col("is_deleted")).select(columns))
+def change_in_totals(
+    orders: DataFrame, corrections: DataFrame, keys: Sequence[str] = DEFAULT.keys
+) -> DataFrame:
+    """Rows to add to the orders' monthly totals to get those of the corrected orders."""
+    deciding = deciding_corrections(corrections)
+    removed = monthly_totals(orders.join(deciding, "order_id", "left_semi"), keys)
+    added = monthly_totals(deciding.where(~F.col("is_deleted")), keys)
+    return added.unionByName(negated_totals(removed))

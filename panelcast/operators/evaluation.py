@@ -36,7 +36,7 @@ def fit_models(
 
 def predict(model: Model, features: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Each feature row's split, actual revenue and prediction."""
-    columns = [*config.keys, "period", split_label(config.cutoff), TARGET, PREDICTION]
+    columns = [*config.row_keys, split_label(config.cutoff), TARGET, PREDICTION]
     return model.transform(features).select(columns)
 
 
@@ -46,9 +46,10 @@ def stack_predictions(
     """The rows of :func:`predict` for several models, tagged with ``model``, from one scan."""
     wide = features.withColumn("split", split_label(config.cutoff))
     for index, model in enumerate(models.values()):
-        wide = model.transform(wide).withColumnRenamed(PREDICTION, f"_model_{index}")
+        prediction = F.col(PREDICTION).alias(f"_model_{index}")
+        wide = model.transform(wide).select(*wide.columns, prediction)
     predictions = [F.col(f"_model_{index}").alias(name) for index, name in enumerate(models)]
-    return wide.unpivot([*config.keys, "period", "split", TARGET], predictions, "model", PREDICTION)
+    return wide.unpivot([*config.row_keys, "split", TARGET], predictions, "model", PREDICTION)
 
 
 def errors_by(scored: DataFrame, *groups: str | Column) -> DataFrame:

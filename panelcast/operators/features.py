@@ -25,11 +25,12 @@ def target_lags(config: ForecastConfig = DEFAULT) -> dict[str, Column]:
 
 def trailing_means(config: ForecastConfig = DEFAULT) -> dict[str, Column]:
     """Mean revenue of the preceding rows; null until the window is full."""
-    series = series_window(config.keys)
+    series = f"PARTITION BY {', '.join(f'`{key}`' for key in config.keys)} ORDER BY period"
 
     def mean(rows: int) -> Column:
-        frame = series.rowsBetween(-rows, -1)
-        return F.when(F.count(TARGET).over(frame) == rows, exact_sum(F.col(TARGET), frame) / rows)
+        frame = f"{series} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
+        is_full = F.expr(f"count({TARGET}) OVER ({frame}) = {rows}")
+        return F.when(is_full, exact_sum(TARGET, over=frame) / rows)
 
     return {name: mean(rows) for name, rows in config.mean_features.items()}
 
@@ -69,13 +70,13 @@ def is_complete() -> Column:
 
 def drop_incomplete(featured: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """The complete rows of :func:`add_features`: keys, period, target and features."""
-    return featured.where(is_complete()).select(*config.keys, "period", TARGET, *config.features)
+    return featured.where(is_complete()).select(*config.row_keys, TARGET, *config.features)
 
 
 def dropped_rows(featured: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """The rows that :func:`drop_incomplete` leaves out, each with the first reason that applies."""
     reason = F.col("drop_reason").alias("reason")
-    return featured.where(~is_complete()).select(*config.keys, "period", TARGET, reason)
+    return featured.where(~is_complete()).select(*config.row_keys, TARGET, reason)
 
 
 def build_features(panel: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:

@@ -74,18 +74,22 @@ def for_delivery(forecasts: DataFrame) -> DataFrame:
     return forecasts.drop("origin", "period")
 
 
+def with_history(featured: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
+    """The complete rows of ``add_features``, each with its recent revenues as ``history``."""
+    reach = max(2, *config.lags, *config.windows)
+    recent = F.collect_list(TARGET).over(series_window(config.keys).rowsBetween(1 - reach, 0))
+    return featured.withColumn("history", recent).where(is_complete())
+
+
 def recursive_forecast(
-    model: Model, featured: DataFrame, config: ForecastConfig = DEFAULT
+    model: Model, origins: DataFrame, config: ForecastConfig = DEFAULT
 ) -> DataFrame:
-    """Forecast month by month from ``add_features`` rows, treating each prediction as history.
+    """Forecast month by month from rows of :func:`with_history`, adding each prediction to it.
 
     Features are defined as in training, except that growth from zero counts as 0 and covariates
     stay those of the origin month. The steps add projections to the plan, not shuffles or jobs.
     """
-    reach = max(2, *config.lags, *config.windows)
-    recent = F.collect_list(TARGET).over(series_window(config.keys).rowsBetween(1 - reach, 0))
-    state = latest_per_series(featured.withColumn("history", recent).where(is_complete()), config)
-    state = state.withColumns(
+    state = origins.withColumns(
         {"origin": F.col("period"), **{lag: F.col(own) for lag, own in COVARIATES.items()}}
     )
 

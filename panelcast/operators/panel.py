@@ -13,60 +13,63 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT
-from panelcast.functions.amounts import finite, total
+from panelcast.functions.amounts import exact_sum, finite
 from panelcast.functions.periods import is_valid_month, make_period, month_number
 
+_SUMS = ("revenue", "ticket_sum", "margin_sum")
+_COUNTS = ("n_records", "n_orders", "n_tickets", "n_margins", "total_quantity")
+
 
 def series_window(keys: Sequence[str] = DEFAULT.keys) -> WindowSpec:
     """A series' rows in time order."""
     return Window.partitionBy(*keys).orderBy("period")
 
 
-def usable(records: DataFrame, keys: Sequence[str] = DEFAULT.keys) -> DataFrame:
-    """The records that have a series key and a valid booking month, with that month as period."""
-    year, month = F.col("order_year"), F.col("order_month")
-    condition = is_valid_month(year, month)
+def is_usable(keys: Sequence[str] = DEFAULT.keys) -> Column:
+    """Whether a record has a series key and a valid booking month."""
+    condition = is_valid_month(F.col("order_year"), F.col("order_month"))
     for key in keys:
         condition &= F.col(key).isNotNull()
-    return records.where(condition).withColumn("period", make_period(year, month))
+    return condition
 
 
-def booking_totals(
-    orders: DataFrame, keys: Sequence[str] = DEFAULT.keys, extra: Sequence[Column] = ()
-) -> DataFrame:
-    """Sums and counts per key, year and month as booked, whether or not those are usable."""
-    ticket, margin = finite(F.col("ticket")), finite(F.col("margin_pct"))
-    return orders.groupBy(*keys, "order_year", "order_month").agg(
-        F.count("*").alias("n_records"),
-        total(finite(F.col("net_revenue"))).alias("revenue"),
-        F.count("order_id").alias("n_orders"),
-        total(ticket).alias("ticket_sum"),
-        F.count(ticket).alias("n_tickets"),
-        total(margin).alias("margin_sum"),
-        F.count(margin).alias("n_margins"),
-        F.coalesce(F.sum("quantity"), F.lit(0)).alias("total_quantity"),
-        *extra,
-    )
+def add_period(records: DataFrame) -> DataFrame:
+    """Add the booking month as ``period``. The order date plays no role."""
+    return records.withColumn("period", make_period(F.col("order_year"), F.col("order_month")))
+
+
+def usable(records: DataFrame, keys: Sequence[str] = DEFAULT.keys) -> DataFrame:
+    """The records that enter the panel, with their period."""
+    return add_period(records.where(is_usable(keys)))
 
 
 def monthly_totals(
     orders: DataFrame, keys: Sequence[str] = DEFAULT.keys, extra: Sequence[Column] = ()
 ) -> DataFrame:
     """The panel as sums and counts, a form in which the totals of several loads can be added."""
-    # The filter names only grouping columns, so it is pushed below the aggregate into the scan.
-    return usable(booking_totals(orders, keys, extra), keys).drop("order_year", "order_month")
+    return _totals(orders.where(is_usable(keys)), keys, extra)
+
+
+def totals_with_skipped(orders: DataFrame, keys: Sequence[str] = DEFAULT.keys) -> DataFrame:
+    """The monthly totals, and one more row without key or period for all unusable records."""
+    condition = is_usable(keys)
+    places = (*keys, "order_year", "order_month")
+    return _totals(orders.withColumns({at: F.when(condition, F.col(at)) for at in places}), keys)
 
 
 def added_totals() -> list[Column]:
     """The aggregates that add up rows of :func:`monthly_totals`."""
-    amounts = ("revenue", "ticket_sum", "margin_sum")
-    counts = ("n_records", "n_orders", "n_tickets", "n_margins", "total_quantity")
     return [
-        *(total(F.col(name)).alias(name) for name in amounts),
-        *(F.sum(name).alias(name) for name in counts),
+        *(exact_sum(name).alias(name) for name in _SUMS),
+        *(F.sum(name).alias(name) for name in _COUNTS),
     ]
 
 
+def negated_totals(totals: DataFrame) -> DataFrame:
+    """Totals that, when added, take the given ones back out."""
+    return totals.withColumns({name: -F.col(name) for name in (*_SUMS, *_COUNTS)})
+
+
 def panel_of_totals(
     totals: DataFrame, keys: Sequence[str] = DEFAULT.keys, extra: Sequence[str] = ()
 ) -> DataFrame:
@@ -124,3 +127,18 @@ def add_calendar_lags(filled: DataFrame, keys: Sequence[str] = DEFAULT.keys) ->
             "revenue_prev_year": F.lag("revenue", 12).over(series),
         }
     )
+
+
+def _totals(orders: DataFrame, keys: Sequence[str], extra: Sequence[Column] = ()) -> DataFrame:
+    totals = orders.groupBy(*keys, "order_year", "order_month").agg(
+        F.count("*").alias("n_records"),
+        exact_sum("net_revenue").alias("revenue"),
+        F.count("order_id").alias("n_orders"),
+        exact_sum("ticket").alias("ticket_sum"),
+        F.count(finite(F.col("ticket"))).alias("n_tickets"),
+        exact_sum("margin_pct").alias("margin_sum"),
+        F.count(finite(F.col("margin_pct"))).alias("n_margins"),
+        F.coalesce(F.sum("quantity"), F.lit(0)).alias("total_quantity"),
+        *extra,
+    )
+    return add_period(totals).drop("order_year", "order_month")

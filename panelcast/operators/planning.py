@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import ERROR_GOAL_PCT, TARGET
-from panelcast.functions.amounts import finite, is_finite, total
+from panelcast.functions.amounts import exact_sum, is_finite
 from panelcast.functions.metrics import error_measures, mae, mape, percentage_error
 from panelcast.functions.periods import period_of
 from panelcast.operators.latest import latest_per_key
@@ -72,7 +72,7 @@ def plan_gaps(current: DataFrame, forecasts: DataFrame) -> DataFrame:
 def planned_totals(current: DataFrame, records: DataFrame) -> DataFrame:
     """Current plans with the count and revenue of the usable records booked against them."""
     booked = records.groupBy(_PLANNED_CELL).agg(
-        F.count("*").alias("n_records"), total(finite(F.col("net_revenue"))).alias(TARGET)
+        F.count("*").alias("n_records"), exact_sum("net_revenue").alias(TARGET)
     )
     return booked.join(current, _PLANNED_CELL).select(
         *PLAN_KEYS, "planned_revenue", "n_records", TARGET

@@ -11,28 +11,28 @@ from panelcast.config import DEFAULT, TARGET, ForecastConfig
 from panelcast.functions.amounts import exact_sum
 from panelcast.functions.periods import month_number
 from panelcast.operators.features import add_features, is_complete
-from panelcast.operators.panel import panel_of_totals, series_window, usable
+from panelcast.operators.panel import panel_of_totals, series_window
 from panelcast.operators.splits import split_label
 
 
-def panel_profile(booked: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
-    """One row on the size and span of the panel and the feature table, from booking totals."""
-    panel = panel_of_totals(usable(booked, config.keys), config.keys, extra=["n_records"])
+def panel_profile(totals: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
+    """One row on the size and span of panel and feature table, from ``totals_with_skipped``."""
     per_series = (
-        add_features(panel, config)
+        add_features(panel_of_totals(totals, config.keys, extra=["n_records"]), config)
         .groupBy(*config.keys)
         .agg(F.sum("n_records").alias("n_records"), *_span(), _count_complete())
     )
-    summary = per_series.agg(
-        _sum_of_counts("n_records").alias("n_usable_records"),
+    is_series = F.col("n_months") > 0
+    return per_series.agg(
+        _sum_of_counts("n_records").alias("n_records"),
+        _sum_of_counts(F.when(is_series, F.col("n_records"))).alias("n_usable_records"),
         _sum_of_counts("n_months").alias("n_panel_rows"),
-        F.count("*").alias("n_categories"),
+        F.count_if(is_series).alias("n_categories"),
         F.min("first_period").alias("first_period"),
         F.max("last_period").alias("last_period"),
         _sum_of_counts("n_feature_rows").alias("n_feature_rows"),
         F.count_if(F.col("n_feature_rows") > 0).alias("n_feature_categories"),
     )
-    return summary.select(booked.agg(_sum_of_counts("n_records")).scalar().alias("n_records"), "*")
 
 
 def series_overview(featured: DataFrame, keys: Sequence[str] = DEFAULT.keys) -> DataFrame:
@@ -59,7 +59,7 @@ def split_summary(features: DataFrame, config: ForecastConfig = DEFAULT) -> Data
         F.count_distinct("category").alias("n_categories"),
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),
-        (exact_sum(F.col(TARGET)) / F.count("*")).alias("mean_revenue"),
+        (exact_sum(TARGET) / F.count("*")).alias("mean_revenue"),
     )
 
 
@@ -67,7 +67,7 @@ def _span() -> list[Column]:
     return [
         F.min("period").alias("first_period"),
         F.max("period").alias("last_period"),
-        F.count("*").alias("n_months"),
+        F.count("period").alias("n_months"),
     ]
 
 
@@ -75,5 +75,5 @@ def _count_complete() -> Column:
     return F.count_if(is_complete()).alias("n_feature_rows")
 
 
-def _sum_of_counts(name: str) -> Column:
-    return F.coalesce(F.sum(name), F.lit(0))
+def _sum_of_counts(counts: Column | str) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.amounts import finite
+from panelcast.functions.amounts import exact_sum, finite
 from panelcast.functions.periods import make_period, period_of
 
 
@@ -44,6 +44,28 @@ def order_quality(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def unlisted_spellings(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each sold category that the catalog lacks, with the listed name it is a spelling of.
+
+    The roll-up makes a series of every spelling, so this revenue is missing from the history of
+    ``listed_category``. Names match regardless of case, accents, Unicode form and surrounding
+    spaces; where no listed name matches, or several do, that column is null.
+    """
+    folded = F.collate(F.trim("category"), "UNICODE_CI_AI").alias("folded")
+    listed = catalog.groupBy(folded).agg(
+        F.when(F.count("*") == 1, F.min("category")).alias("listed_category")
+    )
+    return (
+        orders.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.count("*").alias("n_records"), exact_sum("net_revenue").alias("revenue"))
+        .join(catalog, "category", "left_anti")
+        .select("*", folded)
+        .join(listed, "folded", "left")
+        .select("category", "listed_category", "n_records", "revenue")
+    )
+
+
 def _record_checks() -> dict[str, Column]:
     period = make_period(F.col("order_year"), F.col("order_month"))
     return {

@@ -57,7 +57,7 @@ def forecast_totals(forecasts: DataFrame) -> DataFrame:
     """Each month's total of the rounded forecasts, with the number of series it covers."""
     return (
         forecasts.groupBy("period_label")
-        .agg(F.count("*").alias("n_categories"), exact_sum(F.col("forecast")).alias("total"))
+        .agg(F.count("*").alias("n_categories"), exact_sum("forecast").alias("total"))
         .withColumn("total_label", money_label(F.col("total")))
     )
 
@@ -77,7 +77,7 @@ def forecast_rollup(forecasts: DataFrame, stores: DataFrame, catalog: DataFrame)
         .agg(
             F.lit(list(ROLLUP_LEVELS))[level].alias("rollup_level"),
             F.count("*").alias("n_series"),
-            exact_sum(F.col("forecast")).alias("total"),
+            exact_sum("forecast").alias("total"),
         )
         .fillna(EVERY, ["territory", "department"])
         .select("rollup_level", "territory", "department", "period_label", "n_series", "total")
@@ -116,7 +116,7 @@ def actual_vs_predicted(scored: DataFrame, config: ForecastConfig = DEFAULT) ->
     tested = held_out_rows(scored, config.cutoff)
     largest = tested.agg(F.max(F.greatest(TARGET, PREDICTION))).scalar()
     axis_max = (largest * AXIS_HEADROOM).alias("axis_max")
-    return tested.select(*config.keys, "period", TARGET, PREDICTION, "model", axis_max)
+    return tested.select(*config.row_keys, TARGET, PREDICTION, "model", axis_max)
 
 
 def first_series(
@@ -138,7 +138,7 @@ def series_timeline(
     ).otherwise(F.create_map(F.lit("history"), TARGET))
     return (
         scored.join(chosen, list(config.keys), "left_semi")
-        .select(*config.keys, "period", F.explode(segments).alias("segment", "amount"))
+        .select(*config.row_keys, F.explode(segments).alias("segment", "amount"))
         .withColumns({"amount_k": thousands(F.col("amount")), "cutoff": F.lit(config.cutoff)})
         .drop("amount")
     )

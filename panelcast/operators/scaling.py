@@ -21,12 +21,12 @@ def standardize(features: DataFrame, config: ForecastConfig = DEFAULT) -> DataFr
     """Centre and scale all rows by the training rows; without any there is nothing to return."""
     moments = measure(training_rows(features, config.cutoff), config.features)
     if moments:
-        scaled = features.withColumns(Scaling.of(moments).columns())
+        scaled = Scaling.of(moments).transform(features)
     else:
         doubles = {name: F.col(name).cast("double") for name in config.features}
         scaled = features.where(F.lit(False)).withColumns(doubles)
     split = split_label(config.cutoff)
-    return scaled.select(*config.keys, "period", split, TARGET, *config.features)
+    return scaled.select(*config.row_keys, split, TARGET, *config.features)
 
 
 def feature_profile(features: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:

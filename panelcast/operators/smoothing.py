@@ -67,7 +67,7 @@ def smoothing_forecast(
 
     later_months = F.slice("months", SEASON + 1, F.size("months"))
     fitted = series.select(
-        *config.keys, "period", F.aggregate(later_months, start, advance).alias("end")
+        *config.row_keys, F.aggregate(later_months, start, advance).alias("end")
     )
     end, horizon = F.col("end"), F.col("horizon")
     return expand_horizon(fitted, config).select(

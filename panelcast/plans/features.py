@@ -54,8 +54,9 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_code(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's stable code from 0 to 99, and how many categories share it."""
     categories = retail_panel(spark, data_dir).select("category").distinct()
-    code = labels.category_code(F.col("category"))
-    coded = categories.withColumn("category_code", F.coalesce(code, F.lit(0)))
+    # A nullable join key would get a null check pushed into the scan, hashing every order.
+    code = F.coalesce(labels.category_code(F.col("category")), F.lit(0))
+    coded = categories.withColumn("category_code", code)
     # There are at most a hundred codes.
     sharing = F.broadcast(coded.groupBy("category_code").agg(F.count("*").alias("n_sharing")))
     return coded.join(sharing, "category_code").select(*coded.columns, "n_sharing")

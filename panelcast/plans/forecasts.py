@@ -75,7 +75,8 @@ def recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months step by step, each ridge prediction feeding the next month's features."""
     panel = materialize(retail_panel(spark, data_dir), "panel")
     model = Ridge().fit(training_rows(build_features(panel)))
-    return forecasting.recursive_forecast(model, add_features(panel))
+    origins = forecasting.latest_per_series(forecasting.with_history(add_features(panel)))
+    return forecasting.recursive_forecast(model, origins)
 
 
 def smoothing_baseline_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

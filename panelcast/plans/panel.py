@@ -23,7 +23,7 @@ def monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def panel_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size and time span of the panel, and how much of it survives feature building."""
-    return profiles.panel_profile(panel.booking_totals(retail_orders(spark, data_dir)))
+    return profiles.panel_profile(panel.totals_with_skipped(retail_orders(spark, data_dir)))
 
 
 def distinct_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,12 @@ def order_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.order_quality(retail_orders(spark, data_dir), catalog)
 
 
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unlisted category spellings, the catalog names they stand for and the revenue they divert."""
+    catalog = read_table(spark, data_dir, "category_catalog")
+    return quality.unlisted_spellings(retail_orders(spark, data_dir), catalog)
+
+
 def gap_filled_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series as an unbroken run of months, with lags that mean calendar months."""
     return panel.add_calendar_lags(panel.fill_gaps(retail_panel(spark, data_dir)))

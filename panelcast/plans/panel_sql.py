@@ -1,6 +1,6 @@
 """DuckDB statements of what the queries in :mod:`.panel` return."""
 
-from panelcast.plans.inputs_sql import FEATURES, PANEL, VALID_MONTH, panel_from
+from panelcast.plans.inputs_sql import FEATURES, PANEL, VALID_MONTH, decimal_sum, panel_from
 
 MONTHLY_PANEL = f"{PANEL} SELECT * FROM panel ORDER BY category, period"
 
@@ -54,6 +54,16 @@ WITH numbered AS (
 SELECT *, 100 * n_failed / (SELECT nullif(count(*), 0) FROM retail_orders) AS failed_pct
 FROM ({_FAILURES})"""
 
+CATEGORY_SPELLINGS = f"""
+WITH listed AS (
+    SELECT lower(strip_accents(trim(category))) AS folded, min(category) AS listed_category
+    FROM category_catalog GROUP BY folded HAVING count(*) = 1)
+SELECT category, listed_category, count(*) AS n_records,
+    coalesce({decimal_sum("net_revenue")}, 0) AS revenue
+FROM retail_orders LEFT JOIN listed ON folded = lower(strip_accents(trim(category)))
+WHERE category IS NOT NULL AND category NOT IN (SELECT category FROM category_catalog)
+GROUP BY ALL"""
+
 GAP_FILLED_PANEL = f"""{PANEL},
     months AS (
         SELECT category,

@@ -28,6 +28,8 @@ def create_session(
             "spark.ui.showConsoleProgress": "false",
             # Recording a Python call site per column expression slows down plan building.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
+            # Iterative fits and micro-batches repeat more plans than the default cache holds.
+            "spark.sql.codegen.cache.maxEntries": "1000",
             **(settings or {}),
         }
     )

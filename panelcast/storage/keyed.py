@@ -18,12 +18,23 @@ class KeyedTable:
 
     A merge writes only the changed keys, however large the table is; readers let the newest change
     of a key stand. Once ``max_changes`` merges have piled up they are folded into a new base.
+
+    ``month_key`` names the key column that holds a month, if there is one. Files are sorted by it,
+    so that :meth:`accumulate` can skip the stored months that new rows do not touch.
     """
 
-    def __init__(self, store: Store, name: str, keys: Sequence[str], max_changes: int = 32) -> None:
+    def __init__(
+        self,
+        store: Store,
+        name: str,
+        keys: Sequence[str],
+        month_key: str | None = None,
+        max_changes: int = 32,
+    ) -> None:
         self.store = store
         self.name = name
         self.keys = list(keys)
+        self.month_key = month_key
         self.max_changes = max_changes
 
     @property
@@ -69,7 +80,11 @@ class KeyedTable:
             self.merge(rows, step=step)
             return
         with cached(rows):
-            stored = self.read().join(rows, self.keys, "left_semi")
+            stored = self.read()
+            if self.month_key:
+                months = rows.agg(F.collect_set(self.month_key)).first()[0]
+                stored = stored.where(F.col(self.month_key).isin(months))
+            stored = stored.join(rows, self.keys, "left_semi")
             self.merge(stored.unionByName(rows).groupBy(self.keys).agg(*combine), step=step)
 
     def compact(self) -> None:
@@ -77,4 +92,5 @@ class KeyedTable:
         self.store.commit(replace={self.name: self._stamp(self.read(), removed=False)})
 
     def _stamp(self, rows: DataFrame, removed: bool) -> DataFrame:
+        rows = rows.sortWithinPartitions(self.month_key) if self.month_key else rows
         return rows.withColumns({_VERSION: F.lit(self.store.version + 1), _REMOVED: F.lit(removed)})

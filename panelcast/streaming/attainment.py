@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.functions.amounts import total
+from panelcast.functions.amounts import exact_sum
 from panelcast.operators.panel import usable
 from panelcast.operators.planning import PLAN_KEYS, add_attainment, current_plans, planned_totals
 from panelcast.storage import KeyedTable, Step, Store, materialize
@@ -25,7 +25,7 @@ def follow_attainment(
     combine = [
         F.max("planned_revenue").alias("planned_revenue"),
         F.sum("n_records").alias("n_records"),
-        total(F.col("revenue")).alias("revenue"),
+        exact_sum("revenue").alias("revenue"),
     ]
 
     def apply(batch: DataFrame, step: Step) -> None:
@@ -41,4 +41,4 @@ def read_attainment(store: Store) -> DataFrame:
 
 
 def _table(store: Store) -> KeyedTable:
-    return KeyedTable(store, "attainment", PLAN_KEYS)
+    return KeyedTable(store, "attainment", PLAN_KEYS, month_key="period")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.functions.amounts import finite, total
+from panelcast.functions.amounts import exact_sum
 from panelcast.functions.periods import period_of
 from panelcast.operators.panel import usable
 from panelcast.streaming.runner import start
@@ -44,5 +44,5 @@ def read_late_orders(spark: SparkSession, folder: str) -> DataFrame:
 def restatements(late: DataFrame) -> DataFrame:
     """Late records and their revenue per category, booking month and month of arrival."""
     return late.groupBy("category", "period", "received_month").agg(
-        F.count("*").alias("n_late"), total(finite(F.col("net_revenue"))).alias("late_revenue")
+        F.count("*").alias("n_late"), exact_sum("net_revenue").alias("late_revenue")
     )

@@ -17,7 +17,7 @@ from tests import samples
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "3g",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Not UTC, so that anything that wrongly depends on the time zone shows.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
