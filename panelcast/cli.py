@@ -83,7 +83,9 @@ def _show(options: argparse.Namespace) -> None:
 
 def _orders(options: argparse.Namespace) -> DataFrame:
     spark = create_session()
-    return spark.read.parquet(options.input) if options.parquet else read_orders(spark, options.input)
+    if options.parquet:
+        return spark.read.parquet(options.input)
+    return read_orders(spark, options.input)
 
 
 def _config(options: argparse.Namespace) -> ForecastConfig:

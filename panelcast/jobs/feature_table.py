@@ -52,7 +52,8 @@ class FeatureTable:
             .agg(*added_totals())
             .where(F.col("n_records") > 0)
         )
-        self._write_differences(self._features_of(totals), self.read().join(touched, keys, "left_semi"))
+        stored = self.read().join(touched, keys, "left_semi")
+        self._write_differences(self._features_of(totals), stored)
 
     def read(self) -> DataFrame:
         """The current feature rows."""

@@ -45,7 +45,8 @@ class ForecastHistory:
             features = build_features(panel_of_totals(known, keys), self.config)
             return fit_and_forecast(learner, features, self.config)
 
-        for day, forecasts in zip(pending, map_concurrently(self.store.spark, forecast_on, pending)):
+        runs = map_concurrently(self.store.spark, forecast_on, pending)
+        for day, forecasts in zip(pending, runs):
             self.upsert(forecasts, day)
 
     def upsert(self, forecasts: DataFrame, run_date: date) -> None:

@@ -69,7 +69,8 @@ def run_forecast(
     if held_out_rows(features, config.cutoff).isEmpty():
         raise ValueError(f"no feature rows from {config.cutoff} on to compare the models on")
     train = training_rows(features, config.cutoff)
-    folds = folds_by_time(train) if contenders.fold_by_time else folds_by_position(train, config.keys)
+    by_time = contenders.fold_by_time
+    folds = folds_by_time(train) if by_time else folds_by_position(train, config.keys)
 
     fits = (
         lambda: contenders.ridge.fit(train),

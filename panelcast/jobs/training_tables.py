@@ -12,7 +12,9 @@ from panelcast.operators.splits import TEST, TRAIN, held_out_rows, training_rows
 from panelcast.storage import Store, materialize
 
 
-def write_training_tables(orders: DataFrame, store: Store, config: ForecastConfig = DEFAULT) -> None:
+def write_training_tables(
+    orders: DataFrame, store: Store, config: ForecastConfig = DEFAULT
+) -> None:
     """Replace both tables at once. Each holds the features as columns and as one vector."""
     features = materialize(build_features(monthly_panel(orders, config.keys), config), "features")
     rows = add_feature_vector(features, config)

@@ -66,7 +66,7 @@ def distributions(rows: DataFrame, columns: Sequence[str]) -> list[Distribution]
             F.count("*").alias("counts"),
             F.min(value).alias("lows"),
             F.max(value).alias("highs"),
-            exact_sum(value).alias("sums"),
+            exact_sum("value").alias("sums"),
         )
         .toArrow()
         .sort_by([("column", "ascending"), ("cell", "ascending")])

@@ -99,6 +99,7 @@ def measure_by(rows: DataFrame, group: Column, columns: Sequence[str]) -> dict[H
             np.array([line[name] for line in matrix])
             for name in ("mean", "covariance", "low", "high")
         )
-        return Moments(tuple(columns), matrix[0].n_rows, mean.clip(low, high), covariance, low, high)
+        mean = mean.clip(low, high)
+        return Moments(tuple(columns), matrix[0].n_rows, mean, covariance, low, high)
 
     return {value: assemble(matrix) for value, matrix in by_group.items()}

@@ -87,7 +87,8 @@ class Tree:
         self.feature[level] = self.columns[column]
         self.cut[level] = np.where(splits, best - self.starts[column], NO_CUT)
         self.gain[level] = _error_removed(children)
-        self.leaf = (self.settings.learning_rate * children.real / (children.imag + penalty)).ravel()
+        shrunk_means = children.real / (children.imag + penalty)
+        self.leaf = self.settings.learning_rate * shrunk_means.ravel()
         self.counted = (children.imag.argmin(1)[:, None] == (0, 1)).ravel()
         self.depth += 1
         return below

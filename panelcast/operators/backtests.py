@@ -22,7 +22,9 @@ _MONTHLY_MODELS = (
 )
 
 
-def rolling_origin(ridge: Ridge, features: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
+def rolling_origin(
+    ridge: Ridge, features: DataFrame, config: ForecastConfig = DEFAULT
+) -> DataFrame:
     """Each test month's error under a model refitted on all earlier months.
 
     It takes two passes however many months there are: one for the moments of every month, which

@@ -20,7 +20,18 @@ from panelcast.plans import (
     upkeep,
 )
 
-_MODULES = (csv_exports, panel, features, models, tuning, forecasts, planning, upkeep, streams, steps)
+_MODULES = (
+    csv_exports,
+    panel,
+    features,
+    models,
+    tuning,
+    forecasts,
+    planning,
+    upkeep,
+    streams,
+    steps,
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -32,9 +32,9 @@ _ALL_FIT = " AND ".join(f"({name} IS NULL) = ({name}_text IS NULL)" for name in
 
 _RECORDS = f"""WITH RECURSIVE
     split AS (
-        SELECT *, CASE WHEN regexp_full_match(line_text, '{_FIELD}(,{_FIELD})*') THEN list_transform(
+        SELECT *, CASE WHEN line_text SIMILAR TO '{_FIELD}(,{_FIELD})*' THEN list_transform(
             regexp_extract_all(line_text || ',', '({_FIELD}),', 1),
-            lambda x: CASE WHEN x[1] = '"' THEN replace(x[2:-2], '""', '"') ELSE x END) END AS fields
+            lambda x: if(x[1] = '"', replace(x[2:-2], '""', '"'), x)) END AS fields
         FROM order_csv_lines WHERE line_text <> ''),
     headers AS (SELECT file_id, line_text AS header, fields AS names FROM split WHERE line_no = 1),
     texts AS (

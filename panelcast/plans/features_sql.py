@@ -70,7 +70,8 @@ SELECT feature, avg(x) FILTER (is_train) AS train_mean,
     stddev_pop(x) FILTER (is_train) AS train_std, avg(x) FILTER (NOT is_train) AS test_mean,
     (test_mean - train_mean) / nullif(train_std, 0) AS mean_shift,
     nullif(corr(x, revenue) FILTER (is_train), 'NaN'::DOUBLE) AS correlation
-FROM (SELECT unnest({FEATURE_NAMES}) AS feature) LEFT JOIN entries USING (feature) GROUP BY feature"""
+FROM (SELECT unnest({FEATURE_NAMES}) AS feature) LEFT JOIN entries USING (feature)
+GROUP BY feature"""
 
 
 def _folds(position: str, n_units: str) -> str:
@@ -87,6 +88,7 @@ def _folds(position: str, n_units: str) -> str:
 _POSITION_FOLDS = _folds("row_number() OVER (ORDER BY category, period)", "count(*)")
 TIME_FOLDS = _folds("dense_rank() OVER (ORDER BY period)", "count(DISTINCT period)")
 
-EXPANDING_FOLDS = f"{_POSITION_FOLDS} SELECT fold, category, period, row_pos, fold_role FROM members"
+EXPANDING_FOLDS = f"""{_POSITION_FOLDS}
+SELECT fold, category, period, row_pos, fold_role FROM members"""
 
 EXPANDING_FOLDS_BY_TIME = f"{TIME_FOLDS} SELECT fold, category, period, fold_role FROM members"

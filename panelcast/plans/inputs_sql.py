@@ -46,7 +46,7 @@ def errors(estimate: str = "prediction") -> str:
         CASE WHEN count(*) = 1 THEN NULL
              WHEN count(DISTINCT revenue) = 1 THEN (max(abs({error})) = 0)::DOUBLE
              ELSE 1 - avg({error} ^ 2) / var_pop(revenue) END AS r2,
-        CASE WHEN NOT bool_or(revenue = -1) THEN 100 * avg(abs({error} / (revenue + 1))) END AS mape"""
+        if(bool_or(revenue = -1), NULL, 100 * avg(abs({error} / (revenue + 1)))) AS mape"""
 
 
 def panel_from(orders: str, keys: str = "category") -> str:
@@ -87,7 +87,7 @@ def features_by(keys: str = "category") -> str:
 
 
 def ridge_on(training: str) -> str:
-    """Defines ``solution`` and ``models``: a model per ``fit`` of the rows, under its ``penalty``."""
+    """Defines ``solution`` and ``models``: one per ``fit`` of the rows, with its ``penalty``."""
     target = len(FEATURE_NAMES) + 1
     return f"""
     training AS MATERIALIZED (SELECT row_number() OVER () AS id, * FROM ({training})),

@@ -67,9 +67,8 @@ def per_series_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test predictions of each category's own ridge model, beside those of the pooled one."""
     features, ridge = saved_features(spark, data_dir), Ridge()
     pooled = ridge.fit(training_rows(features)).transform(features)
-    scored = score_per_series(
-        pooled.withColumnRenamed(PREDICTION, "pooled_prediction"), ridge, carry=["pooled_prediction"]
-    )
+    pooled = pooled.withColumnRenamed(PREDICTION, "pooled_prediction")
+    scored = score_per_series(pooled, ridge, carry=["pooled_prediction"])
     return scored.select("category", "period", "n_train", TARGET, PREDICTION, "pooled_prediction")
 
 

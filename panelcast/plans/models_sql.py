@@ -24,7 +24,8 @@ PER_SERIES_RIDGE = f"""{FEATURES},
     {ridge_on(f"SELECT category AS fit, 10 AS penalty, * FROM features WHERE period < {CUTOFF}")}
 SELECT category, period, n_train, features.revenue, {PREDICTION} AS prediction,
     pooled.prediction AS pooled_prediction
-FROM features JOIN models ON fit = category JOIN ({RIDGE_PREDICTIONS}) pooled USING (category, period)
+FROM features JOIN models ON fit = category
+JOIN ({RIDGE_PREDICTIONS}) pooled USING (category, period)
 WHERE split = 'test'"""
 
 SERIES_TIMELINE = f"""{SCORED},

@@ -13,7 +13,8 @@ from panelcast.plans.inputs_sql import (
 
 RIDGE_PENALTY_SEARCH = f"""{TIME_FOLDS},
     trials AS (
-        SELECT *, 4 * candidate + fold AS fit, [0.1, 1, 10, 100, 1000][candidate + 1]::DOUBLE AS penalty
+        SELECT *, 4 * candidate + fold AS fit,
+            [0.1, 1, 10, 100, 1000][candidate + 1]::DOUBLE AS penalty
         FROM (SELECT *, unnest([0, 1, 2, 3, 4]) AS candidate FROM members)),
     {ridge_on("FROM trials WHERE fold_role = 'train'")},
     scores AS (

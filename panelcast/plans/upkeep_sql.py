@@ -32,7 +32,8 @@ _RUN = "run_date, category"
 UPSERT_FORECAST_HISTORY = f"""WITH RECURSIVE
     known AS (
         FROM (SELECT *, unnest({_MONTH_STARTS}) AS run_date FROM retail_orders)
-        WHERE received_at < run_date AND (order_year, order_month) < (year(run_date), month(run_date))),
+        WHERE received_at < run_date
+            AND (order_year, order_month) < (year(run_date), month(run_date))),
     {panel_from("known", _RUN)}, {features_by(_RUN)},
     {ridge_on(f"SELECT run_date AS fit, 10 AS penalty, * FROM features WHERE period < {CUTOFF}")},
     {forecasts_by(_RUN, fit="run_date")}

@@ -27,14 +27,15 @@ def follow_forecasts(
     every: str | None = None,
 ) -> StreamingQuery:
     """Add each batch to a stored panel, then replace the forecasts of the series it touched."""
-    panel, forecasts, keys = PanelTable(store, config.keys), forecast_table(store, config), config.keys
+    keys = list(config.keys)
+    panel, forecasts = PanelTable(store, keys), forecast_table(store, config)
 
     def apply(batch: DataFrame, step: Step) -> None:
         # The panel has a step of its own: a stop between the two commits repeats only the second.
         panel.upsert(batch, step.number, Step(f"{step.name}-panel", step.number))
         months = panel.read()
-        touched = months.where(months.last_load == step.number).select(*keys).distinct()
-        features = build_features(months.join(touched, list(keys), "left_semi"), config)
+        touched = months.where(months.last_load == step.number).select(keys).distinct()
+        features = build_features(months.join(touched, keys, "left_semi"), config)
         forecasts.merge(for_delivery(forecast(model, features, config)), remove=touched, step=step)
 
     return for_each_batch(panel.inputs(orders), store, "forecasts", apply, every)

@@ -30,7 +30,7 @@ def late_records(orders: DataFrame) -> DataFrame:
 
 
 def follow_late_orders(orders: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Append late records to a table under ``folder``; the file sink's own log keeps them single."""
+    """Append late records to a table under ``folder``. The file sink's log prevents doubles."""
     writer = late_records(orders).writeStream.format("parquet").option("path", f"{folder}/{_TABLE}")
     return start(writer, folder, _TABLE, every)
 

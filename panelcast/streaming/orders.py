@@ -14,7 +14,11 @@ from panelcast.streaming.runner import for_each_batch
 
 def follow_csv_files(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Load CSV files as they appear. The store's list of files makes a repeated batch harmless."""
-    return for_each_batch(lines, store, "csv-files", lambda batch, _: load_lines(store, batch), every)
+
+    def apply(batch: DataFrame, _: Step) -> None:
+        load_lines(store, batch)
+
+    return for_each_batch(lines, store, "csv-files", apply, every)
 
 
 def follow_corrections(
@@ -22,7 +26,11 @@ def follow_corrections(
 ) -> StreamingQuery:
     """Merge corrections into the store's :class:`OrderTable`, where only newer ones take effect."""
     table = OrderTable(store)
-    return for_each_batch(corrections, store, "corrections", lambda feed, _: table.merge(feed), every)
+
+    def apply(batch: DataFrame, _: Step) -> None:
+        table.merge(batch)
+
+    return for_each_batch(corrections, store, "corrections", apply, every)
 
 
 def follow_panel(orders: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:

@@ -124,19 +124,21 @@ def csv_lines(
     writer = csv.writer(text, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL)
     writer.writerow(header)
     for record in orders:
-        writer.writerow(record[CSV_COLUMNS[name][0]] if name in CSV_COLUMNS else "x" for name in header)
+        values = {name: record[column] for name, (column, _) in CSV_COLUMNS.items()}
+        writer.writerow(values.get(name, "x") for name in header)
     return text.getvalue().split("\r\n")[:-1]
 
 
 def awkward_orders() -> list[dict]:
     """Orders with gaps, copies, nulls, non-finite values, bad months and look-alike names."""
     draw = random.Random(11)
-    names = ["Café", "Café", "café", "Café ", " ", "", '27", a/b 5%', "🎁", "Ａ", "*"]
+    names = ["Café", "Cafe\u0301", "café", "Café ", " ", "", '27", a/b 5%', "🎁", "\uff21", "*"]
     orders = []
     for rank, name in enumerate(names):
         for offset in range(rank, 48 - rank % 3 * 5):
             period = month(date(2021, 1, 1), offset)
-            for _ in range(0 if draw.random() < 0.06 else draw.randint(2, 5) * (4 if rank == 0 else 1)):
+            n_records = 0 if draw.random() < 0.06 else draw.randint(2, 5)
+            for _ in range(n_records * (4 if rank == 0 else 1)):
                 record = order(
                     name,
                     period,
@@ -231,13 +233,14 @@ def _awkward_archive(orders: list[dict]) -> list[dict]:
 
 
 def _awkward_plans(draw: random.Random, orders: list[dict]) -> list[dict]:
+    new_year, odd_figures = date(2024, 1, 1), [33.1, 0, -5, math.nan, None]
     return [
         {
             "plan_id": number,
             "team": draw.choice(["buying", "buying", "finance", "Finance", None]),
             "category": draw.choice([draw.choice(orders)["category"], "cancels", "constant"]),
-            "plan_month": draw.choice([date(2024, 1, 1) + timedelta(draw.randrange(450))] * 9 + [None]),
-            "planned_revenue": draw.choice([draw.randrange(900)] * 6 + [33.1, 0, -5, math.nan, None]),
+            "plan_month": draw.choice([new_year + timedelta(draw.randrange(450))] * 9 + [None]),
+            "planned_revenue": draw.choice([draw.randrange(900)] * 6 + odd_figures),
             "submitted_at": datetime(2024, 1, draw.randint(1, 3)),
         }
         for number in range(900)
@@ -250,7 +253,7 @@ def _awkward_warehouse(draw: random.Random) -> dict[str, list[dict]]:
 
     days = [datetime(1999, 1, 1) + timedelta(hours=60 * number) for number in range(390)]
     return {
-        "orders": [{"o_orderkey": key, "o_orderdate": day} for key, day in enumerate([*days, None])],
+        "orders": [{"o_orderkey": n, "o_orderdate": day} for n, day in enumerate([*days, None])],
         "part": [{"p_partkey": key, "p_type": kind} for key, kind in enumerate(["A", "a", None])],
         "lineitem": [
             {

@@ -36,7 +36,7 @@ def ramps(spark):
 
 def test_features_by_hand(ramps):
     rows = sorted(ramps.collect())
-    assert [(row.category, row.period.month) for row in rows] == [("A", 7), ("A", 8), ("A", 9), ("B", 6)]
+    assert [f"{row.category}{row.period.month}" for row in rows] == ["A7", "A8", "A9", "B6"]
     first = [1200, 1100, 1000, 700, 1100, 950, 650, 9.090909, 22, 32, 12]
     last = [1400, 1300, 1200, 900, 1300, 1150, 850, 7.692308, 24, 34, 14]
     assert history(rows[0]) == pytest.approx(first)
@@ -77,7 +77,8 @@ def test_incomplete_rows_are_dropped_with_a_reason(spark, orders, reasons):
     dropped = sorted(dropped_rows(add_features(panel)).collect())
     assert [row.reason for row in dropped[:12]] == ["warm_up"] * 12
     assert {row.revenue: row.reason for row in dropped[12:]} == reasons
-    assert {row.revenue for row in build_features(panel).collect()} == {1300, 1400, 1500} - {*reasons}
+    kept = {row.revenue for row in build_features(panel).collect()}
+    assert kept == {1300, 1400, 1500} - set(reasons)
 
 
 CENTS = st.integers(-10_000, 10_000_000).map(lambda cents: cents / 100)
@@ -85,7 +86,7 @@ CENTS = st.integers(-10_000, 10_000_000).map(lambda cents: cents / 100)
 
 @settings(max_examples=8, deadline=None, database=None)
 @given(st.lists(CENTS, min_size=14, max_size=20), st.integers(0, 13), CENTS, st.randoms())
-def test_features_depend_on_earlier_months_of_their_own_series_only(spark, amounts, at, other, draw):
+def test_features_depend_only_on_the_series_own_past(spark, amounts, at, other, draw):
     def series(values):
         return [order("A", month(START, offset), value) for offset, value in enumerate(values)]
 

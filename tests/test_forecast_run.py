@@ -52,7 +52,8 @@ def test_forecast_command_writes_every_report(spark, inbox, tmp_path, capsys):
     assert rmse(pairs.revenue, pairs.prediction) == pytest.approx(winner.rmse)
     by_month = tables["forecast_matrix"].set_index("category").sum().to_dict()
     assert list(by_month) == ["2025-01", "2025-02", "2025-03"]
-    assert dict(tables["forecast_totals"][["period_label", "total"]].values) == pytest.approx(by_month)
+    totals = tables["forecast_totals"].set_index("period_label").total
+    assert totals.to_dict() == pytest.approx(by_month)
     assert "2025-03" in capsys.readouterr().out
 
 
@@ -82,14 +83,16 @@ def test_a_stopped_run_leaves_the_last_complete_outputs(spark, tmp_path):
 
 
 def test_the_run_over_archived_exports_repeats_exactly(spark, awkward_dir):
-    first, second = (QUERIES["revenue_forecast_run"](spark, awkward_dir).collect() for _ in range(2))
+    run = QUERIES["revenue_forecast_run"]
+    first, second = (run(spark, awkward_dir).collect() for _ in range(2))
     assert sorted(first) == sorted(second)
     features = QUERIES["build_training_tables"](spark, awkward_dir).toPandas()
     train, test = split_frame(features)
     errors = {name: first[0][f"{name}_rmse"] for name in MODEL_NAMES}
     assert len(first) == 3 * features.category.nunique()
     assert {row.model for row in first} == {min(errors, key=errors.get)}
-    assert errors["ridge"] == pytest.approx(rmse(test.revenue, ridge_by_least_squares(train)[1](test)))
+    _, predict = ridge_by_least_squares(train)
+    assert errors["ridge"] == pytest.approx(rmse(test.revenue, predict(test)))
 
 
 def test_training_tables_and_load_commands(spark, inbox, tmp_path, capsys):

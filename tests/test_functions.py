@@ -52,7 +52,8 @@ def test_cents_round_halves_to_even(spark):
 
 
 def test_only_plausible_months_have_a_period(spark):
-    years = evaluate(spark, lambda x: periods.make_period(x, F.lit(2)), [1900, 2101, 24, None], "int")
+    booked = [1900, 2101, 24, None]
+    years = evaluate(spark, lambda x: periods.make_period(x, F.lit(2)), booked, "int")
     months = evaluate(spark, lambda x: periods.make_period(F.lit(2100), x), [12, 0, 13], "int")
     assert years == [date(1900, 2, 1), None, None, None]
     assert months == [date(2100, 12, 1), None, None]

@@ -12,7 +12,10 @@ from tests.sessions import configured
 
 def plan_of(spark, name, data_dir):
     """The plan as it would be if no table were small enough to broadcast."""
-    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "999"}
+    large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.maxMetadataStringLength": "999",
+    }
     with configured(spark, large), redirect_stdout(io.StringIO()) as text:
         QUERIES[name](spark, data_dir).explain()
     return text.getvalue()
@@ -20,7 +23,8 @@ def plan_of(spark, name, data_dir):
 
 def test_features_take_one_pruned_scan_two_shuffles_and_one_window(spark, small_dir):
     plan = plan_of(spark, "build_features", small_dir)
-    assert [plan.count(node) for node in ("FileScan", "Exchange", "Window [", "Sort [")] == [1, 2, 1, 1]
+    nodes = {"FileScan": 1, "Exchange": 2, "Window [": 1, "Sort [": 1}
+    assert {node: plan.count(node) for node in nodes} == nodes
     assert plan.index("partial_sum") > plan.rindex("Exchange")
     assert "GreaterThanOrEqual(order_year,1900)" in plan
     assert not re.search("note|received_at|order_date|quantity", plan.split("ReadSchema")[1])
@@ -32,14 +36,16 @@ def test_a_revenue_query_reads_only_the_columns_it_needs(spark, small_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["future_features", "gap_filled_panel", "distinct_series", "smoothing_baseline_forecast"]
+    "name",
+    ["future_features", "gap_filled_panel", "distinct_series", "smoothing_baseline_forecast"],
 )
 def test_per_series_steps_reuse_the_windows_partitioning(spark, small_dir, name):
     assert plan_of(spark, name, small_dir).count("Exchange") == 2
 
 
 def test_current_plans_are_thinned_out_before_the_shuffle(spark, small_dir):
-    assert re.search(r"WindowGroupLimit .* Partial", plan_of(spark, "regression_metrics", small_dir))
+    plan = plan_of(spark, "regression_metrics", small_dir)
+    assert re.search(r"WindowGroupLimit .* Partial", plan)
 
 
 def test_a_csv_line_is_split_and_converted_once(spark, small_dir):

@@ -21,7 +21,8 @@ from tests.by_hand import ridge_by_least_squares, rmse, split_frame
 
 
 def test_a_straight_line_is_shrunk_towards_its_mean(spark):
-    line = small_table(spark, [(x, 7.1, 10 * x) for x in range(1, 6)], "x int, c double, revenue int")
+    points = [(x, 7.1, 10 * x) for x in range(1, 6)]
+    line = small_table(spark, points, "x int, c double, revenue int")
     model = Ridge(features=("x", "c")).fit(line)
     predictions = [row.prediction for row in model.transform(line).collect()]
     assert predictions == pytest.approx([23.333333, 26.666667, 30, 33.333333, 36.666667])
@@ -50,7 +51,8 @@ def test_missing_values_are_refused(spark, bad):
 
 def test_an_mllib_pipeline_can_compete_and_agrees(seasonal):
     n_rows, spread = training_rows(seasonal).agg(F.count("*"), F.stddev_pop("revenue")).first()
-    regression = LinearRegression(labelCol="revenue", solver="normal", regParam=10 * spread / n_rows)
+    strength = 10 * spread / n_rows
+    regression = LinearRegression(labelCol="revenue", solver="normal", regParam=strength)
     assembler = VectorAssembler(inputCols=DEFAULT.features, outputCol="features")
     learners = {
         "mllib": Pipeline(stages=[assembler, regression]),

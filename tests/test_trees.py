@@ -60,10 +60,10 @@ def test_missing_values_are_refused(spark):
 def test_boosting_finds_the_splits_of_an_exhaustive_search(spark, task_rows):
     draw = np.random.default_rng(3)
     values = np.column_stack([draw.integers(-9, 30, (400, 3)), np.ones(400)])
-    target = np.round(values[:, 0] * values[:, 1] + 40 * (values[:, 2] > 7) + draw.normal(0, 9, 400), 2)
-    table = small_table(
-        spark, np.column_stack([values, target]), "a double, b double, c double, d double, revenue double"
-    )
+    signal = values[:, 0] * values[:, 1] + 40 * (values[:, 2] > 7)
+    target = np.round(signal + draw.normal(0, 9, 400), 2)
+    schema = "a double, b double, c double, d double, revenue double"
+    table = small_table(spark, np.column_stack([values, target]), schema)
     settings = BoostingSettings(5, 3, 0.3, row_sample=1, feature_sample=1)
     model = Boosting(tuple("abcd"), ("revenue",), settings, task_rows=task_rows).fit(table)
 
@@ -85,7 +85,8 @@ def test_summing_histograms_across_tasks_gives_the_same_models(spark, seasonal,
 
 def test_boosting_ignores_row_order_and_partitioning(seasonal):
     learner = Boosting(settings=FEW_TREES)
-    assert_same_trees(learner.fit(seasonal), learner.fit(seasonal.orderBy("revenue").repartition(5)))
+    shuffled = seasonal.orderBy("revenue").repartition(5)
+    assert_same_trees(learner.fit(seasonal), learner.fit(shuffled))
 
 
 def test_each_tree_draws_its_own_rows_and_features():
@@ -128,7 +129,8 @@ def test_candidates_are_numbered_with_the_last_setting_fastest():
 
 
 def test_search_scores_are_those_of_separate_fits(seasonal):
-    candidates = [replace(FEW_TREES, n_trees=3), FEW_TREES, replace(FEW_TREES, max_depth=4), FEW_TREES]
+    deeper = replace(FEW_TREES, max_depth=4)
+    candidates = [replace(FEW_TREES, n_trees=3), FEW_TREES, deeper, replace(deeper, n_trees=7)]
     folds = folds_by_position(training_rows(seasonal))
     search = score_candidates(Boosting(), folds, candidates)
     for fold, (settings, scores) in enumerate(zip(candidates, search.scores)):

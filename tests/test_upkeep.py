@@ -26,7 +26,7 @@ START = date(2023, 1, 1)
         ("upsert_forecast_history", 3),
     ],
 )
-def test_a_job_resumes_after_a_stop_and_repeats_for_free(spark, awkward_dir, tmp_path, name, n_commits):
+def test_a_job_resumes_and_a_repeat_commits_nothing(spark, awkward_dir, tmp_path, name, n_commits):
     with stopping_at_commit(2):
         QUERIES[name](spark, awkward_dir, str(tmp_path))
     assert Store(spark, tmp_path).version == 1
