@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.amounts import exact_sum
 from panelcast.functions.periods import make_period
+from panelcast.session import small_table
 from panelcast.sources.order_csv import (
     HEADER_LINE,
+    LINE_SCHEMA,
     ORDER_TYPES,
     file_headers,
     list_files,
@@ -34,8 +36,13 @@ def load_folder(store: Store, folder: str, files_per_commit: int = FILES_PER_BAT
     pending = _not_loaded(store, list_files(store.spark, folder)).toLocalIterator()
     while files := [row.file for row in islice(pending, files_per_commit)]:
         load_lines(store, lines.where(F.col("file").isin(files)))
+    create_tables(store)
+
+
+def create_tables(store: Store) -> None:
+    """Commit the three tables empty if no file has been loaded yet, so that they can be read."""
     if FILES not in store.tables:
-        load_lines(store, lines)
+        load_lines(store, small_table(store.spark, [], LINE_SCHEMA))
 
 
 def load_lines(store: Store, lines: DataFrame) -> None:

@@ -12,6 +12,8 @@ import pyarrow as pa
 from panelcast.plans.catalog import named_queries
 
 QUERIES = named_queries()
+# The step queries show parts of these, so checks that are slow leave them out.
+JOBS = [name for name, query in QUERIES.items() if not query.__module__.endswith(".steps")]
 
 
 def statement_of(name: str) -> str | None:

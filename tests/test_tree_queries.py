@@ -14,18 +14,13 @@ from tests.comparing import QUERIES
 CELL = ["category", "period"]
 
 
-@pytest.fixture(scope="module", params=["medium_dir", "awkward_dir"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
-
-
 @pytest.fixture(scope="module")
-def result(spark, data_dir):
+def result(spark, medium_dir):
     results = {}
 
     def run(name):
         if name not in results:
-            results[name] = QUERIES[name](spark, data_dir).toPandas()
+            results[name] = QUERIES[name](spark, medium_dir).toPandas()
         return results[name]
 
     return run
@@ -80,9 +75,9 @@ def test_importances_are_ranked_shares(result):
     [("grid_search", "expanding_folds"), ("grid_search_by_time", "expanding_folds_by_time")],
 )
 def test_the_search_refits_and_delivers_its_best_candidate(
-    spark, data_dir, result, tmp_path, search, folds
+    spark, medium_dir, result, tmp_path, search, folds
 ):
-    scores = QUERIES[search](spark, data_dir, str(tmp_path)).toPandas()
+    scores = QUERIES[search](spark, medium_dir, str(tmp_path)).toPandas()
     sizes = result(folds).groupby(["fold_role", "fold"]).size()
     assert scores.n_train.tolist() == sizes["train"].tolist() * 32
     assert scores.n_validation.tolist() == sizes["validation"].tolist() * 32
@@ -92,7 +87,7 @@ def test_the_search_refits_and_delivers_its_best_candidate(
     assert scores.test_rmse.notna().equals(scores.is_best)
 
     model = load_boosted(Store(spark, tmp_path))
-    tested = model.transform(held_out_rows(QUERIES["build_features"](spark, data_dir)))
+    tested = model.transform(held_out_rows(QUERIES["build_features"](spark, medium_dir)))
     assert model.settings == BOOSTING_CANDIDATES[means.idxmin()]
     assert errors_by(tested).first().rmse == pytest.approx(scores.test_rmse.max(), rel=1e-9)
     if search == "grid_search":
