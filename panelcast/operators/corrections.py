@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT
 from panelcast.operators.latest import latest_per_key
 from panelcast.operators.panel import monthly_totals, negated_totals
+from panelcast.storage import materialize
 
 UPSERT, DELETE = "upsert", "delete"
 
@@ -55,7 +56,8 @@ def change_in_totals(
     orders: DataFrame, corrections: DataFrame, keys: Sequence[str] = DEFAULT.keys
 ) -> DataFrame:
     """Rows to add to the orders' monthly totals to get those of the corrected orders."""
-    deciding = deciding_corrections(corrections)
+    # Written out, the corrections have a known size and Spark can split a hot order id in the join.
+    deciding = materialize(deciding_corrections(corrections), "deciding-corrections")
     removed = monthly_totals(orders.join(deciding, "order_id", "left_semi"), keys)
     added = monthly_totals(deciding.where(~F.col("is_deleted")), keys)
     return added.unionByName(negated_totals(removed))

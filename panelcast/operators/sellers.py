@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT
 from panelcast.functions.amounts import is_finite
 from panelcast.operators.panel import series_window, usable
+from panelcast.storage import materialize
 
 
 def seller_features(orders: DataFrame, keys: Sequence[str] = DEFAULT.keys) -> DataFrame:
@@ -39,21 +40,22 @@ def seller_targets(
 ) -> DataFrame:
     """Share each forecast among sellers by their positive sales in its ``origin`` month.
 
-    A series' total comes from a second aggregate, not from a window over its sellers, so a series
-    that everybody sells is spread over tasks like any other.
+    A series' total comes from a second aggregate, not from a window over its sellers. Both sides
+    of the join back are written out first, which lets Spark split a series that everybody sells.
     """
     keys, amount = list(keys), F.col("net_revenue")
     origins = forecasts.select(*keys, F.col("origin").alias("period"))
-    sales = (
+    sales = materialize(
         usable(orders, keys)
         .where(F.col("seller_id").isNotNull() & is_finite(amount) & (amount > 0))
         .groupBy(*keys, "period", "seller_id")
         .agg(F.sum(amount).alias("sales"))
-        .join(origins, [*keys, "period"], "left_semi")
+        .join(origins, [*keys, "period"], "left_semi"),
+        "seller-sales",
     )
     basis = sales.groupBy(keys).agg(F.sum("sales").alias("basis"))
     return (
-        sales.join(forecasts.join(basis, keys), keys)
+        sales.join(materialize(forecasts.join(basis, keys), "forecast-bases"), keys)
         .groupBy("seller_id", "period_label")
         .agg(
             F.count("*").alias("n_categories"),
