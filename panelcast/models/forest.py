@@ -36,7 +36,7 @@ class ForestModel:
     high: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.trees.transform(rows.withColumn(_VECTOR, self.bins))
+        scored = self.trees.transform(rows.select("*", self.bins))
         # On a handful of rows a bootstrap sample can be empty, and that tree predicts 0.
         in_range = F.least(F.greatest(PREDICTION, F.lit(self.low)), F.lit(self.high))
         return scored.withColumn(PREDICTION, in_range).drop(_VECTOR)
@@ -67,8 +67,11 @@ class RandomForest:
         bins = _bin_vector(self.features, [feature.thresholds(self.max_bins) for feature in inputs])
         # Bootstrap draws follow partition and row order, so both are made to depend on the rows
         # alone, not on the cluster or on how the input happened to be laid out.
-        spread = train.repartition(_partition_count(target.n_rows), *self.row_keys)
-        laid_out = spread.sortWithinPartitions(*self.row_keys)
+        laid_out = (
+            train.select("*", bins)
+            .repartition(_partition_count(target.n_rows), *self.row_keys)
+            .sortWithinPartitions(*self.row_keys)
+        )
         trees = RandomForestRegressor(
             featuresCol=_VECTOR,
             labelCol=self.target,
@@ -79,7 +82,7 @@ class RandomForest:
             maxBins=_MLLIB_MAX_BINS,
             cacheNodeIds=True,
             seed=self.seed,
-        ).fit(laid_out.withColumn(_VECTOR, bins))
+        ).fit(laid_out)
         return ForestModel(bins, trees, float(target.lows[0]), float(target.highs[-1]))
 
 
@@ -94,4 +97,6 @@ def _bin_vector(features: Sequence[str], thresholds: Sequence[np.ndarray]) -> Co
         bins = to_bins(as_matrix(values, len(features)), thresholds).astype(float).ravel()
         return pa.ListArray.from_arrays(np.arange(0, len(bins) + 1, len(features)), bins)
 
-    return array_to_vector(F.arrow_udf(bin_numbers, "array<double>")(value_array(features)))
+    vector = array_to_vector(F.arrow_udf(bin_numbers, "array<double>")(value_array(features)))
+    # Declaring the vector's size spares MLlib a job to find it out.
+    return vector.alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})

@@ -9,10 +9,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from panelcast.config import DEFAULT, TARGET, ForecastConfig
 from panelcast.models.base import PREDICTION, NoModel
+from panelcast.models.binning import as_matrix, value_array
 from panelcast.models.moments import Moments, measure
 from panelcast.session import small_table
 from panelcast.storage import Store
@@ -136,25 +136,33 @@ def score_per_series(
     """Fit one model per series on its training rows and predict its test rows with it.
 
     Returns the keys, period, target and ``carry`` columns with ``n_train`` and ``prediction``.
-    A group is one series' months, so its size is bounded by the calendar.
+    Spark gathers each series' months, which the calendar bounds, into one row, so that a single
+    Arrow batch carries many series.
     """
-    kept = [*config.row_keys, ridge.target, *carry]
-    schema = StructType(list(rows.select(kept).schema)).add("n_train", "long")
-
-    def fit_and_score(series: pa.Table) -> pa.Table:
-        values = np.column_stack([series[name].to_numpy() for name in ridge.columns])
-        is_train = series["period"].to_numpy() < np.datetime64(config.cutoff)
-        n_train = int(is_train.sum())
-        is_scored = ~is_train & (n_train > 0)
-        predictions = np.empty(0)
-        if is_scored.any():
-            model = ridge.solve(Moments.of_matrix(ridge.columns, values[is_train]))
-            predictions = model.predict(values[is_scored, :-1])
-        scored = series.select(kept).filter(is_scored)
-        counted = scored.append_column("n_train", pa.array(np.full(len(scored), n_train)))
-        return counted.append_column(PREDICTION, pa.array(predictions))
-
-    return rows.groupBy(*config.keys).applyInArrow(fit_and_score, schema.add(PREDICTION, "double"))
+    is_train = F.col("period") < F.lit(config.cutoff)
+    month = F.struct("period", ridge.target, *carry, value_array(ridge.features).alias("values"))
+    series = rows.groupBy(*config.keys).agg(
+        F.sort_array(F.collect_list(F.when(is_train, value_array(ridge.columns)))).alias("train"),
+        F.collect_list(F.when(~is_train, month)).alias("test"),
+    )
+
+    def fit_and_predict(trains: pa.Array, tests: pa.Array) -> pa.Array:
+        predictions = []
+        for train, test in zip(trains, tests):
+            moments = Moments.of_matrix(ridge.columns, as_matrix(train.values, len(ridge.columns)))
+            values = as_matrix(test.values, len(ridge.features))
+            predictions.append(ridge.solve(moments).predict(values))
+        return pa.array(predictions, pa.list_(pa.float64()))
+
+    predict = F.arrow_udf(fit_and_predict, "array<double>")
+    return (
+        series.withColumn("n_train", F.size("train").cast("bigint"))
+        .where((F.col("n_train") > 0) & (F.size("test") > 0))
+        .withColumn(PREDICTION, predict("train", "test.values"))
+        .select(*config.keys, "n_train", F.inline(F.arrays_zip("test", PREDICTION)))
+        .select(*config.keys, "test.*", "n_train", PREDICTION)
+        .drop("values")
+    )
 
 
 def _varies(moments: Moments) -> np.ndarray:
