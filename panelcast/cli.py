@@ -59,7 +59,11 @@ def _load(options: argparse.Namespace) -> None:
 
 def _query(options: argparse.Namespace) -> None:
     """Run a named query on a folder of Parquet tables."""
-    result = named_queries()[options.name](create_session(), options.data_dir)
+    query = named_queries()[options.name]
+    if options.store and "output_dir" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{options.name} does not take --store")
+    kept = {"output_dir": options.store} if options.store else {}
+    result = query(create_session(), options.data_dir, **kept)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -128,6 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=named_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder that holds retail_orders.parquet and the others")
     query.add_argument("--output", help="new folder to write the whole result to, as Parquet")
+    query.add_argument("--store", help="folder in which the query keeps and resumes its tables")
     add("list", _list)
     show = add("show", _show)
     show.add_argument("folder", help="output folder of a job")

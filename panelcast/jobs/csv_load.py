@@ -24,7 +24,8 @@ from panelcast.sources.order_csv import (
     read_lines,
 )
 from panelcast.sources.tables import FILES_PER_BATCH
-from panelcast.storage import Store, cached
+from panelcast.storage import Store, cached, staged
+from panelcast.storage.store import MAX_FOLDERS
 
 ORDERS, QUARANTINE, FILES = "orders", "quarantine", "files"
 MALFORMED, UNUSABLE, LOADED = "malformed", "unusable", "loaded"
@@ -47,7 +48,7 @@ def create_tables(store: Store) -> None:
 
 def load_lines(store: Store, lines: DataFrame) -> None:
     """Validate the lines of whole files and commit those of files not loaded before."""
-    with cached(_not_loaded(store, file_headers(lines))) as headers:
+    with staged(_not_loaded(store, file_headers(lines)), "csv-headers") as headers:
         if FILES in store.tables and headers.isEmpty():
             return
         with cached(_judge(parse_lines(lines, headers))) as records:
@@ -58,6 +59,8 @@ def load_lines(store: Store, lines: DataFrame) -> None:
             first_lines = headers.select("file", "header", F.lit(MALFORMED), F.lit(HEADER_LINE))
             quarantine = rejected.exceptAll(first_lines)
             store.commit(append={ORDERS: orders, QUARANTINE: quarantine, FILES: headers})
+    if len(store.folders(FILES)) > MAX_FOLDERS:
+        store.commit(replace={FILES: store.read(FILES)})
 
 
 def file_accounts(store: Store, source: Column | str = "file") -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.operators.corrections import ORDER_VALUES, deciding_corrections, newer_than
-from panelcast.storage import KeyedTable, Store, cached
+from panelcast.storage import KeyedTable, Store, staged
 
 
 class OrderTable:
@@ -37,7 +37,7 @@ class OrderTable:
         if not self._records.exists:
             self._records.merge(deciding)
             return
-        with cached(newer_than(deciding, self.corrected_orders())) as changes:
+        with staged(newer_than(deciding, self.corrected_orders()), "order-changes") as changes:
             if not changes.isEmpty():
                 self._records.merge(changes)
 

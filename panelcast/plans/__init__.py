@@ -1,6 +1,6 @@
 """Named queries over a folder of the retail tables. Each takes ``(spark, data_dir)``.
 
-Queries that keep stored tables also take ``output_dir``. Without it they work in a scratch folder
-that lasts as long as the application. The ``*_sql`` modules state results a second time, in DuckDB
+Queries that write tables do so in a scratch folder that lasts as long as the application, or in
+``output_dir`` where they take one. The ``*_sql`` modules state results a second time, in DuckDB
 SQL, for the tests to compare with.
 """

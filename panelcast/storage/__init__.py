@@ -1,7 +1,7 @@
 """Scratch space, and Parquet tables that are published all at once or not at all."""
 
 from panelcast.storage.keyed import KeyedTable
-from panelcast.storage.scratch import Scratch, cached, materialize
+from panelcast.storage.scratch import Scratch, cached, materialize, staged
 from panelcast.storage.store import Step, Store
 
-__all__ = ["KeyedTable", "Scratch", "Step", "Store", "cached", "materialize"]
+__all__ = ["KeyedTable", "Scratch", "Step", "Store", "cached", "materialize", "staged"]

@@ -7,17 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.storage.scratch import cached
-from panelcast.storage.store import Step, Store
+from panelcast.storage.scratch import staged
+from panelcast.storage.store import MAX_FOLDERS, Step, Store
 
 _VERSION, _REMOVED = "_version", "_removed"
 
+# The base is rewritten once the changes amount to this share of its rows.
+_REWRITE_SHARE = 0.25
+
 
 class KeyedTable:
-    """A table in a :class:`Store`, held as a base and the changes merged since.
+    """A table in a :class:`Store`, held as a base and, beside it, the changes merged since.
 
-    A merge writes only the changed keys, however large the table is; readers let the newest change
-    of a key stand. Once ``max_changes`` merges have piled up they are folded into a new base.
+    A merge writes only the changed keys, however large the table is, and readers let the newest
+    change of a key stand. After ``max_merges`` merges the table is compacted.
 
     ``month_key`` names the key column that holds a month, if there is one. Files are sorted by it,
     so that :meth:`accumulate` can skip the stored months that new rows do not touch.
@@ -29,31 +32,28 @@ class KeyedTable:
         name: str,
         keys: Sequence[str],
         month_key: str | None = None,
-        max_changes: int = 32,
+        max_merges: int = MAX_FOLDERS,
     ) -> None:
         self.store = store
-        self.name = name
         self.keys = list(keys)
         self.month_key = month_key
-        self.max_changes = max_changes
+        self.max_merges = max_merges
+        self._base, self._changes = f"{name}_base", f"{name}_changes"
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed to the table, even zero rows."""
-        return self.name in self.store.tables
+        return self._base in self.store.tables
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        base, *merges = self.store.folders(self.name)
-        rows = self.store.read(self.name, [base])
-        if merges:
-            changes = self.store.read(self.name, merges)
-            untouched = rows.join(changes.select(self.keys), self.keys, "left_anti")
-            if len(merges) > 1:
-                newest = changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
-                changes = changes.join(newest, [*self.keys, _VERSION], "left_semi")
-            rows = untouched.unionByName(changes).select(rows.columns)
-        return rows.where(~F.col(_REMOVED)).drop(_VERSION, _REMOVED)
+        base = self.store.read(self._base)
+        if not self._n_merges():
+            return base
+        changed_keys = self.store.read(self._changes).select(self.keys)
+        untouched = base.join(changed_keys, self.keys, "left_anti")
+        replacements = self._newest_changes().where(~F.col(_REMOVED)).select(base.columns)
+        return replacements.unionByName(untouched)
 
     def merge(
         self, rows: DataFrame, *, remove: DataFrame | None = None, step: Step | None = None
@@ -64,13 +64,17 @@ class KeyedTable:
         """
         if self.store.has_applied(step):
             return
-        if self.exists and len(self.store.folders(self.name)) > self.max_changes:
-            self.compact()
-        changes = self._stamp(rows, removed=False)
+        if not self.exists:
+            self.store.commit(replace={self._base: self._sorted(rows)}, step=step)
+            return
+        changes = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
-            markers = self._stamp(remove.select(self.keys), removed=True)
+            markers = remove.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        self.store.commit(append={self.name: changes}, step=step)
+        changes = changes.withColumn(_VERSION, F.lit(self.store.version))
+        self.store.commit(append={self._changes: self._sorted(changes)}, step=step)
+        if self._n_merges() > self.max_merges:
+            self.compact()
 
     def accumulate(self, rows: DataFrame, combine: Sequence[Column], step: Step) -> None:
         """Upsert one row per key, using the aggregates ``combine`` to fold it into a stored one."""
@@ -79,18 +83,34 @@ class KeyedTable:
         if not self.exists:
             self.merge(rows, step=step)
             return
-        with cached(rows):
+        with staged(rows, "new-rows") as new:
             stored = self.read()
             if self.month_key:
-                months = rows.agg(F.collect_set(self.month_key)).first()[0]
+                months = new.agg(F.collect_set(self.month_key)).first()[0]
                 stored = stored.where(F.col(self.month_key).isin(months))
-            stored = stored.join(rows, self.keys, "left_semi")
-            self.merge(stored.unionByName(rows).groupBy(self.keys).agg(*combine), step=step)
+            stored = stored.join(new, self.keys, "left_semi")
+            self.merge(stored.unionByName(new).groupBy(self.keys).agg(*combine), step=step)
 
     def compact(self) -> None:
-        """Rewrite the table as a single base. Its rows stay the same."""
-        self.store.commit(replace={self.name: self._stamp(self.read(), removed=False)})
-
-    def _stamp(self, rows: DataFrame, removed: bool) -> DataFrame:
-        rows = rows.sortWithinPartitions(self.month_key) if self.month_key else rows
-        return rows.withColumns({_VERSION: F.lit(self.store.version + 1), _REMOVED: F.lit(removed)})
+        """Fold the merges into one, or into the base if they are large. The rows stay the same."""
+        if not self._n_merges():
+            return
+        changes = self._newest_changes()
+        if changes.count() < _REWRITE_SHARE * self.store.read(self._base).count():
+            tables = {self._changes: self._sorted(changes)}
+        else:
+            tables = {self._base: self._sorted(self.read()), self._changes: changes.where("false")}
+        self.store.commit(replace=tables)
+
+    def _n_merges(self) -> int:
+        return len(self.store.folders(self._changes)) if self._changes in self.store.tables else 0
+
+    def _newest_changes(self) -> DataFrame:
+        changes = self.store.read(self._changes)
+        if self._n_merges() == 1:
+            return changes
+        newest = changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))
+        return changes.join(newest, [*self.keys, _VERSION], "left_semi")
+
+    def _sorted(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self.month_key) if self.month_key else rows

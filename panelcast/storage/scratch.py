@@ -57,11 +57,22 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return Scratch(rows.sparkSession, purpose).keep(rows)
 
 
+@contextmanager
+def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the block only, so that a stream leaves nothing behind."""
+    scratch = Scratch(rows.sparkSession, purpose)
+    try:
+        yield scratch.keep(rows)
+    finally:
+        scratch.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep rows cached for the actions inside the block. Lost partitions are recomputed."""
-    rows.persist()
+    """Keep bulky rows on the executors for the block. Lost partitions are recomputed."""
     try:
+        # Filled up front, or concurrent readers would hold task slots while waiting for it.
+        rows.persist().count()
         yield rows
     finally:
         rows.unpersist()

@@ -18,6 +18,9 @@ from pyspark.sql.types import StructType
 from panelcast.session import map_concurrently
 from panelcast.storage.files import create_file, read_last_file
 
+# A table that is read for every batch should be rewritten once it has more folders than this.
+MAX_FOLDERS = 32
+
 
 class Step(NamedTuple):
     """A piece of work that must take effect once: a named load, or a stream's numbered batch."""

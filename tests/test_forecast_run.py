@@ -107,7 +107,11 @@ def test_training_tables_and_load_commands(spark, inbox, tmp_path, capsys):
 
 
 def test_query_and_list_commands(spark, small_dir, tmp_path, capsys):
-    main(["query", "split_summary", small_dir, "--output", str(tmp_path / "result")])
-    assert spark.read.parquet(str(tmp_path / "result")).count() == 2
+    result, kept = str(tmp_path / "result"), str(tmp_path / "kept")
+    main(["query", "ridge_predictions", small_dir, "--output", result, "--store", kept])
+    assert "prediction" in spark.read.parquet(result).columns
+    assert Store(spark, kept).tables == ["ridge_model"]
+    with pytest.raises(SystemExit, match="does not take --store"):
+        main(["query", "split_summary", small_dir, "--store", kept])
     main(["list"])
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)

@@ -83,17 +83,24 @@ def test_unknown_tables_and_other_columns_are_errors(spark, tmp_path):
         store.commit(append={"a": spark.range(1).toDF("other")})
 
 
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path):
-    draw, expected = random.Random(2), {}
-    table = KeyedTable(Store(spark, tmp_path), "t", ["key"], max_changes=3)
-    for turn in range(9):
+@pytest.mark.parametrize(("n_base_rows", "keeps_its_base"), [(4, False), (400, True)])
+def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, n_base_rows, keeps_its_base):
+    def rows_of(entries):
+        return [row for copies in entries.values() for row in copies]
+
+    draw, store = random.Random(2), Store(spark, tmp_path)
+    table = KeyedTable(store, "t", ["key"], max_merges=2)
+    expected = {key: [(-1, key)] for key in range(n_base_rows)}
+    table.merge(small_table(spark, rows_of(expected), "value int, key int"))
+    base = store.folders("t_base")
+    for turn in range(6):
         added = {key: [(turn, key)] * draw.randint(1, 2) for key in draw.sample(range(8), turn % 4)}
         removed = draw.sample(range(8), 2)
-        rows = [row for copies in added.values() for row in copies]
         table.merge(
-            small_table(spark, rows, "value int, key int"),
+            small_table(spark, rows_of(added), "value int, key int"),
             remove=small_table(spark, zip(removed), "key int"),
         )
         expected = {key: kept for key, kept in expected.items() if key not in removed} | added
-        assert sorted(table.read().collect()) == sorted(sum(expected.values(), []))
-        assert len(table.store.folders("t")) <= 4
+        assert sorted(table.read().collect()) == sorted(rows_of(expected))
+        assert len(store.folders("t_changes")) <= 2
+    assert (store.folders("t_base") == base) == keeps_its_base

@@ -1,5 +1,7 @@
 """The queries with tree models, at full settings: held-out accuracy and agreement between them."""
 
+from datetime import date
+
 import numpy as np
 import pytest
 
@@ -10,6 +12,7 @@ from panelcast.operators.splits import held_out_rows
 from panelcast.storage import Store
 from tests.by_hand import rmse, split_frame
 from tests.comparing import QUERIES
+from tests.samples import awkward_orders, order, write_tables
 
 CELL = ["category", "period"]
 
@@ -39,6 +42,19 @@ def test_trees_clearly_beat_the_training_mean_in_both_splits(result, name):
         assert metrics.rmse[name, split] == pytest.approx(error, rel=1e-9)
 
 
+@pytest.mark.parametrize("name", ["random_forest", "boosted_trees"])
+def test_trees_learn_from_awkward_orders_and_never_from_test_months(spark, tmp_path_factory, name):
+    def scored_on(orders):
+        data_dir = write_tables(tmp_path_factory.mktemp("orders"), {"retail_orders": orders})
+        return split_frame(QUERIES[name](spark, data_dir).toPandas().sort_values(CELL))
+
+    orders = awkward_orders()
+    train, test = scored_on(orders)
+    assert rmse(test.revenue, test.prediction) < rmse(test.revenue, train.revenue.mean())
+    same_train, _ = scored_on([*orders, order("Café", date(2024, 7, 1), 1e6)])
+    assert same_train.prediction.tolist() == train.prediction.tolist()
+
+
 def test_the_winner_has_the_lowest_test_error_in_every_report(result):
     metrics, pairs = result("compare_models"), result("actual_vs_predicted")
     best = metrics[metrics.split == "test"].sort_values("rmse").iloc[0]

@@ -62,7 +62,7 @@ def test_a_refresh_writes_only_the_rows_that_change(spark, tmp_path):
 
     def written_by(feed):
         table.refresh(orders, frame(spark, "order_corrections", feed))
-        changes = store.read("features", store.folders("features")[-1:]).collect()
+        changes = store.read("features_changes", store.folders("features_changes")[-1:]).collect()
         return sorted((row.category, row.period.month, row["_removed"]) for row in changes)
 
     feed = [correction(1, 1, "extra", order("a", date(2024, 2, 1), 5))]
