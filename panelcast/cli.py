@@ -34,7 +34,7 @@ def _forecast(options: argparse.Namespace) -> None:
     store, config = Store(create_session(), options.output), _config(options)
     contenders = replace(Contenders.standard(config), fold_by_time=options.folds == "time")
     run_forecast(_orders(options), store, config, contenders)
-    store.read("metrics").orderBy("split", "rmse").show(truncate=False)
+    store.read("metrics").show(truncate=False)
     store.read("forecast_totals").orderBy("period_label", ascending=False).show(config.horizon)
     _print_tables(store)
 

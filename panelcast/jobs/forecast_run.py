@@ -83,21 +83,22 @@ def run_forecast(
     comparison = compare(stacked, MODEL_NAMES)
     winning = stacked.where(F.col("model") == comparison.winner)
     forecasts = materialize(forecast(comparison.pick(models), features, config), "forecasts")
+    importances = reports.importance_ranking(spark, boosted)
 
     store.commit(
         replace={
             "panel_profile": panel_profile(totals, config),
             "split_summary": split_summary(features, config),
-            "metrics": comparison.metrics,
-            "scorecard": reports.scorecard(comparison.metrics),
-            "boosting_scores": search.score_table(spark),
+            "metrics": comparison.metrics.orderBy("split", "rmse"),
+            "scorecard": reports.scorecard(comparison.metrics).orderBy("rmse_k"),
+            "boosting_scores": search.score_table(spark).orderBy("candidate", "fold"),
             "boosting_settings": search.best_table(spark),
-            "top_features": reports.importance_ranking(spark, boosted).where("is_top"),
+            "top_features": importances.where("is_top").orderBy("importance_rank"),
             "test_pairs": reports.actual_vs_predicted(winning, config),
             "timeline": reports.series_timeline(winning, config),
             "forecast": for_delivery(forecasts),
             "forecast_matrix": reports.forecast_matrix(forecasts, config.keys),
-            "forecast_totals": reports.forecast_totals(forecasts),
+            "forecast_totals": reports.forecast_totals(forecasts).orderBy("period_label"),
         }
     )
 
