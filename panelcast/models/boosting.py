@@ -8,7 +8,7 @@ per feature, and any number of models grow on those blocks together:
 * In general, each job grows one tree level of every model. Tasks count histograms of their blocks,
   Spark adds them up, and the splits are chosen from the sums.
 * If the rows are counted to be no more than ``task_rows``, less than a normal partition holds, the
-  histograms would outweigh the data. Spark then spreads the models over tasks instead.
+  jobs would cost far more than the counting. Spark then gives each model a task and all the blocks.
 
 Sums are exact and a row's own hash decides which trees sample it, so both ways, and any
 partitioning, give the same model bit for bit.
@@ -35,13 +35,14 @@ from panelcast.storage import Scratch
 
 # Residuals are written out after this many trees; until then tasks reapply the newer trees.
 TREES_PER_CHECKPOINT = 10
-# No task, and not the application either, adds up more histograms of one model than this.
+# The most histograms of one model that are ever added up in one place.
 FAN_IN = 16
+# Rows are spread over all task slots, within these limits per partition.
+MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 20_000, 1_000_000
 
 _BLOCKS = "bins binary, seeds binary, residuals binary"
 _HISTOGRAMS = "model int, part int, cells binary"
 _TREE_ARRAYS = {"feature": np.int32, "cut": np.uint8, "gain": np.float64, "leaf": np.float64}
-_ROWS_PER_PARTITION = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -91,7 +92,8 @@ class Boosting:
             grown = _grow_within_tasks(_pack(rows, thresholds), lineup, n_bins)
         else:
             n_slots = train.sparkSession.sparkContext.defaultParallelism
-            n_parts = max(n_slots, math.ceil(target.n_rows / _ROWS_PER_PARTITION))
+            n_parts = min(n_slots, math.ceil(target.n_rows / MIN_PARTITION_ROWS))
+            n_parts = max(n_parts, math.ceil(target.n_rows / MAX_PARTITION_ROWS))
             blocks = _pack(rows.repartition(n_parts), thresholds)
             grown = _grow_across_tasks(blocks, n_parts, lineup, n_bins)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 _ORDER_VALUES = (
     "order_date date, order_year int, order_month int, category string, net_revenue double, "
@@ -39,8 +40,10 @@ def stream_table(
 ) -> DataFrame:
     """Read a table as a stream of the files it has and those added to it later."""
     # The braces make the path a pattern, which a file stream accepts for a single file too.
-    return (
-        spark.readStream.schema(SCHEMAS[name])
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(f"{data_dir}/{{{name}.parquet}}")
-    )
+    reader = file_stream(spark, files_per_batch).schema(SCHEMAS[name])
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+
+
+def file_stream(spark: SparkSession, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips those dated a week back."""
+    return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")

@@ -75,6 +75,7 @@ def test_boosting_finds_the_splits_of_an_exhaustive_search(spark, task_rows):
 
 def test_summing_histograms_across_tasks_gives_the_same_models(spark, seasonal, monkeypatch):
     monkeypatch.setattr(boosting, "FAN_IN", 2)
+    monkeypatch.setattr(boosting, "MAX_PARTITION_ROWS", 30)
     monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
     lineup = [BoostingSettings(5, 2, 0.3), BoostingSettings(3, 4, 0.1, row_sample=1)]
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
