@@ -25,6 +25,7 @@ _HEAD = (
 _TREES = (
     "tree int, feature array<int>, threshold array<double>, gain array<double>, leaf array<double>"
 )
+_ERROR_SUMS = "model int, n_trees int, n_rows bigint, whole double, billionths double"
 
 
 @dataclass(frozen=True, eq=False)
@@ -93,7 +94,8 @@ def staged_errors(
 ) -> DataFrame:
     """The ``rmse`` on ``n_rows`` rows of each ``model``, by index, cut off after ``n_trees``.
 
-    One pass serves all models, which must share their features, and all tree counts.
+    One pass serves all models, which must share their features, and all tree counts. Squared
+    errors are added as whole numbers and whole billionths, so the partitioning cannot change them.
     """
     features = models[0].features
 
@@ -101,21 +103,27 @@ def staged_errors(
         for batch in batches:
             values, actual = as_matrix(batch["values"], len(features)), batch["actual"].to_numpy()
             for index, model in enumerate(models):
-                errors = [np.square(actual - stage).sum() for stage in model.stages(values)]
+                sums = np.array([_sum_of_squares(actual - stage) for stage in model.stages(values)])
                 yield pa.record_batch(
                     {
-                        "model": np.full(len(errors), index, np.int32),
-                        "n_trees": np.arange(1, len(errors) + 1, dtype=np.int32),
-                        "n_rows": np.full(len(errors), len(actual)),
-                        "error": errors,
+                        "model": np.full(len(sums), index, np.int32),
+                        "n_trees": np.arange(1, len(sums) + 1, dtype=np.int32),
+                        "n_rows": np.full(len(sums), len(actual)),
+                        "whole": sums[:, 0],
+                        "billionths": sums[:, 1],
                     }
                 )
 
-    actual = F.col(target).cast("double").alias("actual")
-    rmse = F.sqrt(F.sum("error") / F.sum("n_rows"))
+    rmse = F.sqrt((F.sum("whole") + F.sum("billionths") / 1e9) / F.sum("n_rows"))
     return (
-        rows.select(value_array(features).alias("values"), actual)
-        .mapInArrow(squared_errors, "model int, n_trees int, n_rows bigint, error double")
+        rows.select(value_array(features).alias("values"), F.col(target).alias("actual"))
+        .mapInArrow(squared_errors, _ERROR_SUMS)
         .groupBy("model", "n_trees")
         .agg(F.sum("n_rows").alias("n_rows"), rmse.alias("rmse"))
     )
+
+
+def _sum_of_squares(errors: np.ndarray) -> tuple[float, float]:
+    squares = np.square(errors)
+    whole = np.rint(squares)
+    return whole.sum(), np.rint((squares - whole) * 1e9).sum()

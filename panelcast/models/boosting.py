@@ -34,7 +34,7 @@ from panelcast.models.trees import MAX_BINS, BoostingSettings, Descent, Tree
 from panelcast.storage import Scratch
 
 # Residuals are written out after this many trees; until then tasks reapply the newer trees.
-TREES_PER_CHECKPOINT = 10
+TREES_PER_CHECKPOINT = 5
 # The most histograms of one model that are ever added up in one place.
 FAN_IN = 16
 # Rows are spread over all task slots, within these limits per partition.

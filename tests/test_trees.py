@@ -84,6 +84,20 @@ def test_summing_histograms_across_tasks_gives_the_same_models(spark, seasonal,
         assert_same_trees(model, Boosting(settings=settings).fit(seasonal))
 
 
+def test_boosting_survives_losing_its_cached_blocks(spark, seasonal, monkeypatch):
+    add_up, lost = boosting._add_up, []
+
+    def lose_blocks_first(partials, n_parts):
+        for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+            lost.append(cached.unpersist(True))
+        return add_up(partials, n_parts)
+
+    monkeypatch.setattr(boosting, "_add_up", lose_blocks_first)
+    learner = Boosting(settings=BoostingSettings(n_trees=7, max_depth=2))
+    assert_same_trees(replace(learner, task_rows=0).fit(seasonal), learner.fit(seasonal))
+    assert lost
+
+
 def test_boosting_ignores_row_order_and_partitioning(seasonal):
     learner = Boosting(settings=FEW_TREES)
     shuffled = seasonal.orderBy("revenue").repartition(5)
@@ -108,7 +122,9 @@ def test_a_constant_target_is_never_split(seasonal):
 
 
 def test_staged_errors_are_those_of_shorter_models(seasonal):
-    errors = sorted(staged_errors([Boosting(settings=FEW_TREES).fit(seasonal)], seasonal).collect())
+    models = [Boosting(settings=FEW_TREES).fit(seasonal)]
+    errors = sorted(staged_errors(models, seasonal).collect())
+    assert errors == sorted(staged_errors(models, seasonal.repartition(7)).collect())
     scored = Boosting(settings=replace(FEW_TREES, n_trees=5)).fit(seasonal).transform(seasonal)
     assert [row.n_trees for row in errors] == list(range(1, 13))
     assert errors[4].rmse == pytest.approx(errors_by(scored).first().rmse, rel=1e-12)
