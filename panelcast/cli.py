@@ -87,7 +87,9 @@ def _show(options: argparse.Namespace) -> None:
 
 def _orders(options: argparse.Namespace) -> DataFrame:
     spark = create_session()
-    if options.parquet:
+    if options.format == "loaded":
+        return Store(spark, options.input).read(csv_load.ORDERS)
+    if options.format == "parquet":
         return spark.read.parquet(options.input)
     return read_orders(spark, options.input)
 
@@ -116,7 +118,12 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("input", help="folder of order CSV files")
         job.add_argument("output", help="folder for the stored tables")
     for job in (forecast, tables):
-        job.add_argument("--parquet", action="store_true", help="the input is a Parquet table")
+        job.add_argument(
+            "--format",
+            choices=("csv", "parquet", "loaded"),
+            default="csv",
+            help="what the input is: CSV files, a Parquet table or the output of the load command",
+        )
         job.add_argument("--keys", nargs="+", default=DEFAULT.keys, help="columns of a series")
         job.add_argument(
             "--cutoff", type=date.fromisoformat, default=DEFAULT.cutoff, help="first test month"

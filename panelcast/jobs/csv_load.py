@@ -34,7 +34,7 @@ MALFORMED, UNUSABLE, LOADED = "malformed", "unusable", "loaded"
 def load_folder(store: Store, folder: str, files_per_commit: int = FILES_PER_BATCH) -> None:
     """Load the files under a folder that the store has not seen; the others are not even read."""
     lines = read_lines(store.spark, folder)
-    pending = _not_loaded(store, list_files(store.spark, folder)).toLocalIterator()
+    pending = _not_loaded(store, list_files(store.spark, folder)).orderBy("file").toLocalIterator()
     while files := [row.file for row in islice(pending, files_per_commit)]:
         load_lines(store, lines.where(F.col("file").isin(files)))
     create_tables(store)

@@ -21,7 +21,7 @@ from panelcast.operators.folds import folds_by_position, folds_by_time
 from panelcast.operators.forecasting import for_delivery, forecast
 from panelcast.operators.panel import panel_of_totals, totals_with_skipped
 from panelcast.operators.profiles import panel_profile, split_summary
-from panelcast.operators.splits import held_out_rows, training_rows
+from panelcast.operators.splits import TEST, held_out_rows, training_rows
 from panelcast.session import map_concurrently
 from panelcast.storage import Store, materialize
 
@@ -105,7 +105,7 @@ def run_forecast(
 
 def read_forecast(store: Store) -> DataFrame:
     """A run's forecast, with the winning ``model`` and every model's test RMSE on each row."""
-    tested = {row.model: row for row in store.read("metrics").where("split = 'test'").collect()}
+    tested = {row.model: row for row in store.read("metrics").collect() if row.split == TEST}
     winner = next(name for name, row in tested.items() if row.is_winner)
     errors = {f"{name}_rmse": F.lit(tested[name].rmse) for name in MODEL_NAMES}
     return store.read("forecast").withColumns({"model": F.lit(winner), **errors})

@@ -96,9 +96,12 @@ def test_the_run_over_archived_exports_repeats_exactly(spark, awkward_dir):
 
 
 def test_training_tables_and_load_commands(spark, inbox, tmp_path, capsys):
-    main(["load", inbox, str(tmp_path)])
-    orders = Store(spark, tmp_path).folders("orders")[0]
-    main(["training-tables", orders, str(tmp_path), "--parquet", "--cutoff", "2024-12-01"])
+    folder = str(tmp_path)
+    main(["load", inbox, folder])
+    orders = Store(spark, folder).folders("orders")[0]
+    main(["training-tables", orders, folder, "--format", "parquet"])
+    assert Store(spark, folder).read("test").count() == 42
+    main(["training-tables", folder, folder, "--format", "loaded", "--cutoff", "2024-12-01"])
     store = Store(spark, tmp_path)
     assert [store.read(name).count() for name in ("orders", "train", "test")] == [288, 210, 6]
     capsys.readouterr()
