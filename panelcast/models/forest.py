@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +17,12 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT, TARGET
 from panelcast.models.base import PREDICTION, NoModel
 from panelcast.models.binning import as_matrix, distributions, to_bins, value_array
+from panelcast.session import small_table
+from panelcast.storage import Store
 
+_HEAD = (
+    "features array<string>, thresholds array<array<double>>, trees string, low double, high double"
+)
 _VECTOR = "_binned"
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 100_000
@@ -30,13 +36,14 @@ _MLLIB_MAX_BINS = 30_000
 class ForestModel:
     """The fitted trees, the bins they split on and the range of the target they were trained on."""
 
-    bins: Column
+    features: tuple[str, ...]
+    thresholds: Sequence[np.ndarray]
     trees: RandomForestRegressionModel
     low: float
     high: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.trees.transform(rows.select("*", self.bins))
+        scored = self.trees.transform(rows.select("*", _bin_vector(self.features, self.thresholds)))
         # On a handful of rows a bootstrap sample can be empty, and that tree predicts 0.
         in_range = F.least(F.greatest(PREDICTION, F.lit(self.low)), F.lit(self.high))
         return scored.withColumn(PREDICTION, in_range).drop(_VECTOR)
@@ -64,11 +71,11 @@ class RandomForest:
         if not measured:
             return NoModel()
         *inputs, target = measured
-        bins = _bin_vector(self.features, [feature.thresholds(self.max_bins) for feature in inputs])
+        thresholds = [feature.thresholds(self.max_bins) for feature in inputs]
         # Bootstrap draws follow partition and row order, so both are made to depend on the rows
         # alone, not on the cluster or on how the input happened to be laid out.
         laid_out = (
-            train.select("*", bins)
+            train.select("*", _bin_vector(self.features, thresholds))
             .repartition(_partition_count(target.n_rows), *self.row_keys)
             .sortWithinPartitions(*self.row_keys)
         )
@@ -83,7 +90,23 @@ class RandomForest:
             cacheNodeIds=True,
             seed=self.seed,
         ).fit(laid_out)
-        return ForestModel(bins, trees, float(target.lows[0]), float(target.highs[-1]))
+        low, high = float(target.lows[0]), float(target.highs[-1])
+        return ForestModel(self.features, thresholds, trees, low, high)
+
+
+def save_forest(model: ForestModel, store: Store) -> None:
+    """Store a model in place of any stored before. The commit names the folder of its trees."""
+    folder = f"forest_model/trees-{uuid4().hex}"
+    model.trees.save(f"{store.path}/{folder}")
+    head = (list(model.features), list(model.thresholds), folder, model.low, model.high)
+    store.commit(replace={"forest_model": small_table(store.spark, [head], _HEAD)})
+
+
+def load_forest(store: Store) -> ForestModel:
+    """The model that :func:`save_forest` stored."""
+    features, thresholds, folder, low, high = store.read("forest_model").first()
+    trees = RandomForestRegressionModel.load(f"{store.path}/{folder}")
+    return ForestModel(tuple(features), [np.array(cuts) for cuts in thresholds], trees, low, high)
 
 
 def _partition_count(n_rows: int) -> int:

@@ -2,7 +2,7 @@
 
 Every write goes to new folders. It takes effect when one small file in ``_commits`` names those
 folders, so a job that stops half-way leaves readers with the previous state. Nothing is
-overwritten or removed; folders that the last commit does not name can be cleared at leisure.
+overwritten or removed; numbered folders that the last commit does not name can be cleared later.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ from panelcast.models import boosting
 from panelcast.models.binning import distributions
 from panelcast.models.boosted_model import load_boosted, save_boosted, staged_errors
 from panelcast.models.boosting import Boosting
-from panelcast.models.forest import RandomForest
+from panelcast.models.forest import RandomForest, load_forest, save_forest
 from panelcast.models.trees import BoostingSettings, Descent, Tree
 from panelcast.models.tuning import BOOSTING_CANDIDATES, score_candidates
 from panelcast.operators.evaluation import errors_by, predict
@@ -178,6 +178,13 @@ def test_the_forest_ignores_row_order_and_partitioning(seasonal):
     assert one == other
 
 
+def test_a_loaded_forest_predicts_what_the_saved_one_did(spark, seasonal, tmp_path):
+    model = RandomForest(n_trees=5).fit(seasonal)
+    save_forest(model, Store(spark, tmp_path))
+    loaded = load_forest(Store(spark, tmp_path))
+    assert predict(loaded, seasonal).collect() == predict(model, seasonal).collect()
+
+
 def test_a_forest_of_two_rows_stays_within_their_range(spark):
     table = small_table(spark, [(1, 100), (2, 101)], "x double, revenue double")
     scored = RandomForest(("x",), ("x",)).fit(table).transform(table).collect()
