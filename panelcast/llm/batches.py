@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+Shared = TypeVar("Shared")
+
 # Working arrays are many times the size of their text; this keeps them near the processor's cache.
 SLICE_BYTES = 1 << 19
 
@@ -28,6 +32,21 @@ def id_and_text(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), content().alias("text"))
 
 
+def share(spark: SparkSession, value: Shared) -> Callable[[], Shared]:
+    """Broadcast an object of bounded size, and return the function that gets it within a task.
+
+    Its class travels with it, so executors need no copy of this package.
+    """
+    packed, unpacked = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get() -> Shared:
+        if not unpacked:
+            unpacked.append(cloudpickle.loads(packed.value))
+        return unpacked[0]
+
+    return get
+
+
 def runs_of(sizes: np.ndarray, total: int) -> Iterator[slice]:
     """Consecutive runs of items. All but the first item of a run add up to less than ``total``."""
     cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // total)) + 1
