@@ -9,16 +9,34 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm.decontamination import find_leaks
+from panelcast.llm.importance import fit_importance, resample
+from panelcast.llm.language_model import ClassModelLearner
 from panelcast.llm.packing import cut_pieces, place_pieces
 from panelcast.llm.secret_scan import GENERIC_RULES, find_secrets
 from panelcast.llm.simhash import near_duplicate_groups
+from panelcast.llm.tables import labelled_sample
 from panelcast.llm.token_counts import count_tokens
 from panelcast.llm.tokenizer import load_tokenizer
+from panelcast.llm.toxicity import THRESHOLD, LexiconLearner, score_toxicity
 from panelcast.sources.tables import read_table
 from panelcast.storage import Scratch
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 TOKEN_LIMIT = 1024
+# The most documents labelled as good that the target model of the quality sample is fitted on.
+MAX_TARGET_ROWS = 20_000
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds benchmark passages, and their items, spans and edits."""
+    found = find_leaks(*(read_table(spark, data_dir, name) for name in ("documents", "benchmark")))
+    return found.select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size(F.array_distinct("leaks.item_id")).alias("n_items"),
+        _listed(F.col("leaks"), "item_id", "start", "end", "edits").alias("spans"),
+    )
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +45,15 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity under a lexicon learnt without the labels of a held-out fifth."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, n_folds=5)
+    model = LexiconLearner().fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= THRESHOLD).cast("int").alias("predicted")
+    scores = score_toxicity(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's secrets, with counts and a digest of those that the generic rules find."""
     kinds = [rule.kind for rule in GENERIC_RULES]
@@ -51,6 +78,17 @@ def packed_pieces(
     return place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's importance with good documents as the target, and whether it is drawn.
+
+    As large a share is drawn as the labels call good, or everything if nothing is labelled.
+    """
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    good = labelled_sample(docs, labels.where(F.col("quality") == 1), "quality", MAX_TARGET_ROWS)
+    good_share = labels.agg(F.coalesce(F.avg("quality"), F.lit(1.0))).first()[0]
+    return resample(docs, fit_importance(good, docs), k=round(good_share * docs.count()))
+
+
 def token_counts(
     spark: SparkSession,
     data_dir: str,
@@ -66,6 +104,27 @@ def token_counts(
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a class bigram model of all but a held-out seventh."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, n_folds=7)
+    model = ClassModelLearner().fit(docs.where(~held_out))
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
+
+
+def _in_fold(fold: int, n_folds: int) -> Column:
+    """Folds go by a checksum of the id, so they stay the same as the corpus grows."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold)
+
+
 def _listed(spans: Column, *fields: str) -> Column:
     """Spans as text: colons between the fields of one, commas between them."""
     texts = F.transform(spans, lambda span: F.concat_ws(":", *(span[name] for name in fields)))
