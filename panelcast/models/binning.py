@@ -55,18 +55,25 @@ class Distribution:
         return gaps[np.diff(np.floor(place * max_bins)) > 0]
 
 
-def distributions(rows: DataFrame, columns: Sequence[str]) -> list[Distribution]:
-    """Each column's distribution, from one aggregate; an empty list if there are no rows."""
+def distributions(
+    rows: DataFrame, columns: Sequence[str], only_sum: str | None = None
+) -> list[Distribution]:
+    """Each column's distribution, from one aggregate; an empty list if there are no rows.
+
+    Exact sums of fractions of cents are slow. With ``only_sum``, other columns' sums are left at 0.
+    """
     value = F.col("value")
+    summand = F.when(F.col("column") == columns.index(only_sum), value) if only_sum else value
     cell = F.floor(F.signum(value) * F.log1p(F.abs(finite(value))) * _CELLS_PER_LOG_UNIT)
     cells = (
         rows.select(F.posexplode(value_array(columns)).alias("column", "value"))
+        .withColumn("summand", summand)
         .groupBy("column", cell.alias("cell"))
         .agg(
             F.count("*").alias("counts"),
             F.min(value).alias("lows"),
             F.max(value).alias("highs"),
-            exact_sum("value").alias("sums"),
+            exact_sum("summand").alias("sums"),
         )
         .toArrow()
         .sort_by([("column", "ascending"), ("cell", "ascending")])

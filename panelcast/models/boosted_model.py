@@ -45,13 +45,16 @@ class BoostedModel:
 
     def transform(self, rows: DataFrame) -> DataFrame:
         def predict(values: pa.Array) -> pa.Array:
-            stages = self.stages(as_matrix(values, len(self.features)))
-            return pa.array(deque(stages, maxlen=1).pop())
+            return pa.array(self.predict(as_matrix(values, len(self.features))))
 
         # The mark keeps the optimiser from copying the call into filters and scoring rows twice.
         score = F.arrow_udf(predict, "double").asNondeterministic()
         return rows.withColumn(PREDICTION, score(value_array(self.features)))
 
+    def predict(self, values: np.ndarray) -> np.ndarray:
+        """The predictions for a matrix of feature values."""
+        return deque(self.stages(values), maxlen=1).pop()
+
     def stages(self, values: np.ndarray) -> Iterator[np.ndarray]:
         """The predictions for a matrix of feature values after the first tree, the second, ..."""
         root = np.zeros(len(values), np.intp)

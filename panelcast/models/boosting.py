@@ -1,17 +1,14 @@
 """Gradient boosting on squared error, with histograms of binned features.
 
-MLlib's ``GBTRegressor`` has no leaf penalty, does not shrink its first tree, samples features per
-node instead of per tree and runs separate jobs for every level of every model, which makes a
-settings search take over a hundred thousand jobs. Here Spark packs the rows into blocks of one byte
-per feature, and any number of models grow on those blocks together:
-
-* In general, each job grows one tree level of every model. Tasks count histograms of their blocks,
-  Spark adds them up, and the splits are chosen from the sums.
-* If the rows are counted to be no more than ``task_rows``, less than a normal partition holds, the
-  jobs would cost far more than the counting. Spark then gives each model a task and all the blocks.
-
-Sums are exact and a row's own hash decides which trees sample it, so both ways, and any
-partitioning, give the same model bit for bit.
+Rows stay in their partitions, packed into blocks of one byte per feature. In every step the tasks
+count histograms of their blocks, Spark adds them up, and splits are chosen from the sums. Sums are
+exact and a row's own hash decides which trees sample it, so any partitioning gives the same model
+bit for bit.
+
+A step is a Spark job, so steps are shared as widely as possible: all settings and all folds of a
+search grow in the same ones, and a model's trees overlap, each a level behind the one before. The
+standard search takes 405 jobs, where MLlib's ``GBTRegressor`` would need over a hundred thousand.
+The blocks are an RDD, as in MLlib, because planning a query costs more than a small step does.
 """
 
 from __future__ import annotations
@@ -19,30 +16,38 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET
 from panelcast.models.base import NoModel
 from panelcast.models.binning import as_matrix, distributions, to_bins, value_array
 from panelcast.models.boosted_model import BoostedModel
-from panelcast.models.trees import MAX_BINS, BoostingSettings, Descent, Tree
+from panelcast.models.trees import MAX_BINS, BoostingSettings, Ensemble, Front
+from panelcast.session import map_concurrently
 from panelcast.storage import Scratch
 
-# Residuals are written out after this many trees; until then tasks reapply the newer trees.
-TREES_PER_CHECKPOINT = 5
+# Finished trees are taken off the cached residuals this often; in between, tasks reapply them.
+STEPS_PER_CACHE = 5
+# The residuals are written to the shared directory this often.
+CACHES_PER_CHECKPOINT = 20
 # The most histograms of one model that are ever added up in one place.
 FAN_IN = 16
-# Rows are spread over all task slots, within these limits per partition.
-MIN_PARTITION_ROWS, MAX_PARTITION_ROWS = 20_000, 1_000_000
+# Rows times models per partition. Within these limits, the work is spread over all task slots.
+MIN_PARTITION_WORK, MAX_PARTITION_WORK = 50_000, 2_000_000
+MIN_PARTITIONS = 2
 
-_BLOCKS = "bins binary, seeds binary, residuals binary"
-_HISTOGRAMS = "model int, part int, cells binary"
-_TREE_ARRAYS = {"feature": np.int32, "cut": np.uint8, "gain": np.float64, "leaf": np.float64}
+# Some thousand rows: their training set, bins by feature, seeds, and residuals by model.
+Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
+# A model, as the numbers of its training set and of its settings.
+ModelKey = tuple[int, int]
+# Histograms without their empty cells: the number of cells, a bit for each, and the filled ones.
+Sparse = tuple[int, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -52,227 +57,213 @@ class Boosting:
     Attributes:
         row_keys: Columns that identify a row. Their hash decides which trees sample it.
         max_bins: The most bins per feature, up to 256.
-        task_rows: The most training rows for which a model is grown within one task; a million
-            rows of 17 features pack into 33 MB. With 0, histograms are always summed across tasks.
+        head_start: The levels by which each tree is ahead of the next. A tree's upper splits are
+            chosen while the trees just before it still lack their lowest levels; its last splits
+            and its leaf values always rest on the exact residuals. From ``max_depth`` on, trees
+            grow strictly one after another, in that many times the jobs.
     """
 
     features: tuple[str, ...] = DEFAULT.features
     row_keys: tuple[str, ...] = DEFAULT.row_keys
     settings: BoostingSettings = BoostingSettings()
     max_bins: int = 64
-    task_rows: int = 1_000_000
+    head_start: int = 1
     target: str = TARGET
 
     def __post_init__(self) -> None:
         if not 2 <= self.max_bins <= MAX_BINS:
             raise ValueError(f"max_bins must be between 2 and {MAX_BINS}, got {self.max_bins}")
+        if self.head_start < 1:
+            raise ValueError(f"head_start must be at least 1, got {self.head_start}")
 
     def fit(self, train: DataFrame) -> BoostedModel | NoModel:
-        return self.fit_each(train, [self.settings])[0]
-
-    def fit_each(
-        self, train: DataFrame, lineup: Sequence[BoostingSettings]
-    ) -> list[BoostedModel] | list[NoModel]:
-        """Fit one model per entry of ``lineup``; they share every pass over the rows."""
-        measured = distributions(train, [*self.features, self.target])
+        return self.fit_together([train], [self.settings])[0][0]
+
+    def fit_together(
+        self, trains: Sequence[DataFrame], lineup: Sequence[BoostingSettings]
+    ) -> list[list[BoostedModel | NoModel]]:
+        """For each training set, one model per entry of ``lineup``, equal to a separate fit."""
+        spark = trains[0].sparkSession
+        measured = enumerate(map_concurrently(spark, self._measure, trains))
+        scales = {number: scale for number, scale in measured if scale}
+        ensembles = {
+            (number, entry): Ensemble(settings, scale.n_bins, self.head_start)
+            for number, scale in scales.items()
+            for entry, settings in enumerate(lineup)
+        }
+        if ensembles:
+            _grow(spark, self._blocks(trains, scales, len(lineup)), ensembles)
+        models = [[NoModel() for _ in lineup] for _ in trains]
+        for (number, entry), ensemble in ensembles.items():
+            models[number][entry] = scales[number].model_of(ensemble, self.features)
+        return models
+
+    def _measure(self, train: DataFrame) -> _Scale | None:
+        measured = distributions(train, [*self.features, self.target], only_sum=self.target)
         if not measured:
-            return [NoModel() for _ in lineup]
+            return None
         *inputs, target = measured
         thresholds = [feature.thresholds(self.max_bins) for feature in inputs]
-        n_bins = np.array([len(cuts) + 1 for cuts in thresholds])
-        # Residuals are counted in this unit: as fine as lets their total stay a whole double.
         unit = 2.0 ** (math.frexp(math.fsum(np.abs(target.sums)))[1] - 49)
-
-        rows = train.select(
-            value_array(self.features).alias("values"),
-            F.xxhash64(*self.row_keys).alias("seed"),
-            ((F.col(self.target) - target.mean) / unit).alias("residual"),
-        )
-        if target.n_rows <= self.task_rows:
-            grown = _grow_within_tasks(_pack(rows, thresholds), lineup, n_bins)
-        else:
-            n_slots = train.sparkSession.sparkContext.defaultParallelism
-            n_parts = min(n_slots, math.ceil(target.n_rows / MIN_PARTITION_ROWS))
-            n_parts = max(n_parts, math.ceil(target.n_rows / MAX_PARTITION_ROWS))
-            blocks = _pack(rows.repartition(n_parts), thresholds)
-            grown = _grow_across_tasks(blocks, n_parts, lineup, n_bins)
-
-        value_of_cut = np.full((len(thresholds), MAX_BINS), np.inf)
-        for values, cuts in zip(value_of_cut, thresholds):
-            values[: len(cuts)] = cuts
-        return [
-            BoostedModel(
-                self.features,
-                target.mean,
-                settings,
-                trees["feature"],
-                value_of_cut[trees["feature"], trees["cut"]],
-                trees["gain"] * unit**2,
-                trees["leaf"] * unit,
+        return _Scale(thresholds, target.mean, unit, target.n_rows)
+
+    def _blocks(
+        self, trains: Sequence[DataFrame], scales: Mapping[int, _Scale], n_models: int
+    ) -> RDD[Block]:
+        n_features = len(self.features)
+
+        def rows_of(number: int) -> DataFrame:
+            residual = (F.col(self.target) - scales[number].base) / scales[number].unit
+            return trains[number].select(
+                F.lit(number).alias("train"),
+                value_array(self.features).alias("values"),
+                F.xxhash64(*self.row_keys).alias("seed"),
+                residual.alias("residual"),
             )
-            for settings, trees in zip(lineup, grown)
-        ]
 
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for number in np.unique(batch["train"]):
+                    own = batch.filter(batch["train"].to_numpy() == number)
+                    bins = to_bins(as_matrix(own["values"], n_features), scales[number].thresholds)
+                    parts = bins.T.astype(np.uint8), own["seed"], own["residual"]
+                    packed = [np.asarray(part).tobytes() for part in parts]
+                    yield pa.record_batch({"train": np.int32([number]), "parts": [packed]})
 
-class _Block(NamedTuple):
-    """Some thousand rows: their bins, their sampling seeds and a line of residuals per model."""
+        def unpack(row: Row) -> Block:
+            bins, seeds, residuals = map(np.frombuffer, row.parts, (np.uint8, np.uint64, float))
+            return row.train, bins.reshape(n_features, -1), seeds, np.tile(residuals, (n_models, 1))
 
-    bins: np.ndarray
-    seeds: np.ndarray
-    residuals: np.ndarray
+        rows = reduce(DataFrame.union, map(rows_of, scales))
+        work = n_models * sum(scale.n_rows for scale in scales.values())
+        spread = min(rows.sparkSession.sparkContext.defaultParallelism, work // MIN_PARTITION_WORK)
+        n_parts = max(MIN_PARTITIONS, spread, math.ceil(work / MAX_PARTITION_WORK))
+        dealt = rows.repartition(n_parts).sortWithinPartitions("train")
+        return dealt.mapInArrow(pack, "train int, parts array<binary>").rdd.map(unpack)
 
-    def encode(self) -> pa.RecordBatch:
-        return pa.record_batch({name: [part.tobytes()] for name, part in self._asdict().items()})
 
-    def residuals_after(self, model: int, trees: Sequence[Tree]) -> np.ndarray:
-        # Until the first checkpoint all models share the one line that they start from.
-        residuals = self.residuals[model if len(self.residuals) > 1 else 0]
-        for tree in trees:
-            residuals = residuals - Descent(tree, self.bins, self.seeds).leaf_values()
-        return residuals
+@dataclass(frozen=True, eq=False)
+class _Scale:
+    """How a training set is binned, and what its residuals are counted from and in.
 
+    The unit is as fine as lets the total of the residuals stay a whole double.
+    """
 
-def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[_Block]:
-    for batch in batches:
-        for bins, seeds, residuals in zip(batch["bins"], batch["seeds"], batch["residuals"]):
-            row_seeds = np.frombuffer(seeds.as_py(), np.uint64)
-            yield _Block(
-                np.frombuffer(bins.as_py(), np.uint8).reshape(len(row_seeds), -1),
-                row_seeds,
-                np.frombuffer(residuals.as_py()).reshape(-1, len(row_seeds)),
-            )
+    thresholds: Sequence[np.ndarray]
+    base: float
+    unit: float
+    n_rows: int
 
+    @property
+    def n_bins(self) -> np.ndarray:
+        return np.array([len(cuts) + 1 for cuts in self.thresholds])
 
-def _pack(rows: DataFrame, thresholds: Sequence[np.ndarray]) -> DataFrame:
-    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = to_bins(as_matrix(batch["values"], len(thresholds)), thresholds)
-            seeds, residuals = batch["seed"].to_numpy(), batch["residual"].to_numpy()
-            yield _Block(bins.astype(np.uint8), seeds, residuals).encode()
+    def model_of(self, trees: Ensemble, features: tuple[str, ...]) -> BoostedModel:
+        value_of_cut = np.full((len(self.thresholds), MAX_BINS), np.inf)
+        for values, cuts in zip(value_of_cut, self.thresholds):
+            values[: len(cuts)] = cuts
+        splits = trees.feature, value_of_cut[trees.feature, trees.cut], trees.gain * self.unit**2
+        return BoostedModel(features, self.base, trees.settings, *splits, trees.leaf * self.unit)
 
-    return rows.mapInArrow(pack, _BLOCKS)
 
+def _grow(spark: SparkSession, blocks: RDD[Block], ensembles: Mapping[ModelKey, Ensemble]) -> None:
+    residuals = _Residuals(spark, blocks)
+    n_applied = dict.fromkeys(ensembles, 0)
+    try:
+        for step in range(max(trees.n_steps for trees in ensembles.values())):
+            growing = {key: trees for key, trees in ensembles.items() if step < trees.n_steps}
+            if step % STEPS_PER_CACHE == 0:
+                finished = {}
+                for key, trees in growing.items():
+                    finished[key] = trees.front(slice(n_applied[key], trees.n_finished(step)), step)
+                    n_applied[key] = trees.n_finished(step)
+                residuals.subtract(finished)
+            fronts = {
+                key: trees.front(slice(n_applied[key], trees.n_started(step)), step)
+                for key, trees in growing.items()
+            }
+            for key, histograms in _add_up(_count(residuals.blocks, fronts)):
+                growing[key].split(step, histograms)
+    finally:
+        residuals.release()
 
-def _stack(trees: Sequence[Tree]) -> dict[str, np.ndarray]:
-    return {name: np.stack([getattr(tree, name) for tree in trees]) for name in _TREE_ARRAYS}
 
+class _Residuals:
+    """The cached blocks. Those of a lost executor are rebuilt from the last checkpoint."""
 
-def _grow_across_tasks(
-    blocks: DataFrame, n_parts: int, lineup: Sequence[BoostingSettings], n_bins: np.ndarray
-) -> list[dict[str, np.ndarray]]:
-    """Grow all models in step. A lost executor costs only a reread of the last checkpoint."""
-    grown: list[list[Tree]] = [[] for _ in lineup]
-    checkpoint = _Checkpoint(blocks, n_parts)
-    try:
-        n_saved = 0
-        for number in range(max(settings.n_trees for settings in lineup)):
-            if number - n_saved == TREES_PER_CHECKPOINT:
-                advanced = _advance(checkpoint.blocks, [trees[n_saved:] for trees in grown])
-                previous, checkpoint, n_saved = checkpoint, _Checkpoint(advanced, n_parts), number
-                previous.release()
-            unsaved = [trees[n_saved:] for trees in grown]
-            growing = {}
-            for model, settings in enumerate(lineup):
-                if number < settings.n_trees:
-                    growing[model] = Tree(settings, number, n_bins)
-                    grown[model].append(growing[model])
-            parents: dict[int, np.ndarray] = {}
-            while growing:
-                partials = _count_histograms(checkpoint.blocks, unsaved, growing)
-                for model, cells in _add_up(partials, n_parts).items():
-                    histogram = cells.reshape(-1, growing[model].starts[-1])
-                    parents[model] = growing[model].split_level(histogram, parents.get(model))
-                growing = {model: tree for model, tree in growing.items() if not tree.is_grown}
-    finally:
-        checkpoint.release()
-    return [_stack(trees) for trees in grown]
+    def __init__(self, spark: SparkSession, blocks: RDD[Block]) -> None:
+        self.blocks, self._earlier, self._spark = blocks, blocks, spark
+        self._checkpoints: list[Scratch] = []
+        self._n_updates = 0
 
+    def subtract(self, finished: Mapping[ModelKey, Front]) -> None:
+        """Take finished trees off the residuals. The next pass does the work and fills the cache."""
 
-class _Checkpoint:
-    """Blocks written to the shared directory, and cached for the passes that follow."""
+        def advance(block: Block) -> Block:
+            train, bins, seeds, residuals = block
+            residuals = residuals.copy()
+            for (own_train, entry), front in finished.items():
+                if own_train == train:
+                    residuals[entry] = reduce(np.subtract, front.descend(bins)[1], residuals[entry])
+            return train, bins, seeds, residuals
 
-    def __init__(self, blocks: DataFrame, n_parts: int) -> None:
-        self._scratch = Scratch(blocks.sparkSession, "boosting")
-        self.blocks = self._scratch.keep(blocks).coalesce(n_parts).persist()
+        advanced = self.blocks.map(advance)
+        if self._n_updates % CACHES_PER_CHECKPOINT == 0:
+            advanced = self._checkpoint(advanced)
+        self._earlier.unpersist()
+        self._earlier, self.blocks = self.blocks, advanced.persist(StorageLevel.MEMORY_AND_DISK)
+        self._n_updates += 1
 
     def release(self) -> None:
+        self._earlier.unpersist()
         self.blocks.unpersist()
-        self._scratch.discard()
-
+        for checkpoint in self._checkpoints:
+            checkpoint.discard()
 
-def _advance(blocks: DataFrame, unsaved: Sequence[Sequence[Tree]]) -> DataFrame:
-    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _decode(batches):
-            lines = [block.residuals_after(model, trees) for model, trees in enumerate(unsaved)]
-            yield block._replace(residuals=np.stack(lines)).encode()
+    def _checkpoint(self, blocks: RDD[Block]) -> RDD[Block]:
+        self._checkpoints.append(Scratch(self._spark, "boosting"))
+        path = f"{self._checkpoints[-1].path}/blocks"
+        blocks.saveAsPickleFile(path, batchSize=1)
+        if len(self._checkpoints) > 1:
+            self._checkpoints.pop(0).discard()
+        return blocks.context.pickleFile(path, minPartitions=1)
 
-    return blocks.mapInArrow(advance, _BLOCKS)
 
+def _count(blocks: RDD[Block], fronts: Mapping[ModelKey, Front]) -> RDD:
+    """The histograms of each model, keyed by the model and by the partition they cover."""
 
-def _count_histograms(
-    blocks: DataFrame, unsaved: Sequence[Sequence[Tree]], growing: Mapping[int, Tree]
-) -> DataFrame:
-    """One histogram per partition and growing tree."""
+    def count(part: int, own_blocks: Iterable[Block]) -> Iterator[tuple]:
+        sums: dict[ModelKey, np.ndarray] = {}
+        for train, bins, seeds, residuals in own_blocks:
+            for key, front in fronts.items():
+                if key[0] == train:
+                    cells = front.histograms(bins, seeds, residuals[key[1]])
+                    sums[key] = sums[key] + cells if key in sums else cells
+        return (((key, part), _thinned(cells)) for key, cells in sums.items())
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums: dict[int, np.ndarray] = {}
-        for block in _decode(batches):
-            for model, tree in growing.items():
-                residuals = block.residuals_after(model, unsaved[model])
-                histogram = Descent(tree, block.bins, block.seeds).histogram(residuals)
-                sums[model] = sums.get(model, 0) + histogram
-        for model, cells in sums.items():
-            yield pa.record_batch({"model": np.int32([model]), "cells": [cells.tobytes()]})
+    return blocks.mapPartitionsWithIndex(count)
 
-    partials = blocks.mapInArrow(count, "model int, cells binary")
-    return partials.select("model", F.spark_partition_id().alias("part"), "cells")
 
-
-def _add_up(partials: DataFrame, n_parts: int) -> dict[int, np.ndarray]:
+def _add_up(partials: RDD) -> Iterator[tuple[ModelKey, np.ndarray]]:
     """Sum each model's histograms in as many stages as keep every sum to ``FAN_IN`` terms."""
-
-    def add(group: pa.Table) -> pa.Table:
-        cells = sum(np.frombuffer(part.as_py(), complex) for part in group["cells"])
-        return group.select(["model", "part"])[:1].append_column("cells", [[cells.tobytes()]])
-
-    while n_parts > FAN_IN:
-        n_parts = math.ceil(n_parts / FAN_IN)
-        merged = partials.withColumn("part", F.col("part") % n_parts)
-        partials = merged.groupBy("model", "part").applyInArrow(add, _HISTOGRAMS)
-    sums: dict[int, np.ndarray] = {}
-    for row in partials.collect():
-        sums[row.model] = sums.get(row.model, 0) + np.frombuffer(row.cells, complex)
-    return sums
-
-
-def _grow_within_tasks(
-    blocks: DataFrame, lineup: Sequence[BoostingSettings], n_bins: np.ndarray
-) -> list[dict[str, np.ndarray]]:
-    """Send the few blocks there are to one task per model."""
-
-    def grow(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        received = list(batches)
-        model = received[0]["model"][0].as_py()
-        bins, seeds, residuals = zip(*_decode(received))
-        bins, seeds, residuals = np.vstack(bins), np.hstack(seeds), np.hstack(residuals)[0]
-        trees = [Tree(lineup[model], number, n_bins) for number in range(lineup[model].n_trees)]
-        for tree in trees:
-            descent, parents = Descent(tree, bins, seeds), None
-            while not tree.is_grown:
-                parents = tree.split_level(descent.histogram(residuals), parents)
-            residuals -= descent.leaf_values()
-        arrays = {name: [values.tobytes()] for name, values in _stack(trees).items()}
-        yield pa.record_batch({"model": np.int32([model]), **arrays})
-
-    fitted = (
-        blocks.withColumn("model", F.explode(F.sequence(F.lit(0), F.lit(len(lineup) - 1))))
-        .repartitionById(len(lineup), "model")
-        .mapInArrow(grow, "model int, " + ", ".join(f"{name} binary" for name in _TREE_ARRAYS))
-    )
-    return [
-        {
-            name: np.frombuffer(row[name], kind).reshape(lineup[row.model].n_trees, -1)
-            for name, kind in _TREE_ARRAYS.items()
-        }
-        for row in sorted(fitted.collect())
-    ]
+    n_parts, fan_in = partials.getNumPartitions(), FAN_IN
+    while n_parts > fan_in:
+        n_parts = math.ceil(n_parts / fan_in)
+        regrouped = partials.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
+        partials = regrouped.reduceByKey(lambda *both: _thinned(_total(both)), n_parts)
+    by_model: dict[ModelKey, list[Sparse]] = {}
+    for (key, _), part in partials.collect():
+        by_model.setdefault(key, []).append(part)
+    return ((key, _total(parts)) for key, parts in by_model.items())
+
+
+def _thinned(cells: np.ndarray) -> Sparse:
+    is_filled = cells.imag > 0
+    return len(cells), np.packbits(is_filled), cells.compress(is_filled)
+
+
+def _total(parts: Sequence[Sparse]) -> np.ndarray:
+    cells = np.zeros(parts[0][0], complex)
+    for _, is_filled, values in parts:
+        np.add.at(cells, np.flatnonzero(np.unpackbits(is_filled).view(bool)), values)
+    return cells

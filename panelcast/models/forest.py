@@ -67,7 +67,7 @@ class RandomForest:
     target: str = TARGET
 
     def fit(self, train: DataFrame) -> ForestModel | NoModel:
-        measured = distributions(train, [*self.features, self.target])
+        measured = distributions(train, [*self.features, self.target], only_sum=self.target)
         if not measured:
             return NoModel()
         *inputs, target = measured

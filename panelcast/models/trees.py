@@ -1,4 +1,4 @@
-"""The arithmetic of one boosted tree on one block of rows; :mod:`.boosting` distributes it.
+"""The two halves of a boosting step: counting one block of rows, and splitting on the summed counts.
 
 A tree is stored as a complete binary tree in level order. A node that does not split sends all
 rows left. Histogram cells are complex numbers, residual sum plus row count times ``1j``, so that
@@ -8,6 +8,8 @@ one scatter-add and one running sum serve both.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import accumulate
+from typing import NamedTuple
 
 import numpy as np
 
@@ -39,94 +41,123 @@ class BoostingSettings:
             raise ValueError(f"settings must be positive, and rates at most 1: {self}")
 
 
-class Tree:
-    """A tree that grows a level at a time, from histograms of the nodes marked ``counted``."""
+class Front(NamedTuple):
+    """What a task needs of some consecutive trees, finished or not. Earlier ones are never shallower.
 
-    def __init__(self, settings: BoostingSettings, number: int, n_bins: np.ndarray) -> None:
+    Attributes:
+        depth: The levels that each tree has so far.
+        scrambler, sample_limit: A tree samples a row if its scrambler times the row's seed is
+            within the limit. That gives the same sample however rows are cut into blocks.
+    """
+
+    feature: np.ndarray
+    cut: np.ndarray
+    leaf: np.ndarray
+    depth: np.ndarray
+    scrambler: np.ndarray
+    sample_limit: np.uint64
+    starts: np.ndarray
+
+    def descend(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per tree and row, the node reached on the tree's last level and that node's value."""
+        n_rows, max_depth = bins.shape[1], self.feature.shape[1].bit_length()
+        trees, rows = np.arange(len(self.depth))[:, None], np.arange(n_rows)
+        node = np.zeros((len(trees), n_rows), np.intp)
+        column_starts = self.feature * np.intp(n_rows)
+        for level in range(self.depth.max(initial=0)):
+            deep = slice(np.count_nonzero(self.depth > level))
+            at = node[deep] + (trees[deep] * self.feature.shape[1] + 2**level - 1)
+            node[deep] <<= 1
+            node[deep] += bins.take(column_starts.take(at) + rows) > self.cut.take(at)
+        leftmost = node << (max_depth - self.depth)[:, None]
+        return node, self.leaf.take(leftmost + (trees << max_depth))
+
+    def histograms(self, bins: np.ndarray, seeds: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+        """For each open node of the unfinished trees, its sampled rows summed by feature and bin.
+
+        A tree sees what the trees before it leave of the residuals. Whole numbers keep sums exact.
+        """
+        node, values = self.descend(bins)
+        growing = slice(np.count_nonzero(2**self.depth == self.leaf.shape[1]), len(self.depth))
+        left = list(accumulate(values[:-1], np.subtract, initial=residuals))[growing]
+        is_sampled = self.scrambler[growing, None] * seeds <= self.sample_limit
+        weights = ((np.rint(left) + 1j) * is_sampled).ravel()
+
+        n_open, width = 2 ** self.depth[growing], self.starts[-1]
+        lines = (node[growing] + (n_open.cumsum() - n_open)[:, None]) * width
+        cells = np.zeros(n_open.sum() * width, complex)
+        for column, start in zip(bins, self.starts.tolist()):
+            np.add.at(cells[start:], (lines + column).ravel(), weights)
+        return cells
+
+
+class Ensemble:
+    """The trees of one model as they grow. In each step, every tree under way gains a level.
+
+    A tree starts when the one before it is ``head_start`` levels deep.
+    """
+
+    def __init__(self, settings: BoostingSettings, n_bins: np.ndarray, head_start: int) -> None:
         self.settings = settings
-        draw = np.random.default_rng([settings.seed, number])
-        self.row_scrambler = draw.integers(2**64, dtype=np.uint64) | np.uint64(1)
+        self.starts = np.append(0, np.cumsum(n_bins))
+        self.first_step = min(head_start, settings.max_depth) * np.arange(settings.n_trees)
+        self.n_steps = int(self.first_step[-1]) + settings.max_depth
+
+        draws = [np.random.default_rng([settings.seed, tree]) for tree in range(settings.n_trees)]
+        self.scrambler = np.array([draw.integers(2**64, dtype=np.uint64) for draw in draws]) | 1
         n_columns = max(1, int(settings.feature_sample * len(n_bins)))
-        self.columns = np.sort(draw.permutation(len(n_bins))[:n_columns])
-        self.starts = np.append(0, np.cumsum(n_bins[self.columns]))
-
-        n_splits = 2**settings.max_depth - 1
-        self.feature = np.zeros(n_splits, np.int32)
-        self.cut = np.full(n_splits, NO_CUT, np.uint8)
-        self.gain = np.zeros(n_splits)
-        self.leaf = np.zeros(1)
-        self.counted = np.ones(1, bool)
-        self.depth = 0
-
-    @property
-    def is_grown(self) -> bool:
-        return self.depth == self.settings.max_depth
-
-    def split_level(self, histogram: np.ndarray, parents: np.ndarray | None) -> np.ndarray:
-        """Split each node of the deepest level where the penalised squared error falls most.
-
-        Returns the level's running sums, which the next call takes as ``parents``: only the
-        smaller of two siblings is counted, and the other is its parent less that one.
-        """
-        histogram[:, self.starts[1:-1]] -= histogram[:, : self.starts[1]].sum(1, keepdims=True)
-        below = counted = histogram.cumsum(1)
-        if parents is not None:
-            below = np.empty((len(self.counted), self.starts[-1]), complex)
-            below[self.counted], below[~self.counted] = counted, parents - counted
-        whole = below[:, -1]
-
-        penalty = self.settings.leaf_penalty
+        self.may_use = np.array([draw.permutation(len(n_bins)) < n_columns for draw in draws])
+
+        shape = settings.n_trees, 2**settings.max_depth - 1
+        self.feature = np.zeros(shape, np.int32)
+        self.cut = np.full(shape, NO_CUT, np.uint8)
+        self.gain = np.zeros(shape)
+        self.leaf = np.zeros((settings.n_trees, 2**settings.max_depth))
+
+    def n_finished(self, step: int) -> int:
+        """How many trees have all their levels before the given step."""
+        return np.count_nonzero(self.first_step + self.settings.max_depth <= step)
+
+    def n_started(self, step: int) -> int:
+        """How many trees have a first level after the given step."""
+        return np.count_nonzero(self.first_step <= step)
+
+    def front(self, trees: slice, step: int) -> Front:
+        """Some trees as they are before the given step."""
+        depth = np.minimum(step - self.first_step[trees], self.settings.max_depth)
+        limit = np.uint64(int(self.settings.row_sample * 2**64) - 1)
+        shapes = (part[trees].copy() for part in (self.feature, self.cut, self.leaf))
+        return Front(*shapes, depth, self.scrambler[trees], limit, self.starts)
+
+    def split(self, step: int, histograms: np.ndarray) -> None:
+        """Split every open node where the penalised squared error falls most, if anywhere."""
+        settings, penalty = self.settings, self.settings.leaf_penalty
+        growing = np.arange(self.n_finished(step), self.n_started(step))
+        n_open = 2 ** (step - self.first_step[growing])
+        cells = histograms.reshape(n_open.sum(), -1)
+        totals = cells[:, : self.starts[1]].sum(1)
+        reached = np.flatnonzero(totals.imag)
+        owner = np.searchsorted(n_open.cumsum(), reached, side="right")
+        tree, node = growing[owner], reached - (n_open.cumsum() - n_open)[owner]
+
+        cells, whole = cells[reached], totals[reached]
+        cells[:, self.starts[1:-1]] -= whole[:, None]
+        below = cells.cumsum(1)
         merit = _explained(below, penalty) + _explained(whole[:, None] - below, penalty)
-        nodes, best = np.arange(len(below)), merit.argmax(1)
-        splits = merit[nodes, best] > merit[:, -1]
-        left = np.where(splits, below[nodes, best], whole)
+        merit *= self.may_use[tree].repeat(np.diff(self.starts), axis=1)
+        lines, best = np.arange(len(below)), merit.argmax(1)
+        splits = merit[lines, best] > _explained(whole, penalty)
+        left = np.where(splits, below[lines, best], whole)
         children = np.column_stack([left, whole - left])
 
-        level = slice(len(nodes) - 1, 2 * len(nodes) - 1)
-        column = np.searchsorted(self.starts, best, side="right") - 1
-        self.feature[level] = self.columns[column]
-        self.cut[level] = np.where(splits, best - self.starts[column], NO_CUT)
-        self.gain[level] = _error_removed(children)
+        at, column = (tree, n_open[owner] - 1 + node), self.starts.searchsorted(best, "right") - 1
+        self.feature[at] = column
+        self.cut[at] = np.where(splits, best - self.starts[column], NO_CUT)
+        self.gain[at] = _error_removed(children)
+        leftmost = (2 * node[:, None] + (0, 1)) * (self.leaf.shape[1] // 2 // n_open[owner, None])
         shrunk_means = children.real / (children.imag + penalty)
-        self.leaf = self.settings.learning_rate * shrunk_means.ravel()
-        self.counted = (children.imag.argmin(1)[:, None] == (0, 1)).ravel()
-        self.depth += 1
-        return below
-
-
-class Descent:
-    """A block's rows on their way down one tree, following it as it grows."""
-
-    def __init__(self, tree: Tree, bins: np.ndarray, seeds: np.ndarray) -> None:
-        self.tree, self.bins = tree, bins
-        # Sampling by each row's own seed gives the same sample however rows are cut into blocks.
-        highest = np.uint64(int(tree.settings.row_sample * 2**64) - 1)
-        self.is_sampled = seeds * tree.row_scrambler <= highest
-        self.node = np.zeros(len(bins), np.intp)
-        self.depth = 0
-
-    def histogram(self, residuals: np.ndarray) -> np.ndarray:
-        """Sum the sampled rows by counted node and bin. Whole numbers keep the sums exact."""
-        tree, node = self.tree, self._follow()
-        rows = np.flatnonzero(tree.counted.take(node) & self.is_sampled)
-        bins, weights = self.bins.take(rows, axis=0), np.rint(residuals.take(rows)) + 1j
-        width = tree.starts[-1]
-        line = (node.take(rows) >> 1) * width
-        cells = np.zeros(np.count_nonzero(tree.counted) * width, complex)
-        for column, start in zip(tree.columns.tolist(), tree.starts.tolist()):
-            np.add.at(cells[start:], line + bins[:, column], weights)
-        return cells.reshape(-1, width)
-
-    def leaf_values(self) -> np.ndarray:
-        """What the tree adds to each row's prediction."""
-        return self.tree.leaf.take(self._follow())
-
-    def _follow(self) -> np.ndarray:
-        tree = self.tree
-        levels = range(self.depth, tree.depth)
-        self.node = route(self.bins, tree.feature, tree.cut, self.node, levels)
-        self.depth = tree.depth
-        return self.node
+        self.leaf[growing] = 0
+        self.leaf[tree[:, None], leftmost] = settings.learning_rate * shrunk_means
 
 
 def route(
