@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm.decontamination import find_leaks
+from panelcast.llm.html_extraction import ExtractorLearner, extract_text
 from panelcast.llm.importance import fit_importance, resample
 from panelcast.llm.language_model import ClassModelLearner
 from panelcast.llm.packing import cut_pieces, place_pieces
@@ -89,6 +90,13 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return resample(docs, fit_importance(good, docs), k=round(good_share * docs.count()))
 
 
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page, without menus, adverts, comments and other furniture."""
+    pages = read_table(spark, data_dir, "pages")
+    texts = extract_text(pages, ExtractorLearner().fit(pages))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
 def token_counts(
     spark: SparkSession,
     data_dir: str,
