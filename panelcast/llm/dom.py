@@ -139,7 +139,14 @@ class _TreeBuilder(HTMLParser):
         if not self._open[-1].is_unseen:
             self._run.append((data, self._open[-1]))
 
+    def parse_marked_section(self, i: int, report: bool = True) -> int:
+        """Skip ``<![ ... >`` as browsers do; the base class raises an error on unknown ones."""
+        return self.parse_bogus_comment(i, report)
+
     def close(self) -> None:
+        # A tag or comment that never ends is no text. Retrying it would take quadratic time.
+        if self.rawdata.startswith("<") and self.rawdata != "<":
+            self.rawdata = ""
         super().close()
         self._end_run()
         while len(self._open) > 1:
