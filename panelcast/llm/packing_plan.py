@@ -85,7 +85,7 @@ def best_fit_decreasing(counts: Mapping[int, int], capacity: int) -> list[Patter
     bins: list[tuple[int, Pattern]] = []
 
     def shelve(room: int, contents: Mapping[int, int], n_bins: int) -> None:
-        if n_bins:
+        if contents and n_bins:
             insort(bins, (room, Pattern(contents, n_bins)), key=lambda entry: entry[0])
 
     for length, waiting in sorted(counts.items(), reverse=True):
