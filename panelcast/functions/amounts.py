@@ -7,6 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Whole cents are exact in a double up to here, and smaller parts are counted down to here.
+_LARGEST_EXACT, _SMALLEST_EXACT = "9e13", "1e-18"
+
 
 def is_finite(value: Column) -> Column:
     """False for NaN and the infinities (Spark orders NaN above infinity), null for null."""
@@ -21,20 +24,33 @@ def finite(value: Column) -> Column:
 def exact_sum(column: str, over: str = "") -> Column:
     """Sum a column's finite values as the decimal numbers they stand for; 0 if there are none.
 
-    Each value is split into whole cents and whole billionths. Whole numbers add without rounding,
+    A value stands for the shortest decimal that rounds to it. Those are added exactly, to 18 places,
     so amounts that cancel give exactly 0 and the result does not depend on row order or
-    partitioning. That holds for totals up to 9e13, beyond which this is an ordinary floating-point
-    sum. A ``decimal`` sum gives the same figures at several times the cost per row.
+    partitioning. Whole cents are added as whole numbers; only a value with a fraction of a cent
+    goes through decimal arithmetic, which costs several times as much. Values below 1e-18, and
+    values or totals from 9e13 on, are added in floating point.
 
     Args:
         column: The column's name.
         over: A window in SQL, to sum over its frame instead of over a group.
     """
-    value = f"IF(abs(`{column}`) < DOUBLE('inf'), DOUBLE(`{column}`), NULL)"
+    value, frame = f"DOUBLE(`{column}`)", f" OVER ({over})" if over else ""
+    is_exact = f"abs({value}) < {_LARGEST_EXACT} AND abs({value}) >= {_SMALLEST_EXACT}"
     cents = f"rint({value} * 100)"
-    billionths = f"rint((`{column}` - {cents} / 100) * 1e9)"
-    frame = f" OVER ({over})" if over else ""
-    return F.expr(f"coalesce((sum({cents}){frame} + sum({billionths}){frame} / 1e7) / 100, 0)")
+    fraction = f"CAST({value} AS DECIMAL(32, 18)) - CAST(BIGINT({cents}) AS DECIMAL(16)) * 0.01"
+    attos = f"BIGINT(CAST({fraction} AS DECIMAL(18, 18)) * {10**18}BD)"
+    attos = f"IF({is_exact} AND {cents} / 100 != {value}, {attos}, 0L)"
+
+    # The fractions are summed in two halves, so that no count of rows can overflow them.
+    all_cents = f"sum(IF({is_exact}, {cents}, 0D)){frame}"
+    upper, lower = (f"sum({attos} {part} {10**8}){frame}" for part in ("DIV", "%"))
+    inexact = f"sum(IF({is_exact} OR abs({value}) >= DOUBLE('inf'), NULL, {value})){frame}"
+    all_attos = (
+        f"CAST(TRY_CAST({all_cents} AS BIGINT) AS DECIMAL(19)) * {10**16}BD"
+        f" + CAST({upper} AS DECIMAL(19)) * {10**8}BD + {lower}"
+    )
+    with_fractions = f"IF({upper} != 0 OR {lower} != 0, DOUBLE(({all_attos}) || 'e-18'), NULL)"
+    return F.expr(f"coalesce({with_fractions}, {all_cents} / 100, 0) + coalesce({inexact}, 0)")
 
 
 def round_cents(value: Column) -> Column:

@@ -70,6 +70,11 @@ def test_lags_reach_across_a_missing_month(spark):
     [
         (changed(13, ticket=None), {1300: "missing_measure", 1400: "missing_previous_measure"}),
         (changed(12, net_revenue=0.0), {1400: "zero_base"}),
+        (
+            changed(12, net_revenue=None)
+            + [order("A", month(START, 11), x) for x in (100000000.001, 0.002, -100000000.003)],
+            {1400: "zero_base"},
+        ),
     ],
 )
 def test_incomplete_rows_are_dropped_with_a_reason(spark, orders, reasons):

@@ -27,22 +27,37 @@ def test_finite_drops_nan_and_infinities(spark):
 
 
 @pytest.mark.parametrize(
-    "values", [[0.1, 0.2, -0.3], [0.004, 0.004, -0.008], [1e12 + 0.01, 0.02, -1e12 - 0.03], [-0.0]]
+    "values",
+    [
+        [0.1, 0.2, -0.3],
+        [0.004, 0.004, -0.008],
+        [0.01, -0.004, -0.006],
+        [1e12 + 0.01, 0.02, -1e12 - 0.03],
+        [100000000.001, 0.002, -100000000.003],
+        [0.3333333333, 0.3333333333, -0.6666666666],
+        [1e307, -1e307],
+        [-0.0],
+    ],
 )
 def test_amounts_that_cancel_sum_to_an_unsigned_zero(spark, values):
     assert repr(summed(spark, values)) == "0.0"
 
 
-def test_exact_sum_is_the_decimal_sum_under_any_partitioning(spark):
+@pytest.mark.parametrize("places", [2, 5, 17])
+def test_exact_sum_is_the_decimal_sum_under_any_partitioning(spark, places):
     draw = random.Random(1)
-    values = [round(draw.uniform(-1e6, 1e6), 2) for _ in range(5000)]
+    values = [round(draw.uniform(-1e6, 1e6), places) for _ in range(5000)]
     sums = {summed(spark, values, n_partitions) for n_partitions in (1, 3, 7)}
     assert sums == {float(sum(Decimal(str(value)) for value in values))}
 
 
 def test_exact_sum_copes_with_huge_tiny_and_missing_values(spark):
     assert summed(spark, [1e200, 2e200]) == pytest.approx(3e200)
-    assert summed(spark, [1e-9, 2e-9]) == pytest.approx(3e-9, abs=1e-20)
+    assert summed(spark, [1e307]) == 1e307
+    assert summed(spark, [1e-9, 2e-9]) == 3e-9
+    assert summed(spark, [4e-10] * 10) == 4e-9
+    assert summed(spark, [1e-300]) == 1e-300
+    assert summed(spark, [1e8, -99999999.999]) == 0.001
     assert summed(spark, [None, math.nan, math.inf]) == 0.0
 
 
