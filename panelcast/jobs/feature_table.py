@@ -9,7 +9,7 @@ from panelcast.config import DEFAULT, TARGET, ForecastConfig
 from panelcast.operators.corrections import change_in_totals
 from panelcast.operators.features import build_features
 from panelcast.operators.panel import added_totals, monthly_totals, panel_of_totals
-from panelcast.storage import KeyedTable, Store, materialize
+from panelcast.storage import KeyedTable, Store, materialize, scratch_scope
 
 _TOTALS = "uncorrected_totals"
 
@@ -34,6 +34,7 @@ class FeatureTable:
             features = self._features_of(self.store.read(_TOTALS))
             self._rows.merge(features.withColumn("is_new", F.lit(False)))
 
+    @scratch_scope()
     def refresh(self, orders: DataFrame, corrections: DataFrame) -> None:
         """Bring the table in line with the uncorrected orders and all corrections so far.
 

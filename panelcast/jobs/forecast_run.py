@@ -23,7 +23,7 @@ from panelcast.operators.panel import panel_of_totals, totals_with_skipped
 from panelcast.operators.profiles import panel_profile, split_summary
 from panelcast.operators.splits import TEST, held_out_rows, training_rows
 from panelcast.session import map_concurrently
-from panelcast.storage import Store, materialize
+from panelcast.storage import Store, materialize, scratch_scope
 
 MODEL_NAMES = ("ridge", "random_forest", "boosted_trees")
 
@@ -49,6 +49,7 @@ class Contenders:
         return dict(zip(MODEL_NAMES, (self.ridge, self.forest, self.boosting)))
 
 
+@scratch_scope()
 def run_forecast(
     orders: DataFrame,
     store: Store,

@@ -9,9 +9,10 @@ from panelcast.config import DEFAULT, TARGET, ForecastConfig
 from panelcast.operators.features import add_feature_vector, build_features
 from panelcast.operators.panel import monthly_panel
 from panelcast.operators.splits import TEST, TRAIN, held_out_rows, training_rows
-from panelcast.storage import Store, materialize
+from panelcast.storage import Store, materialize, scratch_scope
 
 
+@scratch_scope()
 def write_training_tables(
     orders: DataFrame, store: Store, config: ForecastConfig = DEFAULT
 ) -> None:

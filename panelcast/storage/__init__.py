@@ -1,7 +1,17 @@
 """Scratch space, and Parquet tables that are published all at once or not at all."""
 
 from panelcast.storage.keyed import KeyedTable
-from panelcast.storage.scratch import Scratch, cached, materialize, staged
-from panelcast.storage.store import Step, Store
+from panelcast.storage.scratch import Scratch, cached, materialize, scratch_scope, staged
+from panelcast.storage.store import Buckets, Step, Store
 
-__all__ = ["KeyedTable", "Scratch", "Step", "Store", "cached", "materialize", "staged"]
+__all__ = [
+    "Buckets",
+    "KeyedTable",
+    "Scratch",
+    "Step",
+    "Store",
+    "cached",
+    "materialize",
+    "scratch_scope",
+    "staged",
+]

@@ -14,27 +14,31 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def read_last_file(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The text of the matching file whose name sorts last, or None if no file matches."""
-    file_system, location = locate(spark, f"{folder}/{pattern}")
-    matches = file_system.globStatus(location)
-    if not matches:
-        return None
-    stream = file_system.open(matches[len(matches) - 1].getPath())
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder, sorted; none if there is no such folder."""
+    file_system, location = locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return sorted(entry.getPath().getName() for entry in entries)
+
+
+def read_file(spark: SparkSession, path: str) -> str:
+    """The text of a small file."""
+    file_system, location = locate(spark, path)
+    stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
     finally:
         stream.close()
 
 
-def create_file(spark: SparkSession, folder: str, name: str, text: str) -> None:
+def create_file(spark: SparkSession, path: str, text: str) -> None:
     """Make a new file appear with its whole content. An existing file is never replaced."""
-    file_system, target = locate(spark, f"{folder}/{name}")
-    _, draft = locate(spark, f"{folder}/.draft-{uuid4().hex}")
+    file_system, target = locate(spark, path)
+    _, draft = locate(spark, f"{path.rpartition('/')[0]}/.draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
     if file_system.exists(target) or not file_system.rename(draft, target):
-        raise FileExistsError(f"another writer has already made {folder}/{name}")
+        raise FileExistsError(f"another writer has already made {path}")

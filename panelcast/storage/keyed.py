@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.storage.scratch import staged
-from panelcast.storage.store import MAX_FOLDERS, Step, Store
+from panelcast.storage.store import MAX_FOLDERS, Buckets, Step, Store
 
 _VERSION, _REMOVED = "_version", "_removed"
 
@@ -23,7 +23,9 @@ class KeyedTable:
     change of a key stand. After ``max_merges`` merges the table is compacted.
 
     ``month_key`` names the key column that holds a month, if there is one. Files are sorted by it,
-    so that :meth:`accumulate` can skip the stored months that new rows do not touch.
+    so that :meth:`accumulate` can skip the stored months that new rows do not touch. With
+    ``buckets`` over some of the key columns, it skips the buckets that they do not touch. A table
+    keeps the buckets that it was created with.
     """
 
     def __init__(
@@ -33,26 +35,31 @@ class KeyedTable:
         keys: Sequence[str],
         month_key: str | None = None,
         max_merges: int = MAX_FOLDERS,
+        buckets: Buckets | None = None,
     ) -> None:
         self.store = store
         self.keys = list(keys)
         self.month_key = month_key
         self.max_merges = max_merges
         self._base, self._changes = f"{name}_base", f"{name}_changes"
+        self.buckets = store.buckets(self._base) if self.exists else buckets
 
     @property
     def exists(self) -> bool:
         """Whether anything has been committed to the table, even zero rows."""
         return self._base in self.store.tables
 
-    def read(self) -> DataFrame:
-        """The table's current rows."""
-        base = self.store.read(self._base)
+    def read(self, around: DataFrame | None = None) -> DataFrame:
+        """The table's current rows, or at least those in the same buckets as the rows ``around``."""
+        wanted = None
+        if self.buckets and around is not None:
+            wanted = around.agg(F.collect_set(self.buckets.number())).first()[0]
+        base = self.store.read(self._base, wanted)
         if not self._n_merges():
             return base
-        changed_keys = self.store.read(self._changes).select(self.keys)
-        untouched = base.join(changed_keys, self.keys, "left_anti")
-        replacements = self._newest_changes().where(~F.col(_REMOVED)).select(base.columns)
+        changes = self.store.read(self._changes, wanted)
+        untouched = base.join(changes.select(self.keys), self.keys, "left_anti")
+        replacements = self._newest(changes).where(~F.col(_REMOVED)).select(base.columns)
         return replacements.unionByName(untouched)
 
     def merge(
@@ -65,14 +72,15 @@ class KeyedTable:
         if self.store.has_applied(step):
             return
         if not self.exists:
-            self.store.commit(replace={self._base: self._sorted(rows)}, step=step)
+            base = {self._base: self._sorted(rows)}
+            self.store.commit(replace=base, step=step, buckets=self.buckets)
             return
         changes = rows.withColumn(_REMOVED, F.lit(False))
         if remove is not None:
             markers = remove.select(*self.keys, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        changes = changes.withColumn(_VERSION, F.lit(self.store.version))
-        self.store.commit(append={self._changes: self._sorted(changes)}, step=step)
+        changes = self._sorted(changes.withColumn(_VERSION, F.lit(self.store.version)))
+        self.store.commit(append={self._changes: changes}, step=step, buckets=self.buckets)
         if self._n_merges() > self.max_merges:
             self.compact()
 
@@ -84,7 +92,7 @@ class KeyedTable:
             self.merge(rows, step=step)
             return
         with staged(rows, "new-rows") as new:
-            stored = self.read()
+            stored = self.read(around=new)
             if self.month_key:
                 months = new.agg(F.collect_set(self.month_key)).first()[0]
                 stored = stored.where(F.col(self.month_key).isin(months))
@@ -95,18 +103,17 @@ class KeyedTable:
         """Fold the merges into one, or into the base if they are large. The rows stay the same."""
         if not self._n_merges():
             return
-        changes = self._newest_changes()
+        changes = self._newest(self.store.read(self._changes))
         if changes.count() < _REWRITE_SHARE * self.store.read(self._base).count():
             tables = {self._changes: self._sorted(changes)}
         else:
             tables = {self._base: self._sorted(self.read()), self._changes: changes.where("false")}
-        self.store.commit(replace=tables)
+        self.store.commit(replace=tables, buckets=self.buckets)
 
     def _n_merges(self) -> int:
         return len(self.store.folders(self._changes)) if self._changes in self.store.tables else 0
 
-    def _newest_changes(self) -> DataFrame:
-        changes = self.store.read(self._changes)
+    def _newest(self, changes: DataFrame) -> DataFrame:
         if self._n_merges() == 1:
             return changes
         newest = changes.groupBy(self.keys).agg(F.max(_VERSION).alias(_VERSION))

@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,8 @@ from panelcast.storage.files import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[Scratch]] = ContextVar("scratch folders")
+
 
 def shared_directory(spark: SparkSession) -> str:
     """The directory that all executors can reach. Only a local session may leave it unset."""
@@ -28,13 +31,17 @@ def shared_directory(spark: SparkSession) -> str:
 
 
 class Scratch:
-    """A new, empty folder in the shared directory that lasts until the application ends."""
+    """A new, empty folder in the shared directory that lasts until the application ends.
+
+    One that is made within a :func:`scratch_scope` lasts only as long as that.
+    """
 
     def __init__(self, spark: SparkSession, purpose: str) -> None:
         self.path = f"{shared_directory(spark)}/panelcast-{purpose}-{uuid4().hex}"
         self._file_system, self._location = locate(spark, self.path)
         self._file_system.mkdirs(self._location)
         self._file_system.deleteOnExit(self._location)
+        _made_in_scope.get([]).append(self)
 
     def keep(self, rows: DataFrame) -> DataFrame:
         """Write the rows into this folder and return them as read from there."""
@@ -48,6 +55,22 @@ class Scratch:
         self._file_system.cancelDeleteOnExit(self._location)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free all scratch folders that the block, or the decorated function, makes as soon as it ends.
+
+    It suits a job that commits its results, so that nothing it returns reads from those folders.
+    """
+    made: list[Scratch] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for scratch in made:
+            scratch.discard()
+
+
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute rows once and cut their lineage.
 

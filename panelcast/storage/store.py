@@ -2,24 +2,31 @@
 
 Every write goes to new folders. It takes effect when one small file in ``_commits`` names those
 folders, so a job that stops half-way leaves readers with the previous state. Nothing is
-overwritten or removed; numbered folders that the last commit does not name can be cleared later.
+overwritten. A writer removes what it wrote itself once no recent commit names it, so a stream that
+runs for months takes bounded space. It never removes what it found there.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections import deque
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.session import map_concurrently
-from panelcast.storage.files import create_file, read_last_file
+from panelcast.session import map_concurrently, small_table
+from panelcast.storage.files import create_file, list_names, locate, read_file
 
 # A table that is read for every batch should be rewritten once it has more folders than this.
 MAX_FOLDERS = 32
+# A reader can go on with the state it opened for this many further commits.
+RETAINED_COMMITS = 16
+
+_LOG, _BUCKET = "_commits", "key_bucket"
 
 
 class Step(NamedTuple):
@@ -29,18 +36,35 @@ class Step(NamedTuple):
     number: int = 0
 
 
+class Buckets(NamedTuple):
+    """A table's division into subfolders by a hash of some columns, for reading only a few keys."""
+
+    columns: Sequence[str]
+    n_buckets: int
+
+    def number(self) -> Column:
+        return F.pmod(F.xxhash64(*self.columns), F.lit(self.n_buckets))
+
+
 class Store:
     """The tables under ``path`` as of opening, plus whatever this object commits.
 
     A store has one writer at a time. A commit fails if another writer has committed since.
+
+    Args:
+        retained_commits: For how many further commits a superseded state stays readable.
     """
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, retained_commits: int = RETAINED_COMMITS
+    ) -> None:
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._log = f"{self.path}/_commits"
-        last = read_last_file(spark, self._log, "*.json")
-        self._state = json.loads(last) if last else {"version": 0, "tables": {}, "steps": {}}
+        self._state = {"version": 0, "tables": {}, "steps": {}}
+        if version := self._last_version():
+            self._state = json.loads(read_file(spark, f"{self.path}/{_commit_file(version)}"))
+        self._retained = deque([self._state], maxlen=retained_commits + 1)
+        self._written: set[str] = set()
 
     @property
     def version(self) -> int:
@@ -60,10 +84,24 @@ class Store:
         """The Parquet folders that make up a table, oldest first."""
         return [f"{self.path}/{table}/{part}" for part in self._entry(table)["parts"]]
 
-    def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """A table's rows, from all of its folders or from the given ones."""
-        schema = StructType.fromJson(self._entry(table)["schema"])
-        return self.spark.read.schema(schema).parquet(*(folders or self.folders(table)))
+    def buckets(self, table: str) -> Buckets | None:
+        """How the table is divided, if it is."""
+        stored = self._entry(table).get("buckets")
+        return stored and Buckets(*stored)
+
+    def read(self, table: str, buckets: Collection[int] | None = None) -> DataFrame:
+        """A table's rows, or of a divided one only those in some buckets; no other is listed."""
+        schema, folders = StructType.fromJson(self._entry(table)["schema"]), self.folders(table)
+        if buckets is not None:
+            wanted = {f"{_BUCKET}={number}" for number in buckets}
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in wanted.intersection(list_names(self.spark, folder))
+            ]
+        if not folders:
+            return small_table(self.spark, [], schema.toDDL())
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
 
     def commit(
         self,
@@ -71,8 +109,12 @@ class Store:
         replace: Mapping[str, DataFrame] | None = None,
         append: Mapping[str, DataFrame] | None = None,
         step: Step | None = None,
+        buckets: Buckets | None = None,
     ) -> None:
-        """Replace some tables and append to others in one go, unless ``step`` is done already."""
+        """Replace some tables and append to others in one go, unless ``step`` is done already.
+
+        New and replaced tables are divided into ``buckets``; appended rows follow their table.
+        """
         if self.has_applied(step):
             return
         replace, append = replace or {}, append or {}
@@ -84,17 +126,49 @@ class Store:
                 self._check_columns(name, rows)
                 tables[name] = {**tables[name], "parts": [*tables[name]["parts"], part]}
             else:
-                tables[name] = {"schema": rows.schema.jsonValue(), "parts": [part]}
+                schema = rows.schema.jsonValue()
+                tables[name] = {"schema": schema, "buckets": buckets, "parts": [part]}
 
         def write(table: tuple[str, DataFrame]) -> None:
             name, rows = table
-            rows.write.parquet(f"{self.path}/{name}/{part}")
+            writer = rows.write
+            if layout := tables[name].get("buckets"):
+                numbered = rows.withColumn(_BUCKET, Buckets(*layout).number())
+                writer = numbered.hint("rebalance", _BUCKET).write.partitionBy(_BUCKET)
+            writer.parquet(f"{self.path}/{name}/{part}")
+            self._written.add(f"{name}/{part}")
 
         map_concurrently(self.spark, write, {**replace, **append}.items())
         steps = {**self._state["steps"], **({step.name: step.number} if step else {})}
         state = {"version": version, "tables": tables, "steps": steps}
-        create_file(self.spark, self._log, f"{version:012d}.json", json.dumps(state))
+        if self._last_version() != self.version:
+            raise FileExistsError(f"another writer has committed to {self.path}")
+        create_file(self.spark, f"{self.path}/{_commit_file(version)}", json.dumps(state))
         self._state = state
+        self._written.add(_commit_file(version))
+        self._retained.append(state)
+        self._vacuum()
+
+    def superseded(self) -> list[str]:
+        """Folders of the tables that the current state does not use, for an operator to clear."""
+        found = {
+            f"{table}/{name}"
+            for table in self.tables
+            for name in list_names(self.spark, f"{self.path}/{table}")
+            if name[:6].isdigit()
+        }
+        return [f"{self.path}/{name}" for name in sorted(found - _named_by(self._state))]
+
+    def _vacuum(self) -> None:
+        """Remove what this object wrote and no retained state needs."""
+        for name in sorted(self._written.difference(*map(_named_by, self._retained))):
+            file_system, location = locate(self.spark, f"{self.path}/{name}")
+            file_system.delete(location, True)
+            self._written.remove(name)
+
+    def _last_version(self) -> int:
+        names = list_names(self.spark, f"{self.path}/{_LOG}")
+        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=0)
 
     def _entry(self, table: str) -> dict:
         if table not in self._state["tables"]:
@@ -106,3 +180,13 @@ class Store:
         stored = {field.name: field.dataType.simpleString() for field in schema}
         if dict(rows.dtypes) != stored:
             raise ValueError(f"cannot append {dict(rows.dtypes)} to {table!r}, which has {stored}")
+
+
+def _commit_file(version: int) -> str:
+    return f"{_LOG}/{version:012d}.json"
+
+
+def _named_by(state: dict) -> set[str]:
+    """A state's own file and its folders, relative to the store."""
+    parts = {f"{name}/{part}" for name, table in state["tables"].items() for part in table["parts"]}
+    return parts | {_commit_file(state["version"])}

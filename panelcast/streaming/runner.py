@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from panelcast.storage import Step, Store
+from panelcast.storage import Step, Store, scratch_scope
 
 
 def start(writer: DataStreamWriter, folder: str, name: str, every: str | None) -> StreamingQuery:
@@ -33,5 +33,9 @@ def for_each_batch(
     After a stop Spark delivers the last batch again. Its step is then already recorded in the
     store, or nothing of it is, so every record takes effect exactly once.
     """
-    writer = stream.writeStream.foreachBatch(lambda rows, number: apply(rows, Step(name, number)))
-    return start(writer, store.path, name, every)
+
+    def apply_and_tidy(rows: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(rows, Step(name, number))
+
+    return start(stream.writeStream.foreachBatch(apply_and_tidy), store.path, name, every)

@@ -1,16 +1,23 @@
 """The whole job and the other commands, through the command line."""
 
 from dataclasses import replace
+from pathlib import Path
 
+import numpy as np
 import pytest
 
 from panelcast.cli import main
 from panelcast.config import ForecastConfig
 from panelcast.jobs.forecast_run import MODEL_NAMES, Contenders, read_forecast, run_forecast
+from panelcast.models.boosting import Boosting
 from panelcast.models.forest import RandomForest
+from panelcast.models.ridge import Ridge
 from panelcast.models.trees import BoostingSettings
+from panelcast.operators.forecasting import future_features, latest_per_series
+from panelcast.operators.splits import training_rows
 from panelcast.sources.order_csv import CSV_COLUMNS
 from panelcast.storage import Store
+from panelcast.storage.scratch import shared_directory
 from tests.by_hand import ridge_by_least_squares, rmse, split_frame
 from tests.comparing import QUERIES
 from tests.samples import csv_lines, frame, seasonal_orders
@@ -82,6 +89,33 @@ def test_a_stopped_run_leaves_the_last_complete_outputs(spark, tmp_path):
     assert sizes() == (12, 2)
 
 
+@pytest.mark.parametrize(
+    ("winner", "ridge", "settings"),
+    [
+        ("ridge", Ridge(), BoostingSettings(n_trees=1)),
+        ("boosted_trees", Ridge(penalty=1e6), BoostingSettings(n_trees=8, learning_rate=0.5)),
+    ],
+)
+def test_the_winners_amounts_are_published_and_no_scratch_table_is_left(
+    spark, seasonal, tmp_path, winner, ridge, settings
+):
+    shared = Path(shared_directory(spark).removeprefix("file:"))
+    before, store = set(shared.glob("panelcast-*")), Store(spark, tmp_path)
+    contenders = Contenders(ridge, RandomForest(n_trees=1, max_depth=1), Boosting(), [settings])
+    run_forecast(frame(spark, "retail_orders", seasonal_orders()), store, contenders=contenders)
+    assert set(shared.glob("panelcast-*")) == before
+
+    future = future_features(latest_per_series(seasonal)).orderBy("category", "horizon").toPandas()
+    if winner == "ridge":
+        expected = ridge_by_least_squares(training_rows(seasonal).toPandas())[1](future)
+    else:
+        model = Boosting(settings=settings).fit(training_rows(seasonal))
+        expected = model.predict(future[list(model.features)].to_numpy(float))
+    published = read_forecast(store).orderBy("category", "horizon").toPandas()
+    assert set(published.model) == {winner}
+    np.testing.assert_allclose(published.forecast, expected, rtol=0, atol=0.00501)
+
+
 def test_the_run_over_archived_exports_repeats_exactly(spark, awkward_dir):
     run = QUERIES["revenue_forecast_run"]
     first, second = (run(spark, awkward_dir).collect() for _ in range(2))

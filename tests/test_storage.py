@@ -4,8 +4,8 @@ from types import SimpleNamespace
 
 import pytest
 
-from panelcast.session import small_table
-from panelcast.storage import KeyedTable, Scratch, Step, Store, materialize
+from panelcast.session import map_concurrently, small_table
+from panelcast.storage import Buckets, KeyedTable, Scratch, Step, Store, materialize, scratch_scope
 from panelcast.storage.scratch import shared_directory
 from tests.sessions import stopping_at_commit
 
@@ -45,6 +45,15 @@ def test_discarding_scratch_leaves_other_folders_alone(spark):
     assert kept.count() == 3
 
 
+def test_a_scope_frees_its_own_scratch_folders_also_those_of_its_threads(spark):
+    outside = Scratch(spark, "test")
+    with pytest.raises(KeyError), scratch_scope():
+        inside = [Scratch(spark, "test"), *map_concurrently(spark, lambda n: Scratch(spark, n), "ab")]
+        raise KeyError
+    folders = [Path(scratch.path.removeprefix("file:")) for scratch in (outside, *inside)]
+    assert [folder.exists() for folder in folders] == [True, False, False, False]
+
+
 def test_tables_change_together_or_not_at_all(spark, tmp_path):
     (tmp_path / "notes.txt").write_text("not ours")
     Store(spark, tmp_path).commit(replace={"a": spark.range(2)}, append={"b": spark.range(1)})
@@ -67,8 +76,9 @@ def test_a_step_takes_effect_once(spark, tmp_path):
 
 
 def test_the_second_of_two_writers_is_refused(spark, tmp_path):
-    first, second = Store(spark, tmp_path), Store(spark, tmp_path)
-    first.commit(replace={"a": spark.range(1)})
+    first, second = Store(spark, tmp_path, retained_commits=0), Store(spark, tmp_path)
+    for _ in range(2):
+        first.commit(replace={"a": spark.range(1)})
     with pytest.raises(FileExistsError):
         second.commit(replace={"a": spark.range(2)})
     assert ids(Store(spark, tmp_path), "a") == [0]
@@ -83,13 +93,18 @@ def test_unknown_tables_and_other_columns_are_errors(spark, tmp_path):
         store.commit(append={"a": spark.range(1).toDF("other")})
 
 
-@pytest.mark.parametrize(("n_base_rows", "keeps_its_base"), [(4, False), (400, True)])
-def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, n_base_rows, keeps_its_base):
+@pytest.mark.parametrize(
+    ("n_base_rows", "keeps_its_base", "buckets"),
+    [(4, False, None), (400, True, None), (4, False, Buckets(["key"], 3))],
+)
+def test_a_keyed_table_behaves_like_a_dictionary(
+    spark, tmp_path, n_base_rows, keeps_its_base, buckets
+):
     def rows_of(entries):
         return [row for copies in entries.values() for row in copies]
 
     draw, store = random.Random(2), Store(spark, tmp_path)
-    table = KeyedTable(store, "t", ["key"], max_merges=2)
+    table = KeyedTable(store, "t", ["key"], max_merges=2, buckets=buckets)
     expected = {key: [(-1, key)] for key in range(n_base_rows)}
     table.merge(small_table(spark, rows_of(expected), "value int, key int"))
     base = store.folders("t_base")
@@ -104,3 +119,20 @@ def test_a_keyed_table_behaves_like_a_dictionary(spark, tmp_path, n_base_rows, k
         assert sorted(table.read().collect()) == sorted(rows_of(expected))
         assert len(store.folders("t_changes")) <= 2
     assert (store.folders("t_base") == base) == keeps_its_base
+
+
+def test_many_merges_take_bounded_space_and_spare_what_an_earlier_run_wrote(spark, tmp_path):
+    def merge(store, turn):
+        rows = small_table(spark, [(turn % 5, turn)], "key int, value int")
+        KeyedTable(store, "t", ["key"], max_merges=8).merge(rows)
+
+    merge(Store(spark, tmp_path), 0)
+    store = Store(spark, tmp_path, retained_commits=2)
+    (earlier,) = store.folders("t_base")
+    for turn in range(1, 35):
+        merge(store, turn)
+        assert len(list(tmp_path.glob("t_*/0*"))) <= 9 + 2 + 3
+        assert len(list(tmp_path.glob("_commits/*.json"))) <= 1 + 3
+    rows = KeyedTable(Store(spark, tmp_path), "t", ["key"]).read().collect()
+    assert sorted(rows) == [(key, 30 + key) for key in range(5)]
+    assert earlier in store.superseded()
