@@ -19,7 +19,7 @@ from panelcast.llm.simhash import SimHash, drop_near_duplicates
 from panelcast.llm.tokenizer import load_tokenizer
 from panelcast.llm.toxicity import LexiconLearner, drop_toxic
 from panelcast.sources.tables import read_table
-from panelcast.storage import Scratch
+from panelcast.storage import Scratch, scratch_scope
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -64,7 +64,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, previous = read_table(spark, sf_dir, "documents"), None
     for name, stage in STAGES:
         scratch = Scratch(spark, name)
-        docs = scratch.keep(stage(spark, docs, sf_dir))
+        with scratch_scope():
+            docs = scratch.keep(stage(spark, docs, sf_dir))
         if previous:
             previous.discard()
         previous = scratch
