@@ -10,15 +10,21 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT
 from panelcast.operators.panel import added_totals, monthly_totals, panel_of_totals
-from panelcast.storage import KeyedTable, Step, Store
+from panelcast.storage import Buckets, KeyedTable, Step, Store
 
 
 class PanelTable:
-    """The panel, stored as sums and counts so that means stay means over all records."""
+    """The panel, stored as sums and counts so that means stay means over all records.
 
-    def __init__(self, store: Store, keys: Sequence[str] = DEFAULT.keys) -> None:
+    With ``n_buckets`` a new table is divided by series, which makes :meth:`read_series` cheap.
+    """
+
+    def __init__(
+        self, store: Store, keys: Sequence[str] = DEFAULT.keys, n_buckets: int | None = None
+    ) -> None:
         self.keys = keys
-        self._totals = KeyedTable(store, "panel", [*keys, "period"], month_key="period")
+        buckets = Buckets(keys, n_buckets) if n_buckets else None
+        self._totals = KeyedTable(store, "panel", [*keys, "period"], "period", buckets=buckets)
 
     def inputs(self, orders: DataFrame) -> DataFrame:
         """The columns that :meth:`upsert` reads. A stream cannot prune the others by itself."""
@@ -27,23 +33,35 @@ class PanelTable:
 
     def upsert(self, orders: DataFrame, load: int, step: Step | None = None) -> None:
         """Add a load of order records, unless it, or the given step, has been added before."""
+        self.add(self.totals_of(orders, load), step or Step(f"load-{load}"))
+
+    def totals_of(self, orders: DataFrame, load: int) -> DataFrame:
+        """What a load of order records adds to each series and month."""
         newest = F.max("received_at").alias("last_received_at")
-        totals = monthly_totals(orders, self.keys, [newest]).withColumns(
+        return monthly_totals(orders, self.keys, [newest]).withColumns(
             {"first_load": F.lit(load), "last_load": F.lit(load)}
         )
+
+    def add(self, totals: DataFrame, step: Step) -> None:
+        """Add the rows of :meth:`totals_of`, unless the step has been added before."""
         combine = [
             *added_totals(),
             F.max("last_received_at").alias("last_received_at"),
             F.min("first_load").alias("first_load"),
             F.max("last_load").alias("last_load"),
         ]
-        self._totals.accumulate(totals, combine, step or Step(f"load-{load}"))
+        self._totals.accumulate(totals, combine, step)
 
     def read(self) -> DataFrame:
         """The panel, with each row's first and last load and the arrival of its newest record."""
         origins = ["first_load", "last_load", "last_received_at"]
         return panel_of_totals(self._totals.read(), self.keys, origins)
 
+    def read_series(self, series: DataFrame) -> DataFrame:
+        """The panel rows of the series whose keys are given."""
+        totals = self._totals.read(around=series).join(series, list(self.keys), "left_semi")
+        return panel_of_totals(totals, self.keys)
+
 
 def loads_by_arrival(orders: DataFrame, cuts: Sequence[date]) -> dict[int, DataFrame]:
     """Orders cut into loads, numbered from 1, at the given ascending days of ``received_at``."""

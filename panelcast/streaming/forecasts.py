@@ -10,9 +10,11 @@ from panelcast.jobs.panel_table import PanelTable
 from panelcast.models.base import Model
 from panelcast.operators.features import build_features
 from panelcast.operators.forecasting import for_delivery, forecast
-from panelcast.storage import KeyedTable, Step, Store
+from panelcast.storage import KeyedTable, Step, Store, staged
 from panelcast.streaming.runner import for_each_batch
 
+PANEL_BUCKETS = 32
+
 
 def forecast_table(store: Store, config: ForecastConfig = DEFAULT) -> KeyedTable:
     """The stored forecasts. They are keyed by series, so all of its horizons change together."""
@@ -25,17 +27,22 @@ def follow_forecasts(
     store: Store,
     config: ForecastConfig = DEFAULT,
     every: str | None = None,
+    n_buckets: int = PANEL_BUCKETS,
 ) -> StreamingQuery:
-    """Add each batch to a stored panel, then replace the forecasts of the series it touched."""
+    """Add each batch to a stored panel, then replace the forecasts of the series it touched.
+
+    The panel is divided by series into ``n_buckets``, and a batch reads only those it touches.
+    Choose about one bucket per 10,000 series when the stream first starts.
+    """
     keys = list(config.keys)
-    panel, forecasts = PanelTable(store, keys), forecast_table(store, config)
+    panel, forecasts = PanelTable(store, keys, n_buckets), forecast_table(store, config)
 
     def apply(batch: DataFrame, step: Step) -> None:
-        # The panel has a step of its own: a stop between the two commits repeats only the second.
-        panel.upsert(batch, step.number, Step(f"{step.name}-panel", step.number))
-        months = panel.read()
-        touched = months.where(months.last_load == step.number).select(keys).distinct()
-        features = build_features(months.join(touched, keys, "left_semi"), config)
-        forecasts.merge(for_delivery(forecast(model, features, config)), remove=touched, step=step)
+        with staged(panel.totals_of(batch, step.number), "batch-totals") as totals:
+            # The panel has a step of its own: a stop between the commits repeats only the second.
+            panel.add(totals, Step(f"{step.name}-panel", step.number))
+            touched = totals.select(keys).distinct()
+            fresh = forecast(model, build_features(panel.read_series(touched), config), config)
+            forecasts.merge(for_delivery(fresh), remove=touched, step=step)
 
     return for_each_batch(panel.inputs(orders), store, "forecasts", apply, every)
