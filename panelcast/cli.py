@@ -16,7 +16,7 @@ from panelcast.jobs.forecast_run import Contenders, run_forecast
 from panelcast.jobs.training_tables import write_training_tables
 from panelcast.plans.catalog import named_queries
 from panelcast.session import create_session
-from panelcast.sources.order_csv import read_orders, stream_lines
+from panelcast.sources.order_csv import read_orders
 from panelcast.storage import Store
 from panelcast.streaming.orders import follow_csv_files
 
@@ -50,8 +50,7 @@ def _load(options: argparse.Namespace) -> None:
     """Load new CSV files into an order table, and their bad records into a quarantine."""
     store = Store(create_session(), options.output)
     if options.watch:
-        lines = stream_lines(store.spark, options.input)
-        follow_csv_files(lines, store, options.watch).awaitTermination()
+        follow_csv_files(options.input, store, options.watch).awaitTermination()
     else:
         csv_load.load_folder(store, options.input)
         csv_load.file_accounts(store).show(_SHOWN_ROWS, truncate=False)
@@ -101,6 +100,8 @@ def _config(options: argparse.Namespace) -> ForecastConfig:
 def _print_tables(store: Store) -> None:
     for table in store.tables:
         print(f"{table:20}{' '.join(store.folders(table))}")
+    for folder in store.superseded():
+        print(f"{'(superseded)':20}{folder}")
 
 
 def _parser() -> argparse.ArgumentParser:

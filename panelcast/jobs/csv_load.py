@@ -24,7 +24,7 @@ from panelcast.sources.order_csv import (
     read_lines,
 )
 from panelcast.sources.tables import FILES_PER_BATCH
-from panelcast.storage import Store, cached, staged
+from panelcast.storage import Store, cached, scratch_scope
 from panelcast.storage.store import MAX_FOLDERS
 
 ORDERS, QUARANTINE, FILES = "orders", "quarantine", "files"
@@ -33,34 +33,26 @@ MALFORMED, UNUSABLE, LOADED = "malformed", "unusable", "loaded"
 
 def load_folder(store: Store, folder: str, files_per_commit: int = FILES_PER_BATCH) -> None:
     """Load the files under a folder that the store has not seen; the others are not even read."""
-    lines = read_lines(store.spark, folder)
-    pending = _not_loaded(store, list_files(store.spark, folder)).orderBy("file").toLocalIterator()
-    while files := [row.file for row in islice(pending, files_per_commit)]:
-        load_lines(store, lines.where(F.col("file").isin(files)))
+    load_files(store, folder, list_files(store.spark, folder), files_per_commit)
     create_tables(store)
 
 
+def load_files(
+    store: Store, folder: str, files: DataFrame, files_per_commit: int = FILES_PER_BATCH
+) -> None:
+    """Validate and commit those of the named files of a folder that were not loaded before."""
+    lines = read_lines(store.spark, folder)
+    pending = _not_loaded(store, files).orderBy("file").toLocalIterator()
+    while names := [row.file for row in islice(pending, files_per_commit)]:
+        chosen = small_table(store.spark, zip(names), "file string")
+        _commit_files(store, chosen, lines.where(F.col("file").isin(names)))
+
+
 def create_tables(store: Store) -> None:
     """Commit the three tables empty if no file has been loaded yet, so that they can be read."""
     if FILES not in store.tables:
-        load_lines(store, small_table(store.spark, [], LINE_SCHEMA))
-
-
-def load_lines(store: Store, lines: DataFrame) -> None:
-    """Validate the lines of whole files and commit those of files not loaded before."""
-    with staged(_not_loaded(store, file_headers(lines)), "csv-headers") as headers:
-        if FILES in store.tables and headers.isEmpty():
-            return
-        with cached(_judge(parse_lines(lines, headers))) as records:
-            is_loaded = F.col("outcome") == LOADED
-            orders = records.where(is_loaded).select("file", *ORDER_TYPES, "period")
-            rejected = records.where(~is_loaded).select("file", "line", "outcome", "reason")
-            # Each file's first line is no record, but any further copy of it is a malformed one.
-            first_lines = headers.select("file", "header", F.lit(MALFORMED), F.lit(HEADER_LINE))
-            quarantine = rejected.exceptAll(first_lines)
-            store.commit(append={ORDERS: orders, QUARANTINE: quarantine, FILES: headers})
-    if len(store.folders(FILES)) > MAX_FOLDERS:
-        store.commit(replace={FILES: store.read(FILES)})
+        nothing = small_table(store.spark, [], LINE_SCHEMA)
+        _commit_files(store, nothing, nothing)
 
 
 def file_accounts(store: Store, source: Column | str = "file") -> DataFrame:
@@ -89,6 +81,22 @@ def monthly_intake(loaded: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
+def _commit_files(store: Store, files: DataFrame, lines: DataFrame) -> None:
+    headers = file_headers(files, lines)
+    with cached(_judge(parse_lines(lines, headers))) as records:
+        is_loaded, is_header = F.col("outcome") == LOADED, F.col("reason") == HEADER_LINE
+        orders = records.where(is_loaded).select("file", *ORDER_TYPES, "period")
+        rejected = records.where(~is_loaded).select("file", "line", "outcome", "reason")
+        # Each file's first line is no record, but any further copy of it is a malformed one.
+        first_lines = headers.select("file", "header", F.lit(MALFORMED), F.lit(HEADER_LINE))
+        repeated_headers = rejected.where(is_header).exceptAll(first_lines)
+        quarantine = rejected.where(~is_header).union(repeated_headers)
+        store.commit(append={ORDERS: orders, QUARANTINE: quarantine, FILES: headers})
+    if len(store.folders(FILES)) > MAX_FOLDERS:
+        store.commit(replace={FILES: store.read(FILES)})
+
+
 def _not_loaded(store: Store, files: DataFrame) -> DataFrame:
     return files.join(store.read(FILES), "file", "left_anti") if FILES in store.tables else files
 

@@ -5,20 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.jobs.csv_load import load_lines
+from panelcast.jobs.csv_load import load_files
 from panelcast.jobs.order_table import OrderTable
 from panelcast.jobs.panel_table import PanelTable
+from panelcast.sources.order_csv import stream_files
+from panelcast.sources.tables import FILES_PER_BATCH
 from panelcast.storage import Step, Store
 from panelcast.streaming.runner import for_each_batch
 
 
-def follow_csv_files(lines: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def follow_csv_files(
+    folder: str, store: Store, every: str | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> StreamingQuery:
     """Load CSV files as they appear. The store's list of files makes a repeated batch harmless."""
 
     def apply(batch: DataFrame, _: Step) -> None:
-        load_lines(store, batch)
+        load_files(store, folder, batch, files_per_batch)
 
-    return for_each_batch(lines, store, "csv-files", apply, every)
+    files = stream_files(store.spark, folder, files_per_batch)
+    return for_each_batch(files, store, "csv-files", apply, every)
 
 
 def follow_corrections(
