@@ -8,13 +8,16 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.config import DEFAULT, ForecastConfig
+from panelcast.config import DEFAULT, TARGET, ForecastConfig
+from panelcast.functions.metrics import error_measures
 from panelcast.models.base import Learner
 from panelcast.operators.features import build_features
 from panelcast.operators.forecasting import fit_and_forecast
 from panelcast.operators.panel import added_totals, monthly_totals, panel_of_totals
 from panelcast.session import map_concurrently
-from panelcast.storage import KeyedTable, Step, Store, materialize
+from panelcast.storage import KeyedTable, Step, Store, materialize, scratch_scope
+
+_VINTAGES = "forecast_vintages"
 
 
 class ForecastHistory:
@@ -26,27 +29,11 @@ class ForecastHistory:
         keys = [*config.keys, "period_label"]
         self._rows = KeyedTable(store, "forecast_history", keys, month_key="period_label")
 
+    @scratch_scope()
     def run(self, orders: DataFrame, run_dates: Sequence[date], learner: Learner) -> None:
-        """Fit, forecast and upsert for each run date that is not in the table yet, in date order.
-
-        A run sees the records received before its date and booked before its month. The orders are
-        read once for all runs, and totalled by the first run that they had arrived for.
-        """
-        pending = sorted({day for day in run_dates if not self.store.has_applied(_step(day))})
-        if not pending:
-            return
-        keys = self.config.keys
-        dated = orders.withColumn("first_run", _first_run_after(F.col("received_at"), pending))
-        totals = materialize(monthly_totals(dated, [*keys, "first_run"]), "totals-by-run")
-
-        def forecast_on(day: date) -> DataFrame:
-            is_known = (F.col("first_run") <= day) & (F.col("period") < day.replace(day=1))
-            known = totals.where(is_known).groupBy(*keys, "period").agg(*added_totals())
-            features = build_features(panel_of_totals(known, keys), self.config)
-            return fit_and_forecast(learner, features, self.config)
-
-        runs = map_concurrently(self.store.spark, forecast_on, pending)
-        for day, forecasts in zip(pending, runs):
+        """Fit, forecast and upsert for each run date that is not in the table yet, in date order."""
+        pending = [day for day in run_dates if not self.store.has_applied(_step(day))]
+        for day, forecasts in replay(orders, pending, learner, self.config).items():
             self.upsert(forecasts, day)
 
     def upsert(self, forecasts: DataFrame, run_date: date) -> None:
@@ -75,8 +62,59 @@ class ForecastHistory:
         return self._rows.read().drop("first_run_date")
 
 
-def _step(run_date: date) -> Step:
-    return Step(f"forecast-{run_date}")
+class ForecastVintages:
+    """Every run's forecasts side by side, to see afterwards how good each run was."""
+
+    def __init__(self, store: Store, config: ForecastConfig = DEFAULT) -> None:
+        self.store = store
+        self.config = config
+
+    @scratch_scope()
+    def run(self, orders: DataFrame, run_dates: Sequence[date], learner: Learner) -> None:
+        """Fit, forecast and append for each run date that is not in the table yet."""
+        pending = [day for day in run_dates if not self.store.has_applied(_step(day, "vintage"))]
+        for day, forecasts in replay(orders, pending, learner, self.config).items():
+            dated = forecasts.withColumn("run_date", F.lit(day))
+            self.store.commit(append={_VINTAGES: dated}, step=_step(day, "vintage"))
+
+    def accuracy(self, panel: DataFrame) -> DataFrame:
+        """Per run and horizon, the errors against the panel; ``bias`` is positive for too much."""
+        cell, actual, estimate = list(self.config.row_keys), F.col(TARGET), F.col("forecast")
+        n_rows, *errors = error_measures(actual, estimate)
+        bias = F.avg(estimate - actual).alias("bias")
+        return (
+            self.store.read(_VINTAGES)
+            .join(panel.select(*cell, TARGET), cell, "left")
+            .groupBy("run_date", "horizon")
+            .agg(F.count("*").alias("n_forecasts"), n_rows, bias, *errors)
+        )
+
+
+def replay(
+    orders: DataFrame, run_dates: Sequence[date], learner: Learner, config: ForecastConfig = DEFAULT
+) -> dict[date, DataFrame]:
+    """The forecasts that a run on each date would have made, in date order.
+
+    A run sees the records received before its date and booked before its month. The orders are
+    read once for all runs, and totalled by the first run that they had arrived for.
+    """
+    days, keys = sorted(set(run_dates)), config.keys
+    if not days:
+        return {}
+    dated = orders.withColumn("first_run", _first_run_after(F.col("received_at"), days))
+    totals = materialize(monthly_totals(dated, [*keys, "first_run"]), "totals-by-run")
+
+    def forecast_on(day: date) -> DataFrame:
+        is_known = (F.col("first_run") <= day) & (F.col("period") < day.replace(day=1))
+        known = totals.where(is_known).groupBy(*keys, "period").agg(*added_totals())
+        features = build_features(panel_of_totals(known, keys), config)
+        return fit_and_forecast(learner, features, config)
+
+    return dict(zip(days, map_concurrently(orders.sparkSession, forecast_on, days)))
+
+
+def _step(run_date: date, table: str = "forecast") -> Step:
+    return Step(f"{table}-{run_date}")
 
 
 def _first_run_after(moment: Column, run_dates: Sequence[date]) -> Column:

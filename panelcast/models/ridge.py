@@ -115,17 +115,26 @@ def coefficient_table(spark: SparkSession, model: RidgeModel | NoModel) -> DataF
 
 def save_ridge(model: RidgeModel | NoModel, store: Store) -> None:
     """Store a model with its scaling and feature order, in place of any stored before."""
-    rows = [(position, *row) for position, row in enumerate(_coefficients(model))]
-    table = small_table(store.spark, rows, f"position int, {_COEFFICIENTS}")
-    store.commit(replace={RIDGE_TABLE: table})
+    store.commit(replace={RIDGE_TABLE: ridge_to_table(store.spark, model)})
 
 
 def load_ridge(store: Store) -> RidgeModel | NoModel:
     """The model that :func:`save_ridge` stored."""
-    rows = sorted(store.read(RIDGE_TABLE).collect())
+    return ridge_from_table(store.read(RIDGE_TABLE))
+
+
+def ridge_to_table(spark: SparkSession, model: RidgeModel | NoModel) -> DataFrame:
+    """The rows of :func:`coefficient_table`, each with its ``position``."""
+    rows = [(position, *row) for position, row in enumerate(_coefficients(model))]
+    return small_table(spark, rows, f"position int, {_COEFFICIENTS}")
+
+
+def ridge_from_table(table: DataFrame) -> RidgeModel | NoModel:
+    """The model in the rows of :func:`ridge_to_table`; columns added after those are ignored."""
+    rows = sorted(table.collect())
     if not rows:
         return NoModel()
-    _, features, mean, scale, weights = zip(*rows[:-1])
+    _, features, mean, scale, weights, *_ = zip(*rows[:-1])
     scaling = Scaling(features, np.array(mean), np.array(scale))
     return RidgeModel(scaling, np.array(weights), rows[-1].weight)
 

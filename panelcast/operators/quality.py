@@ -15,12 +15,7 @@ def order_quality(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     The orders are read once. Copies of a record are counted by a partial aggregate, and the
     catalog is joined only after the counts are down to one row per category.
     """
-    identity = [name for name in orders.columns if name not in ("received_at", "note")]
-    # A note can be pages long; its digest tells copies apart without shuffling the text.
-    records = orders.groupBy(*identity, F.unhex(F.sha2("note", 256))).agg(
-        F.count("*").alias("copies")
-    )
-    copies = F.col("copies")
+    records, copies = count_copies(orders), F.col("copies")
     failures = {name: F.when(fails, copies) for name, fails in _record_checks().items()}
     failures["repeated_record"] = F.when(F.col("order_id").isNotNull(), copies - 1)
     per_category = records.groupBy("category").agg(
@@ -44,6 +39,13 @@ def order_quality(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def count_copies(orders: DataFrame) -> DataFrame:
+    """Each distinct record with its number of ``copies``. Copies may differ in when they arrived."""
+    identity = [name for name in orders.columns if name not in ("received_at", "note")]
+    # A note can be pages long; its digest tells copies apart without shuffling the text.
+    return orders.groupBy(*identity, F.unhex(F.sha2("note", 256))).agg(F.count("*").alias("copies"))
+
+
 def unlisted_spellings(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Each sold category that the catalog lacks, with the listed name it is a spelling of.
 

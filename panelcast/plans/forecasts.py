@@ -7,8 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.config import ForecastConfig
+from panelcast.models.base import PREDICTION
+from panelcast.models.boosting import Boosting
+from panelcast.models.explanations import explain
 from panelcast.models.ridge import Ridge
-from panelcast.operators import forecasting, reports
+from panelcast.operators import cold_start, forecasting, purchasing, reports
 from panelcast.operators.features import add_features, build_features
 from panelcast.operators.forecasting import fit_and_forecast, for_delivery
 from panelcast.operators.panel import fill_gaps, monthly_panel
@@ -88,3 +91,25 @@ def lineitem_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three months of revenue per part type, from the warehouse tables."""
     features = build_features(lineitem_monthly_panel(spark, data_dir), WAREHOUSE)
     return for_delivery(fit_and_forecast(Ridge(), features, WAREHOUSE))
+
+
+def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three months for each category too new for the models, by its department's seasons."""
+    featured = add_features(retail_panel(spark, data_dir))
+    return cold_start.cold_start_forecast(featured, read_table(spark, data_dir, "category_catalog"))
+
+
+def purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ridge forecast as items to stock and money to buy them with, at recent prices."""
+    return purchasing.purchase_plan(ridge_forecasts(spark, data_dir), retail_orders(spark, data_dir))
+
+
+def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each boosted-tree forecast is high or low: every feature's contribution to it."""
+    features = saved_features(spark, data_dir)
+    train = training_rows(features)
+    future = forecasting.future_features(forecasting.latest_per_series(features))
+    explained = explain(Boosting().fit(train), train, future)
+    return explained.withColumnRenamed(PREDICTION, "forecast").select(
+        "category", "horizon", "feature", "feature_value", "contribution", "base_value", "forecast"
+    )

@@ -1,6 +1,7 @@
 """DuckDB statements of what the queries in :mod:`.forecasts` return."""
 
 from panelcast.plans.inputs_sql import (
+    FEATURES,
     FORECASTS,
     decimal_sum,
     features_by,
@@ -55,3 +56,40 @@ FROM ({_LEVELS}) levels(rollup_level, territory, department, period_label, forec
 LINEITEM_FORECAST = f"""{LINEITEM_PANEL}, {features_by()}, {pooled_ridge("DATE '2001-01-01'")},
     {forecasts_by()}
 SELECT category, horizon, period_label, forecast FROM forecasts"""
+
+COLD_START_FORECAST = f"""{FEATURES},
+    placed AS (
+        SELECT DISTINCT category, coalesce(department, 'unassigned') AS department
+        FROM panel LEFT JOIN category_catalog USING (category)),
+    seasons AS (
+        SELECT department, month_of_year, sum(revenue) / sum(revenue_ma12) AS ratio
+        FROM features JOIN placed USING (category) GROUP BY department, month_of_year
+        HAVING least(sum(revenue), sum(revenue_ma12)) >= 0.0001),
+    recent AS (
+        SELECT *, month(period) AS month_of_year
+        FROM panel ANTI JOIN features USING (category) JOIN placed USING (category)
+        QUALIFY row_number() OVER (PARTITION BY category ORDER BY period DESC) <= 3),
+    levels AS (
+        SELECT category, department, max(period) AS origin,
+            sum(revenue) / sum(coalesce(ratio, 1)) AS base_level
+        FROM recent LEFT JOIN seasons USING (department, month_of_year) GROUP BY ALL),
+    ahead AS (
+        SELECT *, (origin + to_months(horizon))::DATE AS period, month(period) AS month_of_year
+        FROM (SELECT *, unnest([1, 2, 3]) AS horizon FROM levels))
+SELECT category, horizon, period, department, base_level, coalesce(ratio, 1) AS season_index,
+    base_level * season_index AS forecast
+FROM ahead LEFT JOIN seasons USING (department, month_of_year)"""
+
+PURCHASE_PLAN = f"""{FORECASTS},
+    priced AS (
+        SELECT f.category, horizon, period_label, forecast,
+            sum(net_revenue) / sum(quantity) AS unit_price,
+            sum(net_revenue * u.margin_pct) FILTER (isfinite(u.margin_pct))
+                / sum(net_revenue) FILTER (isfinite(u.margin_pct)) AS margin_pct
+        FROM forecasts f LEFT JOIN (
+            FROM usable WHERE isfinite(net_revenue) AND net_revenue > 0 AND quantity > 0) u
+            ON u.category = f.category AND date_diff('month', u.period, origin) BETWEEN 0 AND 11
+        GROUP BY f.category, horizon, period_label, forecast)
+SELECT *, greatest(forecast, 0) / unit_price AS units,
+    greatest(forecast, 0) * (1 - margin_pct / 100) AS purchase_budget
+FROM priced"""

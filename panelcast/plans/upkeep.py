@@ -7,15 +7,19 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs.feature_table import FeatureTable
-from panelcast.jobs.forecast_history import ForecastHistory
+from panelcast.jobs.forecast_history import ForecastHistory, ForecastVintages
+from panelcast.jobs.model_registry import ModelRegistry
+from panelcast.jobs.order_repair import BRIDGE, repair_orders
 from panelcast.jobs.order_table import OrderTable
 from panelcast.jobs.panel_table import PanelTable, loads_by_arrival
 from panelcast.models.ridge import Ridge
-from panelcast.plans.inputs import open_store, retail_orders
+from panelcast.plans.inputs import open_store, retail_features, retail_orders, retail_panel
 from panelcast.sources.tables import read_table
 
 # The days on which a load is closed and a forecast is run.
 MONTH_STARTS = (date(2024, 11, 1), date(2024, 12, 1), date(2025, 1, 1))
+# The runs whose forecasts are kept side by side.
+VINTAGE_DATES = (*(date(2024, month, 1) for month in range(6, 11)), *MONTH_STARTS)
 
 
 def upsert_monthly_panel(
@@ -56,3 +60,31 @@ def upsert_forecast_history(
     history = ForecastHistory(open_store(spark, output_dir, "forecast-history"))
     history.run(retail_orders(spark, data_dir), MONTH_STARTS, Ridge())
     return history.read()
+
+
+def forecast_vintage_accuracy(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Bias and error per horizon of eight monthly runs' stored forecasts, against what followed."""
+    vintages = ForecastVintages(open_store(spark, output_dir, "forecast-vintages"))
+    vintages.run(retail_orders(spark, data_dir), VINTAGE_DATES, Ridge())
+    return vintages.accuracy(retail_panel(spark, data_dir))
+
+
+def model_promotion_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Month by month, whether a refitted ridge model beat the serving one and replaced it."""
+    registry = ModelRegistry(open_store(spark, output_dir, "model-registry"))
+    registry.update(retail_features(spark, data_dir))
+    return registry.decisions()
+
+
+def clean_orders_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """What dropping repeats, correcting orders and mending spellings each did to monthly revenue."""
+    store = open_store(spark, output_dir, "clean-orders")
+    tables = ("retail_orders", "order_corrections", "category_catalog")
+    repair_orders(*(read_table(spark, data_dir, name) for name in tables), store)
+    return store.read(BRIDGE)

@@ -4,12 +4,16 @@ from panelcast.plans.features_sql import BUILD_FEATURES
 from panelcast.plans.inputs_sql import (
     CORRECTED_ORDERS,
     CUTOFF,
+    FEATURES,
     PANEL,
+    PREDICTION,
+    errors,
     features_by,
     forecasts_by,
     panel_from,
     ridge_on,
 )
+from panelcast.plans.panel_sql import CATEGORY_SPELLINGS, MONTHLY_PANEL
 
 _MONTH_STARTS = "[DATE '2024-11-01', DATE '2024-12-01', DATE '2025-01-01']"
 
@@ -29,15 +33,77 @@ FROM features LEFT JOIN ({BUILD_FEATURES}) earlier USING (category, period)"""
 
 _RUN = "run_date, category"
 
-UPSERT_FORECAST_HISTORY = f"""WITH RECURSIVE
+
+def _runs_on(dates: str) -> str:
+    """Defines ``forecasts``: those of a run on each date of a list."""
+    return f"""WITH RECURSIVE
     known AS (
-        FROM (SELECT *, unnest({_MONTH_STARTS}) AS run_date FROM retail_orders)
+        FROM (SELECT *, unnest({dates}) AS run_date FROM retail_orders)
         WHERE received_at < run_date
             AND (order_year, order_month) < (year(run_date), month(run_date))),
     {panel_from("known", _RUN)}, {features_by(_RUN)},
     {ridge_on(f"SELECT run_date AS fit, 10 AS penalty, * FROM features WHERE period < {CUTOFF}")},
-    {forecasts_by(_RUN, fit="run_date")}
+    {forecasts_by(_RUN, fit="run_date")}"""
+
+
+UPSERT_FORECAST_HISTORY = f"""{_runs_on(_MONTH_STARTS)}
 SELECT category, period_label, arg_max(f.forecast, f.run_date) AS forecast,
     arg_max(horizon, f.run_date) AS horizon, max(f.run_date) AS run_date,
     arg_min(f.forecast, f.run_date) AS first_forecast, count(*)::INT AS n_runs
 FROM forecasts f GROUP BY category, period_label"""
+
+_VINTAGE_DATES = f"list_transform(range(8), lambda n: ({CUTOFF} + to_months(n::INT))::DATE)"
+
+FORECAST_VINTAGE_ACCURACY = f"""{_runs_on(_VINTAGE_DATES)},
+    measured AS (
+        SELECT run_date, horizon, avg(forecast - revenue) AS bias, {errors("forecast")}
+        FROM forecasts JOIN ({MONTHLY_PANEL}) USING (category, period) GROUP BY run_date, horizon)
+SELECT run_date, horizon, n_forecasts, coalesce(n_rows, 0) AS n_rows, bias, rmse, mae, r2, mape
+FROM (SELECT run_date, horizon, count(*) AS n_forecasts FROM forecasts GROUP BY ALL)
+LEFT JOIN measured USING (run_date, horizon)"""
+
+_VERSION_ROWS = "SELECT fit, 10 AS penalty, features.* FROM versions JOIN features ON period < fit"
+
+MODEL_PROMOTION_RUN = f"""{FEATURES},
+    versions AS (SELECT DISTINCT greatest(period, {CUTOFF}) AS fit FROM features),
+    {ridge_on(_VERSION_ROWS)},
+    trials AS MATERIALIZED (
+        SELECT fit, period, count(*) AS n_rows, sqrt(avg((revenue - ({PREDICTION})) ^ 2)) AS rmse,
+            dense_rank() OVER (ORDER BY period) AS turn
+        FROM features JOIN models ON fit <= period WHERE period > {CUTOFF} GROUP BY fit, period),
+    champions AS (
+        SELECT 1 AS turn, {CUTOFF} AS fit
+        UNION ALL
+        SELECT c.turn + 1, if(rival.rmse < own.rmse - 1e-6, rival.fit, own.fit)
+        FROM champions c JOIN trials own USING (turn, fit)
+        JOIN trials rival ON rival.period = own.period AND rival.fit = own.period)
+SELECT own.period, own.fit AS champion_version, own.n_rows, own.rmse AS champion_rmse,
+    rival.rmse AS challenger_rmse, rival.rmse < own.rmse - 1e-6 AS is_promoted
+FROM champions JOIN trials own USING (turn, fit)
+JOIN trials rival ON rival.period = own.period AND rival.fit = own.period"""
+
+
+def _with_orders(orders: str, statement: str) -> str:
+    """A statement about ``retail_orders``, applied to another table of orders."""
+    return f"(WITH retail_orders AS (FROM {orders}) FROM ({statement}))"
+
+
+CLEAN_ORDERS_RUN = f"""WITH
+    single AS (
+        SELECT DISTINCT * EXCLUDE (received_at) FROM retail_orders WHERE order_id IS NOT NULL
+        UNION ALL SELECT * EXCLUDE (received_at) FROM retail_orders WHERE order_id IS NULL),
+    merged AS {_with_orders("single", MERGE_ORDER_CORRECTIONS)},
+    respelt AS (
+        SELECT merged.* REPLACE (coalesce(listed_category, merged.category) AS category)
+        FROM merged LEFT JOIN {_with_orders("merged", CATEGORY_SPELLINGS)} s
+            ON s.category = merged.category)
+SELECT category, period, coalesce(a.revenue, 0) AS raw_revenue,
+    coalesce(b.revenue, 0) - coalesce(a.revenue, 0) AS repeat_change,
+    coalesce(c.revenue, 0) - coalesce(b.revenue, 0) AS correction_change,
+    coalesce(d.revenue, 0) - coalesce(c.revenue, 0) AS spelling_change,
+    coalesce(d.revenue, 0) AS revenue, coalesce(d.n_orders, 0) AS n_orders,
+    d.revenue IS NOT NULL AS in_panel
+FROM ({MONTHLY_PANEL}) a
+FULL JOIN {_with_orders("single", MONTHLY_PANEL)} b USING (category, period)
+FULL JOIN {_with_orders("merged", MONTHLY_PANEL)} c USING (category, period)
+FULL JOIN {_with_orders("respelt", MONTHLY_PANEL)} d USING (category, period)"""

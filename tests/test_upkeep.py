@@ -24,6 +24,8 @@ START = date(2023, 1, 1)
         ("merge_order_corrections", 2),
         ("refresh_feature_table", 3),
         ("upsert_forecast_history", 3),
+        ("forecast_vintage_accuracy", 8),
+        ("model_promotion_run", 7),
     ],
 )
 def test_a_job_resumes_and_a_repeat_commits_nothing(spark, awkward_dir, tmp_path, name, n_commits):
@@ -62,7 +64,7 @@ def test_a_refresh_writes_only_the_rows_that_change(spark, tmp_path):
 
     def written_by(feed):
         table.refresh(orders, frame(spark, "order_corrections", feed))
-        changes = store.read("features_changes", store.folders("features_changes")[-1:]).collect()
+        changes = spark.read.parquet(store.folders("features_changes")[-1]).collect()
         return sorted((row.category, row.period.month, row["_removed"]) for row in changes)
 
     feed = [correction(1, 1, "extra", order("a", date(2024, 2, 1), 5))]
