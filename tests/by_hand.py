@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
 
 from panelcast.config import DEFAULT
+from panelcast.models.boosted_model import BoostedModel
 
 
 def split_frame(rows: pd.DataFrame) -> tuple[pd.DataFrame, pd.DataFrame]:
@@ -65,3 +67,28 @@ def boost_by_exhaustive_search(
     for _ in range(n_trees):
         grow(np.arange(len(target)), target - prediction, depth)
     return prediction, gains
+
+
+def shapley_by_permutations(model: BoostedModel, train: np.ndarray, row: np.ndarray) -> np.ndarray:
+    """What learning each feature adds to the expected prediction, averaged over all their orders."""
+
+    def expected(tree: int, node: int, rows: np.ndarray, known: Sequence[int]) -> float:
+        if node >= model.feature.shape[1]:
+            return model.leaf[tree, node - model.feature.shape[1]]
+        feature, threshold = model.feature[tree, node], model.threshold[tree, node]
+        total = 0.0
+        for is_right in (False, True):
+            side = rows[(rows[:, feature] > threshold) == is_right]
+            is_taken = (row[feature] > threshold) == is_right
+            if weight := is_taken if feature in known else len(side) / len(rows):
+                total += weight * expected(tree, 2 * node + 1 + is_right, side, known)
+        return total
+
+    gains = []
+    for order in permutations(range(len(row))):
+        worth = [
+            sum(expected(tree, 0, train, order[:n_known]) for tree in range(len(model.leaf)))
+            for n_known in range(len(row) + 1)
+        ]
+        gains.append(np.diff(worth)[np.argsort(order)])
+    return np.mean(gains, axis=0)

@@ -6,18 +6,20 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT
 from panelcast.models import boosting
+from panelcast.models.base import NoModel
 from panelcast.models.binning import distributions
 from panelcast.models.boosted_model import load_boosted, save_boosted, staged_errors
 from panelcast.models.boosting import Boosting
+from panelcast.models.explanations import explain
 from panelcast.models.forest import RandomForest, load_forest, save_forest
-from panelcast.models.trees import BoostingSettings, Descent, Tree
+from panelcast.models.trees import BoostingSettings, Ensemble, route
 from panelcast.models.tuning import BOOSTING_CANDIDATES, score_candidates
 from panelcast.operators.evaluation import errors_by, predict
 from panelcast.operators.folds import folds_by_position
 from panelcast.operators.splits import training_rows
 from panelcast.session import small_table
 from panelcast.storage import Store
-from tests.by_hand import boost_by_exhaustive_search, rmse
+from tests.by_hand import boost_by_exhaustive_search, rmse, shapley_by_permutations
 from tests.sessions import configured
 
 FEW_TREES = BoostingSettings(n_trees=12, max_depth=3, learning_rate=0.3)
@@ -56,8 +58,7 @@ def test_missing_values_are_refused(spark):
         distributions(small_table(spark, [(1.0,), (float("nan"),)], "x double"), ["x"])
 
 
-@pytest.mark.parametrize("task_rows", [1000, 0])
-def test_boosting_finds_the_splits_of_an_exhaustive_search(spark, task_rows):
+def test_boosting_finds_the_splits_of_an_exhaustive_search(spark):
     draw = np.random.default_rng(3)
     values = np.column_stack([draw.integers(-9, 30, (400, 3)), np.ones(400)])
     signal = values[:, 0] * values[:, 1] + 40 * (values[:, 2] > 7)
@@ -65,7 +66,7 @@ def test_boosting_finds_the_splits_of_an_exhaustive_search(spark, task_rows):
     schema = "a double, b double, c double, d double, revenue double"
     table = small_table(spark, np.column_stack([values, target]), schema)
     settings = BoostingSettings(5, 3, 0.3, row_sample=1, feature_sample=1)
-    model = Boosting(tuple("abcd"), ("revenue",), settings, task_rows=task_rows).fit(table)
+    model = Boosting(tuple("abcd"), ("revenue",), settings, head_start=3).fit(table)
 
     expected, gains = boost_by_exhaustive_search(values, target, 5, 3, 0.3)
     mean_gains = np.array([np.mean(drops) if drops else 0 for drops in gains])
@@ -73,28 +74,59 @@ def test_boosting_finds_the_splits_of_an_exhaustive_search(spark, task_rows):
     np.testing.assert_allclose(list(model.importances().values()), mean_gains / mean_gains.sum())
 
 
-def test_summing_histograms_across_tasks_gives_the_same_models(spark, seasonal, monkeypatch):
-    monkeypatch.setattr(boosting, "FAN_IN", 2)
-    monkeypatch.setattr(boosting, "MAX_PARTITION_ROWS", 30)
-    monkeypatch.setattr(boosting, "TREES_PER_CHECKPOINT", 2)
-    lineup = [BoostingSettings(5, 2, 0.3), BoostingSettings(3, 4, 0.1, row_sample=1)]
-    with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
-        across = Boosting(task_rows=0).fit_each(seasonal, lineup)
-    for settings, model in zip(lineup, across):
+def test_overlapping_trees_get_their_leaves_from_the_exact_residuals(seasonal):
+    model = Boosting(settings=replace(FEW_TREES, row_sample=1)).fit(seasonal)
+    rows = seasonal.toPandas()
+    values, residuals = rows[list(model.features)].to_numpy(float), rows.revenue - model.base
+    for feature, threshold, leaf in zip(model.feature, model.threshold, model.leaf):
+        reached = route(values, feature, threshold, np.zeros(len(rows), int), range(3))
+        shrunk_means = np.bincount(reached, residuals, 8) / (np.bincount(reached, None, 8) + 1)
+        np.testing.assert_allclose(leaf, 0.3 * shrunk_means, atol=1e-6)
+        residuals -= leaf[reached]
+
+
+@pytest.mark.parametrize("n_rows", [216, 40_020])
+def test_no_task_ever_holds_all_training_rows(one_giant, monkeypatch, n_rows):
+    count, passes = boosting._count, []
+
+    def note_rows_per_task(blocks, fronts):
+        passes.append(blocks.map(lambda block: len(block[2])).glom().map(sum).collect())
+        return count(blocks, fronts)
+
+    monkeypatch.setattr(boosting, "_count", note_rows_per_task)
+    learner = Boosting(("level",), ("id",), BoostingSettings(n_trees=6, max_depth=2))
+    learner.fit(one_giant.limit(n_rows))
+    assert len(passes) == 6 + 1
+    assert all(sum(sizes) == n_rows and max(sizes) <= n_rows / 2 + 8 for sizes in passes)
+
+
+def test_shared_passes_and_sums_in_stages_give_the_same_models(spark, seasonal):
+    lineup = [BoostingSettings(6, 2, 0.3), BoostingSettings(2, 4, 0.1, row_sample=1)]
+    small = {"FAN_IN": 2, "MAX_PARTITION_WORK": 80, "STEPS_PER_CACHE": 2, "CACHES_PER_CHECKPOINT": 2}
+    batches = configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
+    with batches, pytest.MonkeyPatch.context() as patch:
+        for name, value in small.items():
+            patch.setattr(boosting, name, value)
+        nothing, together = Boosting().fit_together([seasonal.where("false"), seasonal], lineup)
+    assert nothing == [NoModel()] * 2
+    for settings, model in zip(lineup, together):
         assert_same_trees(model, Boosting(settings=settings).fit(seasonal))
 
 
 def test_boosting_survives_losing_its_cached_blocks(spark, seasonal, monkeypatch):
     add_up, lost = boosting._add_up, []
 
-    def lose_blocks_first(partials, n_parts):
+    def lose_blocks_first(partials):
         for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
             lost.append(cached.unpersist(True))
-        return add_up(partials, n_parts)
+        return add_up(partials)
 
-    monkeypatch.setattr(boosting, "_add_up", lose_blocks_first)
     learner = Boosting(settings=BoostingSettings(n_trees=7, max_depth=2))
-    assert_same_trees(replace(learner, task_rows=0).fit(seasonal), learner.fit(seasonal))
+    undisturbed = learner.fit(seasonal)
+    monkeypatch.setattr(boosting, "_add_up", lose_blocks_first)
+    monkeypatch.setattr(boosting, "STEPS_PER_CACHE", 2)
+    monkeypatch.setattr(boosting, "CACHES_PER_CHECKPOINT", 2)
+    assert_same_trees(learner.fit(seasonal), undisturbed)
     assert lost
 
 
@@ -106,12 +138,28 @@ def test_boosting_ignores_row_order_and_partitioning(seasonal):
 
 def test_each_tree_draws_its_own_rows_and_features():
     seeds = np.random.default_rng(5).integers(2**64, size=20_000, dtype=np.uint64)
-    trees = [Tree(BoostingSettings(), number, np.full(17, 8)) for number in range(2)]
-    first, second = (Descent(tree, np.zeros((len(seeds), 17)), seeds).is_sampled for tree in trees)
+    trees = Ensemble(BoostingSettings(n_trees=2), np.full(17, 8), head_start=1)
+    front = trees.front(slice(2), step=1)
+    first, second = front.scrambler[:, None] * seeds <= front.sample_limit
+    counted = front.histograms(np.zeros((17, len(seeds)), np.uint8), seeds, np.zeros(len(seeds)))
+    assert counted.imag[:: 17 * 8].tolist() == [first.sum(), 0, second.sum()]
     shares = [first.mean(), second.mean(), (first & second).mean()]
     assert shares == pytest.approx([0.8, 0.8, 0.64], abs=0.015)
-    assert [len(tree.columns) for tree in trees] == [13, 13]
-    assert trees[0].columns.tolist() != trees[1].columns.tolist()
+    assert trees.may_use.sum(1).tolist() == [13, 13]
+    assert trees.may_use[0].tolist() != trees.may_use[1].tolist()
+
+
+def test_contributions_are_the_shapley_values_of_all_feature_orders(seasonal):
+    names = ("revenue_lag1", "month_of_year", "revenue_growth_pct", "ticket_lag1")
+    model = Boosting(names, settings=BoostingSettings(3, 4, 0.5)).fit(seasonal)
+    train = seasonal.toPandas()[list(names)].to_numpy(float)
+    explained = explain(model, seasonal, seasonal.where("period = '2023-11-01'")).toPandas()
+    for _, row in explained.groupby("category"):
+        expected = shapley_by_permutations(model, train, row.feature_value.to_numpy())
+        assert tuple(row.feature) == names and row.contribution.iloc[-1] == 0
+        np.testing.assert_allclose(row.contribution, expected, atol=1e-6)
+        np.testing.assert_allclose(row.base_value, model.predict(train).mean())
+        np.testing.assert_allclose(row.base_value + row.contribution.sum(), row.prediction)
 
 
 def test_a_constant_target_is_never_split(seasonal):
