@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.batches import per_text, sliced
 from panelcast.llm.lexicon import TermMatcher, fold_disguises
+from panelcast.llm.sketches import sketch
 from panelcast.llm.tables import labelled_sample
+from panelcast.operators.latest import latest_per_key
 from panelcast.storage import cached
 
 THRESHOLD = 0.5
@@ -109,7 +111,10 @@ class LexiconLearner:
 
     def fit(self, docs: DataFrame, labels: DataFrame, label: str = "toxic") -> ToxicityModel:
         """Fit on the documents that have a label. Without toxic ones, nothing will be rejected."""
-        with cached(labelled_sample(docs, labels, label, self.max_rows)) as sample:
+        drawn = labelled_sample(docs, labels, label, self.max_rows)
+        # Copies mostly share their lowest shingle hash. Counting each would accuse all their words.
+        families = drawn.withColumn("family", F.array_min(sketch("text", 1.0)))
+        with cached(latest_per_key(families, ["family", "label"], ["doc_id"])) as sample:
             model = ToxicityModel(self._choose(sample, self._candidates(sample)), self.exceptions)
             measured = sample.select("label", model.signals("text").alias("signals"))
             rows = measured.select("label", "signals.*").toArrow()
@@ -121,14 +126,12 @@ class LexiconLearner:
         counts = sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
         lead = (F.sum("toxic") - F.sum("clean")).alias("lead")
         leading = counts.groupBy("term").agg(lead).where(F.col("lead") >= 100 * self.min_gain)
-        best = leading.orderBy(F.desc("lead"), F.desc(F.length("term")), "term")
+        narrowest_first = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
+        best = leading.orderBy(F.desc("lead"), *narrowest_first)
         return [row.term for row in best.limit(self.max_terms).collect()]
 
     def _choose(self, sample: DataFrame, terms: list[str]) -> dict[str, float]:
-        """Take terms one by one for what they add, and weigh each by its precision.
-
-        Counting alone would also take the innocent words of a toxic text that is often copied.
-        """
+        """Take terms one by one for what they add, and weigh each by its precision."""
         matcher = TermMatcher(terms, self.exceptions)
 
         def present(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,10 +158,19 @@ class LexiconLearner:
             # Among so many candidates, a few toxic texts share some word by chance alone.
             weights[terms[best]] = float(toxic / (toxic + clean[best]) / (1 + (3 / toxic) ** 2))
             say[text[has_it]] *= _UNEXPLAINED ** presence[has_it]
-            text, term, presence = text[~has_it], term[~has_it], presence[~has_it]
+            # In those texts, its longer and shorter forms would only find the same words again.
+            is_akin = np.array([_are_nested(terms[best], other) for other in terms])
+            is_open = ~(is_akin[term] & np.isin(text, text[has_it]))
+            text, term, presence = text[is_open], term[is_open], presence[is_open]
         return weights
 
 
+def _are_nested(one: str, other: str) -> bool:
+    """Whether one of two terms matches wherever the other does."""
+    one, other = (f"{term} ".removesuffix("* ") for term in (one, other))
+    return one.startswith(other) or other.startswith(one)
+
+
 def _presence(
     text: np.ndarray, term: np.ndarray, n_words: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
