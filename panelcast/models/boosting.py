@@ -42,10 +42,10 @@ FAN_IN = 16
 MIN_PARTITION_WORK, MAX_PARTITION_WORK = 50_000, 2_000_000
 MIN_PARTITIONS = 2
 
-# Some thousand rows: their training set, bins by feature, seeds, and residuals by model.
-Block = tuple[int, np.ndarray, np.ndarray, np.ndarray]
 # A model, as the numbers of its training set and of its settings.
 ModelKey = tuple[int, int]
+# Some thousand rows of one training set: their bins by feature, seeds, and residuals by model.
+Block = tuple[np.ndarray, np.ndarray, dict[ModelKey, np.ndarray]]
 # Histograms without their empty cells: the number of cells, a bit for each, and the filled ones.
 Sparse = tuple[int, np.ndarray, np.ndarray]
 
@@ -92,7 +92,13 @@ class Boosting:
             for entry, settings in enumerate(lineup)
         }
         if ensembles:
-            _grow(spark, self._blocks(trains, scales, len(lineup)), ensembles)
+            work = {number: len(lineup) * scale.n_rows for number, scale in scales.items()}
+            n_parts = _partition_counts(work, spark.sparkContext.defaultParallelism)
+            blocks = [
+                self._blocks(trains[at], scale, n_parts[at], [k for k in ensembles if k[0] == at])
+                for at, scale in scales.items()
+            ]
+            _grow(spark, spark.sparkContext.union(blocks), ensembles)
         models = [[NoModel() for _ in lineup] for _ in trains]
         for (number, entry), ensemble in ensembles.items():
             models[number][entry] = scales[number].model_of(ensemble, self.features)
@@ -108,38 +114,32 @@ class Boosting:
         return _Scale(thresholds, target.mean, unit, target.n_rows)
 
     def _blocks(
-        self, trains: Sequence[DataFrame], scales: Mapping[int, _Scale], n_models: int
+        self, train: DataFrame, scale: _Scale, n_parts: int, keys: Sequence[ModelKey]
     ) -> RDD[Block]:
         n_features = len(self.features)
 
-        def rows_of(number: int) -> DataFrame:
-            residual = (F.col(self.target) - scales[number].base) / scales[number].unit
-            return trains[number].select(
-                F.lit(number).alias("train"),
-                value_array(self.features).alias("values"),
-                F.xxhash64(*self.row_keys).alias("seed"),
-                residual.alias("residual"),
-            )
-
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for number in np.unique(batch["train"]):
-                    own = batch.filter(batch["train"].to_numpy() == number)
-                    bins = to_bins(as_matrix(own["values"], n_features), scales[number].thresholds)
-                    parts = bins.T.astype(np.uint8), own["seed"], own["residual"]
-                    packed = [np.asarray(part).tobytes() for part in parts]
-                    yield pa.record_batch({"train": np.int32([number]), "parts": [packed]})
+                bins = to_bins(as_matrix(batch["values"], n_features), scale.thresholds)
+                parts = bins.T.astype(np.uint8), batch["seed"], batch["residual"]
+                yield pa.record_batch({"parts": [[np.asarray(part).tobytes() for part in parts]]})
 
         def unpack(row: Row) -> Block:
             bins, seeds, residuals = map(np.frombuffer, row.parts, (np.uint8, np.uint64, float))
-            return row.train, bins.reshape(n_features, -1), seeds, np.tile(residuals, (n_models, 1))
+            return bins.reshape(n_features, -1), seeds, {key: residuals for key in keys}
+
+        rows = train.select(
+            value_array(self.features).alias("values"),
+            F.xxhash64(*self.row_keys).alias("seed"),
+            ((F.col(self.target) - scale.base) / scale.unit).alias("residual"),
+        )
+        return rows.repartition(n_parts).mapInArrow(pack, "parts array<binary>").rdd.map(unpack)
 
-        rows = reduce(DataFrame.union, map(rows_of, scales))
-        work = n_models * sum(scale.n_rows for scale in scales.values())
-        spread = min(rows.sparkSession.sparkContext.defaultParallelism, work // MIN_PARTITION_WORK)
-        n_parts = max(MIN_PARTITIONS, spread, math.ceil(work / MAX_PARTITION_WORK))
-        dealt = rows.repartition(n_parts).sortWithinPartitions("train")
-        return dealt.mapInArrow(pack, "train int, parts array<binary>").rdd.map(unpack)
+
+def _partition_counts(work: Mapping[int, int], n_slots: int) -> dict[int, int]:
+    """Share the task slots among training sets by their work, within the limits per partition."""
+    per_task = min(max(sum(work.values()) / n_slots, MIN_PARTITION_WORK), MAX_PARTITION_WORK)
+    return {number: max(MIN_PARTITIONS, round(own / per_task)) for number, own in work.items()}
 
 
 @dataclass(frozen=True, eq=False)
@@ -197,15 +197,15 @@ class _Residuals:
         self._n_updates = 0
 
     def subtract(self, finished: Mapping[ModelKey, Front]) -> None:
-        """Take finished trees off the residuals. The next pass does the work and fills the cache."""
+        """Take finished trees off the residuals. The next pass does it and fills the cache."""
 
         def advance(block: Block) -> Block:
-            train, bins, seeds, residuals = block
-            residuals = residuals.copy()
-            for (own_train, entry), front in finished.items():
-                if own_train == train:
-                    residuals[entry] = reduce(np.subtract, front.descend(bins)[1], residuals[entry])
-            return train, bins, seeds, residuals
+            bins, seeds, residuals = block
+            left = {
+                key: reduce(np.subtract, finished[key].descend(bins)[1], residuals[key])
+                for key in residuals.keys() & finished.keys()
+            }
+            return bins, seeds, left
 
         advanced = self.blocks.map(advance)
         if self._n_updates % CACHES_PER_CHECKPOINT == 0:
@@ -234,11 +234,10 @@ def _count(blocks: RDD[Block], fronts: Mapping[ModelKey, Front]) -> RDD:
 
     def count(part: int, own_blocks: Iterable[Block]) -> Iterator[tuple]:
         sums: dict[ModelKey, np.ndarray] = {}
-        for train, bins, seeds, residuals in own_blocks:
-            for key, front in fronts.items():
-                if key[0] == train:
-                    cells = front.histograms(bins, seeds, residuals[key[1]])
-                    sums[key] = sums[key] + cells if key in sums else cells
+        for bins, seeds, residuals in own_blocks:
+            for key in residuals.keys() & fronts.keys():
+                cells = fronts[key].histograms(bins, seeds, residuals[key])
+                sums[key] = sums[key] + cells if key in sums else cells
         return (((key, part), _thinned(cells)) for key, cells in sums.items())
 
     return blocks.mapPartitionsWithIndex(count)
@@ -265,5 +264,5 @@ def _thinned(cells: np.ndarray) -> Sparse:
 def _total(parts: Sequence[Sparse]) -> np.ndarray:
     cells = np.zeros(parts[0][0], complex)
     for _, is_filled, values in parts:
-        np.add.at(cells, np.flatnonzero(np.unpackbits(is_filled).view(bool)), values)
+        cells[np.flatnonzero(np.unpackbits(is_filled).view(bool))] += values
     return cells

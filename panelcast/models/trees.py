@@ -1,4 +1,4 @@
-"""The two halves of a boosting step: counting one block of rows, and splitting on the summed counts.
+"""The two halves of a boosting step: counting a block of rows, and splitting on summed counts.
 
 A tree is stored as a complete binary tree in level order. A node that does not split sends all
 rows left. Histogram cells are complex numbers, residual sum plus row count times ``1j``, so that
@@ -42,7 +42,7 @@ class BoostingSettings:
 
 
 class Front(NamedTuple):
-    """What a task needs of some consecutive trees, finished or not. Earlier ones are never shallower.
+    """What a task needs of some consecutive trees, finished or not, from the deepest on.
 
     Attributes:
         depth: The levels that each tree has so far.
@@ -141,10 +141,14 @@ class Ensemble:
         tree, node = growing[owner], reached - (n_open.cumsum() - n_open)[owner]
 
         cells, whole = cells[reached], totals[reached]
+        # A cut after an empty bin is no other than the one before it.
+        is_candidate = self.may_use[tree].repeat(np.diff(self.starts), axis=1) & (cells.imag > 0)
+        candidates = np.flatnonzero(is_candidate)
         cells[:, self.starts[1:-1]] -= whole[:, None]
-        below = cells.cumsum(1)
-        merit = _explained(below, penalty) + _explained(whole[:, None] - below, penalty)
-        merit *= self.may_use[tree].repeat(np.diff(self.starts), axis=1)
+        below, merit = cells.cumsum(1, out=cells), np.zeros(cells.shape)
+        lower = below.take(candidates)
+        upper = whole.take(candidates // self.starts[-1]) - lower
+        merit.put(candidates, _explained(lower, penalty) + _explained(upper, penalty))
         lines, best = np.arange(len(below)), merit.argmax(1)
         splits = merit[lines, best] > _explained(whole, penalty)
         left = np.where(splits, below[lines, best], whole)

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.models.boosting import Boosting
 from panelcast.operators.features import build_features
 from panelcast.operators.panel import monthly_panel
 from panelcast.session import create_session
@@ -48,3 +49,19 @@ def seasonal(spark: SparkSession) -> DataFrame:
     """Feature rows of six series with a clear trend and season: 174 to train on, 42 to test."""
     orders = samples.frame(spark, "retail_orders", samples.seasonal_orders())
     return materialize(build_features(monthly_panel(orders)), "seasonal")
+
+
+@pytest.fixture(scope="module")
+def shared_fits() -> Iterator[None]:
+    """Let the queries that fit the same boosted models on the very same rows share that fit."""
+    fit_together, fitted = Boosting.fit_together, {}
+
+    def fit_once(learner: Boosting, trains: list[DataFrame], lineup: list) -> list:
+        rows = tuple(tuple(sorted(train.collect())) for train in trains)
+        if (key := (learner, rows, tuple(lineup))) not in fitted:
+            fitted[key] = fit_together(learner, trains, lineup)
+        return fitted[key]
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(Boosting, "fit_together", fit_once)
+        yield

@@ -5,15 +5,19 @@ from datetime import date
 import numpy as np
 import pytest
 
+from panelcast.config import DEFAULT
+from panelcast.jobs.forecast_run import Contenders
 from panelcast.models.boosted_model import load_boosted
 from panelcast.models.tuning import BOOSTING_CANDIDATES
 from panelcast.operators.evaluation import errors_by
-from panelcast.operators.splits import held_out_rows
+from panelcast.operators.splits import held_out_rows, training_rows
 from panelcast.storage import Store
 from tests.by_hand import rmse, split_frame
 from tests.comparing import QUERIES
 from tests.samples import awkward_orders, order, write_tables
 
+pytestmark = pytest.mark.usefixtures("shared_fits")
+
 CELL = ["category", "period"]
 
 
@@ -66,6 +70,27 @@ def test_the_winner_has_the_lowest_test_error_in_every_report(result):
     assert len(result("forecast")) == 3 * result("build_features").category.nunique()
 
 
+def test_the_forecast_amounts_are_the_winners_predictions(spark, medium_dir, result):
+    published = result("forecast")
+    learner = Contenders.standard().by_name()[published.model[0]]
+    model = learner.fit(training_rows(QUERIES["build_features"](spark, medium_dir)))
+    scored = model.transform(QUERIES["future_features"](spark, medium_dir)).toPandas()
+    both = scored.merge(published, "outer", on=["category", "horizon"])
+    assert ((both.forecast - both.prediction).abs() < 0.00501).all()
+
+
+def test_explanations_add_up_to_each_forecast(result):
+    entries, (train, _) = result("forecast_explanations"), split_frame(result("boosted_trees"))
+    future = result("future_features").set_index(["category", "horizon"]).sort_index()
+    wide = entries.pivot(index=["category", "horizon"], columns="feature")
+    names = list(DEFAULT.features)
+    np.testing.assert_array_equal(wide.feature_value[names], future[names])
+    np.testing.assert_allclose(entries.base_value, train.prediction.mean())
+    explained = wide.contribution.sum(axis=1) + entries.base_value[0]
+    np.testing.assert_allclose(explained, wide.forecast.max(axis=1), atol=1e-6)
+    assert wide.contribution.abs().mean().idxmax().startswith(("revenue_", "orders_"))
+
+
 def test_the_learning_curve_ends_at_the_full_model(result):
     curve = result("boosting_learning_curve").set_index("n_trees")
     errors = [rmse(rows.revenue, rows.prediction) for rows in split_frame(result("boosted_trees"))]
@@ -106,5 +131,7 @@ def test_the_search_refits_and_delivers_its_best_candidate(
     tested = model.transform(held_out_rows(QUERIES["build_features"](spark, medium_dir)))
     assert model.settings == BOOSTING_CANDIDATES[means.idxmin()]
     assert errors_by(tested).first().rmse == pytest.approx(scores.test_rmse.max(), rel=1e-9)
+    train, test = split_frame(result("build_features"))
+    assert scores.test_rmse.max() < 0.8 * rmse(test.revenue, train.revenue.mean())
     if search == "grid_search":
         np.testing.assert_allclose(result("candidate_scores").rmse, scores.rmse, rtol=1e-12)

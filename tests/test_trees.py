@@ -90,7 +90,7 @@ def test_no_task_ever_holds_all_training_rows(one_giant, monkeypatch, n_rows):
     count, passes = boosting._count, []
 
     def note_rows_per_task(blocks, fronts):
-        passes.append(blocks.map(lambda block: len(block[2])).glom().map(sum).collect())
+        passes.append(blocks.map(lambda block: len(block[1])).glom().map(sum).collect())
         return count(blocks, fronts)
 
     monkeypatch.setattr(boosting, "_count", note_rows_per_task)
@@ -102,7 +102,7 @@ def test_no_task_ever_holds_all_training_rows(one_giant, monkeypatch, n_rows):
 
 def test_shared_passes_and_sums_in_stages_give_the_same_models(spark, seasonal):
     lineup = [BoostingSettings(6, 2, 0.3), BoostingSettings(2, 4, 0.1, row_sample=1)]
-    small = {"FAN_IN": 2, "MAX_PARTITION_WORK": 80, "STEPS_PER_CACHE": 2, "CACHES_PER_CHECKPOINT": 2}
+    small = dict(FAN_IN=2, MAX_PARTITION_WORK=80, STEPS_PER_CACHE=2, CACHES_PER_CHECKPOINT=2)
     batches = configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"})
     with batches, pytest.MonkeyPatch.context() as patch:
         for name, value in small.items():
