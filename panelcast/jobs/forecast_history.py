@@ -31,7 +31,7 @@ class ForecastHistory:
 
     @scratch_scope()
     def run(self, orders: DataFrame, run_dates: Sequence[date], learner: Learner) -> None:
-        """Fit, forecast and upsert for each run date that is not in the table yet, in date order."""
+        """Fit, forecast and upsert for each run date not in the table yet, in date order."""
         pending = [day for day in run_dates if not self.store.has_applied(_step(day))]
         for day, forecasts in replay(orders, pending, learner, self.config).items():
             self.upsert(forecasts, day)
@@ -80,13 +80,13 @@ class ForecastVintages:
     def accuracy(self, panel: DataFrame) -> DataFrame:
         """Per run and horizon, the errors against the panel; ``bias`` is positive for too much."""
         cell, actual, estimate = list(self.config.row_keys), F.col(TARGET), F.col("forecast")
-        n_rows, *errors = error_measures(actual, estimate)
+        _, *errors = error_measures(actual, estimate)
         bias = F.avg(estimate - actual).alias("bias")
         return (
             self.store.read(_VINTAGES)
             .join(panel.select(*cell, TARGET), cell, "left")
             .groupBy("run_date", "horizon")
-            .agg(F.count("*").alias("n_forecasts"), n_rows, bias, *errors)
+            .agg(F.count("*").alias("n_forecasts"), F.count(actual).alias("n_rows"), bias, *errors)
         )
 
 
