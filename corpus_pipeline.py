@@ -28,7 +28,7 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, that of the smallest id, of every group. Null and empty texts form one group."""
+    """Keep the row with the smallest id of every group. Null and empty texts are one group."""
     return drop_near_duplicates(docs, SimHash(shingle_words=4, max_distance=4))
 
 
