@@ -55,7 +55,7 @@ def drop_contaminated(
 
 
 def _row_key() -> Column:
-    return F.struct(F.xxhash64("doc_id").alias("id"), F.hash(content()).alias("text"))
+    return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64(content()).alias("text"))
 
 
 def _hits(

@@ -80,7 +80,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """Read any string, however broken or deeply nested, in one pass and without recursion."""
     builder = _TreeBuilder()
-    builder.feed(_OVERLONG_REFERENCE.sub("�", html))
+    builder.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     builder.close()
     return builder.nodes
 
@@ -124,11 +124,12 @@ class _TreeBuilder(HTMLParser):
                 is_unseen = True
             elif name == ANNOTATION:
                 is_main = value == "1"
+        block, hints = around.block, hints | around.inline_hints
         if is_block:
-            self.nodes.append(Node(around.block, tag, hints | around.inline_hints, is_main))
-        place = (len(self.nodes) - 1, 0) if is_block else (around.block, hints | around.inline_hints)
+            self.nodes.append(Node(block, tag, hints, is_main))
+            block, hints = len(self.nodes) - 1, 0
         is_link = around.is_link or tag == "a" and any(name == "href" for name, _ in attrs)
-        self._open.append(_Open(tag, *place, is_unseen or around.is_unseen, is_link, is_main))
+        self._open.append(_Open(tag, block, hints, is_unseen or around.is_unseen, is_link, is_main))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:

@@ -34,13 +34,12 @@ class _Forest:
     def __init__(self, pages: Sequence[Sequence[Node]]) -> None:
         sizes = np.array([len(page) for page in pages])
         self.root = np.repeat(np.cumsum(sizes) - sizes, sizes)
-        parent, end, group, self.hints, self.chars, link_chars = np.array(
-            [
-                (n.parent, n.end, _GROUP_OF_TAG.get(n.tag, -1), n.hints, len(n.text), n.n_link_chars)
-                for page in pages
-                for n in page
-            ]
-        ).T
+        facts = [
+            (n.parent, n.end, _GROUP_OF_TAG.get(n.tag, -1), n.hints, len(n.text), n.n_link_chars)
+            for page in pages
+            for n in page
+        ]
+        parent, end, group, self.hints, self.chars, link_chars = np.array(facts).T
         self.number = np.arange(len(parent))
         self.parent, self.end = parent + self.root, end + self.root
         self.is_a = {name: group == number for number, name in enumerate(_TAG_GROUPS)}
@@ -76,7 +75,7 @@ class _Forest:
         return np.lexsort((values, self.root))[self.end[self.root] - 1]
 
     def levels_to_meet(self, other: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The levels from each node's element, and from another node, up to their common ancestor."""
+        """The levels up to their common ancestor from each node's element and from another."""
         shared = self.above((self.number <= other) & (other < self.end))[self.element]
         return self.depth[self.element] - shared, self.depth[other] - shared
 

@@ -1,7 +1,7 @@
 """Extracting the main text of web pages with boosted trees over their nodes.
 
-The trees estimate for every node whether its subtree holds main text. Decoding then picks the set of
-nodes with the best total in which no node is kept without its parent. So a wordy reader comment
+The trees estimate for every node whether its subtree holds main text. Decoding then picks the set
+of nodes with the best total in which no node is kept without its parent. So a wordy reader comment
 goes with its section, and a wrapper stays for the article inside it.
 
 Pages are parsed and scored where they are read, with no shuffle.
@@ -31,9 +31,9 @@ FEATURES = tuple(node_features([parse("")]))
 
 
 def extract_text(pages: DataFrame, model: BoostedModel) -> DataFrame:
-    """``page_id``, ``url`` and the main ``text`` of every row's ``html``; other columns are ignored.
+    """``page_id``, ``url`` and the main ``text`` of every row's ``html``.
 
-    Rows are handled one by one, so null ids and urls and repeated rows come out as they went in.
+    Null ids and urls and repeated rows come out as they went in. Other columns are ignored.
     """
     return pages.select("page_id", "url", main_text("html", model).alias("text"))
 
@@ -108,8 +108,9 @@ class ExtractorLearner:
 
         columns = ", ".join(f"{name} double" for name in ("is_main", *FEATURES))
         labelled = sources.mapInArrow(_labelled_nodes, f"key long, node long, {columns}")
+        trees = Boosting(FEATURES, ("key", "node"), self.settings, max_bins=32, target="is_main")
         with staged(labelled, "page-nodes") as nodes:
-            return Boosting(FEATURES, ("key", "node"), self.settings, 32, target="is_main").fit(nodes)
+            return trees.fit(nodes)
 
 
 def _labelled_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -137,7 +138,7 @@ def _labels(nodes: Sequence[Node]) -> list[bool] | None:
         for node in nodes[1:]:
             is_clean = is_inside[node.parent] and not node.hints & FURNITURE_BITS
             is_inside.append(is_clean or node.tag == "article")
-        labels = [inside and len(n.text) > 2 * n.n_link_chars for n, inside in zip(nodes, is_inside)]
+        labels = [own and len(n.text) > 2 * n.n_link_chars for n, own in zip(nodes, is_inside)]
     else:
         return None
     for number in range(len(nodes) - 1, 0, -1):

@@ -40,8 +40,10 @@ class _Layout:
         if self.chance(0.5):
             column = self.box("content", column)
         middle = self.some(0.25, self.sidebar) + column + self.some(0.5, self.sidebar)
-        top = self.some(0.3, self.notice) + self.some(0.6, self.masthead) + self.some(0.7, self.menu)
-        bottom = self.some(0.25, self.form) + self.some(0.9, self.footer) + self.some(0.2, self.notice)
+        top = self.some(0.3, self.notice) + self.some(0.6, self.masthead)
+        top += self.some(0.7, self.menu)
+        bottom = self.some(0.25, self.form) + self.some(0.9, self.footer)
+        bottom += self.some(0.2, self.notice)
         body = self.nested(top + self.some(0.3, self.advert) + self.nested(middle) + bottom)
         if self.chance(0.06):
             body = self.article()

@@ -145,7 +145,8 @@ class PassageIndex:
         start = np.clip(left_edge + start_lane, first, last)
         end = np.clip(left_edge + cells.argmin(1) + length - 1, first, last)
         spans = folded.original(start, text), folded.original(end, text) + 1
-        return np.stack([text, self.passage[window], *spans, edits])[:, edits <= self.budget[window]]
+        is_match = edits <= self.budget[window]
+        return np.stack([text, self.passage[window], *spans, edits])[:, is_match]
 
 
 def _plain_character(character: str) -> str:

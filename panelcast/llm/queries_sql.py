@@ -21,7 +21,8 @@ FROM matches"""
 UNIGRAM_SCORES = r"""
 WITH texts AS (
     SELECT doc_id, doc_id::VARCHAR AS digits,
-        [((ascii(digits[n // 8 + 1]) >> (n % 8)) & 1)::BIGINT FOR n IN range(8 * len(digits))] AS bits,
+        [((ascii(digits[n // 8 + 1]) >> (n % 8)) & 1)::BIGINT FOR n IN range(8 * len(digits))]
+            AS bits,
         list_reduce(
             bits, lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295
         ) AS register,

@@ -115,7 +115,7 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 
 def _cells(nodes: DataFrame, settings: SimHash, stages: ExitStack) -> DataFrame:
-    """Copy fingerprints into cells of at most ``cell_size`` so that every linked pair shares one."""
+    """Copy fingerprints into cells of bounded size so that every linked pair shares one."""
     n_parts, bits = settings.max_distance + 1, F.col("fingerprint")
 
     def split(rows: DataFrame, masks: Column) -> DataFrame:

@@ -33,7 +33,7 @@ def count_tokens(
     ``normalise`` to let, say, texts that differ in line endings share one.
 
     Null and empty texts have 0 tokens. Repeated rows and null ids each get their row. Texts are
-    shuffled at most once: only the missed ones, if Spark finds their digests few enough to broadcast.
+    shuffled at most once, and only the missed ones if Spark can broadcast their digests.
     """
     spark, folder = docs.sparkSession, f"{cache_dir}/tokenizer_digest={tokenizer.digest}"
     text = content(normalise(content())) if normalise else content()

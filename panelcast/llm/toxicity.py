@@ -42,6 +42,7 @@ EXCEPTIONS = (
     "trash can",
 )
 STEM_LENGTHS = (4, 5, 6, 7)
+MAX_TERM_LENGTH = 60
 # A term is fully present in a text that has it at least once in this many words.
 _PRESENCE_WORDS = 200
 # Each chosen term that a toxic text has leaves this share of the text's say in further choices.
@@ -124,6 +125,7 @@ class LexiconLearner:
     def _candidates(self, sample: DataFrame) -> list[str]:
         """The terms that are most present in toxic texts rather than in clean ones."""
         counts = sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
+        counts = counts.where(F.length("term") <= MAX_TERM_LENGTH)
         lead = (F.sum("toxic") - F.sum("clean")).alias("lead")
         leading = counts.groupBy("term").agg(lead).where(F.col("lead") >= 100 * self.min_gain)
         narrowest_first = F.col("term").endswith("*"), F.desc(F.length("term")), "term"
@@ -191,9 +193,8 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             terms = form.dictionary_encode()
             used = terms.indices.fill_null(-1).take(words.indices).to_numpy()
             text, term, percent = _presence(owner[used >= 0], used[used >= 0], n_words)
-            toxic, clean = (
-                np.bincount(term, percent * side[text]).astype(int) for side in (is_toxic, ~is_toxic)
-            )
+            toxic = np.bincount(term, percent * is_toxic[text]).astype(int)
+            clean = np.bincount(term, percent * ~is_toxic[text]).astype(int)
             yield pa.record_batch({"term": terms.dictionary, "toxic": toxic, "clean": clean})
 
 

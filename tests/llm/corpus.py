@@ -14,8 +14,9 @@ _SYLLABLES = "ba be ko ku mi mo na ne pa pu ra ri sa so ta tu vé wo ya zü".spl
 
 # Names that the operators use for their own results and working columns.
 CLASHING_NAMES = (
-    "score label fingerprint component_id node cell salt row row_key place leaks secrets piece start "
-    "length ids offset sequence_id shard rank n_tokens n_bytes content_digest holder selected word key"
+    "score label fingerprint component_id node cell salt row row_key place leaks secrets piece "
+    "start length ids offset sequence_id shard rank n_tokens n_bytes content_digest holder "
+    "selected word key"
 ).split()
 
 
@@ -44,7 +45,7 @@ ODD_ROWS = [
     (3, " \t\n\v\f\r"),
     (4, "One"),
     (5, "two  WORDS\n"),
-    (6, "ÀÉ İß     日本語 🎁🎁 é \x00 \x1c <|endoftext|> it's 42"),
+    (6, "ÀÉ İß \u00a0 \u2003 日本語 🎁🎁 e\u0301 \x00 \x1c <|endoftext|> it's 42"),
     (7, prose(7, 40)),
     (7, prose(7, 40)),
     (8, prose(7, 40)),

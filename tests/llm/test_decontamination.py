@@ -46,8 +46,8 @@ def test_the_filter_loses_nothing_that_full_alignment_finds(monkeypatch, max_hit
         return "".join(draw.choices("abcd", k=draw.randint(0, most)))
 
     passages = ["abcd" + letters(36) for _ in range(8)]
-    planted = [damaged(draw, draw.choice(passages) + "dddd", draw.randint(0, 8)) for _ in range(120)]
-    texts = [letters(draw.choice([0, 30])) + core + letters(draw.choice([0, 30])) for core in planted]
+    cores = [damaged(draw, draw.choice(passages) + "dddd", draw.randint(0, 8)) for _ in range(120)]
+    texts = [letters(draw.choice([0, 30])) + core + letters(draw.choice([0, 30])) for core in cores]
     found = PassageIndex(passages, Matching(window=40, error_rate=0.15, q=4)).search(texts)
     for text, spans in zip(texts, found):
         distances = {number: fewest_edits(passage, text) for number, passage in enumerate(passages)}

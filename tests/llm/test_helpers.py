@@ -78,7 +78,7 @@ def test_the_kth_largest_among_ties_and_outliers(spark, k):
 
 def test_a_sample_is_bounded_and_holds_only_labelled_documents_that_exist(spark):
     docs = documents(spark, [(1, "b"), (1, "a"), (2, None), (3, "c"), (None, "d"), (4, "e")])
-    known = [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), *((absent, 1) for absent in range(9, 99))]
+    known = [(1, 0), (1, 1), (2, 0), (3, None), (None, 1), *((gone, 1) for gone in range(9, 99))]
     labels = small_table(spark, known, "doc_id long, toxic int")
     assert sorted(labelled_sample(docs, labels, "toxic", 2).collect()) == [(1, 1, "a"), (2, 0, "")]
     assert labelled_sample(docs, labels, "toxic", 1).count() == 1

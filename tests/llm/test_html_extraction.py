@@ -25,12 +25,16 @@ LAYOUTS = {
     "semantic": f"""<header><h1><a href="/">The Daily Cup</a></h1><nav>{LINKS}</nav></header>
         <main><article>{STORY}<aside><p>{prose(4, 30)}</p></aside></article>
         <section id="comments"><h2>Comments</h2>{REPLIES}</section></main>
-        <form><p>Sign up for more</p><input><button>Go</button></form><footer>{prose(5, 20)}</footer>""",
-    "named": f"""<div class="cookie-notice"><p>{prose(6, 30)}</p></div><div id="topNav">{LINKS}</div>
-        <div class="page has-sidebar"><div class="post-body">{STORY}<div class="ad">Buy tea</div></div>
-        <div class="sidebar"><p>{prose(4, 50)}</p>{LINKS}</div><div class="comment-list">{REPLIES}</div>
+        <form><p>Sign up for more</p><input><button>Go</button></form>
+        <footer>{prose(5, 20)}</footer>""",
+    "named": f"""<div class="cookie-notice"><p>{prose(6, 30)}</p></div>
+        <div id="topNav">{LINKS}</div><div class="page has-sidebar">
+        <div class="post-body">{STORY}<div class="ad">Buy tea</div></div>
+        <div class="sidebar"><p>{prose(4, 50)}</p>{LINKS}</div>
+        <div class="comment-list">{REPLIES}</div>
         </div><div class="site-footer">{prose(5, 20)}</div>""",
-    "bare": f"<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div><div>{prose(5, 9)}</div>",
+    "bare": f"""<div>{LINKS}</div><div><div>{STORY}</div><div>{LINKS}</div></div>
+        <div>{prose(5, 9)}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{STORY}<tr><td>{prose(5, 9)}</table>",
     "alone": STORY,
 }
@@ -51,16 +55,17 @@ def model(spark):
     [
         ("<p>a<b>b</b> \n c&nbsp;d<br>e<p>&lt;f&gt; &#233;&amp", ["ab c d", "e", "<f> é&"]),
         ('<title>t</title><script>x="</p>"</script><style>p{}</style><!-- <p>c -->a', ["a"]),
-        ('<div>a<div hidden>x</div>b<span style="display: none">y</span></div></div>c', list("abc")),
+        ('<div>a<div hidden>x</div>b<i style="display: none">y</i></div></div>c', ["a", "b", "c"]),
         ("<ul><li>a<li>b</ul><svg><text>x</text></svg>1 < 2", ["a", "b", "1 < 2"]),
-        (f"&#{'9' * 5000}; <![if x]>a", ["� a"]),
+        (f"&#{'9' * 5000}; <![if x]>a", ["\ufffd a"]),
     ],
 )
 def test_blocks_of_visible_text(source, blocks):
     assert [node.text for node in parse(source) if node.text] == blocks
 
 
-FRAGMENTS = "<p> </p> <div> </div> <a\thref> </a> <li> <td> <h1> <br/> <! <![ <!-- < > & &# \" x".split(" ")
+FRAGMENTS = ["<a href>", *'<p> </p> <div> </div> </a> <li> <td> <h1> <br/> < > & &# " x'.split()]
+FRAGMENTS += ["<!", "<![", "<!--"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
@@ -87,7 +92,8 @@ def test_decoding_finds_the_best_choice_without_contradictions(drawn):
 
 
 def test_the_article_is_found_in_layouts_written_by_hand(spark, model):
-    found = extract_text(pages(spark, ((0, *layout) for layout in LAYOUTS.items())), model).collect()
+    written = pages(spark, ((0, *layout) for layout in LAYOUTS.items()))
+    found = extract_text(written, model).collect()
     assert {row.url: row.text.split("\n") for row in found} == dict.fromkeys(LAYOUTS, BLOCKS)
 
 

@@ -36,14 +36,14 @@ def fills(patterns):
 
 
 def items_of(patterns):
-    return sum((Counter({k: n * p.n_bins for k, n in p.contents.items()}) for p in patterns), Counter())
+    return sum((Counter(p.contents) for p in patterns for _ in range(p.n_bins)), Counter())
 
 
 def pieces_of(doc_id, ids, capacity=2048):
     ids = np.array([*ids, 0], "<u4")
     pieces = np.split(ids, range((len(ids) - 1) % capacity + 1, len(ids), capacity))
     starts = accumulate(map(len, pieces), initial=0)
-    return [(doc_id, n, at, len(own), own.tobytes()) for n, (own, at) in enumerate(zip(pieces, starts))]
+    return [(doc_id, n, next(starts), len(own), own.tobytes()) for n, own in enumerate(pieces)]
 
 
 def assert_gapless(placed, capacity=2048):
@@ -109,7 +109,7 @@ def test_places_do_not_depend_on_partitioning_and_other_columns_are_carried(spar
 def test_odd_rows_come_back_out_of_their_sequences(odd_docs, tokenizer, library_ids):
     packed = pack_documents(odd_docs, tokenizer)
     placed = packed.collect()
-    expected = [piece for doc_id, text in ODD_ROWS for piece in pieces_of(doc_id, library_ids(text))]
+    expected = [piece for own, text in ODD_ROWS for piece in pieces_of(own, library_ids(text))]
     assert in_order(row[:5] for row in placed) == in_order(expected)
     assert_gapless(placed)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}

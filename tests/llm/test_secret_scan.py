@@ -16,9 +16,9 @@ from panelcast.sources.tables import read_table
 from tests.comparing import assert_same_table, run_in_duckdb
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
-ASSIGNMENT = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGN = r"""(?ia)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
 PLAIN_SEARCHES = [
-    ("assign", ASSIGNMENT, 2, 12),
+    ("assign", ASSIGN, 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
@@ -45,7 +45,7 @@ def written_in(digits, number, length):
 
 
 def test_the_prefilter_finds_what_plain_searches_do(spark):
-    parts = ["Token", "PASSWD", "api_key", "apikey", "secretoken", "toKen", "=", ": ", '"', " "]
+    parts = ["Token", "PASSWD", "api_key", "apikey", "secretoken", "to\u212aen", "=", ": ", '"', " "]
     parts += ["AKIA", "akia", "0123abcd", "ABCD0123", "abcdef", "İ", "🎁", "\n", "=token="]
     draw = random.Random(1)
     texts = ["".join(draw.choices(parts, k=draw.randint(0, 60))) for _ in range(3000)]
@@ -75,7 +75,11 @@ def test_a_token_counts_only_with_its_checksum(spark):
 
 @pytest.mark.parametrize(
     ("key", "is_valid"),
-    [("A12UEL5L", True), ("abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw", True), ("A12UEL5M", False)],
+    [
+        ("A12UEL5L", True),
+        ("A12UEL5M", False),
+        ("abcdef1qpzry9x8gf2tvdw0s3jn54khce6mua7lmqqqxw", True),
+    ],
 )
 def test_bech32_checksums(key, is_valid):
     assert checksums.is_bech32(key) == is_valid

@@ -65,8 +65,8 @@ def test_crowded_cells_are_split_without_losing_a_link(spark):
 def test_odd_rows(odd_docs):
     groups = groups_from_all_pairs({i: simhash_bit_by_bit(t) for i, t in ODD_ROWS if i is not None})
     expected = [(i, simhash_bit_by_bit(t), groups.get(i if t else 1)) for i, t in ODD_ROWS]
-    found = [(i, bits % 2**64, group) for i, bits, group in near_duplicate_groups(odd_docs).collect()]
-    assert in_order(found) == in_order(expected)
+    found = near_duplicate_groups(odd_docs).collect()
+    assert in_order((i, bits % 2**64, group) for i, bits, group in found) == in_order(expected)
 
 
 def test_one_row_of_each_group_stays_and_so_do_rows_without_id(odd_docs):

@@ -24,7 +24,8 @@ def exact(one, other):
 
 def test_keeping_every_hash_gives_the_exact_overlaps(spark):
     text = prose(1, 80)
-    pairs = [(text, text[100:] + " a"), (text * 2, text), ("A  b", "a\nB"), ("a b", "b a"), ("a", "")]
+    pairs = [(text, text[100:] + " a"), (text * 2, text)]
+    pairs += [("A  b", "a\nB"), ("a b", "b a"), ("a", "")]
     assert compared(spark, pairs, 1.0) == [exact(*pair) for pair in pairs]
 
 

@@ -31,7 +31,7 @@ def scores(spark, model, texts):
     [
         ("You LOSER!", ["loser"]),
         ("l0s3r, 1o$er and loser$$$", ["loser"] * 3),
-        ("lоsеr ｌｏｓｅｒ 𝐥𝐨𝐬𝐞𝐫 lo​se̶r", ["loser"] * 4),
+        ("lоsеr ｌｏｓｅｒ 𝐥𝐨𝐬𝐞𝐫 lo\u200bse\u0336r", ["loser"] * 4),
         ("$tupidity tr@sh", ["stupid*", "trash"]),
         ("shut,\n up", ["shut up"]),
         ("closer losers trashy shut", []),
@@ -59,7 +59,7 @@ def test_scores_rise_with_weight_and_fall_with_length(spark):
 def test_a_lexicon_is_learnt_without_the_innocent_words_of_a_much_copied_text(spark):
     draw, insults = random.Random(1), ["grobnak", "grobnux", "grobnet", "fyxel", "drazzo"]
     texts = [prose(seed, 60) for seed in range(300)]
-    texts += [f"{prose(seed, 60)} {' '.join(draw.choices(insults, k=2))}" for seed in range(300, 360)]
+    texts += [" ".join([prose(seed, 60), *draw.choices(insults, k=2)]) for seed in range(300, 360)]
     texts += [f"{' '.join(f'{letter}quill' for letter in 'abcdefghjkmnop')} fyxel grobnak"] * 8
     known = labels(spark, ((number, int(number >= 300)) for number in range(len(texts))))
     model = LexiconLearner().fit(documents(spark, enumerate(texts)), known)
@@ -68,12 +68,15 @@ def test_a_lexicon_is_learnt_without_the_innocent_words_of_a_much_copied_text(sp
     assert [score >= 0.5 for score in found] == [True, True, False, False]
 
 
-def test_odd_rows_and_labels(spark, odd_docs):
-    known = labels(spark, [(7, 1), (7, 1), (8, 1), (1, 1), (2, 0), (4, None), (None, 1)])
-    found = score_toxicity(odd_docs, LexiconLearner().fit(odd_docs, known)).collect()
+def test_odd_rows_and_labels_where_a_repeated_text_counts_once(spark, odd_docs):
+    more = documents(spark, ((number, f"one {'q' * number}") for number in range(20, 30)))
+    toxic = [7, 7, 8, 1, None, *range(20, 30)]
+    known = labels(spark, [(2, 0), (4, None), *((doc_id, 1) for doc_id in toxic)])
+    model = LexiconLearner().fit(odd_docs.unionByName(more, allowMissingColumns=True), known)
+    found = score_toxicity(odd_docs, model).collect()
     assert in_order(row[:1] for row in found) == in_order(row[:1] for row in ODD_ROWS)
     by_id = dict(found)
-    assert 0 < by_id[1] == by_id[2] == by_id[3] < 0.5 < by_id[7] == by_id[8] <= 1
+    assert 0 < by_id[1] == by_id[2] == by_id[3] == by_id[7] < 0.5 < by_id[4] <= 1
 
 
 def test_dropping_keeps_all_columns_and_rejects_a_tie(odd_docs):
