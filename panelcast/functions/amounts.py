@@ -24,8 +24,8 @@ def finite(value: Column) -> Column:
 def exact_sum(column: str, over: str = "") -> Column:
     """Sum a column's finite values as the decimal numbers they stand for; 0 if there are none.
 
-    A value stands for the shortest decimal that rounds to it. Those are added exactly, to 18 places,
-    so amounts that cancel give exactly 0 and the result does not depend on row order or
+    A value stands for the shortest decimal that rounds to it. Those are added exactly, to 18
+    places, so amounts that cancel give exactly 0 and the result does not depend on row order or
     partitioning. Whole cents are added as whole numbers; only a value with a fraction of a cent
     goes through decimal arithmetic, which costs several times as much. Values below 1e-18, and
     values or totals from 9e13 on, are added in floating point.

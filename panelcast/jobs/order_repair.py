@@ -40,7 +40,8 @@ def repair_orders(
 
     names = unlisted_spellings(corrected, catalog).select("category", "listed_category").dropna()
     matched = corrected.join(materialize(names, "spellings"), "category", "left")
-    clean = matched.withColumn("category", F.coalesce("listed_category", "category")).select(_RECORD)
+    spelling = F.coalesce("listed_category", "category")
+    clean = matched.withColumn("category", spelling).select(_RECORD)
     panel = materialize(monthly_panel(clean), "clean-panel")
 
     resent = distinct.withColumn("copies", F.col("copies") - 1).where(F.col("copies") > 0)

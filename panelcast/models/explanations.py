@@ -52,7 +52,8 @@ def shapley_values(model: BoostedModel, leaf_sizes: np.ndarray, values: np.ndarr
     turns_right = (leaves >> depth - 1 - levels) % 2 == 1
 
     shares = np.zeros(values.shape)
-    for feature, threshold, leaf, sizes in zip(model.feature, model.threshold, model.leaf, leaf_sizes):
+    trees = zip(model.feature, model.threshold, model.leaf, leaf_sizes)
+    for feature, threshold, leaf, sizes in trees:
         table = leaf[:, None, None] * _unit_shares(feature[path], sizes, values.shape[1])
         goes_right = values[:, feature] > threshold
         for reached in np.flatnonzero(sizes):
@@ -62,7 +63,7 @@ def shapley_values(model: BoostedModel, leaf_sizes: np.ndarray, values: np.ndarr
 
 
 def _unit_shares(path_features: np.ndarray, sizes: np.ndarray, n_features: int) -> np.ndarray:
-    """Shapley values of a leaf worth 1, by leaf, by the turns a row follows (bits) and by feature."""
+    """Shapley values of a leaf worth 1: by leaf, by a bit per turn followed, and by feature."""
     n_leaves, depth = path_features.shape
     leaves = np.arange(n_leaves)
     left_out = np.ones((n_leaves, 1, n_features))

@@ -25,23 +25,25 @@ def cold_start_forecast(featured: DataFrame, catalog: DataFrame) -> DataFrame:
     revenue with that season taken out.
     """
     departments = catalog.select("category", "department")
-    months = featured.select("category", "period", TARGET, "revenue_ma12", is_complete().alias("ok"))
+    complete = is_complete().alias("is_complete")
+    months = featured.select("category", "period", TARGET, "revenue_ma12", complete)
     placed = months.join(departments, "category", "left").fillna(UNASSIGNED, ["department"])
     months = materialize(placed, "months-by-department")
 
-    month, actual, usual = F.month("period").alias("month"), exact_sum(TARGET), F.sum("revenue_ma12")
+    month = F.month("period").alias("month")
+    actual, usual = exact_sum(TARGET), F.sum("revenue_ma12")
     index = F.when(F.least(actual, usual) >= _LEAST_TOTAL, actual / usual).alias("season_index")
-    seasons = months.where("ok").groupBy("department", month).agg(index)
+    seasons = months.where("is_complete").groupBy("department", month).agg(index)
 
     def with_season(rows: DataFrame) -> DataFrame:
         joined = rows.select("*", month).join(seasons, ["department", "month"], "left")
         return joined.fillna(1.0, ["season_index"])
 
     recency = F.row_number().over(Window.partitionBy("category").orderBy(F.desc("period")))
-    is_modelled = F.bool_or("ok").over(Window.partitionBy("category"))
-    recent = months.withColumn("is_basis", (recency <= RECENT_ROWS) & ~is_modelled).where("is_basis")
+    is_modelled = F.bool_or("is_complete").over(Window.partitionBy("category"))
+    recent = months.withColumn("is_basis", (recency <= RECENT_ROWS) & ~is_modelled)
     levels = (
-        with_season(recent)
+        with_season(recent.where("is_basis"))
         .groupBy("category", "department")
         .agg(F.max("period").alias("period"), (actual / F.sum("season_index")).alias("base_level"))
     )

@@ -20,7 +20,7 @@ def purchase_plan(
     """Each forecast in ``units`` and as a ``purchase_budget``; a negative one needs neither.
 
     Price and margin are those of the series' sales, without returns and gifts, in the twelve months
-    up to the forecast's origin. Sales are totalled per month first, so a hot series joins as few rows.
+    up to the forecast's origin. Sales are totalled per month before they are joined.
     """
     keys, amount, margin = list(keys), F.col("net_revenue"), finite(F.col("margin_pct"))
     parts = {

@@ -40,7 +40,7 @@ def order_quality(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def count_copies(orders: DataFrame) -> DataFrame:
-    """Each distinct record with its number of ``copies``. Copies may differ in when they arrived."""
+    """Each distinct record with its number of ``copies``. Their arrival times may differ."""
     identity = [name for name in orders.columns if name not in ("received_at", "note")]
     # A note can be pages long; its digest tells copies apart without shuffling the text.
     return orders.groupBy(*identity, F.unhex(F.sha2("note", 256))).agg(F.count("*").alias("copies"))

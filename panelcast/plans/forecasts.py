@@ -101,7 +101,8 @@ def cold_start_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge forecast as items to stock and money to buy them with, at recent prices."""
-    return purchasing.purchase_plan(ridge_forecasts(spark, data_dir), retail_orders(spark, data_dir))
+    forecasts = ridge_forecasts(spark, data_dir)
+    return purchasing.purchase_plan(forecasts, retail_orders(spark, data_dir))
 
 
 def forecast_explanations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -83,7 +83,7 @@ def model_promotion_run(
 def clean_orders_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """What dropping repeats, correcting orders and mending spellings each did to monthly revenue."""
+    """What dropping repeats, correcting orders and mending spellings each did to revenue."""
     store = open_store(spark, output_dir, "clean-orders")
     tables = ("retail_orders", "order_corrections", "category_catalog")
     repair_orders(*(read_table(spark, data_dir, name) for name in tables), store)

@@ -50,7 +50,7 @@ class KeyedTable:
         return self._base in self.store.tables
 
     def read(self, around: DataFrame | None = None) -> DataFrame:
-        """The table's current rows, or at least those in the same buckets as the rows ``around``."""
+        """The table's current rows, or at least those in the buckets of the rows ``around``."""
         wanted = None
         if self.buckets and around is not None:
             wanted = around.agg(F.collect_set(self.buckets.number())).first()[0]

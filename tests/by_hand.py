@@ -70,7 +70,7 @@ def boost_by_exhaustive_search(
 
 
 def shapley_by_permutations(model: BoostedModel, train: np.ndarray, row: np.ndarray) -> np.ndarray:
-    """What learning each feature adds to the expected prediction, averaged over all their orders."""
+    """What learning each feature adds to the expected prediction, averaged over all orders."""
 
     def expected(tree: int, node: int, rows: np.ndarray, known: Sequence[int]) -> float:
         if node >= model.feature.shape[1]:

@@ -51,7 +51,8 @@ def test_current_plans_are_thinned_out_before_the_shuffle(spark, small_dir):
 def test_a_csv_line_is_split_and_converted_once(spark, small_dir):
     plan = plan_of(spark, "read_orders_csv", small_dir)
     assert plan.count("regexp_extract_all(concat(line") == 1
-    assert plan.count("try_cast(regexp_extract(") == 7
+    # A date, three whole numbers, and three doubles that each also appear in a test for infinity.
+    assert plan.count("try_cast(regexp_extract(") == 1 + 3 + 3 * 2
     assert "Exchange hashpartitioning" not in plan
 
 

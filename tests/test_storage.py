@@ -48,7 +48,8 @@ def test_discarding_scratch_leaves_other_folders_alone(spark):
 def test_a_scope_frees_its_own_scratch_folders_also_those_of_its_threads(spark):
     outside = Scratch(spark, "test")
     with pytest.raises(KeyError), scratch_scope():
-        inside = [Scratch(spark, "test"), *map_concurrently(spark, lambda n: Scratch(spark, n), "ab")]
+        inside = map_concurrently(spark, lambda name: Scratch(spark, name), ["one", "other"])
+        inside.append(Scratch(spark, "test"))
         raise KeyError
     folders = [Path(scratch.path.removeprefix("file:")) for scratch in (outside, *inside)]
     assert [folder.exists() for folder in folders] == [True, False, False, False]

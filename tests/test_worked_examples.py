@@ -21,6 +21,7 @@ from panelcast.storage import Store
 from tests.samples import correction, frame, order, ramp
 
 MAY, JUNE, JULY, AUGUST = (date(2024, month, 1) for month in (5, 6, 7, 8))
+CELL = "category string, period date"
 LATER = datetime(2024, 9, 1)
 # On n rows with x = -1 and x = 1 this shrinks the slope by n / (n + 2).
 RIDGE = Ridge(("x",), penalty=2)
@@ -35,7 +36,7 @@ def assert_rows(table, expected, columns="*"):
 def lines(spark, slopes):
     """Two rows, at x = -1 and x = 1, on a line through the origin for each category and month."""
     rows = [(*cell, x, slope * x) for cell, slope in slopes.items() for x in (-1, 1)]
-    return small_table(spark, rows, "category string, period date, x double, revenue double")
+    return small_table(spark, rows, f"{CELL}, x double, revenue double")
 
 
 def catalog(spark, **departments):
@@ -105,8 +106,9 @@ def test_seller_targets(spark):
 
 def test_forecast_rollup(spark):
     rows = [(1, "a", "2024-06", 1.1), (1, "b", "2024-06", 2.2), (2, "a", "2024-06", 4.4)]
+    schema = "store_id long, category string, period_label string, forecast double"
     rolled = reports.forecast_rollup(
-        small_table(spark, rows, "store_id long, category string, period_label string, forecast double"),
+        small_table(spark, rows, schema),
         small_table(spark, [(1, "north")], "store_id long, territory string"),
         catalog(spark, a="food"),
     )
@@ -130,7 +132,7 @@ def test_forecast_versus_plan(spark, plans):
 
 def test_plan_versus_model_error(spark, plans):
     rows = [("a", JUNE, 99, 104), ("b", JUNE, 199, 185)]
-    scored = small_table(spark, rows, "category string, period date, revenue double, prediction double")
+    scored = small_table(spark, rows, f"{CELL}, revenue double, prediction double")
     # The plans are off by 20% and 0%, the model by 5% and 7%.
     expected = [("buying", JUNE, 2, 10.0, 6.0, 10.0, 9.5, 1, 2)]
     assert_rows(planning.plan_versus_model(plans, scored), expected)
@@ -170,7 +172,8 @@ def test_per_series_ridge(spark):
 def test_best_model_per_series(spark):
     guesses = {"a": (119, 104), "b": (89, 109)}
     rows = [(own, *guess, 99) for own in guesses for guess in zip(("one", "other"), guesses[own])]
-    stacked = small_table(spark, rows, "category string, model string, prediction double, revenue double")
+    schema = "category string, model string, prediction double, revenue double"
+    stacked = small_table(spark, rows, schema)
     expected = [("a", 1, "other", 5.0, 5.0, 5.0, True), ("b", 1, "one", 10.0, 10.0, 10.0, False)]
     assert_rows(best_per_series(stacked, ["one", "other"]), expected)
 
@@ -191,7 +194,9 @@ def test_purchase_plan(spark):
         order("a", MAY, 30, quantity=2, margin_pct=10),
         order("a", date(2023, 6, 1), 10, quantity=5, margin_pct=50),
         order("a", MAY, 10, quantity=3, margin_pct=math.nan),
-        *(order("a", month, amount) for month, amount in [(date(2023, 5, 1), 9), (JUNE, 9), (MAY, -9)]),
+        order("a", date(2023, 5, 1), 9),
+        order("a", JUNE, 9),
+        order("a", MAY, -9),
         order("b", MAY, 8),
     ]
     plan = purchase_plan(forecasts(spark, a=100, b=-1, c=7), frame(spark, "retail_orders", orders))
@@ -212,7 +217,8 @@ def test_cold_start_forecast(spark):
 
 def test_order_repair(spark, tmp_path):
     orders = [
-        *(order("Tea", MAY, 10, order_id="1", received_at=at) for at in (datetime(2024, 5, 2), LATER)),
+        order("Tea", MAY, 10, order_id="1"),
+        order("Tea", MAY, 10, order_id="1", received_at=LATER),
         *[order("Tea", MAY, 1, order_id=None)] * 2,
         order("Tea", MAY, 20, order_id="2"),
         order("TEA ", MAY, 5, order_id="3"),
