@@ -3,20 +3,21 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
 from dataclasses import dataclass
 from uuid import uuid4
 
 import numpy as np
-import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET
 from panelcast.models.base import PREDICTION, NoModel
-from panelcast.models.binning import as_matrix, distributions, to_bins, value_array
+from panelcast.models.binning import distributions
 from panelcast.session import small_table
 from panelcast.storage import Store
 
@@ -43,7 +44,7 @@ class ForestModel:
     high: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.trees.transform(rows.select("*", _bin_vector(self.features, self.thresholds)))
+        scored = self.trees.transform(_with_bins(rows, self.features, self.thresholds))
         # On a handful of rows a bootstrap sample can be empty, and that tree predicts 0.
         in_range = F.least(F.greatest(PREDICTION, F.lit(self.low)), F.lit(self.high))
         return scored.withColumn(PREDICTION, in_range).drop(_VECTOR)
@@ -75,7 +76,7 @@ class RandomForest:
         # Bootstrap draws follow partition and row order, so both are made to depend on the rows
         # alone, not on the cluster or on how the input happened to be laid out.
         laid_out = (
-            train.select("*", _bin_vector(self.features, thresholds))
+            _with_bins(train, self.features, thresholds)
             .repartition(_partition_count(target.n_rows), *self.row_keys)
             .sortWithinPartitions(*self.row_keys)
         )
@@ -115,11 +116,16 @@ def _partition_count(n_rows: int) -> int:
     return max(at_least, math.ceil(n_rows / _ROWS_PER_PARTITION))
 
 
-def _bin_vector(features: Sequence[str], thresholds: Sequence[np.ndarray]) -> Column:
-    def bin_numbers(values: pa.Array) -> pa.Array:
-        bins = to_bins(as_matrix(values, len(features)), thresholds).astype(float).ravel()
-        return pa.ListArray.from_arrays(np.arange(0, len(bins) + 1, len(features)), bins)
-
-    vector = array_to_vector(F.arrow_udf(bin_numbers, "array<double>")(value_array(features)))
+def _with_bins(
+    rows: DataFrame, features: Sequence[str], thresholds: Sequence[np.ndarray]
+) -> DataFrame:
+    """Add the vector that says, for each feature, how many thresholds lie below its value."""
+    # A bucket includes its lower bound, and even a constant feature must be given two buckets.
+    bounds = [np.nextafter(cuts, np.inf).tolist() for cuts in thresholds]
+    splits = [[-math.inf, *inner, sys.float_info.max, math.inf] for inner in bounds]
+    bins = [f"{_VECTOR}_{name}" for name in features]
+    binned = Bucketizer(splitsArray=splits, inputCols=features, outputCols=bins).transform(rows)
     # Declaring the vector's size spares MLlib a job to find it out.
-    return vector.alias(_VECTOR, metadata={"ml_attr": {"num_attrs": len(features)}})
+    size = {"ml_attr": {"num_attrs": len(features)}}
+    vector = array_to_vector(F.array(*bins)).alias(_VECTOR, metadata=size)
+    return binned.select("*", vector).drop(*bins)
