@@ -22,11 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.batches import content, count_cells, per_text, share, sliced
+from panelcast.llm.tables import kth_largest
 from panelcast.llm.word_classes import class_pairs, exchange_classes
 from panelcast.session import small_table
 from panelcast.storage import materialize
 
 ENDING_LENGTH = 3
+# A longer word is never broadcast or classed by itself, however frequent it is.
+MAX_WORD_BYTES = 100
 # A word is looked up once per slice of texts, so large slices pay.
 _SLICE_BYTES = 1 << 23
 _PARTIAL_SCORES = "n_tokens long, n_known long, unigram double, model double, rare array<string>"
@@ -137,7 +140,7 @@ class ClassModelLearner:
         n_classes: Word classes, including that of the end mark.
         n_own_words: This many of the most frequent words are each classed by themselves.
         n_endings: The other words are grouped by this many of their most frequent endings.
-        n_broadcast_words: This many counts are broadcast. It has no effect on any score.
+        n_broadcast_words: At most this many counts are broadcast. It has no effect on any score.
     """
 
     n_classes: int = 48
@@ -148,16 +151,16 @@ class ClassModelLearner:
     n_broadcast_words: int = 250_000
 
     def __post_init__(self) -> None:
-        if self.n_classes < 2 or self.smoothing <= 0 or self.n_broadcast_words < self.n_own_words:
-            raise ValueError(f"need two classes, some smoothing and own words broadcast: {self}")
+        if self.n_classes < 2 or self.smoothing <= 0:
+            raise ValueError(f"there must be two classes and some smoothing: {self}")
 
     def fit(self, docs: DataFrame) -> ClassModel:
         """Learn from every row, repeated ones as often as they occur. No rows give a flat model."""
         texts = docs.select(content().alias("text"))
         partial = texts.mapInArrow(_count_words, "word string, n long")
         vocabulary = materialize(partial.groupBy("word").agg(F.sum("n").alias("n")), "vocabulary")
-        frequent = _most_frequent(vocabulary, self.n_broadcast_words)
-        units, n_members = self._units(vocabulary, frequent["word"][: self.n_own_words].to_pylist())
+        n_words = vocabulary.count()
+        units, n_members = self._units(vocabulary, n_words)
 
         def bigram_cells(texts: pa.Array) -> np.ndarray:
             words, offsets = _words(texts)
@@ -177,7 +180,7 @@ class ClassModelLearner:
         n_texts = int(pairs[0].sum())
         return ClassModel(
             vocabulary=vocabulary,
-            frequent=frequent,
+            frequent=self._frequent(vocabulary),
             units=units,
             classes=classes,
             transitions=smoothed / smoothed.sum(1, keepdims=True),
@@ -185,11 +188,19 @@ class ClassModelLearner:
             smoothing=self.smoothing,
             n_texts=n_texts,
             n_tokens=int(cells.sum()),
-            n_types=len(units.words) + int(n_members.sum()) + (n_texts > 0),
+            n_types=n_words + (n_texts > 0),
         )
 
-    def _units(self, vocabulary: DataFrame, own: list[str]) -> tuple[Units, np.ndarray]:
+    def _frequent(self, vocabulary: DataFrame) -> pa.Table:
+        """Found by their least count, because a top-k would gather k rows from every partition."""
+        words, too_rare = _short(vocabulary), 0
+        if words.count() > self.n_broadcast_words:
+            too_rare = kth_largest(words, "n", self.n_broadcast_words + 1)
+        return words.where(F.col("n") > too_rare).toArrow().combine_chunks()
+
+    def _units(self, vocabulary: DataFrame, n_words: int) -> tuple[Units, np.ndarray]:
         """The units, and the number of distinct words in each of those that stand for endings."""
+        own = _most_frequent(_short(vocabulary), self.n_own_words)["word"].to_pylist()
         taken = small_table(vocabulary.sparkSession, zip(own), "word string")
         others = vocabulary.join(F.broadcast(taken), "word", "left_anti")
         by_ending = others.groupBy(F.right("word", F.lit(ENDING_LENGTH)).alias("word")).agg(
@@ -197,7 +208,7 @@ class ClassModelLearner:
         )
         endings = _most_frequent(by_ending, self.n_endings)
         n_members = endings["n_members"].to_numpy()
-        n_remaining = vocabulary.count() - len(own) - n_members.sum()
+        n_remaining = n_words - len(own) - n_members.sum()
         units = Units(pa.array(own, pa.string()), endings["word"].combine_chunks())
         return units, np.append(n_members, n_remaining)
 
@@ -218,5 +229,9 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.dictionary, "n": np.bincount(words.indices)})
 
 
+def _short(vocabulary: DataFrame) -> DataFrame:
+    return vocabulary.where(F.octet_length("word") <= MAX_WORD_BYTES)
+
+
 def _most_frequent(counts: DataFrame, limit: int) -> pa.Table:
     return counts.orderBy(F.desc("n"), "word").limit(limit).toArrow()
