@@ -23,8 +23,8 @@ from pyspark.sql import SparkSession
 
 from panelcast.llm.arrays import SPACE, utf8_bytes
 
-# A word is encoded once per slice of texts, so large slices pay.
-ENCODING_SLICE_BYTES = 1 << 24
+# A word is encoded once per slice of texts, which takes about 15 times its size in memory.
+ENCODING_SLICE_BYTES = 1 << 22
 MAX_FILE_BYTES = 1 << 26
 
 # How byte-level tokenizers cut a text before they merge its bytes.
