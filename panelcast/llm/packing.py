@@ -27,7 +27,7 @@ from panelcast.storage import materialize
 
 CAPACITY = 2048
 # Pieces of one length are numbered in at least this many shards, of at most about this many rows.
-MIN_SHARDS, SHARD_ROWS = 64, 50_000
+MIN_SHARDS, SHARD_ROWS = 256, 10_000
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 _SLOTS = "length long, first_rank long, n_slots long, each long, first_sequence long, base long"
