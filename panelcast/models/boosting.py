@@ -5,9 +5,9 @@ count histograms of their blocks, Spark adds them up, and splits are chosen from
 exact and a row's own hash decides which trees sample it, so any partitioning gives the same model
 bit for bit.
 
-A step is a Spark job, so steps are shared as widely as possible: all settings and all folds of a
-search grow in the same ones, and a model's trees overlap, each a level behind the one before. The
-standard search takes 405 jobs, where MLlib's ``GBTRegressor`` would need over a hundred thousand.
+A step is a Spark job, so few of them wait for each other: all settings of a search grow in the same
+ones, its folds grow side by side, and a model's trees overlap, each a level behind the one before.
+The standard search is 405 jobs long; MLlib's ``GBTRegressor`` would need over a hundred thousand.
 The blocks are an RDD, as in MLlib, because planning a query costs more than a small step does.
 """
 
@@ -42,10 +42,8 @@ FAN_IN = 16
 MIN_PARTITION_WORK, MAX_PARTITION_WORK = 50_000, 2_000_000
 MIN_PARTITIONS = 2
 
-# A model, as the numbers of its training set and of its settings.
-ModelKey = tuple[int, int]
-# Some thousand rows of one training set: their bins by feature, seeds, and residuals by model.
-Block = tuple[np.ndarray, np.ndarray, dict[ModelKey, np.ndarray]]
+# Some thousand training rows: their bins by feature, their seeds, and residuals by model number.
+Block = tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]
 # Histograms without their empty cells: the number of cells, a bit for each, and the filled ones.
 Sparse = tuple[int, np.ndarray, np.ndarray]
 
@@ -84,25 +82,21 @@ class Boosting:
     ) -> list[list[BoostedModel | NoModel]]:
         """For each training set, one model per entry of ``lineup``, equal to a separate fit."""
         spark = trains[0].sparkSession
-        measured = enumerate(map_concurrently(spark, self._measure, trains))
-        scales = {number: scale for number, scale in measured if scale}
-        ensembles = {
-            (number, entry): Ensemble(settings, scale.n_bins, self.head_start)
-            for number, scale in scales.items()
-            for entry, settings in enumerate(lineup)
-        }
-        if ensembles:
-            work = {number: len(lineup) * scale.n_rows for number, scale in scales.items()}
-            n_parts = _partition_counts(work, spark.sparkContext.defaultParallelism)
-            blocks = [
-                self._blocks(trains[at], scale, n_parts[at], [k for k in ensembles if k[0] == at])
-                for at, scale in scales.items()
-            ]
-            _grow(spark, spark.sparkContext.union(blocks), ensembles)
-        models = [[NoModel() for _ in lineup] for _ in trains]
-        for (number, entry), ensemble in ensembles.items():
-            models[number][entry] = scales[number].model_of(ensemble, self.features)
-        return models
+        scales = map_concurrently(spark, self._measure, trains)
+        work = [len(lineup) * scale.n_rows if scale else 0 for scale in scales]
+        n_parts = _partition_counts(work, spark.sparkContext.defaultParallelism)
+
+        def fit_lineup(number: int) -> list[BoostedModel | NoModel]:
+            if not work[number]:
+                return [NoModel() for _ in lineup]
+            scale = scales[number]
+            ensembles = [Ensemble(settings, scale.n_bins, self.head_start) for settings in lineup]
+            blocks = self._blocks(trains[number], scale, n_parts[number], len(lineup))
+            _grow(spark, blocks, ensembles)
+            return [scale.model_of(trees, self.features) for trees in ensembles]
+
+        # While the splits of one set are being chosen, the tasks count for the others.
+        return map_concurrently(spark, fit_lineup, range(len(trains)))
 
     def _measure(self, train: DataFrame) -> _Scale | None:
         measured = distributions(train, [*self.features, self.target], only_sum=self.target)
@@ -113,9 +107,7 @@ class Boosting:
         unit = 2.0 ** (math.frexp(math.fsum(np.abs(target.sums)))[1] - 49)
         return _Scale(thresholds, target.mean, unit, target.n_rows)
 
-    def _blocks(
-        self, train: DataFrame, scale: _Scale, n_parts: int, keys: Sequence[ModelKey]
-    ) -> RDD[Block]:
+    def _blocks(self, train: DataFrame, scale: _Scale, n_parts: int, n_models: int) -> RDD[Block]:
         n_features = len(self.features)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -126,7 +118,7 @@ class Boosting:
 
         def unpack(row: Row) -> Block:
             bins, seeds, residuals = map(np.frombuffer, row.parts, (np.uint8, np.uint64, float))
-            return bins.reshape(n_features, -1), seeds, {key: residuals for key in keys}
+            return bins.reshape(n_features, -1), seeds, dict.fromkeys(range(n_models), residuals)
 
         rows = train.select(
             value_array(self.features).alias("values"),
@@ -136,10 +128,10 @@ class Boosting:
         return rows.repartition(n_parts).mapInArrow(pack, "parts array<binary>").rdd.map(unpack)
 
 
-def _partition_counts(work: Mapping[int, int], n_slots: int) -> dict[int, int]:
+def _partition_counts(work: Sequence[int], n_slots: int) -> list[int]:
     """Share the task slots among training sets by their work, within the limits per partition."""
-    per_task = min(max(sum(work.values()) / n_slots, MIN_PARTITION_WORK), MAX_PARTITION_WORK)
-    return {number: max(MIN_PARTITIONS, round(own / per_task)) for number, own in work.items()}
+    per_task = min(max(sum(work) / n_slots, MIN_PARTITION_WORK), MAX_PARTITION_WORK)
+    return [max(MIN_PARTITIONS, math.ceil(own / per_task)) for own in work]
 
 
 @dataclass(frozen=True, eq=False)
@@ -166,12 +158,12 @@ class _Scale:
         return BoostedModel(features, self.base, trees.settings, *splits, trees.leaf * self.unit)
 
 
-def _grow(spark: SparkSession, blocks: RDD[Block], ensembles: Mapping[ModelKey, Ensemble]) -> None:
+def _grow(spark: SparkSession, blocks: RDD[Block], ensembles: Sequence[Ensemble]) -> None:
     residuals = _Residuals(spark, blocks)
-    n_applied = dict.fromkeys(ensembles, 0)
+    n_applied = [0] * len(ensembles)
     try:
-        for step in range(max(trees.n_steps for trees in ensembles.values())):
-            growing = {key: trees for key, trees in ensembles.items() if step < trees.n_steps}
+        for step in range(max(trees.n_steps for trees in ensembles)):
+            growing = {key: trees for key, trees in enumerate(ensembles) if step < trees.n_steps}
             if step % STEPS_PER_CACHE == 0:
                 finished = {}
                 for key, trees in growing.items():
@@ -196,7 +188,7 @@ class _Residuals:
         self._checkpoints: list[Scratch] = []
         self._n_updates = 0
 
-    def subtract(self, finished: Mapping[ModelKey, Front]) -> None:
+    def subtract(self, finished: Mapping[int, Front]) -> None:
         """Take finished trees off the residuals. The next pass does it and fills the cache."""
 
         def advance(block: Block) -> Block:
@@ -229,11 +221,11 @@ class _Residuals:
         return blocks.context.pickleFile(path, minPartitions=1)
 
 
-def _count(blocks: RDD[Block], fronts: Mapping[ModelKey, Front]) -> RDD:
+def _count(blocks: RDD[Block], fronts: Mapping[int, Front]) -> RDD:
     """The histograms of each model, keyed by the model and by the partition they cover."""
 
     def count(part: int, own_blocks: Iterable[Block]) -> Iterator[tuple]:
-        sums: dict[ModelKey, np.ndarray] = {}
+        sums: dict[int, np.ndarray] = {}
         for bins, seeds, residuals in own_blocks:
             for key in residuals.keys() & fronts.keys():
                 cells = fronts[key].histograms(bins, seeds, residuals[key])
@@ -243,14 +235,14 @@ def _count(blocks: RDD[Block], fronts: Mapping[ModelKey, Front]) -> RDD:
     return blocks.mapPartitionsWithIndex(count)
 
 
-def _add_up(partials: RDD) -> Iterator[tuple[ModelKey, np.ndarray]]:
+def _add_up(partials: RDD) -> Iterator[tuple[int, np.ndarray]]:
     """Sum each model's histograms in as many stages as keep every sum to ``FAN_IN`` terms."""
     n_parts, fan_in = partials.getNumPartitions(), FAN_IN
     while n_parts > fan_in:
         n_parts = math.ceil(n_parts / fan_in)
         regrouped = partials.map(lambda pair: ((pair[0][0], pair[0][1] // fan_in), pair[1]))
         partials = regrouped.reduceByKey(lambda *both: _thinned(_total(both)), n_parts)
-    by_model: dict[ModelKey, list[Sparse]] = {}
+    by_model: dict[int, list[Sparse]] = {}
     for (key, _), part in partials.collect():
         by_model.setdefault(key, []).append(part)
     return ((key, _total(parts)) for key, parts in by_model.items())

@@ -60,17 +60,12 @@ class Front(NamedTuple):
 
     def descend(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Per tree and row, the node reached on the tree's last level and that node's value."""
-        n_rows, max_depth = bins.shape[1], self.feature.shape[1].bit_length()
-        trees, rows = np.arange(len(self.depth))[:, None], np.arange(n_rows)
-        node = np.zeros((len(trees), n_rows), np.intp)
-        column_starts = self.feature * np.intp(n_rows)
-        for level in range(self.depth.max(initial=0)):
-            deep = slice(np.count_nonzero(self.depth > level))
-            at = node[deep] + (trees[deep] * self.feature.shape[1] + 2**level - 1)
-            node[deep] <<= 1
-            node[deep] += bins.take(column_starts.take(at) + rows) > self.cut.take(at)
-        leftmost = node << (max_depth - self.depth)[:, None]
-        return node, self.leaf.take(leftmost + (trees << max_depth))
+        nodes = np.empty((len(self.depth), bins.shape[1]), np.intp)
+        values = np.empty(nodes.shape)
+        for tree, depth in enumerate(self.depth.tolist()):
+            nodes[tree] = _nodes_reached(bins, self.feature[tree], self.cut[tree], depth)
+            values[tree] = self.leaf[tree, :: self.leaf.shape[1] >> depth][nodes[tree]]
+        return nodes, values
 
     def histograms(self, bins: np.ndarray, seeds: np.ndarray, residuals: np.ndarray) -> np.ndarray:
         """For each open node of the unfinished trees, its sampled rows summed by feature and bin.
@@ -176,6 +171,21 @@ def route(
     return node
 
 
+def _nodes_reached(
+    bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int
+) -> np.ndarray:
+    """Each row's node on a level. From there up, every node takes over one child's answer.
+
+    That tests all rows at all nodes, but on whole lines of bytes, which beats following each row.
+    """
+    reached = np.arange(2**depth, dtype=np.min_scalar_type(2**depth - 1))[:, None]
+    for level in reversed(range(depth)):
+        nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
+        goes_right = (bins[feature[nodes]] > cut[nodes, None]).view(np.uint8)
+        reached = reached[::2] + (reached[1::2] - reached[::2]) * goes_right
+    return reached[0]
+
+
 def _explained(sums: np.ndarray, penalty: float) -> np.ndarray:
     return np.square(sums.real) / (sums.imag + penalty)
 

@@ -149,6 +149,20 @@ def test_each_tree_draws_its_own_rows_and_features():
     assert trees.may_use[0].tolist() != trees.may_use[1].tolist()
 
 
+@pytest.mark.parametrize("max_depth", [1, 8, 9])
+def test_a_block_descends_as_its_rows_would_one_by_one(max_depth):
+    draw, settings = np.random.default_rng(7), BoostingSettings(max_depth + 1, max_depth)
+    trees = Ensemble(settings, np.full(5, 8), head_start=1)
+    trees.feature[:], trees.cut[:] = draw.integers(5, size=(2, *trees.cut.shape))
+    trees.leaf[:] = draw.random(trees.leaf.shape)
+    bins = draw.integers(8, size=(5, 500), dtype=np.uint8)
+    nodes, values = trees.front(slice(None), step=max_depth).descend(bins)
+    for tree, (feature, cut) in enumerate(zip(trees.feature, trees.cut)):
+        reached = route(bins.T, feature, cut, np.zeros(500, int), range(max_depth - tree))
+        np.testing.assert_array_equal(nodes[tree], reached)
+        np.testing.assert_array_equal(values[tree], trees.leaf[tree, reached << tree])
+
+
 def test_contributions_are_the_shapley_values_of_all_feature_orders(seasonal):
     names = ("revenue_lag1", "month_of_year", "revenue_growth_pct", "ticket_lag1")
     model = Boosting(names, settings=BoostingSettings(3, 4, 0.5)).fit(seasonal)
