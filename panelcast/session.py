@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import socket
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -23,7 +24,11 @@ def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Master and sizing come from ``spark-submit`` unless given."""
-    builder = SparkSession.builder.appName("panelcast").config(
+    builder = SparkSession.builder.appName("panelcast")
+    if master and master.startswith("local[") and hasattr(socket, "AF_UNIX"):
+        # Short Python tasks start sooner than over TCP. A cluster's folders may be too deep for it.
+        builder = builder.config("spark.python.unix.domain.socket.enabled", "true")
+    builder = builder.config(
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
