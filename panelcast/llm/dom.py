@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
 from typing import NamedTuple
@@ -19,8 +19,8 @@ BLOCK_TAGS = frozenset(
 )
 _EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNSEEN_TAGS = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title "
-    "video".split()
+    "audio button canvas datalist iframe noembed noframes noscript object script select style svg "
+    "template textarea title video".split()
 )
 # The open elements that a start tag closes, besides a paragraph.
 _CLOSED_BY = {
@@ -86,7 +86,12 @@ def parse(html: str) -> list[Node]:
 
 
 class _Open(NamedTuple):
-    """An element that has not ended, with what its text inherits."""
+    """An element that is still open, with what its text inherits.
+
+    Attributes:
+        is_sealed: It is, or lies in, a control or embedded object, whose blocks are not the page's.
+        has_ended: Its end tag has come, but a block that began within it goes on.
+    """
 
     tag: str
     block: int
@@ -94,17 +99,21 @@ class _Open(NamedTuple):
     is_unseen: bool = False
     is_link: bool = False
     is_main: bool | None = None
+    is_sealed: bool = False
+    has_ended: bool = False
 
 
 class _TreeBuilder(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.nodes = [Node(0, "html")]
-        self._open, self._n_open = [_Open("html", 0)], Counter()
+        self._open = [_Open("html", 0)]
+        self._places_of_tag: defaultdict[str, list[int]] = defaultdict(list)
         self._run: list[tuple[str, _Open]] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in BLOCK_TAGS
+        is_sealed = self._open[-1].is_sealed or tag in _UNSEEN_TAGS
+        is_block = tag in BLOCK_TAGS and not is_sealed
         if is_block:
             closed = ("p", *_CLOSED_BY.get(tag, ()))
             while (innermost := self.nodes[self._open[-1].block].tag) in closed:
@@ -115,7 +124,8 @@ class _TreeBuilder(HTMLParser):
         if tag in _EMPTY_TAGS or tag == "html":
             return
 
-        hints, is_unseen, is_main = _BIT_OF_WORD.get(tag, 0), tag in _UNSEEN_TAGS, around.is_main
+        hints, is_main = _BIT_OF_WORD.get(tag, 0), around.is_main
+        is_unseen = is_sealed or around.is_unseen
         for name, value in attrs:
             if name in _NAMING_ATTRIBUTES and value and tag != "body":
                 for word in _NAME_PART.findall(value):
@@ -129,12 +139,22 @@ class _TreeBuilder(HTMLParser):
             self.nodes.append(Node(block, tag, hints, is_main))
             block, hints = len(self.nodes) - 1, 0
         is_link = around.is_link or tag == "a" and any(name == "href" for name, _ in attrs)
-        self._open.append(_Open(tag, block, hints, is_unseen or around.is_unseen, is_link, is_main))
-        self._n_open[tag] += 1
+        self._places_of_tag[tag].append(len(self._open))
+        self._open.append(_Open(tag, block, hints, is_unseen, is_link, is_main, is_sealed))
 
     def handle_endtag(self, tag: str) -> None:
-        while self._n_open[tag] and self._close_innermost() != tag:
-            pass
+        places, innermost = self._places_of_tag[tag], self._open[-1]
+        if not places:
+            # Browsers read these two as an empty paragraph and a line break.
+            if tag in ("p", "br") and not innermost.is_unseen:
+                self._end_run()
+            return
+        place, element = places[-1], self._open[places[-1]]
+        if tag not in BLOCK_TAGS and element.block != innermost.block:
+            self._open[places.pop()] = element._replace(has_ended=True)
+            return
+        while len(self._open) > place or self._open[-1].has_ended:
+            self._close_innermost()
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_unseen:
@@ -154,13 +174,13 @@ class _TreeBuilder(HTMLParser):
             self._close_innermost()
         self.nodes[0].end = len(self.nodes)
 
-    def _close_innermost(self) -> str:
+    def _close_innermost(self) -> None:
         element = self._open.pop()
-        self._n_open[element.tag] -= 1
-        if element.tag in BLOCK_TAGS:
+        if not element.has_ended:
+            self._places_of_tag[element.tag].pop()
+        if element.block != self._open[-1].block:
             self._end_run()
             self.nodes[element.block].end = len(self.nodes)
-        return element.tag
 
     def _end_run(self) -> None:
         if not self._run:

@@ -58,14 +58,25 @@ def model(spark):
         ('<div>a<div hidden>x</div>b<i style="display: none">y</i></div></div>c', ["a", "b", "c"]),
         ("<ul><li>a<li>b</ul><svg><text>x</text></svg>1 < 2", ["a", "b", "1 < 2"]),
         (f"&#{'9' * 5000}; <![if x]>a", ["\ufffd a"]),
+        ("<p>Watch <video><p>No video here</p></video> now</p>", ["Watch now"]),
+        ("<p>a<noscript><div>x</div></noscript><button><p>y</button>b<datalist>z", ["ab"]),
+        ("<b><p>bold</b> and plain</p>next", ["bold and plain", "next"]),
+        ("<i hidden><p>x</i></p>seen", ["seen"]),
+        ("<div>a</p>b</br>c</span>d</div>", ["a", "b", "cd"]),
     ],
 )
 def test_blocks_of_visible_text(source, blocks):
     assert [node.text for node in parse(source) if node.text] == blocks
 
 
+def test_a_misplaced_inline_end_tag_does_not_end_the_article():
+    nodes = parse("<font><article><p>first</font></p><p>second</p></article><p>outside")
+    article = next(node for node in nodes if node.tag == "article")
+    assert [node.text for node in nodes[: article.end] if node.text] == ["first", "second"]
+
+
 FRAGMENTS = ["<a href>", *'<p> </p> <div> </div> </a> <li> <td> <h1> <br/> < > & &# " x'.split()]
-FRAGMENTS += ["<!", "<![", "<!--"]
+FRAGMENTS += ["<!", "<![", "<!--", "<b>", "</b>", "<button>", "</button>"]
 
 
 @settings(max_examples=300, deadline=None, database=None)
