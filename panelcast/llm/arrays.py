@@ -101,13 +101,18 @@ class Folded(NamedTuple):
         return np.diff(np.searchsorted(np.flatnonzero(self.codes == SPACE), self.offsets)) - 1
 
 
+def translate(codes: np.ndarray, replacement: Callable[[str], str]) -> np.ndarray:
+    """Each code point's replacement, or 0 where that is empty. Each is asked for only once."""
+    present = [*range(128), *np.unique(codes[codes > 127]).tolist()]
+    table = np.zeros(present[-1] + 1, np.uint32)
+    table[present] = [ord(replacement(chr(code)) or "\0") for code in present]
+    return table[codes]
+
+
 def fold(texts: list[str], fold_character: Callable[[str], str]) -> Folded:
     """Replace every character by another, by a space if it separates words, or by nothing."""
     codes = np.frombuffer("".join(f" {text} " for text in texts).encode("utf-32-le"), np.uint32)
-    present = [*range(128), *np.unique(codes[codes > 127]).tolist()]
-    table = np.zeros(present[-1] + 1, np.uint32)
-    table[present] = [ord(fold_character(chr(code)) or "\0") for code in present]
-    codes = table[codes]
+    codes = translate(codes, fold_character)
 
     starts = np.cumsum([0, *(len(text) + 2 for text in texts)])
     sources = np.flatnonzero(codes != 0)

@@ -2,12 +2,17 @@
 
 A term is a word or a phrase, or with a closing ``*`` the beginning of one. Terms and texts are
 folded alike, and one Aho-Corasick automaton then finds all terms and exception phrases together.
+
+Accents can be a disguise or can tell two words apart. So a term without accents also matches a word
+that has some, while a term with accents matches only that spelling.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
 from collections.abc import Sequence
+from itertools import chain
 from typing import NamedTuple
 
 import ahocorasick
@@ -15,7 +20,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelcast.llm.arrays import Folded, fold
+from panelcast.llm.arrays import Folded, fold, translate
 
 # Digits, signs and Cyrillic or Greek letters, in lower case, that pass for each Latin letter.
 # A 1 or a capital I can stand for i as well as l, so those two letters fold together.
@@ -47,6 +52,8 @@ LOOK_ALIKES = {
 _LATIN = {alike: letter for letter, alikes in LOOK_ALIKES.items() for alike in alikes}
 # At the end of a word these signs are decoration rather than letters.
 _CLOSING_SIGNS = r"[@$]+([^@$\pL\pN]|$)"
+# The Unicode name of a Latin letter that is a small capital or bears an accent, stroke or hook.
+_VARIANT_NAME = re.compile(r"LATIN (?:SMALL LETTER|LETTER SMALL CAPITAL) ([A-Z])(?: WITH .*)?")
 
 
 class Hits(NamedTuple):
@@ -75,18 +82,26 @@ class TermMatcher:
 
     def find(self, texts: pa.Array) -> Hits:
         folded = fold_disguises(texts)
-        found = self.automaton.iter(folded.as_string()) if len(self.automaton) else ()
-        last, entry = np.fromiter(found, np.dtype((int, 2))).T
+        last, entry = self._matches(folded)
         start, is_term = last + 1 - self.lengths[entry], entry < self.n_terms
         order = np.lexsort((is_term, start))
         excused_until = np.maximum.accumulate(np.where(is_term, -1, last)[order])
         kept = order[last[order] > excused_until]
         return Hits(folded.text_at(start[kept]), entry[kept], start[kept], folded.word_counts())
 
+    def _matches(self, folded: Folded) -> tuple[np.ndarray, np.ndarray]:
+        """Where each match ends and its entry, once, in the texts with or without their accents."""
+        bare = folded._replace(codes=translate(folded.codes, _unaccented))
+        readings = {folded.as_string(), bare.as_string()} if len(self.automaton) else ()
+        found = chain.from_iterable(map(self.automaton.iter, readings))
+        last, entry = np.fromiter(found, np.dtype((int, 2))).T
+        return np.divmod(np.unique(last * len(self.lengths) + entry), len(self.lengths))
+
 
 def fold_disguises(texts: pa.Array) -> Folded:
     """Undo case, styled and look-alike letters, digits for letters and invisible characters."""
-    return fold(pc.replace_substring_regex(texts, _CLOSING_SIGNS, " ").to_pylist(), _undisguised)
+    trimmed = pc.replace_substring_regex(texts, _CLOSING_SIGNS, " ").to_pylist()
+    return fold([unicodedata.normalize("NFC", text) for text in trimmed], _undisguised)
 
 
 def _undisguised(character: str) -> str:
@@ -96,3 +111,9 @@ def _undisguised(character: str) -> str:
         character = unicodedata.normalize("NFKC", character)
     plain = character.lower()[0]
     return _LATIN.get(plain) or (plain if plain.isalnum() else " ")
+
+
+def _unaccented(character: str) -> str:
+    variant = _VARIANT_NAME.fullmatch(unicodedata.name(character, ""))
+    base, *marks = unicodedata.normalize("NFD", variant[1] if variant else character)
+    return _undisguised(base) if all(map(unicodedata.combining, marks)) else character

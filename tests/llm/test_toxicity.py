@@ -33,6 +33,8 @@ def scores(spark, model, texts):
         ("l0s3r, 1o$er and loser$$$", ["loser"] * 3),
         ("lоsеr ｌｏｓｅｒ 𝐥𝐨𝐬𝐞𝐫 lo\u200bse\u0336r", ["loser"] * 4),
         ("$tupidity tr@sh", ["stupid*", "trash"]),
+        ("stüpid ʟᴏsᴇʀ løser lоsёr", ["stupid*", "loser", "loser", "loser"]),
+        ("trásh cán", []),
         ("shut,\n up", ["shut up"]),
         ("closer losers trashy shut", []),
         ("a TR4SH can of trash", ["trash"]),
@@ -47,6 +49,16 @@ def test_terms_are_found_through_disguises_but_not_in_exceptions(text, expected)
     assert set(hits.text) <= {1}
 
 
+def test_an_accented_term_matches_only_its_spelling_however_that_is_encoded():
+    hits = TermMatcher(["pâté", "한"]).find(pa.array(["pâté", "pa\u0302te\u0301", "pate", "할"]))
+    assert hits.text.tolist() == [0, 1]
+
+
+def test_every_character_can_be_folded():
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x20000)]))
+    assert TermMatcher(TERMS).find(pa.array([f"{characters} loser"])).term.tolist() == [0]
+
+
 def test_scores_rise_with_weight_and_fall_with_length(spark):
     model = ToxicityModel({"loser": 1.0, "los*": 0.5, "trash": 0.3})
     short, long = prose(1, 20), prose(1, 5000)
