@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from panelcast.llm.arrays import mix
-from panelcast.llm.batches import per_text
+from panelcast.llm.batches import content, per_text
 from panelcast.llm.components import connected_components, unite
 from panelcast.llm.tables import salted_lookup
 from panelcast.storage import materialize, staged
@@ -79,23 +79,18 @@ def near_duplicate_groups(docs: DataFrame, settings: SimHash = SimHash()) -> Dat
     """``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links lead to.
 
     There is one row per input row, repeated ones included. Null and empty texts have fingerprint 0
-    and link like any other. Rows that share an id share a group. A row with a null id links
-    nothing: it joins the group of an equal fingerprint if there is one, and else has a null group.
+    and link like any other. Only its text links a row, also if its id is null or repeated; a group
+    without any id has a null ``component_id``. Other columns are ignored, and no rows give no rows.
     """
-    bits = fingerprint("text", settings.shingle_words).alias("fingerprint")
-    prints = materialize(docs.select(F.col("doc_id").cast("long"), bits), "fingerprints")
+    prints = _stored_prints(docs, F.col("doc_id").cast("long"), settings)
     return group_fingerprints(prints, settings)
 
 
 def group_fingerprints(prints: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Add ``component_id`` to a stored table of ``doc_id`` and ``fingerprint``."""
-    # Equal fingerprints become one node before any search, however many there are.
-    firsts = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")).dropna()
-    nodes = materialize(firsts, "distinct-fingerprints")
-    with ExitStack() as stages:
-        roots = connected_components(_links(_cells(nodes, settings, stages), settings))
-    component = F.coalesce("root", "node").alias("component_id")
-    groups = nodes.join(roots, "node", "left").select("fingerprint", component)
+    nodes = materialize(_linked_nodes(prints, "doc_id", settings), "linked-fingerprints")
+    smallest = nodes.groupBy("root").agg(F.min("doc_id").alias("component_id"))
+    groups = salted_lookup(nodes, smallest, "root").select("fingerprint", "component_id")
     grouped = salted_lookup(prints.select("doc_id", "fingerprint"), groups, "fingerprint")
     return grouped.select("doc_id", "fingerprint", "component_id")
 
@@ -103,25 +98,46 @@ def group_fingerprints(prints: DataFrame, settings: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep the document with the smallest id of every group, with all its columns.
 
-    Of rows that share that id, the one whose text sorts first stays. Rows with a null id all stay.
+    If several rows of a group have that id, one stays, chosen by a hash of its text. Rows of other
+    groups are not affected by sharing it. Rows with a null id all stay, and link nothing.
     """
-    groups = near_duplicate_groups(docs, settings)
-    copies = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    named = docs.where(F.col("doc_id").isNotNull()).select("doc_id", F.struct("*").alias("row"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("row.text"))
-    single = named.withColumn("place", place).where(F.col("place") == 1)
-    kept = single.join(copies, "doc_id", "left_anti").select("row.*")
+    key = F.struct("doc_id", F.xxhash64(content()).alias("digest")).alias("key")
+    named = docs.where(F.col("doc_id").isNotNull())
+    nodes = _linked_nodes(_stored_prints(named, key, settings), "key", settings)
+    firsts = nodes.groupBy("root").agg(F.min("key").alias("key"))
+
+    place = F.row_number().over(Window.partitionBy("key").orderBy("row.text"))
+    rows = named.select(key, F.struct("*").alias("row"))
+    single = rows.withColumn("place", place).where(F.col("place") == 1)
+    # The survivors grow with the corpus, and the window has already sorted the rows for a merge.
+    kept = single.join(firsts.hint("merge"), "key", "left_semi").select("row.*")
     return kept.union(docs.where(F.col("doc_id").isNull()))
 
 
+def _stored_prints(docs: DataFrame, name: Column, settings: SimHash) -> DataFrame:
+    bits = fingerprint("text", settings.shingle_words).alias("fingerprint")
+    return materialize(docs.select(name, bits), "fingerprints")
+
+
+def _linked_nodes(prints: DataFrame, name: str, settings: SimHash) -> DataFrame:
+    """Each distinct ``fingerprint``, the least ``name`` that has it, and its group's ``root``."""
+    # Equal fingerprints become one node before any search, however many there are.
+    firsts = prints.groupBy("fingerprint").agg(F.min(name).alias(name))
+    nodes = materialize(firsts, "distinct-fingerprints")
+    with ExitStack() as stages:
+        roots = connected_components(_links(_cells(nodes, settings, stages), settings))
+    linked = nodes.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+    return linked.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _cells(nodes: DataFrame, settings: SimHash, stages: ExitStack) -> DataFrame:
     """Copy fingerprints into cells of bounded size so that every linked pair shares one."""
     n_parts, bits = settings.max_distance + 1, F.col("fingerprint")
 
     def split(rows: DataFrame, masks: Column) -> DataFrame:
-        parts = rows.select("cell", "node", bits, F.explode(masks).alias("mask"))
+        parts = rows.select("cell", bits, F.explode(masks).alias("mask"))
         cell = F.xxhash64("cell", "mask", bits.bitwiseAND(F.col("mask")))
-        return parts.select(cell.alias("cell"), "node", bits)
+        return parts.select(cell.alias("cell"), bits)
 
     deal_bits = F.arrow_udf(lambda masks: _deal_bits(masks.to_numpy(), n_parts), "array<long>")
     all_bits = F.array(*map(F.lit, _deal_bits(np.int64([-1]), n_parts)[0].as_py()))
@@ -153,7 +169,7 @@ def _links(cells: DataFrame, settings: SimHash) -> DataFrame:
     """Enough links to connect all that is linked within a cell: at most one per row."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting = np.empty((3, 0), np.int64)
+        waiting = np.empty((2, 0), np.int64)
         for batch in batches:
             rows = np.hstack([waiting, [column.to_numpy() for column in batch.columns]])
             # The last cell may go on in the next batch.
@@ -161,19 +177,17 @@ def _links(cells: DataFrame, settings: SimHash) -> DataFrame:
             yield _spanning_links(*whole, settings)
         yield _spanning_links(*waiting, settings)
 
-    ordered = cells.select("cell", "node", "fingerprint").repartition("cell")
+    ordered = cells.select("cell", "fingerprint").repartition("cell")
     return ordered.sortWithinPartitions("cell").mapInArrow(search, "node long, target long")
 
 
-def _spanning_links(
-    cells: np.ndarray, nodes: np.ndarray, prints: np.ndarray, settings: SimHash
-) -> pa.RecordBatch:
+def _spanning_links(cells: np.ndarray, prints: np.ndarray, settings: SimHash) -> pa.RecordBatch:
     reach, prints = settings.max_distance, prints.view(np.uint64)
     pivots = mix(np.arange(1, settings.n_pivots + 1, dtype=np.uint64))
     table = np.bitwise_count(prints[:, None] ^ pivots).astype(np.int8)
     order = np.lexsort((table[:, 0], cells))
     cells, prints, table = cells[order], prints[order], table[order]
-    names, member = np.unique(nodes[order], return_inverse=True)
+    names, member = np.unique(prints.view(np.int64), return_inverse=True)
 
     # In order of the first coordinate, a row's partners all lie in a run directly after it.
     position = 256 * np.unique(cells, return_inverse=True)[1] + table[:, 0]

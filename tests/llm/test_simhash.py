@@ -82,6 +82,22 @@ def test_a_long_text_with_one_word_changed_is_a_near_copy(spark):
     assert sorted(row.doc_id for row in drop_near_duplicates(docs).collect()) == [1, 2]
 
 
+def test_a_shared_id_neither_joins_nor_loses_unrelated_texts(spark):
+    one, two, three, four = (prose(seed, 40) for seed in range(4))
+    rows = [(3, one), (7, one), (7, two), (9, two), (11, three), (11, f" {three}"), (11, four)]
+    docs = documents(spark, rows)
+    groups = near_duplicate_groups(docs).select("doc_id", "component_id").collect()
+    assert sorted(groups) == [(3, 3), (7, 3), (7, 7), (9, 7), *[(11, 11)] * 3]
+    kept = [(doc_id, text.strip()) for doc_id, text in drop_near_duplicates(docs).collect()]
+    assert sorted(kept) == sorted([(3, one), (7, two), (11, three), (11, four)])
+
+
+def test_a_row_without_id_links_its_neighbours(spark):
+    rows = [(1, 0x00), (None, 0x0F), (2, 0xFF)]
+    table = small_table(spark, rows, "doc_id long, fingerprint long")
+    assert [row.component_id for row in group_fingerprints(table).collect()] == [1, 1, 1]
+
+
 def test_no_documents(no_docs):
     assert near_duplicate_groups(no_docs).collect() == []
 
