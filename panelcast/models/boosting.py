@@ -16,7 +16,6 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +27,7 @@ from panelcast.config import DEFAULT, TARGET
 from panelcast.models.base import NoModel
 from panelcast.models.binning import as_matrix, distributions, to_bins, value_array
 from panelcast.models.boosted_model import BoostedModel
+from panelcast.models.bundles import Bundles
 from panelcast.models.trees import MAX_BINS, BoostingSettings, Ensemble, Front
 from panelcast.session import map_concurrently
 from panelcast.storage import Scratch
@@ -193,8 +193,9 @@ class _Residuals:
 
         def advance(block: Block) -> Block:
             bins, seeds, residuals = block
+            bundles = _bundled(bins, seeds, finished)
             left = {
-                key: reduce(np.subtract, finished[key].descend(bins)[1], residuals[key])
+                key: finished[key].remainder(bundles, residuals[key])
                 for key in residuals.keys() & finished.keys()
             }
             return bins, seeds, left
@@ -227,14 +228,19 @@ def _count(blocks: RDD[Block], fronts: Mapping[int, Front]) -> RDD:
     def count(part: int, own_blocks: Iterable[Block]) -> Iterator[tuple]:
         sums: dict[int, np.ndarray] = {}
         for bins, seeds, residuals in own_blocks:
+            bundles = _bundled(bins, seeds, fronts)
             for key in residuals.keys() & fronts.keys():
-                cells = fronts[key].histograms(bins, seeds, residuals[key])
+                cells = fronts[key].histograms(bins, seeds, residuals[key], bundles)
                 sums[key] = sums[key] + cells if key in sums else cells
         return (((key, part), _thinned(cells)) for key, cells in sums.items())
 
     return blocks.mapPartitionsWithIndex(count)
 
 
+def _bundled(bins: np.ndarray, seeds: np.ndarray, fronts: Mapping[int, Front]) -> Bundles:
+    return Bundles(bins, seeds, np.diff(next(iter(fronts.values())).starts))
+
+
 def _add_up(partials: RDD) -> Iterator[tuple[int, np.ndarray]]:
     """Sum each model's histograms in as many stages as keep every sum to ``FAN_IN`` terms."""
     n_parts, fan_in = partials.getNumPartitions(), FAN_IN

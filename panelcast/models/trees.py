@@ -3,16 +3,21 @@
 A tree is stored as a complete binary tree in level order. A node that does not split sends all
 rows left. Histogram cells are complex numbers, residual sum plus row count times ``1j``, so that
 one scatter-add and one running sum serve both.
+
+The largest node of a level often holds most of the rows, so it takes a cheaper way: its rows are
+found by its own path alone and summed in bundles of features, and its counts are what the other
+nodes leave of the sample's.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
 
+from panelcast.models.bundles import Bundles
+
 MAX_BINS = 256
 NO_CUT = MAX_BINS - 1
 
@@ -48,6 +53,7 @@ class Front(NamedTuple):
         depth: The levels that each tree has so far.
         scrambler, sample_limit: A tree samples a row if its scrambler times the row's seed is
             within the limit. That gives the same sample however rows are cut into blocks.
+        largest: The node with the most rows on each tree's last level. Only speed depends on it.
     """
 
     feature: np.ndarray
@@ -57,34 +63,82 @@ class Front(NamedTuple):
     scrambler: np.ndarray
     sample_limit: np.uint64
     starts: np.ndarray
+    largest: np.ndarray
 
-    def descend(self, bins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def descend(self, bins: np.ndarray, trees: slice = slice(None)) -> tuple[list, list]:
         """Per tree and row, the node reached on the tree's last level and that node's value."""
-        nodes = np.empty((len(self.depth), bins.shape[1]), np.intp)
-        values = np.empty(nodes.shape)
-        for tree, depth in enumerate(self.depth.tolist()):
-            nodes[tree] = _nodes_reached(bins, self.feature[tree], self.cut[tree], depth)
-            values[tree] = self.leaf[tree, :: self.leaf.shape[1] >> depth][nodes[tree]]
+        nodes, values = [], []
+        for tree in range(len(self.depth))[trees]:
+            reached = nodes_reached(bins, self.feature[tree], self.cut[tree], int(self.depth[tree]))
+            nodes.append(reached)
+            values.append(self._node_values(tree).take(reached))
         return nodes, values
 
-    def histograms(self, bins: np.ndarray, seeds: np.ndarray, residuals: np.ndarray) -> np.ndarray:
+    def remainder(self, bundles: Bundles, residuals: np.ndarray) -> np.ndarray:
+        """What the finished trees leave of the residuals."""
+        left = residuals
+        for tree in np.flatnonzero(2**self.depth == self.leaf.shape[1]):
+            left = self._pass_through(tree, bundles, left)[0]
+        return left
+
+    def histograms(
+        self,
+        bins: np.ndarray,
+        seeds: np.ndarray,
+        residuals: np.ndarray,
+        bundles: Bundles | None = None,
+    ) -> np.ndarray:
         """For each open node of the unfinished trees, its sampled rows summed by feature and bin.
 
         A tree sees what the trees before it leave of the residuals. Whole numbers keep sums exact.
         """
-        node, values = self.descend(bins)
-        growing = slice(np.count_nonzero(2**self.depth == self.leaf.shape[1]), len(self.depth))
-        left = list(accumulate(values[:-1], np.subtract, initial=residuals))[growing]
-        is_sampled = self.scrambler[growing, None] * seeds <= self.sample_limit
-        weights = ((np.rint(left) + 1j) * is_sampled).ravel()
-
-        n_open, width = 2 ** self.depth[growing], self.starts[-1]
-        lines = (node[growing] + (n_open.cumsum() - n_open)[:, None]) * width
+        bundles, width = bundles or Bundles(bins, seeds, np.diff(self.starts)), self.starts[-1]
+        growing = np.flatnonzero(2**self.depth < self.leaf.shape[1])
+        n_open = 2 ** self.depth[growing]
+        first_line = n_open.cumsum() - n_open
+
+        # The largest nodes of two trees are summed at once, as the parts of complex numbers.
+        paired = np.zeros(((len(growing) + 1) // 2, len(seeds)), complex)
+        left, outside, counts = self.remainder(bundles, residuals), [], []
+        for tree, line, in_largest in zip(growing, first_line, _parts(paired)):
+            is_sampled, sample_counts = bundles.sample(self.scrambler[tree], self.sample_limit)
+            np.multiply(np.rint(left), is_sampled, out=in_largest)
+            left, rows, own_bins, nodes = self._pass_through(tree, bundles, left)
+            weights = np.empty(len(rows), complex)
+            weights.real, weights.imag = in_largest[rows], is_sampled[rows]
+            in_largest[rows] = 0
+            outside.append(((line + nodes) * width, own_bins, weights))
+            counts.append(sample_counts)
+
         cells = np.zeros(n_open.sum() * width, complex)
-        for column, start in zip(bins, self.starts.tolist()):
-            np.add.at(cells[start:], (lines + column).ravel(), weights)
+        lines, own_bins, weights = map(np.hstack, zip(*outside))
+        lines = lines.astype(np.min_scalar_type(len(cells)))
+        for column, start in zip(own_bins, self.starts.tolist()):
+            np.add.at(cells[start:], (lines + column).astype(np.intp), weights)
+        by_node, largest = cells.reshape(-1, width), first_line + self.largest[growing]
+        counted = [own.sum(0) for own in np.split(by_node.imag, first_line[1:])]
+        by_node.imag[largest] = np.subtract(counts, counted)
+        by_node.real[largest] = _parts(bundles.sums(paired))[: len(growing)]
         return cells
 
+    def _pass_through(self, tree: int, bundles: Bundles, residuals: np.ndarray) -> tuple:
+        """What a tree leaves of the residuals, and rows, bins and nodes off its largest node."""
+        is_outside = np.zeros(len(residuals), bool)
+        node = 2 ** int(self.depth[tree]) - 1 + int(self.largest[tree])
+        while node:
+            node, is_right = divmod(node - 1, 2)
+            column, cut = bundles.bins[self.feature[tree, node]], self.cut[tree, node]
+            is_outside |= column <= cut if is_right else column > cut
+        rows = np.flatnonzero(is_outside)
+        bins = bundles.bins_of(rows)
+        (nodes,), (values,) = self.descend(bins, slice(tree, tree + 1))
+        left = residuals - self._node_values(tree)[self.largest[tree]]
+        left[rows] = residuals[rows] - values
+        return left, rows, bins, nodes
+
+    def _node_values(self, tree: int) -> np.ndarray:
+        return self.leaf[tree, :: self.leaf.shape[1] >> self.depth[tree]]
+
 
 class Ensemble:
     """The trees of one model as they grow. In each step, every tree under way gains a level.
@@ -108,6 +162,7 @@ class Ensemble:
         self.cut = np.full(shape, NO_CUT, np.uint8)
         self.gain = np.zeros(shape)
         self.leaf = np.zeros((settings.n_trees, 2**settings.max_depth))
+        self.largest = np.zeros(settings.n_trees, np.intp)
 
     def n_finished(self, step: int) -> int:
         """How many trees have all their levels before the given step."""
@@ -122,7 +177,8 @@ class Ensemble:
         depth = np.minimum(step - self.first_step[trees], self.settings.max_depth)
         limit = np.uint64(int(self.settings.row_sample * 2**64) - 1)
         shapes = (part[trees].copy() for part in (self.feature, self.cut, self.leaf))
-        return Front(*shapes, depth, self.scrambler[trees], limit, self.starts)
+        largest = self.largest[trees].copy()
+        return Front(*shapes, depth, self.scrambler[trees], limit, self.starts, largest)
 
     def split(self, step: int, histograms: np.ndarray) -> None:
         """Split every open node where the penalised squared error falls most, if anywhere."""
@@ -157,6 +213,9 @@ class Ensemble:
         shrunk_means = children.real / (children.imag + penalty)
         self.leaf[growing] = 0
         self.leaf[tree[:, None], leftmost] = settings.learning_rate * shrunk_means
+        sizes = np.zeros((len(growing), self.leaf.shape[1]))
+        sizes[owner[:, None], 2 * node[:, None] + (0, 1)] = children.imag
+        self.largest[growing] = sizes.argmax(1)
 
 
 def route(
@@ -171,9 +230,7 @@ def route(
     return node
 
 
-def _nodes_reached(
-    bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int
-) -> np.ndarray:
+def nodes_reached(bins: np.ndarray, feature: np.ndarray, cut: np.ndarray, depth: int) -> np.ndarray:
     """Each row's node on a level. From there up, every node takes over one child's answer.
 
     That tests all rows at all nodes, but on whole lines of bytes, which beats following each row.
@@ -183,7 +240,11 @@ def _nodes_reached(
         nodes = slice(2**level - 1, 2 ** (level + 1) - 1)
         goes_right = (bins[feature[nodes]] > cut[nodes, None]).view(np.uint8)
         reached = reached[::2] + (reached[1::2] - reached[::2]) * goes_right
-    return reached[0]
+    return reached[0].astype(np.intp) if depth else np.zeros(bins.shape[1], np.intp)
+
+
+def _parts(lines: np.ndarray) -> list[np.ndarray]:
+    return [part for line in lines for part in (line.real, line.imag)]
 
 
 def _explained(sums: np.ndarray, penalty: float) -> np.ndarray:
