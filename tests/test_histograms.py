@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from panelcast.models.bundles import Bundles
-from panelcast.models.trees import BoostingSettings, Ensemble, route
+from panelcast.models.descent import RowSets
+from panelcast.models.trees import BoostingSettings, Ensemble, nodes_reached, route
 
 N_BINS = np.array([64, 63, 7, 2, 1, 12, 256, 16, 40, 64])
 N_ROWS = 5000
@@ -64,3 +65,34 @@ def test_the_largest_nodes_are_not_summed_once_per_feature_and_tree(block, monke
             cells = front.histograms(*block)
         trees.split(step, cells)
     assert sum(n_added) < 12 * 4 * len(N_BINS) * N_ROWS / 3
+
+
+def test_features_that_follow_from_one_another_are_summed_as_one(block, monkeypatch):
+    bins, seeds, residuals = block
+    month = bins[5]
+    bins[2], bins[3] = month % 7, month > 8
+    residuals = residuals + 1e7 * (bins[9] > 40)
+    trees = Ensemble(BoostingSettings(1, 2, row_sample=1, feature_sample=1), N_BINS, head_start=1)
+    trees.split(0, trees.front(slice(1), 0).histograms(bins, seeds, residuals))
+    front, add_at, n_added = trees.front(slice(1), 1), np.add.at, []
+
+    def note_size(cells, places, weights):
+        n_added.append(len(weights))
+        add_at(cells, places, weights)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(np, "add", SimpleNamespace(at=note_size))
+        cells = front.histograms(bins, seeds, residuals)
+    np.testing.assert_array_equal(cells, counted_row_by_row(front, bins, seeds, residuals))
+    assert n_added.count(np.count_nonzero(bins[9] > 40)) == len(N_BINS) - 3
+
+
+def test_trees_on_one_block_compare_its_rows_with_each_cut_once(monkeypatch):
+    draw, packbits, n_compared = np.random.default_rng(2), np.packbits, []
+    bins = draw.integers(4, size=(3, 1001), dtype=np.uint8)
+    monkeypatch.setattr(np, "packbits", lambda rows: n_compared.append(len(rows)) or packbits(rows))
+    sets = RowSets(bins)
+    for feature, cut in zip(draw.integers(3, size=(20, 63)), draw.choice([0, 1, 2, 255], (20, 63))):
+        one_by_one = route(bins.T, feature, cut, np.zeros(1001, int), range(6))
+        np.testing.assert_array_equal(nodes_reached(bins, feature, cut, 6, sets), one_by_one)
+    assert n_compared == [1001] * 3 * 4
