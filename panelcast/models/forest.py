@@ -1,36 +1,37 @@
-"""The random forest: MLlib's learner, set up to be repeatable and to resolve very large series."""
+"""The random forest, set up to be repeatable and to resolve very large series.
+
+It is the model that MLlib's ``RandomForestRegressor`` fits on the same bins with the same seed.
+MLlib takes each row through all trees in turn and caches kilobytes for it, which is much slower.
+"""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 import numpy as np
-from pyspark.ml.feature import Bucketizer
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET
 from panelcast.models.base import PREDICTION, NoModel
-from panelcast.models.binning import distributions
+from panelcast.models.binning import as_matrix, distributions, to_bins, value_array
+from panelcast.models.forest_draws import bootstrap_counts
+from panelcast.models.forest_trees import Bag, Trees, grow
 from panelcast.session import small_table
 from panelcast.storage import Store
 
-_HEAD = (
-    "features array<string>, thresholds array<array<double>>, trees string, low double, high double"
+_MODEL = (
+    "features array<string>, thresholds array<array<double>>, low double, high double, "
+    "n_trees int, depth int, feature array<int>, cut array<int>, children array<int>, "
+    "value array<double>"
 )
-_VECTOR = "_binned"
 _MIN_PARTITIONS = 8
 _ROWS_PER_PARTITION = 100_000
 _ROWS_WORTH_A_TASK = 1000
-# MLlib looks for split points in a sample of maxBins squared rows. A high value makes it see even
-# the rarest of the bins made here; its histograms are only as wide as the bins it finds.
-_MLLIB_MAX_BINS = 30_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -39,15 +40,19 @@ class ForestModel:
 
     features: tuple[str, ...]
     thresholds: Sequence[np.ndarray]
-    trees: RandomForestRegressionModel
+    trees: Trees
     low: float
     high: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        scored = self.trees.transform(_with_bins(rows, self.features, self.thresholds))
-        # On a handful of rows a bootstrap sample can be empty, and that tree predicts 0.
-        in_range = F.least(F.greatest(PREDICTION, F.lit(self.low)), F.lit(self.high))
-        return scored.withColumn(PREDICTION, in_range).drop(_VECTOR)
+        def predict(values: pa.Array) -> pa.Array:
+            means = self.trees.predict(_binned(values, self.thresholds))
+            # On a handful of rows a bootstrap sample can be empty, and that tree predicts 0.
+            return pa.array(means.clip(self.low, self.high))
+
+        # The mark keeps the optimiser from copying the call into filters and scoring rows twice.
+        score = F.arrow_udf(predict, "double").asNondeterministic()
+        return rows.withColumn(PREDICTION, score(value_array(self.features)))
 
 
 @dataclass(frozen=True)
@@ -67,47 +72,96 @@ class RandomForest:
     seed: int = 42
     target: str = TARGET
 
+    def __post_init__(self) -> None:
+        if min(self.n_trees, self.min_leaf_rows) < 1 or self.max_depth < 0:
+            raise ValueError(f"trees and leaf rows must be positive, and depth at least 0: {self}")
+
     def fit(self, train: DataFrame) -> ForestModel | NoModel:
         measured = distributions(train, [*self.features, self.target], only_sum=self.target)
         if not measured:
             return NoModel()
         *inputs, target = measured
         thresholds = [feature.thresholds(self.max_bins) for feature in inputs]
+        bags = self._bags(train, thresholds, _partition_count(target.n_rows))
+        try:
+            trees = grow(
+                bags.persist(StorageLevel.MEMORY_AND_DISK_DESER),
+                np.array([len(cuts) + 1 for cuts in thresholds]),
+                n_trees=self.n_trees,
+                max_depth=self.max_depth,
+                n_tried=math.isqrt(len(self.features)),
+                min_leaf_rows=self.min_leaf_rows,
+                seed=self.seed,
+            )
+        finally:
+            bags.unpersist()
+        low, high = float(target.lows[0]), float(target.highs[-1])
+        return ForestModel(self.features, thresholds, trees, low, high)
+
+    def _bags(self, train: DataFrame, thresholds: Sequence[np.ndarray], n_parts: int) -> RDD[Bag]:
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                parts = _binned(batch["values"], thresholds), batch["target"].to_numpy()
+                yield pa.record_batch({"parts": [[part.tobytes() for part in parts]]})
+
+        def unpack(rows: Sequence[Row], counts: np.ndarray) -> Iterator[Bag]:
+            if rows:
+                pieces = [np.frombuffer(row.parts[0], _bin_type(thresholds)) for row in rows]
+                bins = np.hstack([piece.reshape(len(thresholds), -1) for piece in pieces])
+                target = np.concatenate([np.frombuffer(row.parts[1]) for row in rows])
+                yield bins, target, counts[:, : len(target)].copy()
+
         # Bootstrap draws follow partition and row order, so both are made to depend on the rows
         # alone, not on the cluster or on how the input happened to be laid out.
-        laid_out = (
-            _with_bins(train, self.features, thresholds)
-            .repartition(_partition_count(target.n_rows), *self.row_keys)
-            .sortWithinPartitions(*self.row_keys)
+        dealt = train.repartition(n_parts, *self.row_keys)
+        longest = dealt.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+        laid_out = dealt.sortWithinPartitions(*self.row_keys).select(
+            value_array(self.features).alias("values"),
+            F.col(self.target).cast("double").alias("target"),
         )
-        trees = RandomForestRegressor(
-            featuresCol=_VECTOR,
-            labelCol=self.target,
-            numTrees=self.n_trees,
-            maxDepth=self.max_depth,
-            minInstancesPerNode=self.min_leaf_rows,
-            featureSubsetStrategy=str(math.isqrt(len(self.features))),
-            maxBins=_MLLIB_MAX_BINS,
-            cacheNodeIds=True,
-            seed=self.seed,
-        ).fit(laid_out)
-        low, high = float(target.lows[0]), float(target.highs[-1])
-        return ForestModel(self.features, thresholds, trees, low, high)
+        packed = laid_out.mapInArrow(pack, "parts array<binary>").rdd.glom()
+        shape = packed.getNumPartitions(), longest, self.n_trees
+        counts = bootstrap_counts(train.sparkSession, *shape, self.seed)
+        return packed.zip(counts).flatMap(lambda both: unpack(*both))
 
 
 def save_forest(model: ForestModel, store: Store) -> None:
-    """Store a model in place of any stored before. The commit names the folder of its trees."""
-    folder = f"forest_model/trees-{uuid4().hex}"
-    model.trees.save(f"{store.path}/{folder}")
-    head = (list(model.features), list(model.thresholds), folder, model.low, model.high)
-    store.commit(replace={"forest_model": small_table(store.spark, [head], _HEAD)})
+    """Store a model in place of any stored before."""
+    n_trees, depth, *nodes = model.trees
+    head = (list(model.features), list(model.thresholds), model.low, model.high, n_trees, depth)
+    row = (*head, *(values.ravel() for values in nodes))
+    store.commit(replace={"forest_model": small_table(store.spark, [row], _MODEL)})
 
 
 def load_forest(store: Store) -> ForestModel:
     """The model that :func:`save_forest` stored."""
-    features, thresholds, folder, low, high = store.read("forest_model").first()
-    trees = RandomForestRegressionModel.load(f"{store.path}/{folder}")
-    return ForestModel(tuple(features), [np.array(cuts) for cuts in thresholds], trees, low, high)
+    row = store.read("forest_model").first()
+    if "trees" in row:
+        trees = _mllib_trees(store.spark.read.parquet(f"{store.path}/{row.trees}/data"))
+    else:
+        nodes = row.feature, row.cut, np.reshape(row.children, (-1, 2)), row.value
+        trees = Trees(row.n_trees, row.depth, *map(np.array, nodes))
+    thresholds = [np.array(cuts) for cuts in row.thresholds]
+    return ForestModel(tuple(row.features), thresholds, trees, row.low, row.high)
+
+
+def _mllib_trees(saved: DataFrame) -> Trees:
+    """The trees of an older store, which keeps them in MLlib's format."""
+    nodes = saved.select("treeID", "nodeData.*").orderBy("id", "treeID").collect()
+    place = {(node.treeID, node.id): at for at, node in enumerate(nodes)}
+    children = np.array(
+        [
+            [place.get((node.treeID, child), at) for child in (node.leftChild, node.rightChild)]
+            for at, node in enumerate(nodes)
+        ]
+    )
+    level, (feature, cut) = np.zeros(len(nodes), int), np.zeros((2, len(nodes)), int)
+    for at, node in enumerate(nodes):
+        if node.leftChild >= 0:
+            level[children[at]] = level[at] + 1
+            feature[at], cut[at] = node.split.featureIndex, node.split.leftCategoriesOrThreshold[0]
+    value = np.array([node.prediction for node in nodes])
+    return Trees(int(np.sum(level == 0)), int(level.max()), feature, cut, children, value)
 
 
 def _partition_count(n_rows: int) -> int:
@@ -116,16 +170,13 @@ def _partition_count(n_rows: int) -> int:
     return max(at_least, math.ceil(n_rows / _ROWS_PER_PARTITION))
 
 
-def _with_bins(
-    rows: DataFrame, features: Sequence[str], thresholds: Sequence[np.ndarray]
-) -> DataFrame:
-    """Add the vector that says, for each feature, how many thresholds lie below its value."""
-    # A bucket includes its lower bound, and even a constant feature must be given two buckets.
-    bounds = [np.nextafter(cuts, np.inf).tolist() for cuts in thresholds]
-    splits = [[-math.inf, *inner, sys.float_info.max, math.inf] for inner in bounds]
-    bins = [f"{_VECTOR}_{name}" for name in features]
-    binned = Bucketizer(splitsArray=splits, inputCols=features, outputCols=bins).transform(rows)
-    # Declaring the vector's size spares MLlib a job to find it out.
-    size = {"ml_attr": {"num_attrs": len(features)}}
-    vector = array_to_vector(F.array(*bins)).alias(_VECTOR, metadata=size)
-    return binned.select("*", vector).drop(*bins)
+def _binned(values: pa.Array, thresholds: Sequence[np.ndarray]) -> np.ndarray:
+    """By feature and row, how many thresholds lie below the value."""
+    matrix = as_matrix(values, len(thresholds))
+    if np.isnan(matrix).any():
+        raise ValueError("a forest cannot score null or NaN features")
+    return np.ascontiguousarray(to_bins(matrix, thresholds).T, _bin_type(thresholds))
+
+
+def _bin_type(thresholds: Sequence[np.ndarray]) -> np.dtype:
+    return np.min_scalar_type(max(map(len, thresholds)))
