@@ -25,12 +25,10 @@ def target_lags(config: ForecastConfig = DEFAULT) -> dict[str, Column]:
 
 def trailing_means(config: ForecastConfig = DEFAULT) -> dict[str, Column]:
     """Mean revenue of the preceding rows; null until the window is full."""
-    series = f"PARTITION BY {', '.join(f'`{key}`' for key in config.keys)} ORDER BY period"
 
     def mean(rows: int) -> Column:
-        frame = f"{series} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
-        is_full = F.expr(f"count({TARGET}) OVER ({frame}) = {rows}")
-        return F.when(is_full, exact_sum(TARGET, over=frame) / rows)
+        total = exact_sum(TARGET, over=_preceding(rows, config))
+        return F.when(_has_revenues(rows, config), total / rows)
 
     return {name: mean(rows) for name, rows in config.mean_features.items()}
 
@@ -58,9 +56,10 @@ def add_features(panel: DataFrame, config: ForecastConfig = DEFAULT) -> DataFram
             **calendar_columns(F.col("period")),
             **covariate_lags(config),
             "category_code": category_code(F.col("category")),
+            "_has_means": _has_means(config),
         }
     )
-    return featured.withColumn("drop_reason", _drop_reason(config))
+    return featured.withColumn("drop_reason", _drop_reason(config)).drop("_has_means")
 
 
 def is_complete() -> Column:
@@ -94,12 +93,31 @@ def add_feature_vector(features: DataFrame, config: ForecastConfig = DEFAULT) ->
     return features.withColumn("features", array_to_vector(feature_array(config)))
 
 
+def _preceding(rows: int, config: ForecastConfig) -> str:
+    series = f"PARTITION BY {', '.join(f'`{key}`' for key in config.keys)} ORDER BY period"
+    return f"{series} ROWS BETWEEN {rows} PRECEDING AND 1 PRECEDING"
+
+
+def _has_revenues(rows: int, config: ForecastConfig) -> Column:
+    return F.expr(f"count({TARGET}) OVER ({_preceding(rows, config)}) = {rows}")
+
+
+def _has_means(config: ForecastConfig) -> Column:
+    """Whether no trailing mean is null: the longest window holds all the others.
+
+    A filter on the means themselves would repeat their exact sums, and make the generated code too
+    long for the JVM to compile.
+    """
+    longest = max(config.mean_features.values(), default=0)
+    return _has_revenues(longest, config) if longest else F.lit(True)
+
+
 def _drop_reason(config: ForecastConfig) -> Column:
     def any_null(*names: str) -> Column:
-        return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names))
+        return F.expr(" OR ".join(f"`{name}` IS NULL" for name in names) or "FALSE")
 
     return (
-        F.when(any_null(*config.lag_features, *config.mean_features), "warm_up")
+        F.when(any_null(*config.lag_features) | ~F.col("_has_means"), "warm_up")
         .when(any_null(TARGET, *COVARIATES.values()), "missing_measure")
         .when(any_null(*COVARIATES), "missing_previous_measure")
         .when(any_null("revenue_growth_pct"), "zero_base")
