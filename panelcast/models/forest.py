@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET
 from panelcast.models.base import PREDICTION, NoModel
-from panelcast.models.binning import as_matrix, distributions, to_bins, value_array
+from panelcast.models.binning import as_matrix, distributions, scores, to_bins, value_array
 from panelcast.models.forest_draws import bootstrap_counts
 from panelcast.models.forest_trees import Bag, Trees, grow
 from panelcast.session import small_table
@@ -45,14 +45,12 @@ class ForestModel:
     high: float
 
     def transform(self, rows: DataFrame) -> DataFrame:
-        def predict(values: pa.Array) -> pa.Array:
+        def predict(values: pa.Array) -> np.ndarray:
             means = self.trees.predict(_binned(values, self.thresholds))
             # On a handful of rows a bootstrap sample can be empty, and that tree predicts 0.
-            return pa.array(means.clip(self.low, self.high))
+            return means.clip(self.low, self.high)
 
-        # The mark keeps the optimiser from copying the call into filters and scoring rows twice.
-        score = F.arrow_udf(predict, "double").asNondeterministic()
-        return rows.withColumn(PREDICTION, score(value_array(self.features)))
+        return rows.withColumn(PREDICTION, scores(predict, self.features))
 
 
 @dataclass(frozen=True)

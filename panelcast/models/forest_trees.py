@@ -17,6 +17,7 @@ from pyspark import RDD
 from panelcast.models.descent import RowSets
 from panelcast.models.forest_draws import candidate_features, drawing_order
 from panelcast.models.trees import nodes_reached
+from panelcast.models.workers import WithCode, settle_worker
 
 # Nodes whose histograms do not fit in this much wait for a later pass.
 MAX_PASS_BYTES = 256 * 2**20
@@ -40,23 +41,26 @@ class Trees(NamedTuple):
     children: np.ndarray
     value: np.ndarray
 
-    def leaves(self, tree: int, sets: RowSets) -> np.ndarray:
-        """The leaf of a tree that each row of a block ends in."""
+    def leaves(self, tree: int, sets: RowSets) -> tuple[np.ndarray, np.ndarray]:
+        """A list of a tree's leaves, and the place in it that each row of a block ends in."""
         levels, n_levels = [np.array([tree])], min(self.depth, _SET_LEVELS)
         for _ in range(n_levels):
             levels.append(self.children[levels[-1]].ravel())
         top, bins = np.concatenate(levels), sets.bins
         reached = nodes_reached(bins, self.feature[top], self.cut[top], n_levels, sets)
+        if n_levels == self.depth:
+            return levels[-1], reached
         node = levels[-1].take(reached)
         for _ in range(n_levels, self.depth):
             goes_right = bins[self.feature[node], np.arange(len(node))] > self.cut[node]
             node = self.children[node, goes_right.astype(np.intp)]
-        return node
+        return np.unique(node, return_inverse=True)
 
     def predict(self, bins: np.ndarray) -> np.ndarray:
         """The mean of the trees for rows given as bins by feature."""
-        sets, trees = RowSets(bins), range(self.n_trees)
-        return sum(self.value.take(self.leaves(tree, sets)) for tree in trees) / self.n_trees
+        sets = RowSets(bins)
+        ends = (self.leaves(tree, sets) for tree in range(self.n_trees))
+        return sum(self.value[leaves].take(places) for leaves, places in ends) / self.n_trees
 
 
 class _Open(NamedTuple):
@@ -125,9 +129,10 @@ def _best_splits(
     bags: RDD[Bag], trees: Trees, opened: Mapping[int, _Open], n_bins: np.ndarray, min_rows: int
 ) -> dict[int, _Splits]:
     """One pass. Partitions are added up in their order, so that rounding is the same every time."""
-    shared, width = bags.context.broadcast((trees, opened)), int(n_bins.max())
+    shared, width = bags.context.broadcast(WithCode((trees, opened))), int(n_bins.max())
 
     def count(part: int, own_bags: Iterable[Bag]) -> Iterator[tuple]:
+        settle_worker()
         trees, opened = shared.value
         line_of_node = np.full(len(trees.value), -1, np.int32)
         for own in opened.values():
@@ -135,10 +140,11 @@ def _best_splits(
         for bins, target, counts in own_bags:
             sets = RowSets(bins)
             for tree, own in opened.items():
-                lines = line_of_node.take(trees.leaves(tree, sets))
-                yield (tree, part), _count((bins, target, counts[tree]), lines, own.features, width)
+                bag, (leaves, places) = (bins, target, counts[tree]), trees.leaves(tree, sets)
+                yield (tree, part), _count(bag, places, line_of_node[leaves], own.features, width)
 
     def choose(partials: Iterable[tuple]) -> Iterator[tuple[int, _Splits]]:
+        settle_worker()
         _, opened = shared.value
         for tree, parts in groupby(partials, key=lambda pair: pair[0][0]):
             cells = _total((part for _, part in parts), (*opened[tree].features.shape, width))
@@ -154,26 +160,54 @@ def _best_splits(
     return found
 
 
-def _count(bag: Bag, lines: np.ndarray, features: np.ndarray, width: int) -> Histograms:
-    """One tree's drawn rows by open leaf, candidate feature and bin."""
+def _count(
+    bag: Bag, places: np.ndarray, lines: np.ndarray, features: np.ndarray, width: int
+) -> Histograms:
+    """One tree's drawn rows by open leaf, candidate feature and bin, added up in their order.
+
+    ``lines`` gives each place its line of ``features``, or -1 if its leaf is not open.
+    """
     bins, target, counts = bag
-    rows = np.flatnonzero((counts > 0) & (lines >= 0))
-    lines, target = lines.take(rows).astype(np.intp), target.take(rows)
+    rows = np.flatnonzero(counts > 0)
+    target = target.take(rows)
     row_draws, row_sums = counts.take(rows).astype(np.int32), np.empty(len(rows), complex)
     np.multiply(row_draws, target, out=row_sums.real)
     np.multiply(row_sums.real, target, out=row_sums.imag)
 
-    draws, sums = (np.zeros(features.size * width, kind) for kind in (np.int32, complex))
-    first_cell = lines * (features.shape[1] * width)
-    for slot, first_value in enumerate(features.T * bins.shape[1]):
-        cell = first_cell + bins.take(first_value.take(lines) + rows)
+    # The rows of all other leaves go to a spare last line, which is cheaper than picking them out.
+    n_cells, line_cells = features.size * width, features.shape[1] * width
+    draws, sums = (np.zeros(n_cells + line_cells, kind) for kind in (np.int32, complex))
+    first_cells = np.where(lines < 0, n_cells, lines * line_cells)
+    first_cells = first_cells.astype(np.min_scalar_type(len(draws)))
+    for slot, cell in enumerate(_cells(bins, rows, places, first_cells, features[lines])):
         np.add.at(draws[slot * width :], cell, row_draws)
         np.add.at(sums[slot * width :], cell, row_sums)
+    draws, sums = draws[:n_cells], sums[:n_cells]
     is_filled = draws > 0
     draws = draws.compress(is_filled).astype(np.min_scalar_type(draws.max()))
     return np.packbits(is_filled), draws, sums.compress(is_filled)
 
 
+def _cells(
+    bins: np.ndarray, rows: np.ndarray, places: np.ndarray, firsts: np.ndarray, tried: np.ndarray
+) -> Iterator[np.ndarray]:
+    """Per candidate, each row's bin plus the first cell of its place, always in the same array."""
+    cell = np.empty(len(rows), np.intp)
+    if len(tried) == 1:
+        for feature in tried[0]:
+            cell[:] = firsts[0] + bins[feature].take(rows)
+            yield cell
+        return
+    place = places.take(rows).astype(np.intp)
+    first_cell = firsts.take(place)
+    for first_value in tried.T * bins.shape[1]:
+        # No place is out of range, but only a mode that cannot fail writes straight into ``out``.
+        first_value.take(place, out=cell, mode="clip")
+        cell += rows
+        cell[:] = first_cell + bins.take(cell)
+        yield cell
+
+
 def _total(parts: Iterable[Histograms], shape: tuple[int, ...]) -> np.ndarray:
     """The three moments of each cell."""
     draws, sums = np.zeros(shape), np.zeros(shape, complex)
