@@ -9,7 +9,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import cache
+from threading import Lock
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +27,8 @@ _CELLS_PER_LOG_UNIT = 128
 # Going down a tree has a cost of its own, which takes this many rows to pay off.
 SCORING_ROWS = 50_000
 
+_measure_in_scope: ContextVar[Callable] = ContextVar("shared distributions")
+
 
 @dataclass(frozen=True, eq=False)
 class Distribution:
@@ -64,6 +70,26 @@ def distributions(
 
     Exact sums of fractions of cents are slow. With ``only_sum``, other columns' sums are left at 0.
     """
+    return _measure_in_scope.get(_measure)(rows, tuple(columns), only_sum)
+
+
+@contextmanager
+def shared_distributions() -> Iterator[None]:
+    """Within the block, all who ask for the same :func:`distributions` share one aggregate."""
+    remembered, lock = cache(_measure), Lock()
+
+    def measure_once(*request: object) -> list[Distribution]:
+        with lock:
+            return remembered(*request)
+
+    outer = _measure_in_scope.set(measure_once)
+    try:
+        yield
+    finally:
+        _measure_in_scope.reset(outer)
+
+
+def _measure(rows: DataFrame, columns: Sequence[str], only_sum: str | None) -> list[Distribution]:
     value = F.col("value")
     summand = F.when(F.col("column") == columns.index(only_sum), value) if only_sum else value
     cell = F.floor(F.signum(value) * F.log1p(F.abs(finite(value))) * _CELLS_PER_LOG_UNIT)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT, ERROR_GOAL_PCT, TARGET, ForecastConfig
 from panelcast.functions.metrics import error_measures
 from panelcast.models.base import PREDICTION, Learner, Model, NoModel
+from panelcast.models.binning import shared_distributions
 from panelcast.operators.splits import TEST, split_label, training_rows
 from panelcast.session import map_concurrently, small_table
 
@@ -25,6 +26,7 @@ _RANKING = (
 _RMSE_TIE = 1e-6
 
 
+@shared_distributions()
 def fit_models(
     learners: Mapping[str, Learner], features: DataFrame, config: ForecastConfig = DEFAULT
 ) -> dict[str, Model]:

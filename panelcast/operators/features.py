@@ -48,16 +48,15 @@ def covariate_lags(config: ForecastConfig = DEFAULT) -> dict[str, Column]:
 
 def add_features(panel: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
     """Every panel row with its features and ``drop_reason``, which is null on complete rows."""
-    featured = panel.withColumns(
-        {
-            **target_lags(config),
-            **trailing_means(config),
-            **lagged_growth(config),
-            **calendar_columns(F.col("period")),
-            **covariate_lags(config),
-            "category_code": category_code(F.col("category")),
-            "_has_means": _has_means(config),
-        }
+    history = target_lags(config) | trailing_means(config) | lagged_growth(config)
+    calendar, covariates = calendar_columns(F.col("period")), covariate_lags(config)
+    code = {"category_code": category_code(F.col("category"))}
+    names = dict.fromkeys([*panel.columns, *history, *calendar, *covariates, *code, "_has_means"])
+    # What a row tells by itself is added after the window, so that it is not shuffled and sorted.
+    featured = (
+        panel.withColumns({**history, **covariates, "_has_means": _has_means(config)})
+        .withColumns(calendar | code)
+        .select(*(f"`{name}`" for name in names))
     )
     return featured.withColumn("drop_reason", _drop_reason(config)).drop("_has_means")
 

@@ -16,3 +16,10 @@ def test_no_method_is_left_to_the_interpreter(spark, capsys):
         build_features(monthly_panel(orders)).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert max(map(int, sizes)) < LONGEST_COMPILED_METHOD
+
+
+def test_features_of_a_single_row_do_not_pass_through_the_window(spark, capsys):
+    orders = samples.frame(spark, "retail_orders", samples.seasonal_orders())
+    build_features(monthly_panel(orders)).explain()
+    _, window_and_input = capsys.readouterr().out.split("Window [")
+    assert not re.search("category_code|month_sin|month_of_year", window_and_input)
