@@ -19,7 +19,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark import RDD, StorageLevel
+from pyspark import RDD, Broadcast, StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -196,18 +196,8 @@ class _Residuals:
 
     def subtract(self, finished: Mapping[int, Front]) -> None:
         """Take finished trees off the residuals. The next pass does it and fills the cache."""
-
-        def advance(block: Block) -> Block:
-            settle_worker()
-            bins, seeds, residuals, tally = block
-            bundles = _bundled(bins, seeds, tally, finished)
-            left = {
-                key: finished[key].remainder(bundles, residuals[key])
-                for key in residuals.keys() & finished.keys()
-            }
-            return bins, seeds, left, tally
-
-        advanced = self.blocks.map(advance)
+        code, fields = _for_tasks(self.blocks, finished)
+        advanced = self.blocks.map(lambda block: code.value["advance"](block, fields))
         if self._n_updates % CACHES_PER_CHECKPOINT == 0:
             advanced = self._checkpoint(advanced)
         self._earlier.unpersist()
@@ -228,19 +218,41 @@ class _Residuals:
         blocks.saveAsPickleFile(path, batchSize=1)
         if len(self._checkpoints) > 1:
             self._checkpoints.pop(0).discard()
-        return blocks.context.pickleFile(path, minPartitions=1)
+        saved, n_parts = blocks.context.pickleFile(path, minPartitions=1), blocks.getNumPartitions()
+        # Large files are read in pieces. As partitions, those would add tasks to every step.
+        return saved.coalesce(n_parts) if saved.getNumPartitions() > n_parts else saved
 
 
 def _count(blocks: RDD[Block], fronts: Mapping[int, Front]) -> RDD:
     """The histograms of each model, keyed by the model and by the partition they cover."""
-    count = shipped(blocks.context, _count_partition)
-    # Plain tuples travel without the code of their class.
-    fields = {key: tuple(front) for key, front in fronts.items()}
-    return blocks.mapPartitionsWithIndex(lambda part, own: count.value(part, own, fields))
+    code, fields = _for_tasks(blocks, fronts)
+    return blocks.mapPartitionsWithIndex(lambda part, own: code.value["count"](part, own, fields))
+
+
+def _for_tasks(blocks: RDD[Block], fronts: Mapping[int, Front]) -> tuple[Broadcast, dict]:
+    """The code that tasks run, and the fronts as plain tuples, which travel without their class."""
+    code = shipped(blocks.context, advance=_advance, count=_count_usable)
+    return code, {key: tuple(front) for key, front in fronts.items()}
+
+
+def _advance(block: Block, fields: Mapping[int, tuple]) -> Block:
+    settle_worker()
+    finished = {key: Front(*own) for key, own in fields.items()}
+    bins, seeds, residuals, tally = block
+    bundles = _bundled(bins, seeds, tally, finished)
+    left = {
+        key: finished[key].remainder(bundles, residuals[key])
+        for key in residuals.keys() & finished.keys()
+    }
+    return bins, seeds, left, tally
+
+
+def _count_usable(part: int, blocks: Iterable[Block], fields: Mapping[int, tuple]) -> Iterator:
+    return _count_partition(part, blocks, fields, all_features=False)
 
 
 def _count_partition(
-    part: int, blocks: Iterable[Block], fields: Mapping[int, tuple]
+    part: int, blocks: Iterable[Block], fields: Mapping[int, tuple], *, all_features: bool = True
 ) -> Iterator[tuple]:
     settle_worker()
     fronts = {key: Front(*own) for key, own in fields.items()}
@@ -248,7 +260,9 @@ def _count_partition(
     for bins, seeds, residuals, tally in blocks:
         bundles = _bundled(bins, seeds, tally, fronts)
         for key in residuals.keys() & fronts.keys():
-            cells = fronts[key].histograms(bins, seeds, residuals[key], bundles, recount=False)
+            cells = fronts[key].histograms(
+                bins, seeds, residuals[key], bundles, recount=False, all_features=all_features
+            )
             sums[key] = sums[key] + cells if key in sums else cells
     return (((key, part), _thinned(cells)) for key, cells in sums.items())
 

@@ -21,11 +21,10 @@ Tally = tuple[np.ndarray, list[np.ndarray | None]]
 
 
 class Sample(NamedTuple):
-    """Whether each row is sampled, and the rows that are not. Equal keys mean equal samples."""
+    """Whether each row is sampled. Equal keys mean equal samples."""
 
     key: tuple
     is_sampled: np.ndarray
-    left_out: np.ndarray
 
 
 class Bundles:
@@ -52,15 +51,15 @@ class Bundles:
         """The rows whose seed, times the scrambler, is within the limit."""
         key = (scrambler, limit) if limit < _LARGEST_SEED else ()
         if key not in self._samples:
-            is_sampled = scrambler * self._seeds <= limit
-            self._samples[key] = Sample(key, is_sampled, np.flatnonzero(~is_sampled))
+            self._samples[key] = Sample(key, scrambler * self._seeds <= limit)
         return self._samples[key]
 
     def counts(self, sample: Sample) -> np.ndarray:
         """The number of sampled rows by feature and bin."""
         if sample.key not in self._counts:
+            left_out = np.flatnonzero(~sample.is_sampled)
             self._counts[sample.key] = self._all_counts - self._margins(
-                np.bincount(code.take(sample.left_out), None, math.prod(shape))
+                np.bincount(code.take(left_out), None, math.prod(shape))
                 for shape, code in self._codes
             )
         return self._counts[sample.key]
@@ -76,19 +75,30 @@ class Bundles:
         return self._margins(sum_by(code, math.prod(shape)) for shape, code in self._codes)
 
     def add_by_node(
-        self, cells: np.ndarray, rows: np.ndarray, nodes: np.ndarray, weights: np.ndarray
+        self,
+        cells: np.ndarray,
+        rows: np.ndarray,
+        nodes: np.ndarray,
+        weights: np.ndarray,
+        wanted: np.ndarray | None = None,
     ) -> None:
-        """Add the weights of some rows, by feature and bin, to their nodes' lines of ``cells``."""
+        """Sum the weights of some rows, by feature and bin, in their nodes' empty ``cells``.
+
+        A feature that is not ``wanted`` may get all of a node's weights in its first bin.
+        """
         nodes = nodes.astype(np.min_scalar_type(cells.size))
         flat, lines = cells.ravel(), nodes * cells.shape[1]
+        is_wanted = np.ones(cells.shape[1], bool) if wanted is None else wanted.repeat(self._n_bins)
         for start, column, bins_of_code in self._columns:
-            if bins_of_code is None:
+            if bins_of_code is not None:
+                joint = np.zeros((len(cells), len(bins_of_code)), weights.dtype)
+                places = nodes * len(bins_of_code) + column.take(rows)
+                np.add.at(joint.ravel(), places.astype(np.intp), weights)
+                np.add.at(cells, (slice(None), start + bins_of_code), joint[:, :, None])
+            elif is_wanted[start] or not start:
                 np.add.at(flat[start:], (lines + column.take(rows)).astype(np.intp), weights)
-                continue
-            joint = np.zeros((len(cells), len(bins_of_code)), weights.dtype)
-            places = nodes * len(bins_of_code) + column.take(rows)
-            np.add.at(joint.ravel(), places.astype(np.intp), weights)
-            np.add.at(cells, (slice(None), start + bins_of_code), joint[:, :, None])
+            else:
+                cells[:, start] = cells[:, : self._n_bins[0]].sum(1)
 
     @cached_property
     def _codes(self) -> list[tuple[list[int], np.ndarray]]:

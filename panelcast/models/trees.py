@@ -55,6 +55,7 @@ class Front(NamedTuple):
         scrambler, sample_limit: A tree samples a row if its scrambler times the row's seed is
             within the limit. That gives the same sample however rows are cut into blocks.
         largest: The node with the most rows on each tree's last level. Only speed depends on it.
+        may_use: The features that each tree may split on.
     """
 
     feature: np.ndarray
@@ -65,6 +66,7 @@ class Front(NamedTuple):
     sample_limit: np.uint64
     starts: np.ndarray
     largest: np.ndarray
+    may_use: np.ndarray
 
     def descend(
         self, bins: np.ndarray, trees: slice = slice(None), sets: RowSets | None = None
@@ -92,6 +94,7 @@ class Front(NamedTuple):
         bundles: Bundles | None = None,
         *,
         recount: bool = True,
+        all_features: bool = True,
     ) -> np.ndarray:
         """For each open node of the unfinished trees, its sampled rows summed by feature and bin.
 
@@ -100,6 +103,8 @@ class Front(NamedTuple):
         Args:
             recount: Whether to count a tree's whole sample again below its root. If not, the
                 largest node lacks those counts until :meth:`Ensemble.restore_counts` adds them.
+            all_features: Whether to bin the features that a tree may not split on as well. If not,
+                only their total over a node's bins is right.
         """
         bundles = bundles or Bundles(bins, seeds, np.diff(self.starts))
         growing = np.flatnonzero(2**self.depth < self.leaf.shape[1])
@@ -109,16 +114,18 @@ class Front(NamedTuple):
 
         # The samples of two trees are summed at once, as the parts of complex numbers.
         left, paired = self.remainder(bundles, residuals), np.zeros(len(seeds), complex)
+        rounded = np.empty(len(seeds))
         for pair in batched(growing, 2):
             for tree, weights in zip(pair, (paired.real, paired.imag)):
                 sample = bundles.sample(self.scrambler[tree], self.sample_limit)
-                np.rint(left, out=weights)
-                weights[sample.left_out] = 0
+                np.multiply(np.rint(left, out=rounded), sample.is_sampled, out=weights)
                 own, largest = by_tree[tree], int(self.largest[tree])
                 if self.depth[tree]:
                     nodes = self._take_off(tree, bundles, left)
                     rows = np.flatnonzero((nodes != largest) & sample.is_sampled)
-                    bundles.add_by_node(own, rows, nodes.take(rows), weights[rows] + 1j)
+                    wanted = None if all_features else self.may_use[tree]
+                    counted = rounded.take(rows) + 1j
+                    bundles.add_by_node(own, rows, nodes.take(rows), counted, wanted)
                     own[largest] -= own.sum(0)
                 if recount or not self.depth[tree]:
                     own[largest].imag += bundles.counts(sample)
@@ -172,8 +179,8 @@ class Ensemble:
         depth = np.minimum(step - self.first_step[trees], self.settings.max_depth)
         limit = np.uint64(int(self.settings.row_sample * 2**64) - 1)
         shapes = (part[trees].copy() for part in (self.feature, self.cut, self.leaf))
-        largest = self.largest[trees].copy()
-        return Front(*shapes, depth, self.scrambler[trees], limit, self.starts, largest)
+        largest, may_use = self.largest[trees].copy(), self.may_use[trees]
+        return Front(*shapes, depth, self.scrambler[trees], limit, self.starts, largest, may_use)
 
     def restore_counts(self, step: int, histograms: np.ndarray) -> None:
         """Complete, in place, histograms made without a recount. It has to see every step."""

@@ -29,9 +29,9 @@ def settle_worker() -> None:
 
 
 @lru_cache(maxsize=1)
-def shipped(context: SparkContext, function: Callable) -> Broadcast:
-    """A function, as the ``value`` that tasks see, so that its code need not go with each job."""
-    return context.broadcast(WithCode(function))
+def shipped(context: SparkContext, **functions: Callable) -> Broadcast:
+    """Functions by name, as the ``value`` that tasks see, so that jobs need not carry the code."""
+    return context.broadcast(WithCode(functions))
 
 
 class WithCode:

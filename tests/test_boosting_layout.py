@@ -20,3 +20,19 @@ def test_small_batches_are_joined_into_blocks_for_the_same_model(spark, seasonal
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "16"}):
         assert_same_trees(learner.fit(seasonal.coalesce(1)), in_whole_partitions)
     assert passes == [[[48, 48, 12]] * 2] * 6
+
+
+def test_a_checkpoint_that_is_read_in_pieces_adds_no_tasks(spark, monkeypatch):
+    rows = spark.range(60_000).selectExpr("id", "id % 90 AS level", "DOUBLE(id % 30) AS revenue")
+    learner, context = Boosting(("level",), ("id",), BoostingSettings(5, 2)), spark.sparkContext
+    in_whole_files, count, read = learner.fit(rows), boosting._count, context.pickleFile
+    n_tasks = []
+
+    def note_tasks(blocks, fronts):
+        n_tasks.append(blocks.getNumPartitions())
+        return count(blocks, fronts)
+
+    monkeypatch.setattr(boosting, "_count", note_tasks)
+    monkeypatch.setattr(context, "pickleFile", lambda path, **_: read(path, minPartitions=10))
+    assert_same_trees(learner.fit(rows), in_whole_files)
+    assert n_tasks == [2] * 6
