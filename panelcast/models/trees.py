@@ -252,14 +252,23 @@ def nodes_reached(
 
     That tests all rows at all nodes, but on whole lines of bits, which beats following each row.
     """
-    above = (sets or RowSets(bins)).above(feature[: 2**depth - 1], cut[: 2**depth - 1])
     reached = np.zeros(bins.shape[1], np.min_scalar_type(2**depth - 1))
-    members = np.full((1, above.shape[1]), 255, np.uint8)
+    if not depth:
+        return reached
+    # A left child takes over its parent's line, and a right child that of its parent's split.
+    order = [np.zeros(1, np.intp)] * 2
+    for _ in range(1, depth):
+        order.append((2 * order[-1] + [[1], [2]]).ravel())
+    nodes = np.concatenate(order)
+    lines = (sets or RowSets(bins)).above(feature[nodes], cut[nodes])
+    lines[0] = 255
     for level in range(depth):
-        right = members & above[2**level - 1 : 2 ** (level + 1) - 1]
-        reached += reached + np.unpackbits(np.bitwise_or.reduce(right), count=len(reached))
+        members, right = lines[: 2**level], lines[2**level : 2 ** (level + 1)]
+        right &= members
+        reached += reached
+        reached += np.unpackbits(np.bitwise_or.reduce(right), count=len(reached))
         if level + 1 < depth:
-            members = np.concatenate([members ^ right, right], 1).reshape(2 * len(right), -1)
+            members ^= right
     return reached
 
 
