Read and write the records less often in clean_orders_run

Symptom: clean_orders_run passed over the order records eleven times and wrote them out three times.
Evidence: On 4.4M orders it read 49.8M rows in 22 scans and 26 stages; each interim panel, the spellings and both kinds of set-aside record scanned a full copy.
Fix: Keep one table of distinct records, marked with their copies and whether they survive the corrections. One roll-up of it gives both interim revenues and the categories to respell, and one scan gives all set-aside records.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1304 -> 1098 s, shuffle 6.24 -> 5.38 GB, spill 0.00 -> 0.00 GB, read 9.58 -> 5.86 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 805 -> 805 MB; at 6 GB of input CPU 8868 -> 5911 s, shuffle 87.89 -> 68.57 GB, spill 0.00 -> 0.00 GB, read 56.19 -> 33.91 GB, longest task 15 -> 17 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1387 -> 1033 s, shuffle 6.23 -> 5.36 GB, spill 0.00 -> 0.00 GB, read 9.61 -> 5.86 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 805 -> 805 MB.

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.amounts import exact_sum
 from panelcast.operators.corrections import ORDER_VALUES, deciding_corrections
-from panelcast.operators.panel import is_usable, monthly_panel, usable
+from panelcast.operators.panel import is_usable, monthly_panel, totals_with_undated, usable
 from panelcast.operators.quality import count_copies, unlisted_spellings
 from panelcast.storage import Store, materialize, scratch_scope
 
 CLEAN_ORDERS, SET_ASIDE, CLEAN_PANEL, BRIDGE = "clean_orders", "set_aside", "clean_panel", "bridge"
 
 _RECORD = ["order_id", *ORDER_VALUES]
+_CELL = ["category", "period"]
+_REPEATED = "repeated_record"
+_REVENUES = ("raw_revenue", "distinct_revenue", "corrected_revenue", "revenue")
 _CHANGES = ("repeat_change", "correction_change", "spelling_change")
 
 
@@ -28,47 +31,92 @@ def repair_orders(
     They are the clean, usable records; the records set aside, each with its ``reason`` and the
     number of its copies; the clean monthly panel; and a bridge from raw to clean revenue.
     """
-    has_id, once = F.col("order_id").isNotNull(), F.lit(1).cast("bigint").alias("copies")
-    # Without an order id, equal records cannot be told from two equal sales.
-    counted = count_copies(orders.where(has_id)).select(*_RECORD, "copies")
-    distinct = materialize(counted.union(orders.where(~has_id).select(*_RECORD, once)), "distinct")
-
     deciding = materialize(deciding_corrections(corrections), "deciding-corrections")
-    untouched = distinct.join(deciding, "order_id", "left_anti").select(_RECORD)
-    upserts = deciding.where(~F.col("is_deleted")).select(_RECORD)
-    corrected = materialize(untouched.union(upserts), "corrected")
-
-    names = unlisted_spellings(corrected, catalog).select("category", "listed_category").dropna()
-    matched = corrected.join(materialize(names, "spellings"), "category", "left")
-    spelling = F.coalesce("listed_category", "category")
-    clean = matched.withColumn("category", spelling).select(_RECORD)
+    ledger = materialize(_ledger(orders, deciding), "ledger")
+    interim = materialize(_interim_revenues(ledger), "interim-revenues")
+
+    # These totals name every category, so the records need not be read for the spellings.
+    sold = interim.withColumnRenamed("corrected_revenue", "net_revenue")
+    names = unlisted_spellings(sold, catalog).select("category", "listed_category").dropna()
+    names = materialize(names, "spellings")
+    matched = ledger.where("is_current").join(names, "category", "left")
+    clean = matched.withColumn("category", _spelling()).select(_RECORD)
     panel = materialize(monthly_panel(clean), "clean-panel")
 
-    resent = distinct.withColumn("copies", F.col("copies") - 1).where(F.col("copies") > 0)
-    fault = F.when(F.col("category").isNull(), "null_category").otherwise("bad_period")
-    unusable = clean.where(~F.coalesce(is_usable(), F.lit(False))).select("*", once, fault)
     store.commit(
         replace={
             CLEAN_ORDERS: usable(clean),
-            SET_ASIDE: resent.withColumn("reason", F.lit("repeated_record")).union(unusable),
+            SET_ASIDE: _set_aside(ledger, names),
             CLEAN_PANEL: panel,
-            BRIDGE: _bridge([*map(monthly_panel, (orders, distinct, corrected)), panel]),
+            BRIDGE: _bridge(monthly_panel(orders), interim, panel),
         }
     )
 
 
-def _bridge(panels: list[DataFrame]) -> DataFrame:
+def _ledger(orders: DataFrame, deciding: DataFrame) -> DataFrame:
+    """Every distinct record from before or after the corrections.
+
+    ``copies`` is how often it came among the orders, so 0 for a correction's own record.
+    ``is_current`` says whether it stands after the corrections.
+    """
+    has_id = F.col("order_id").isNotNull()
+    corrected = deciding.select("order_id", F.lit(True).alias("is_corrected"))
+    counted = (
+        count_copies(orders.where(has_id))
+        .join(corrected, "order_id", "left")
+        .select(*_RECORD, "copies", F.col("is_corrected").isNull().alias("is_current"))
+    )
+    # Without an order id, equal records cannot be told from two equal sales.
+    without_id = orders.where(~has_id).select(*_RECORD, F.lit(1), F.lit(True))
+    upserts = deciding.where(~F.col("is_deleted")).select(*_RECORD, F.lit(0), F.lit(True))
+    return counted.union(without_id).union(upserts)
+
+
+def _interim_revenues(ledger: DataFrame) -> DataFrame:
+    """Monthly revenue before and after the corrections. Unusable records have no ``period``."""
+    amounts = {
+        "distinct_revenue": F.when(F.col("copies") > 0, F.col("net_revenue")),
+        "corrected_revenue": F.when(F.col("is_current"), F.col("net_revenue")),
+    }
+    sums = [exact_sum(name).alias(name) for name in amounts]
+    totals = totals_with_undated(ledger.withColumns(amounts), extra=sums)
+    return totals.select(*_CELL, *amounts)
+
+
+def _set_aside(ledger: DataFrame, names: DataFrame) -> DataFrame:
+    """Surplus copies as they were received, and unusable records as mended. One can be both."""
+    is_resent = F.col("copies") > 1
+    is_unusable = F.col("is_current") & ~F.coalesce(is_usable(), F.lit(False))
+    fault = F.when(F.col("category").isNull(), "null_category").otherwise("bad_period")
+    reasons = F.array_compact(F.array(F.when(is_resent, _REPEATED), F.when(is_unusable, fault)))
+    is_repeat = F.col("reason") == _REPEATED
+    return (
+        ledger.where(is_resent | is_unusable)
+        .join(names, "category", "left")
+        .withColumn("reason", F.explode(reasons))
+        .withColumn("category", F.when(is_repeat, F.col("category")).otherwise(_spelling()))
+        .withColumn("copies", F.when(is_repeat, F.col("copies") - 1).otherwise(1))
+        .select(*_RECORD, "copies", "reason")
+    )
+
+
+def _bridge(raw: DataFrame, interim: DataFrame, clean: DataFrame) -> DataFrame:
     """Per category and month, the raw revenue and what each stage changed of it."""
-    stacked = reduce(
-        DataFrame.union, (panel.withColumn("stage", F.lit(at)) for at, panel in enumerate(panels))
+    stacked = (
+        raw.select(*_CELL, F.col("revenue").alias("raw_revenue"))
+        .unionByName(interim.where(F.col("period").isNotNull()), allowMissingColumns=True)
+        .unionByName(clean.select(*_CELL, "revenue", "n_orders"), allowMissingColumns=True)
     )
-    stages = [F.col("stage") == at for at in range(len(panels))]
-    revenues = [F.sum(F.when(stage, F.col("revenue")).otherwise(0)) for stage in stages]
+    revenues = [F.coalesce(F.sum(name), F.lit(0)) for name in _REVENUES]
     changes = (after - before for before, after in pairwise(revenues))
-    return stacked.groupBy("category", "period").agg(
+    return stacked.groupBy(_CELL).agg(
         revenues[0].alias("raw_revenue"),
         *(change.alias(name) for name, change in zip(_CHANGES, changes)),
         revenues[-1].alias("revenue"),
-        F.sum(F.when(stages[-1], F.col("n_orders")).otherwise(0)).alias("n_orders"),
-        F.bool_or(stages[-1]).alias("in_panel"),
+        F.coalesce(F.sum("n_orders"), F.lit(0)).alias("n_orders"),
+        F.sum("n_orders").isNotNull().alias("in_panel"),
     )
+
+
+def _spelling() -> Column:
+    return F.coalesce("listed_category", "category")

@@ -57,6 +57,14 @@ def totals_with_skipped(orders: DataFrame, keys: Sequence[str] = DEFAULT.keys) -
     return _totals(orders.withColumns({at: F.when(condition, F.col(at)) for at in places}), keys)
 
 
+def totals_with_undated(
+    orders: DataFrame, keys: Sequence[str] = DEFAULT.keys, extra: Sequence[Column] = ()
+) -> DataFrame:
+    """The monthly totals, and per series one more row without period for its unusable records."""
+    month = {at: F.when(is_usable(keys), F.col(at)) for at in ("order_year", "order_month")}
+    return _totals(orders.withColumns(month), keys, extra)
+
+
 def added_totals() -> list[Column]:
     """The aggregates that add up rows of :func:`monthly_totals`."""
     return [

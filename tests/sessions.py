@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from itertools import count
+from uuid import uuid4
 
 import pytest
 from pyspark.sql import SparkSession
@@ -39,3 +40,18 @@ def stopping_at_commit(number: int, *, just_after: bool = False) -> Iterator[Non
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="simulated stop"):
         patch.setattr(store, "create_file", create_or_stop)
         yield
+
+
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the action's jobs read from files, those of scratch tables included."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(context.statusTracker().getJobInfo, core.statusTracker().getJobIdsForTag(tag))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(core.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
