@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from dataclasses import replace
+from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET, ForecastConfig
@@ -15,9 +16,10 @@ from panelcast.operators.features import build_features
 from panelcast.operators.forecasting import fit_and_forecast
 from panelcast.operators.panel import added_totals, monthly_totals, panel_of_totals
 from panelcast.session import map_concurrently
-from panelcast.storage import KeyedTable, Step, Store, materialize, scratch_scope
+from panelcast.storage import KeyedTable, Step, Store, materialize, materialize_by, scratch_scope
 
 _VINTAGES = "forecast_vintages"
+_SPAN = ("valid_from", "valid_until")
 
 
 class ForecastHistory:
@@ -96,23 +98,65 @@ def replay(
     """The forecasts that a run on each date would have made, in date order.
 
     A run sees the records received before its date and booked before its month. The orders are
-    read once for all runs, and totalled by the first run that they had arrived for.
+    read once for all runs. No feature looks ahead, so runs share a series' feature rows until a
+    late record changes a month that they have seen. Each run fits its own model.
     """
-    days, keys = sorted(set(run_dates)), config.keys
+    days = sorted(set(run_dates))
     if not days:
         return {}
-    dated = orders.withColumn("first_run", _first_run_after(F.col("received_at"), days))
-    totals = materialize(monthly_totals(dated, [*keys, "first_run"]), "totals-by-run")
+    versions = materialize(_panel_versions(orders, days, config.keys), "panel-versions")
+    features = materialize_by(_features_by_span(versions, days, config), _SPAN, "features")
 
     def forecast_on(day: date) -> DataFrame:
-        is_known = (F.col("first_run") <= day) & (F.col("period") < day.replace(day=1))
-        known = totals.where(is_known).groupBy(*keys, "period").agg(*added_totals())
-        features = build_features(panel_of_totals(known, keys), config)
-        return fit_and_forecast(learner, features, config)
+        in_span = (F.col("valid_from") <= day) & (F.col("valid_until") > day)
+        known = features.where(in_span & (F.col("period") < day.replace(day=1))).drop(*_SPAN)
+        return fit_and_forecast(learner, known, config, saved=True)
 
     return dict(zip(days, map_concurrently(orders.sparkSession, forecast_on, days)))
 
 
+def _panel_versions(orders: DataFrame, days: Sequence[date], keys: Sequence[str]) -> DataFrame:
+    """Each panel row as it stood from ``first_run`` until more records arrived for ``next_run``.
+
+    ``due_run`` is the first run after the row's month. ``restated_on`` lists the runs for which
+    records of the series arrived after their month was due.
+    """
+    dated = orders.withColumn("first_run", _first_run_after(F.col("received_at"), days))
+    totals = monthly_totals(dated, [*keys, "first_run"]).repartition(*keys)
+    arrivals = f"PARTITION BY {', '.join(f'`{key}`' for key in keys)}, period ORDER BY first_run"
+    running = totals.select(
+        *keys,
+        "period",
+        "first_run",
+        F.expr(f"lead(first_run) OVER ({arrivals})").alias("next_run"),
+        *added_totals(over=f"{arrivals} ROWS UNBOUNDED PRECEDING"),
+    )
+    late_run = F.when(F.col("first_run") > F.col("due_run"), F.col("first_run"))
+    return (
+        panel_of_totals(running, keys, ["first_run", "next_run"])
+        .withColumn("due_run", _first_run_after(F.last_day("period").cast("timestamp_ntz"), days))
+        .withColumn("restated_on", F.collect_set(late_run).over(Window.partitionBy(*keys)))
+    )
+
+
+def _features_by_span(
+    versions: DataFrame, days: Sequence[date], config: ForecastConfig
+) -> DataFrame:
+    """Each series' feature rows, once per span of runs within which none of its months changes."""
+    end, restated_on = F.lit(days[-1] + timedelta(days=1)), F.sort_array("restated_on")
+    spans = F.arrays_zip(F.array_prepend(restated_on, days[0]), F.array_append(restated_on, end))
+    until = F.col("valid_until")
+    is_seen = (F.col("first_run") < until) & (F.col("due_run") < until)
+    is_newest = F.coalesce("next_run", end) >= until
+    panels = versions.select("*", F.inline(spans).alias(*_SPAN)).where(is_seen & is_newest)
+
+    # A series may have a span for every run, so each run adds as many tasks as one panel took.
+    # Ranges keep a span's rows together, and so in few files.
+    n_tasks = len(days) * max(len(versions.inputFiles()), 1)
+    by_span = replace(config, keys=(*_SPAN, *config.keys))
+    return build_features(panels.repartitionByRange(n_tasks, *by_span.keys), by_span)
+
+
 def _step(run_date: date, table: str = "forecast") -> Step:
     return Step(f"{table}-{run_date}")
 

@@ -62,10 +62,14 @@ def forecast(model: Model, features: DataFrame, config: ForecastConfig = DEFAULT
 
 
 def fit_and_forecast(
-    learner: Learner, features: DataFrame, config: ForecastConfig = DEFAULT
+    learner: Learner, features: DataFrame, config: ForecastConfig = DEFAULT, *, saved: bool = False
 ) -> DataFrame:
-    """Fit on the training rows and :func:`forecast`, computing the features only once."""
-    features = materialize(features, "features")
+    """Fit on the training rows and :func:`forecast`, computing the features only once.
+
+    For that they are written out first, unless they are ``saved`` already.
+    """
+    if not saved:
+        features = materialize(features, "features")
     return forecast(learner.fit(training_rows(features, config.cutoff)), features, config)
 
 

@@ -65,11 +65,12 @@ def totals_with_undated(
     return _totals(orders.withColumns(month), keys, extra)
 
 
-def added_totals() -> list[Column]:
-    """The aggregates that add up rows of :func:`monthly_totals`."""
+def added_totals(over: str = "") -> list[Column]:
+    """The aggregates that add up rows of :func:`monthly_totals`, by group or over an SQL window."""
+    frame = f" OVER ({over})" if over else ""
     return [
-        *(exact_sum(name).alias(name) for name in _SUMS),
-        *(F.sum(name).alias(name) for name in _COUNTS),
+        *(exact_sum(name, over).alias(name) for name in _SUMS),
+        *(F.expr(f"sum({name}){frame}").alias(name) for name in _COUNTS),
     ]
 
 

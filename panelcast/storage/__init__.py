@@ -1,7 +1,14 @@
 """Scratch space, and Parquet tables that are published all at once or not at all."""
 
 from panelcast.storage.keyed import KeyedTable
-from panelcast.storage.scratch import Scratch, cached, materialize, scratch_scope, staged
+from panelcast.storage.scratch import (
+    Scratch,
+    cached,
+    materialize,
+    materialize_by,
+    scratch_scope,
+    staged,
+)
 from panelcast.storage.store import Buckets, Step, Store
 
 __all__ = [
@@ -12,6 +19,7 @@ __all__ = [
     "Store",
     "cached",
     "materialize",
+    "materialize_by",
     "scratch_scope",
     "staged",
 ]

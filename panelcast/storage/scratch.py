@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -80,6 +80,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return Scratch(rows.sparkSession, purpose).keep(rows)
 
 
+def materialize_by(rows: DataFrame, columns: Sequence[str], purpose: str) -> DataFrame:
+    """Like :func:`materialize`, in subfolders, so that a filter on ``columns`` skips files."""
+    table = f"{Scratch(rows.sparkSession, purpose).path}/rows"
+    rows.write.partitionBy(*columns).parquet(table)
+    return rows.sparkSession.read.schema(rows.schema).parquet(table)
+
+
 @contextmanager
 def staged(rows: DataFrame, purpose: str) -> Iterator[DataFrame]:
     """Like :func:`materialize`, for the block only, so that a stream leaves nothing behind."""
