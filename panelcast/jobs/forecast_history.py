Read the shared features less in forecast_vintage_accuracy

Symptom: Each of the eight runs of forecast_vintage_accuracy read and sorted its whole feature history again, from many small files, only to find each series' last row.
Evidence: On 4.4M orders those searches read 2.74M rows to keep 88,200, in eight shuffles. The features were written by 64 tasks, as if every run restated every series.
Fix: Find the last rows for all runs in one pass and hand them to forecast as origins. Size the feature tasks by how often series are really restated.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1363 -> 965 s, shuffle 4.66 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 4.87 -> 3.05 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 6028 -> 3451 s, shuffle 28.29 -> 7.99 GB, spill 0.00 -> 0.00 GB, read 29.01 -> 17.95 GB, longest task 17 -> 19 s, peak JVM execution memory of a task 604 -> 302 MB; with hot keys, at 1 GB of input CPU 1366 -> 965 s, shuffle 4.67 -> 1.32 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.05 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -2,19 +2,20 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT, TARGET, ForecastConfig
 from panelcast.functions.metrics import error_measures
 from panelcast.models.base import Learner
 from panelcast.operators.features import build_features
-from panelcast.operators.forecasting import fit_and_forecast
-from panelcast.operators.panel import added_totals, monthly_totals, panel_of_totals
+from panelcast.operators.forecasting import fit_and_forecast, latest_per_series
+from panelcast.operators.panel import added_totals, monthly_totals, panel_of_totals, series_window
 from panelcast.session import map_concurrently
 from panelcast.storage import KeyedTable, Step, Store, materialize, materialize_by, scratch_scope
 
@@ -104,13 +105,14 @@ def replay(
     days = sorted(set(run_dates))
     if not days:
         return {}
-    versions = materialize(_panel_versions(orders, days, config.keys), "panel-versions")
+    versions = _panel_versions(orders, days, config.keys)
     features = materialize_by(_features_by_span(versions, days, config), _SPAN, "features")
+    origins = materialize_by(_origins_by_run(features, days, config), ["run_date"], "origins")
 
     def forecast_on(day: date) -> DataFrame:
-        in_span = (F.col("valid_from") <= day) & (F.col("valid_until") > day)
-        known = features.where(in_span & (F.col("period") < day.replace(day=1))).drop(*_SPAN)
-        return fit_and_forecast(learner, known, config, saved=True)
+        known = features.where(_is_known_on(F.lit(day))).drop(*_SPAN, "next_period")
+        latest = origins.where(F.col("run_date") == day)
+        return fit_and_forecast(learner, known, config, origins=latest)
 
     return dict(zip(days, map_concurrently(orders.sparkSession, forecast_on, days)))
 
@@ -142,7 +144,12 @@ def _panel_versions(orders: DataFrame, days: Sequence[date], keys: Sequence[str]
 def _features_by_span(
     versions: DataFrame, days: Sequence[date], config: ForecastConfig
 ) -> DataFrame:
-    """Each series' feature rows, once per span of runs within which none of its months changes."""
+    """Each series' feature rows, once per span of runs within which none of its months changes.
+
+    ``next_period`` is the month of the series' next feature row in the span.
+    """
+    observed, n_spans = Observation(), F.avg(F.size("restated_on") + 1).alias("n_spans")
+    versions = materialize(versions.observe(observed, n_spans), "panel-versions")
     end, restated_on = F.lit(days[-1] + timedelta(days=1)), F.sort_array("restated_on")
     spans = F.arrays_zip(F.array_prepend(restated_on, days[0]), F.array_append(restated_on, end))
     until = F.col("valid_until")
@@ -150,11 +157,27 @@ def _features_by_span(
     is_newest = F.coalesce("next_run", end) >= until
     panels = versions.select("*", F.inline(spans).alias(*_SPAN)).where(is_seen & is_newest)
 
-    # A series may have a span for every run, so each run adds as many tasks as one panel took.
+    # Spans multiply the tasks as they do the rows, so a task sorts no more than it did of versions.
     # Ranges keep a span's rows together, and so in few files.
-    n_tasks = len(days) * max(len(versions.inputFiles()), 1)
+    n_tasks = math.ceil((observed.get["n_spans"] or 1) * max(len(versions.inputFiles()), 1))
     by_span = replace(config, keys=(*_SPAN, *config.keys))
-    return build_features(panels.repartitionByRange(n_tasks, *by_span.keys), by_span)
+    features = build_features(panels.repartitionByRange(n_tasks, *by_span.keys), by_span)
+    return features.withColumn("next_period", F.lead("period").over(series_window(by_span.keys)))
+
+
+def _origins_by_run(features: DataFrame, days: Sequence[date], config: ForecastConfig) -> DataFrame:
+    """Per ``run_date`` and series, the last row of :func:`_features_by_span` that the run knows."""
+    run_date = F.col("run_date")
+    per_run = features.withColumn("run_date", F.explode(F.lit(list(days))))
+    # Without this filter, a task would sort its share of the history once for every run.
+    has_no_successor = F.coalesce("next_period", run_date) >= F.trunc(run_date, "month")
+    recent = per_run.where(_is_known_on(run_date) & has_no_successor).drop(*_SPAN, "next_period")
+    return latest_per_series(recent, replace(config, keys=("run_date", *config.keys)))
+
+
+def _is_known_on(run_date: Column) -> Column:
+    in_span = (F.col("valid_from") <= run_date) & (F.col("valid_until") > run_date)
+    return in_span & (F.col("period") < F.trunc(run_date, "month"))
 
 
 def _step(run_date: date, table: str = "forecast") -> Step:

@@ -48,10 +48,20 @@ def future_features(origins: DataFrame, config: ForecastConfig = DEFAULT) -> Dat
     )
 
 
-def forecast(model: Model, features: DataFrame, config: ForecastConfig = DEFAULT) -> DataFrame:
-    """One forecast per series and horizon, rounded to cents and not clipped at zero."""
-    future = future_features(latest_per_series(features, config), config)
-    return model.transform(future).select(
+def forecast(
+    model: Model,
+    features: DataFrame,
+    config: ForecastConfig = DEFAULT,
+    *,
+    origins: DataFrame | None = None,
+) -> DataFrame:
+    """One forecast per series and horizon, rounded to cents and not clipped at zero.
+
+    A caller that has the features' :func:`latest_per_series` already can pass it as ``origins``.
+    """
+    if origins is None:
+        origins = latest_per_series(features, config)
+    return model.transform(future_features(origins, config)).select(
         *config.keys,
         "origin",
         "period",
@@ -62,15 +72,20 @@ def forecast(model: Model, features: DataFrame, config: ForecastConfig = DEFAULT
 
 
 def fit_and_forecast(
-    learner: Learner, features: DataFrame, config: ForecastConfig = DEFAULT, *, saved: bool = False
+    learner: Learner,
+    features: DataFrame,
+    config: ForecastConfig = DEFAULT,
+    *,
+    origins: DataFrame | None = None,
 ) -> DataFrame:
     """Fit on the training rows and :func:`forecast`, computing the features only once.
 
-    For that they are written out first, unless they are ``saved`` already.
+    For that they are written out first, unless ``origins`` are given and only the fit reads them.
     """
-    if not saved:
+    if origins is None:
         features = materialize(features, "features")
-    return forecast(learner.fit(training_rows(features, config.cutoff)), features, config)
+    model = learner.fit(training_rows(features, config.cutoff))
+    return forecast(model, features, config, origins=origins)
 
 
 def for_delivery(forecasts: DataFrame) -> DataFrame:
